@@ -15,17 +15,27 @@ class Weights(NamedTuple):
 
 
 DEFAULT_WEIGHTS = Weights()
+FEW_TERMS = 24
+
+
+def shared_entries(left: Column | str, right: Column | str) -> Column:
+    """The entries of both lists. Spark hashes the second argument, so the shorter list goes there."""
+    left_is_longer = F.size(left) > F.size(right)
+    return F.when(left_is_longer, F.array_intersect(left, right)).otherwise(F.array_intersect(right, left))
+
+
+def jaccard_of_sizes(shared: Column, left_size: Column, right_size: Column) -> Column:
+    return F.try_divide(shared, left_size + right_size - shared)
 
 
 def set_jaccard(left: Column | str, right: Column | str) -> Column:
     """Shared entries over all entries of two lists without repeats; null if both are empty."""
-    shared = F.size(F.array_intersect(left, right))
-    return F.try_divide(shared, F.size(left) + F.size(right) - shared)
+    return jaccard_of_sizes(F.size(shared_entries(left, right)), F.size(left), F.size(right))
 
 
 def jaccard_distance(left: Column | str, right: Column | str) -> Column:
     """Entries in just one of two lists without repeats, over the entries in either."""
-    shared = F.size(F.array_intersect(left, right))
+    shared = F.size(shared_entries(left, right))
     either = F.size(left) + F.size(right) - shared
     return F.try_divide(either - shared, either)
 
@@ -35,10 +45,20 @@ def squared_norm(counts: Column | str) -> Column:
     return F.aggregate(F.map_values(counts), F.lit(0.0), lambda sum_, n: sum_ + n.cast("double") * n)
 
 
-def dot_product(left: Column | str, right: Column | str) -> Column:
-    """Dot product of two term-count maps, in time linear in their sizes."""
-    products = F.map_zip_with(left, right, lambda _, a, b: a.cast("double") * b)
-    return F.aggregate(F.array_compact(F.map_values(products)), F.lit(0.0), lambda a, b: a + b)
+def shared_terms(left: Column | str, right: Column | str) -> Column:
+    """The terms of both of two term-count maps."""
+    return shared_entries(F.map_keys(left), F.map_keys(right))
+
+
+def dot_product(left: Column, right: Column, shared: Column) -> Column:
+    """Dot product of two term-count maps with the given `shared_terms`, in linear time.
+
+    A lookup scans its map, so it pays only for a few terms; for more, the maps are zipped by hash.
+    """
+    looked_up = F.transform(shared, lambda term: left[term].cast("double") * right[term])
+    zipped = F.array_compact(F.map_values(F.map_zip_with(left, right, lambda _, a, b: a.cast("double") * b)))
+    products = F.when(F.size(shared) <= FEW_TERMS, looked_up).otherwise(zipped)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
 def cosine(dot: Column, left_square: Column, right_square: Column) -> Column:

@@ -1,12 +1,13 @@
 """Weakly and strongly connected components, exact for paths of any length."""
 
+import math
 from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkstrata.graph.messages import spread_minimum
+from linkstrata.graph.messages import Adjacency, spread_minimum, with_stays
 from linkstrata.operators.links import LINK, PAGE, attach, reverse
 from linkstrata.runtime.scratch import discard, materialize, materialize_measuring
 from linkstrata.runtime.skew import skew_join
@@ -58,22 +59,28 @@ def _between_groups(links: DataFrame, labels: DataFrame) -> DataFrame:
     return relabel_links(links, labels).where(F.col("src") != F.col("dst")).select(*LINK).distinct()
 
 
-def weak_components(pages: DataFrame, links: DataFrame) -> DataFrame:
+def _lowest_nearby(links: DataFrame, seed: int, hops: int) -> DataFrame:
+    """Label each linked vertex with the lowest hash within ``hops`` steps of it.
+
+    The hash of a 64-bit id is a permutation, so a label names exactly one vertex.
+    """
+    with Adjacency(with_stays(links.unionByName(reverse(links)))) as graph:
+        vertices = graph.links.where(F.col("src") == F.col("dst")).withColumnRenamed("src", "id")
+        labels = vertices.select(*PAGE, F.xxhash64(F.lit(seed), "id").alias("label"))
+        for _ in range(hops):
+            labels = graph.send(labels).groupBy(*PAGE).agg(F.min("label").alias("label"))
+        return materialize(labels)
+
+
+def weak_components(pages: DataFrame, links: DataFrame, hops: int = 3) -> DataFrame:
     """Each page's island, by randomised contraction (Bögeholz, Brand and Todor, 2020).
 
-    Every vertex merges into the member of its closed neighbourhood that hashes lowest. The graph
-    shrinks by a constant factor per pass, so the passes grow with the logarithm of its size.
+    Vertices that see the same lowest hash within ``hops`` steps merge. The graph shrinks by at least
+    a constant factor per pass, so the passes grow with the logarithm of its size.
     """
-    sides = F.array(
-        F.struct(F.col("src").alias("id"), F.col("dst").alias("other")),
-        F.struct(F.col("dst").alias("id"), F.col("src").alias("other")),
-    )
     remaining, merges = materialize(links), []
     for seed in count():
-        own, other = (F.xxhash64(F.lit(seed), column) for column in ("id", "other"))
-        lowest = F.when(F.min(other) < own, F.min_by("other", other)).otherwise(F.col("id"))
-        ends = remaining.select("revision_year", F.inline(sides))
-        merges.append(materialize(ends.groupBy(*PAGE).agg(lowest.alias("label"))))
+        merges.append(_lowest_nearby(remaining, seed, hops))
         larger = remaining
         remaining, link_count = materialize_measuring(_between_groups(larger, merges[-1]), F.count("*"))
         discard(larger)
@@ -100,6 +107,19 @@ def _spread_both_ways(seeds: DataFrame, links: DataFrame, values_are_ids: bool)
     )
 
 
+def _trimmed(links: DataFrame) -> tuple[DataFrame, int]:
+    """Peel off links that start or end a path, while that removes a tenth of them per pass."""
+    links, left = materialize_measuring(links, F.count("*"))
+    before = math.inf
+    while 0 < left < 0.9 * before:
+        entered, exited = (links.select("revision_year", F.col(end).alias("id")).distinct() for end in ("dst", "src"))
+        inner = attach(attach(links, entered, "src", "left_semi"), exited, "dst", "left_semi")
+        larger, before = links, left
+        links, left = materialize_measuring(inner.select(*LINK), F.count("*"))
+        discard(larger)
+    return links, left
+
+
 def _strong_labels(links: DataFrame) -> DataFrame:
     """Label the pages of every cycle by their component.
 
@@ -116,9 +136,7 @@ def _strong_labels(links: DataFrame) -> DataFrame:
         cells = least.where(~is_settled).select(*PAGE, F.struct("ancestor", "descendant").alias("cell"))
         within = attach(attach(remaining, cells, "src"), cells.withColumnRenamed("cell", "dst_cell"), "dst")
         larger = remaining
-        remaining, link_count = materialize_measuring(
-            within.where(F.col("cell") == F.col("dst_cell")).select(*LINK), F.count("*")
-        )
+        remaining, link_count = _trimmed(within.where(F.col("cell") == F.col("dst_cell")).select(*LINK))
         discard(larger)
     return reduce(DataFrame.union, settled)
 

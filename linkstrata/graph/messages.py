@@ -1,14 +1,16 @@
 """Passing values along links, the step that all iterative algorithms here share."""
 
 from collections.abc import Callable, Sequence
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkstrata.runtime.scratch import discard, materialize, materialize_measuring
 from linkstrata.runtime.skew import SaltedTable, skew_join
 
 YEAR = ("revision_year",)
+PASSES_BEFORE_SHORTCUTS = 2
 
 
 class Adjacency:
@@ -46,49 +48,60 @@ def repeat(
     return state
 
 
+def with_stays(links: DataFrame, scope: Sequence[str] = YEAR) -> DataFrame:
+    """Add a link from every linked page to itself; its other columns are null.
+
+    It lets a page keep its own value through a step without a second join, so that a chain of steps
+    stays a straight line of plan nodes.
+    """
+    ends = links.select(*scope, F.explode(F.array("src", "dst")).alias("src")).distinct()
+    return links.unionByName(ends.withColumn("dst", F.col("src")), allowMissingColumns=True)
+
+
+def own(column: str) -> Column:
+    """Aggregate over sent rows: the value that a page sent to itself."""
+    return F.max(F.when(F.col("src") == F.col("id"), F.col(column)))
+
+
+def _values_of_named_pages(state: DataFrame, scope: Sequence[str]) -> DataFrame:
+    pointers = state.select(*scope, "id", F.col("value").alias("named"))
+    lower = state.where(F.col("value") < F.col("id")).select(*scope, F.col("id").alias("named"), "value")
+    return skew_join(pointers, lower, [*scope, "named"], ["id"]).select(*scope, "id", "value")
+
+
 def spread_minimum(
     seeds: DataFrame,
     links: DataFrame,
     scope: Sequence[str] = YEAR,
     cost: int = 0,
     values_are_ids: bool = False,
-    hops_per_write: int = 5,
+    hops_per_write: int = 6,
 ) -> DataFrame:
     """The least ``value`` that reaches each page from the seeds, growing by ``cost`` per link.
 
-    Pages that no seed reaches get no row. Only pages that just improved send, and there is no
+    Pages that no seed reaches get no row. Only pages with news to pass on send, and there is no
     depth limit. If values are ids of seed pages, each page also adopts the value of the page that it
     names, which crosses long chains in few passes.
     """
     page = [*scope, "id"]
-    # A free link from each page to itself carries its value through the hops of one pass.
-    ends = links.select(*scope, F.explode(F.array("src", "dst")).alias("id")).distinct()
-    moves = links.select(*scope, "src", "dst", F.lit(cost).alias("cost"))
-    moves = moves.union(ends.select(*scope, "id", "id", F.lit(0)))
-    improved = F.count_if("improved")
-    with Adjacency(moves, scope) as graph:
-        state, changes = seeds.select(*page, "value", F.lit(True).alias("improved")), 1
-        while changes:
-            offers = state.where("improved").select(*page, "value")
-            for _ in range(hops_per_write):
-                least = F.min(F.col("value") + F.col("cost")).alias("value")
-                offers = graph.send(offers).groupBy(*page).agg(least)
-            if values_are_ids:
+    offer = F.col("value") + F.when(F.col("src") == F.col("id"), 0).otherwise(cost)
+    is_news = (~F.col("value").eqNullSafe(F.col("sent"))).alias("is_news")
+    with Adjacency(with_stays(links, scope), scope) as graph:
+        state = seeds.select(*page, "value", F.lit(True).alias("is_news"))
+        for passes_done in count():
+            offers = state.where("is_news").select(*page, "value")
+            if values_are_ids and passes_done >= PASSES_BEFORE_SHORTCUTS:
                 offers = offers.union(_values_of_named_pages(state, scope))
+            for _ in range(hops_per_write):
+                received = graph.send(offers.select(*page, "value")).groupBy(*page)
+                offers = received.agg(F.min(offer).alias("value"), own("value").alias("sent"))
             merged = (
-                state.select(*page, "value", F.col("value").alias("before"))
-                .unionByName(offers, allowMissingColumns=True)
+                offers.union(state.select(*page, "value", "value"))
                 .groupBy(*page)
-                .agg(F.min("value").alias("value"), F.min("before").alias("before"))
-                .select(*page, "value", (~F.col("value").eqNullSafe(F.col("before"))).alias("improved"))
+                .agg(F.min("value").alias("value"), F.min("sent").alias("sent"))
             )
             outdated = state
-            state, changes = materialize_measuring(merged, improved)
+            state, news = materialize_measuring(merged.select(*page, "value", is_news), F.count_if("is_news"))
             discard(outdated)
-    return state.drop("improved")
-
-
-def _values_of_named_pages(state: DataFrame, scope: Sequence[str]) -> DataFrame:
-    pointers = state.select(*scope, "id", F.col("value").alias("named"))
-    news = state.where(F.col("value") != F.col("id")).select(*scope, F.col("id").alias("named"), "value")
-    return skew_join(pointers, news, [*scope, "named"], ["id"]).select(*scope, "id", "value")
+            if not news:
+                return state.drop("is_news")

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from linkstrata.graph.messages import Adjacency, spread_minimum
 from linkstrata.operators.links import LINK, PAGE, attach, reverse
 from linkstrata.runtime.scratch import discard, materialize, materialize_measuring
+from linkstrata.runtime.skew import spread
+
+VISIT = ["origin", "id"]
 
 
 def distances_to(goals: DataFrame, pages: DataFrame, links: DataFrame) -> DataFrame:
@@ -60,26 +63,35 @@ def reachable_pairs(
     )
 
 
-VISIT = ["origin", "id"]
+def _shortest_path_levels(graph: Adjacency, origins: DataFrame) -> list[DataFrame]:
+    """Per distance from 1 on, the ``(origin, id)`` pairs with their number of shortest ``paths``.
 
+    Origins are numbered from 0, so that one bit per page and origin can record a visit.
+    """
+    word, bit = F.expr("origin div 64"), F.expr("shiftleft(1L, origin % 64)")
 
-def _shortest_path_levels(graph: Adjacency, origins: DataFrame) -> list[DataFrame]:
-    """Per distance from 1 on, the ``(origin, id)`` pairs with their number of shortest ``paths``."""
-    levels = [origins.select(F.col("id").alias("origin"), "id", F.lit(1.0).alias("paths"))]
+    def marks(level: DataFrame) -> DataFrame:
+        return level.select("id", word.alias("word"), bit.alias("seen"))
+
+    levels = [origins.withColumn("paths", F.lit(1.0))]
+    visited = marks(origins)
     while True:
-        arrivals = graph.send(levels[-1]).select(*VISIT, "paths", F.lit(False).alias("seen"))
-        visited = (level.select(*VISIT, F.lit(0.0), F.lit(True)) for level in levels)
         first_visits = (
-            reduce(DataFrame.union, visited, arrivals)
+            graph.send(spread(levels[-1], "origin"))
             .groupBy(*VISIT)
-            .agg(F.sum("paths").alias("paths"), F.bool_or("seen").alias("seen"))
-            .where(~F.col("seen"))
-            .drop("seen")
+            .agg(F.sum("paths").alias("paths"))
+            .withColumn("word", word)
+            .join(visited, ["id", "word"], "left")
+            .where(F.coalesce("seen", F.lit(0)).bitwiseAND(bit) == 0)
         )
-        level, size = materialize_measuring(first_visits, F.count("*"))
+        level, size = materialize_measuring(first_visits.select(*VISIT, "paths"), F.count("*"))
         if not size:
+            discard(level, visited)
             return levels[1:]
         levels.append(level)
+        outdated = visited
+        visited = materialize(visited.union(marks(level)).groupBy("id", "word").agg(F.bit_or("seen").alias("seen")))
+        discard(outdated)
 
 
 def _dependencies(backward: Adjacency, levels: list[DataFrame]) -> list[DataFrame]:
@@ -109,8 +121,9 @@ def betweenness(pages: DataFrame, links: DataFrame, origins: int = 1024) -> Data
     """
     with Adjacency(links.select("src", "dst"), ()) as forward, Adjacency(reverse(forward.links), ()) as backward:
         linking = forward.links.select(F.col("src").alias("id")).distinct()
-        sample = materialize(linking.orderBy(F.xxhash64("id")).limit(origins))
-        levels = _shortest_path_levels(forward, sample)
+        sample = linking.orderBy(F.xxhash64("id")).limit(origins)
+        numbered = sample.withColumn("origin", F.row_number().over(Window.orderBy("id")) - 1)
+        levels = _shortest_path_levels(forward, materialize(numbered))
         dependencies = _dependencies(backward, levels)
         weight = max(1.0, linking.count() / origins)
         discard(*levels)

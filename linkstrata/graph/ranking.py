@@ -1,9 +1,12 @@
 """Importance of pages: PageRank, its personalised form, and hubs and authorities."""
 
+import math
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkstrata.graph.messages import Adjacency, repeat
+from linkstrata.graph.messages import Adjacency, own, repeat, with_stays
 from linkstrata.operators.links import LINK, PAGE, as_graph_edges, resolve_edges, reverse
 from linkstrata.operators.years import Years
 from linkstrata.runtime.ordering import top_per_group
@@ -12,7 +15,7 @@ from linkstrata.runtime.skew import skew_join
 
 RESET = 0.15
 TOLERANCE = 1e-4
-STEPS_PER_WRITE = 6
+STEPS_PER_WRITE = 8
 
 
 def _transitions(edges: DataFrame, weight: Column) -> DataFrame:
@@ -27,31 +30,41 @@ def _transitions(edges: DataFrame, weight: Column) -> DataFrame:
     )
 
 
-def _solve(graph: Adjacency, reset: float, tolerance: float) -> DataFrame:
-    """Unscaled ranks of the pages on a link, iterated until none moves by more than tolerance."""
-    ends = graph.links.select("revision_year", F.explode(F.array("src", "dst")).alias("id"))
-    start = materialize(ends.distinct().withColumn("value", F.lit(reset)))
-    passed_on = ((1 - reset) * F.col("value") * F.col("share")).alias("value")
-    total = F.sum("value").alias("value")
+def _extrapolated(damping: float) -> Column:
+    """Where a page's value is heading, if its changes keep shrinking at their present rate.
+
+    This is Aitken's method (Kamvar et al., 2003) over double steps, which also covers pairs of
+    pages that pass their rank back and forth.
+    """
+    change, change_before = F.col("value") - F.col("back_2"), F.col("back_2") - F.col("back_4")
+    rate = F.least(F.greatest(F.try_divide(change, change_before), F.lit(0.0)), F.lit(damping**2))
+    return F.col("value") + change * rate / (1 - rate)
 
-    def summands(values: DataFrame) -> DataFrame:
-        return graph.send(values).select(*PAGE, passed_on).union(start)
 
-    state, movement = start.select("*"), float("inf")
+def _solve(graph: Adjacency, reset: float, tolerance: float) -> DataFrame:
+    """Unscaled ranks of the pages on a link, iterated until a step moves none by over tolerance.
+
+    Values are extrapolated between passes for as long as that beats plain iteration. This about
+    halves the steps and cannot harm the result, since iteration converges from any start.
+    """
+    damping = 1 - reset
+    received = F.coalesce(F.sum(F.col("value") * F.col("share")), F.lit(0.0))
+    history = ["value", "back_1", "back_2", "back_3", "back_4"]
+    update = [(reset + damping * received).alias("value")]
+    update += [own(newer).alias(older) for newer, older in pairwise(history)]
+    largest_move = F.max(F.abs(F.col("value") - F.col("back_1")))
+
+    state = graph.links.where(F.col("share").isNull()).withColumnRenamed("src", "id")
+    start, movement, extrapolating = F.lit(reset), math.inf, True
     while movement > tolerance:
-        values = state.select(*PAGE, "value")
-        for _ in range(STEPS_PER_WRITE - 1):
-            values = summands(values).groupBy(*PAGE).agg(total)
-        last_two = (
-            summands(values)
-            .unionByName(values.withColumnRenamed("value", "before"), allowMissingColumns=True)
-            .groupBy(*PAGE)
-            .agg(total, F.sum("before").alias("before"))
-        )
-        outdated = state
-        state, movement = materialize_measuring(last_two, F.max(F.abs(F.col("value") - F.col("before"))))
+        values = state.select(*PAGE, *(start.alias(name) for name in history))
+        for _ in range(STEPS_PER_WRITE):
+            values = graph.send(values).groupBy(*PAGE).agg(*update)
+        outdated, movement_before = state, movement
+        state, movement = materialize_measuring(values, largest_move)
         discard(outdated)
-    discard(start)
+        extrapolating &= movement < movement_before * damping**STEPS_PER_WRITE
+        start = _extrapolated(damping) if extrapolating else F.col("value")
     return state.select(*PAGE, "value")
 
 
@@ -69,7 +82,7 @@ def pagerank(
     """
     if not (0 < reset <= 1 and tolerance > 0):
         raise ValueError("reset must be in (0, 1] and tolerance positive")
-    with Adjacency(_transitions(edges, F.lit(1) if weight is None else weight)) as graph:
+    with Adjacency(with_stays(_transitions(edges, F.lit(1) if weight is None else weight))) as graph:
         solved = _solve(graph, reset, tolerance)
     values = pages.select(*PAGE).join(solved, PAGE, "left").fillna({"value": reset})
     means = values.groupBy("revision_year").agg(F.avg("value").alias("mean"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkstrata.functions.similarity import cosine, dot_product, squared_norm
+from linkstrata.functions.similarity import cosine, dot_product, shared_terms, squared_norm
 from linkstrata.functions.text import count_terms
 from linkstrata.operators.similarity_reports import TIE_DECIMALS
 from linkstrata.runtime.ordering import top_per_group
@@ -45,9 +45,11 @@ def nearest_pages(
     )
     others = vectors.toDF("neighbour_id", "neighbour_counts", "neighbour_square")
     candidates = spread(materialize(_shortlist(vectors, champions, max(shortlist, count))), "id")
-    exact = cosine(dot_product("counts", "neighbour_counts"), F.col("square"), F.col("neighbour_square"))
-    scored = skew_join(candidates.join(vectors, "id"), others, ["neighbour_id"], ["id"]).select(
-        "id", "neighbour_id", exact.alias("cosine_similarity")
+    dot = dot_product(F.col("counts"), F.col("neighbour_counts"), F.col("shared"))
+    scored = (
+        skew_join(candidates.join(vectors, "id"), others, ["neighbour_id"], ["id"])
+        .withColumn("shared", shared_terms("counts", "neighbour_counts"))
+        .select("id", "neighbour_id", cosine(dot, F.col("square"), F.col("neighbour_square")).alias("cosine_similarity"))
     )
     order = [F.round("cosine_similarity", TIE_DECIMALS).desc(), "neighbour_id"]
     return top_per_group(scored, ["id"], order, count).select("id", "position", "neighbour_id", "cosine_similarity")

@@ -20,12 +20,14 @@ def with_profile(snapshots: DataFrame) -> DataFrame:
     """Add what scoring needs of a page, so that it is derived once and not once per edge.
 
     Stored ``term_counts``, which may be limited to a vocabulary, are used where the table has them.
+    ``token_set`` is null in the usual case that it equals the counted terms, which halves a profile.
     """
     if "term_counts" not in snapshots.columns:
         snapshots = snapshots.withColumn("term_counts", count_terms("token_clean"))
-    return snapshots.withColumns(
+    token_set = F.sort_array(lower_set(F.array_distinct("token_clean")))
+    return snapshots.withColumn("token_set", token_set).withColumns(
         {
-            "token_set": lower_set(F.array_distinct("token_clean")),
+            "token_set": F.when(F.col("token_set") != F.map_keys("term_counts"), F.col("token_set")),
             "link_set": lower_set("connected_pages"),
             "square": similarity.squared_norm("term_counts"),
         }
@@ -34,14 +36,27 @@ def with_profile(snapshots: DataFrame) -> DataFrame:
 
 def with_scores(pairs: DataFrame, weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:
     """Add the four `SCORES` to rows that hold one profile and a second one ending in ``_linked``."""
-    dot = similarity.dot_product("term_counts", "term_counts_linked")
-    return pairs.withColumns(
-        {
-            "jaccard_similarity": similarity.set_jaccard("token_set", "token_set_linked"),
-            "link_similarity": similarity.set_jaccard("link_set", "link_set_linked"),
-            "cosine_similarity": similarity.cosine(dot, F.col("square"), F.col("square_linked")),
-        }
-    ).withColumn("similarity", similarity.blend(*map(F.col, FEATURES), weights))
+    counts, linked_counts, shared = F.col("term_counts"), F.col("term_counts_linked"), F.col("shared_terms")
+    token_jaccard = F.when(
+        F.col("token_set").isNull() & F.col("token_set_linked").isNull(),
+        similarity.jaccard_of_sizes(F.size(shared), F.size(counts), F.size(linked_counts)),
+    ).otherwise(
+        similarity.set_jaccard(
+            F.coalesce("token_set", F.map_keys(counts)), F.coalesce("token_set_linked", F.map_keys(linked_counts))
+        )
+    )
+    dot = similarity.dot_product(counts, linked_counts, shared)
+    scores = {
+        "jaccard_similarity": token_jaccard,
+        "link_similarity": similarity.set_jaccard("link_set", "link_set_linked"),
+        "cosine_similarity": similarity.cosine(dot, F.col("square"), F.col("square_linked")),
+    }
+    return (
+        pairs.withColumn("shared_terms", similarity.shared_terms(counts, linked_counts))
+        .withColumns(scores)
+        .withColumn("similarity", similarity.blend(*map(F.col, FEATURES), weights))
+        .drop("shared_terms")
+    )
 
 
 def score_edges(snapshots: DataFrame, weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:

@@ -8,7 +8,7 @@ from linkstrata.operators.links import PAGE
 from linkstrata.operators.similarity_reports import TIE_DECIMALS
 from linkstrata.operators.years import Years
 from linkstrata.runtime.ordering import top_per_group
-from linkstrata.runtime.skew import skew_join
+from linkstrata.runtime.skew import skew_join, spread
 
 TERM = ["revision_year", "term"]
 
@@ -28,6 +28,7 @@ def pages_per_term(snapshots: DataFrame, name: str) -> DataFrame:
 def page_keywords(snapshots: DataFrame, count: int = 5) -> DataFrame:
     """The terms with the highest TF-IDF on each page, measured against the pages of its year."""
     year_sizes = snapshots.groupBy("revision_year").agg(F.count("*").alias("pages"))
+    snapshots = spread(snapshots, *PAGE)
     rarity = (
         pages_per_term(snapshots, "doc_count")
         .join(F.broadcast(year_sizes), "revision_year")

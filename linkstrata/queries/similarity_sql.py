@@ -14,10 +14,12 @@ PAIR_SCORES = """counts AS (
         FROM page_snapshots
         LEFT JOIN (SELECT id, revision_year, sqrt(sum(n * n)) AS norm FROM counts GROUP BY ALL)
             USING (id, revision_year)
+    ), pair_terms AS MATERIALIZED (
+        SELECT * FROM pairs JOIN counts USING (id, revision_year)
     ), dots AS (
-        SELECT p.id, p.revision_year, p.other_id, sum(a.n * b.n) AS dot
-        FROM pairs p JOIN counts a USING (id, revision_year)
-        JOIN counts b ON b.id = p.other_id AND b.revision_year = p.other_year AND b.term = a.term
+        SELECT a.id, a.revision_year, a.other_id, sum(a.n * b.n) AS dot
+        FROM pair_terms a
+        JOIN counts b ON b.id = a.other_id AND b.revision_year = a.other_year AND b.term = a.term
         GROUP BY ALL
     ), scores AS (
         SELECT p.*,

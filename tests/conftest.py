@@ -42,3 +42,17 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session", params=["odd", "supplied"])
 def data_dir(request) -> str:
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def shuffled_joins(spark):
+    """Plan as for large tables: nothing is broadcast unasked, and shuffles keep all their tasks."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
