@@ -40,7 +40,10 @@ def _snapshot_arguments(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 def _exit_code(build: SnapshotBuild) -> int:
     if build.duplicate_titles:
-        print(f"stopped: {build.duplicate_titles} titles are not unique; see duplicate_titles", file=sys.stderr)
+        print(
+            f"stopped: {build.duplicate_titles} titles are not unique; see duplicate_titles",
+            file=sys.stderr,
+        )
         return 1
     return 0
 
@@ -72,7 +75,9 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run one query over a folder of input tables and write its result as Parquet."""
     module, _, function = args.name.rpartition(".")
     query = getattr(importlib.import_module(f"linkstrata.queries.{module}"), function)
-    query(spark, args.input).write.parquet(args.output, "overwrite" if args.overwrite else "errorifexists")
+    query(spark, args.input).write.parquet(
+        args.output, "overwrite" if args.overwrite else "errorifexists"
+    )
     return 0
 
 

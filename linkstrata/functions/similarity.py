@@ -19,9 +19,11 @@ FEW_TERMS = 24
 
 
 def shared_entries(left: Column | str, right: Column | str) -> Column:
-    """The entries of both lists. Spark hashes the second argument, so the shorter list goes there."""
+    """The entries of both lists. Spark hashes the second argument, so the shorter goes there."""
     left_is_longer = F.size(left) > F.size(right)
-    return F.when(left_is_longer, F.array_intersect(left, right)).otherwise(F.array_intersect(right, left))
+    return F.when(
+        left_is_longer, F.array_intersect(left, right)
+    ).otherwise(F.array_intersect(right, left))
 
 
 def jaccard_of_sizes(shared: Column, left_size: Column, right_size: Column) -> Column:
@@ -42,7 +44,9 @@ def jaccard_distance(left: Column | str, right: Column | str) -> Column:
 
 def squared_norm(counts: Column | str) -> Column:
     """Sum of the squared values of a term-count map."""
-    return F.aggregate(F.map_values(counts), F.lit(0.0), lambda sum_, n: sum_ + n.cast("double") * n)
+    return F.aggregate(
+        F.map_values(counts), F.lit(0.0), lambda sum_, n: sum_ + n.cast("double") * n
+    )
 
 
 def shared_terms(left: Column | str, right: Column | str) -> Column:
@@ -56,7 +60,9 @@ def dot_product(left: Column, right: Column, shared: Column) -> Column:
     A lookup scans its map, so it pays only for a few terms; for more, the maps are zipped by hash.
     """
     looked_up = F.transform(shared, lambda term: left[term].cast("double") * right[term])
-    zipped = F.array_compact(F.map_values(F.map_zip_with(left, right, lambda _, a, b: a.cast("double") * b)))
+    zipped = F.array_compact(
+        F.map_values(F.map_zip_with(left, right, lambda _, a, b: a.cast("double") * b))
+    )
     products = F.when(F.size(shared) <= FEW_TERMS, looked_up).otherwise(zipped)
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
@@ -67,6 +73,8 @@ def cosine(dot: Column, left_square: Column, right_square: Column) -> Column:
     return F.when(scale > 0, F.least(dot / scale, F.lit(1.0)))
 
 
-def blend(tokens: Column, links: Column, counts: Column, weights: Weights = DEFAULT_WEIGHTS) -> Column:
+def blend(
+    tokens: Column, links: Column, counts: Column, weights: Weights = DEFAULT_WEIGHTS
+) -> Column:
     """Weighted sum of token Jaccard, link Jaccard and count cosine; null if any is null."""
     return weights.tokens * tokens + weights.cosine * counts + weights.links * links

@@ -17,7 +17,8 @@ DEFINITIONS = (
             inside -> split(inside, '[|]')))))""",
     f"""iso_to_millis(raw STRING) RETURNS BIGINT
         RETURN coalesce(unix_millis(
-            CASE WHEN trim(raw) RLIKE r'{ISO_INSTANT}' THEN try_cast(trim(raw) AS TIMESTAMP) END), 0)""",
+            CASE WHEN trim(raw) RLIKE r'{ISO_INSTANT}'
+                 THEN try_cast(trim(raw) AS TIMESTAMP) END), 0)""",
     f"""millis_to_date(millis BIGINT) RETURNS DATE
         RETURN date_from_unix_date(CAST(floor(millis / {MILLIS_PER_DAY}) AS INT))""",
     """count_terms(tokens ARRAY<STRING>) RETURNS MAP<STRING, INT>
@@ -27,7 +28,8 @@ DEFINITIONS = (
                 run_end -> run_end > 0)),
             ends -> map_from_arrays(
                 transform(ends, run_end -> element_at(ordered, run_end)),
-                transform(ends, (run_end, i) -> run_end - coalesce(get(ends, i - 1), 0))))[0])[0]""",
+                transform(ends, (run_end, i) -> run_end - coalesce(get(ends, i - 1), 0)))
+            )[0])[0]""",
     """set_jaccard(a ARRAY<STRING>, b ARRAY<STRING>) RETURNS DOUBLE
         RETURN transform(
             array(struct(transform(a, s -> lower(s)) AS x, transform(b, s -> lower(s)) AS y)),

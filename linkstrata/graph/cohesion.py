@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkstrata.graph.messages import Adjacency
-from linkstrata.operators.links import PAGE, attach, count_links, neighbours
+from linkstrata.operators.links import PAGE, attach, attach_both, count_links, neighbours
 from linkstrata.runtime.scratch import discard, materialize, materialize_measuring
 
 
@@ -30,7 +30,9 @@ def core_numbers(pages: DataFrame, links: DataFrame, steps_per_write: int = 3) -
     Bounds start at the degree and only ever fall, so they are final once their sum stands still.
     """
     with Adjacency(neighbours(links)) as graph:
-        degrees, total = materialize_measuring(count_links(graph.links, "src", "degree"), F.sum("degree"))
+        degrees, total = materialize_measuring(
+            count_links(graph.links, "src", "degree"), F.sum("degree")
+        )
         bounds, total_before = degrees.withColumnRenamed("degree", "bound"), None
         while total != total_before:
             outdated, total_before = bounds, total
@@ -56,17 +58,20 @@ def triangles(pages: DataFrame, links: DataFrame) -> DataFrame:
     """
     pairs = materialize(neighbours(links))
     degrees = materialize(count_links(pairs, "src", "degree"))
-    with_degrees = attach(attach(pairs, degrees.withColumnRenamed("degree", "dst_degree"), "dst"), degrees, "src")
     upward = materialize(
-        with_degrees.where(F.array("degree", "src") < F.array("dst_degree", "dst"))
+        attach_both(pairs, degrees, "degree")
+        .where(F.array("src_degree", "src") < F.array("dst_degree", "dst"))
         .groupBy("revision_year", F.col("src").alias("id"))
         .agg(F.collect_list("dst").alias("above"))
     )
     sides = upward.select(
-        "revision_year", F.col("id").alias("src"), F.col("above").alias("above_src"), F.explode("above").alias("dst")
+        "revision_year",
+        F.col("id").alias("src"),
+        F.col("above").alias("above_src"),
+        F.explode("above").alias("dst"),
     )
     counts = (
-        attach(sides, upward, "dst")
+        attach(sides, dst=upward)
         .withColumn("apex", F.explode(F.array_intersect("above_src", "above")))
         .select("revision_year", F.explode(F.array("src", "dst", "apex")).alias("id"))
         .groupBy(*PAGE)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linkstrata.graph.components import LABEL, compose_labels, name_groups, relabel_links
 from linkstrata.graph.messages import Adjacency
-from linkstrata.operators.links import LINK, PAGE, attach, neighbours
+from linkstrata.operators.links import LINK, PAGE, attach_both, neighbours
 from linkstrata.operators.years import Years
 from linkstrata.runtime.scratch import discard, materialize
 from linkstrata.runtime.skew import skew_join
@@ -31,9 +31,13 @@ def _move_once(graph: Adjacency, state: DataFrame, seed: int) -> DataFrame:
     gain = F.col("weight") - others / F.col("total") * F.col("volume")
     may_move = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(100)) < MOVING_PERCENT
     preference = F.struct(gain, stays, F.xxhash64("label"))
+    # Both joins can meet a hot key: a large community, and a hub that borders on many.
+    known = skew_join(options, volumes, LABEL, ["id"], sample_from=state)
+    ends = graph.links.withColumnRenamed("src", "id")
     return (
-        skew_join(options, volumes, LABEL, ["id"])
-        .join(state.withColumnRenamed("label", "current"), PAGE)
+        skew_join(
+            known, state.withColumnRenamed("label", "current"), PAGE, ["label"], sample_from=ends
+        )
         .where(stays | may_move)
         .groupBy(*PAGE, "volume", "total")
         .agg(F.max_by("label", preference).alias("label"))
@@ -60,22 +64,30 @@ def link_communities(
 ) -> DataFrame:
     """Split each year's undirected graph by parallel, multi-level modularity optimisation.
 
-    After the moves of one level, communities become the vertices of the next (Blondel et al., 2008).
-    Weights are integers and chance comes from hashes, so the same input gives the same split.
+    After the moves of one level, communities become the vertices of the next (Blondel et al.,
+    2008). Weights are integers and chance comes from hashes, so the same input gives the same
+    split.
     """
     pairs = materialize(neighbours(links))
     totals = pairs.groupBy("revision_year").agg(F.count("*").alias("total"))
     weighted = pairs.withColumn("weight", F.lit(1))
     labels = merged = _local_moves(weighted, totals, range(moves_per_level))
     for level in range(1, levels):
-        contracted = relabel_links(weighted, merged).groupBy(*LINK).agg(F.sum("weight").alias("weight"))
+        contracted = (
+            relabel_links(weighted, merged).groupBy(*LINK).agg(F.sum("weight").alias("weight"))
+        )
         weighted = materialize(contracted)
-        merged = _local_moves(weighted, totals, range(level * moves_per_level, (level + 1) * moves_per_level))
+        merged = _local_moves(
+            weighted, totals, range(level * moves_per_level, (level + 1) * moves_per_level)
+        )
         labels = materialize(compose_labels(labels, merged))
     degrees = (
-        attach(attach(pairs, labels.withColumnRenamed("label", "dst_label"), "dst"), labels, "src")
+        attach_both(pairs, labels, "label")
         .groupBy("revision_year", F.col("src").alias("id"))
-        .agg(F.count("*").alias("degree"), F.count_if(F.col("label") == F.col("dst_label")).alias("inner_degree"))
+        .agg(
+            F.count("*").alias("degree"),
+            F.count_if(F.col("src_label") == F.col("dst_label")).alias("inner_degree"),
+        )
     )
     return (
         name_groups(pages, labels, "community")
@@ -111,9 +123,9 @@ def community_events(
         .where(F.col("shared") >= min_share * F.least("community_size", "parent_size"))
     )
     parent = ["parent_year", "parent_id"]
-    relations = relations.join(relations.groupBy(*key).agg(F.count("*").alias("parents")), key).join(
-        relations.groupBy(*parent).agg(F.count("*").alias("heirs")), parent
-    )
+    parent_counts = relations.groupBy(*key).agg(F.count("*").alias("parents"))
+    heir_counts = relations.groupBy(*parent).agg(F.count("*").alias("heirs"))
+    relations = relations.join(parent_counts, key).join(heir_counts, parent)
     merged, split = F.max("parents") > 1, F.max("heirs") > 1
     origins = relations.groupBy(*key).agg(
         F.when(merged, "merge").when(split, "split").otherwise("continuation").alias("origin"),
@@ -133,5 +145,7 @@ def community_events(
         .distinct()
         .join(origins, key, "left")
         .join(fates, key, "left")
-        .withColumns({"origin": F.coalesce("origin", F.lit("birth")), "fate": F.coalesce("fate", no_heir)})
+        .withColumns(
+            {"origin": F.coalesce("origin", F.lit("birth")), "fate": F.coalesce("fate", no_heir)}
+        )
     )

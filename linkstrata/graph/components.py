@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkstrata.graph.messages import Adjacency, spread_minimum, with_stays
-from linkstrata.operators.links import LINK, PAGE, attach, reverse
+from linkstrata.operators.links import LINK, PAGE, attach, attach_both, reverse
 from linkstrata.runtime.scratch import discard, materialize, materialize_measuring
 from linkstrata.runtime.skew import skew_join
 
@@ -18,14 +18,15 @@ DIRECTED = ("revision_year", "forward")
 
 def relabel_links(links: DataFrame, labels: DataFrame) -> DataFrame:
     """Replace both ends of every link by their ``label``."""
-    for end in ("src", "dst"):
-        links = attach(links, labels.select(*PAGE, "label"), end).withColumn(end, F.col("label")).drop("label")
-    return links
+    ends = {"src": F.col("src_label"), "dst": F.col("dst_label")}
+    return attach_both(links, labels, "label").withColumns(ends).select(*links.columns)
 
 
 def compose_labels(fine: DataFrame, coarse: DataFrame) -> DataFrame:
     """Replace each label of ``fine`` by its own label in ``coarse``, where it has one."""
-    parents = coarse.select("revision_year", F.col("id").alias("label"), F.col("label").alias("parent"))
+    parents = coarse.select(
+        "revision_year", F.col("id").alias("label"), F.col("label").alias("parent")
+    )
     joined = skew_join(fine, parents, LABEL, ["id"], "left")
     return joined.select(*PAGE, F.coalesce("parent", "label").alias("label"))
 
@@ -75,18 +76,22 @@ def _lowest_nearby(links: DataFrame, seed: int, hops: int) -> DataFrame:
 def weak_components(pages: DataFrame, links: DataFrame, hops: int = 3) -> DataFrame:
     """Each page's island, by randomised contraction (Bögeholz, Brand and Todor, 2020).
 
-    Vertices that see the same lowest hash within ``hops`` steps merge. The graph shrinks by at least
-    a constant factor per pass, so the passes grow with the logarithm of its size.
+    Vertices that see the same lowest hash within ``hops`` steps merge. The graph shrinks by at
+    least a constant factor per pass, so the passes grow with the logarithm of its size.
     """
     remaining, merges = materialize(links), []
     for seed in count():
         merges.append(_lowest_nearby(remaining, seed, hops))
         larger = remaining
-        remaining, link_count = materialize_measuring(_between_groups(larger, merges[-1]), F.count("*"))
+        remaining, link_count = materialize_measuring(
+            _between_groups(larger, merges[-1]), F.count("*")
+        )
         discard(larger)
         if not link_count:
             break
-    labels = reduce(lambda coarse, fine: materialize(compose_labels(fine, coarse)), reversed(merges))
+    labels = reduce(
+        lambda coarse, fine: materialize(compose_labels(fine, coarse)), reversed(merges)
+    )
     components = materialize(name_groups(pages, labels, "component"))
     return components.join(F.broadcast(_largest(components)), "revision_year").select(
         *components.columns, (F.col("component_id") == F.col("largest")).alias("is_largest")
@@ -112,8 +117,11 @@ def _trimmed(links: DataFrame) -> tuple[DataFrame, int]:
     links, left = materialize_measuring(links, F.count("*"))
     before = math.inf
     while 0 < left < 0.9 * before:
-        entered, exited = (links.select("revision_year", F.col(end).alias("id")).distinct() for end in ("dst", "src"))
-        inner = attach(attach(links, entered, "src", "left_semi"), exited, "dst", "left_semi")
+        entered, exited = (
+            links.select("revision_year", F.col(end).alias("id")).distinct()
+            for end in ("dst", "src")
+        )
+        inner = attach(links, src=entered, dst=exited, how="left_semi")
         larger, before = links, left
         links, left = materialize_measuring(inner.select(*LINK), F.count("*"))
         discard(larger)
@@ -129,14 +137,20 @@ def _strong_labels(links: DataFrame) -> DataFrame:
     settled = []
     remaining, link_count = materialize(links), 1
     while link_count:
-        ends = remaining.select("revision_year", F.explode(F.array("src", "dst")).alias("id")).distinct()
-        least = materialize(_spread_both_ways(ends.withColumn("value", F.col("id")), remaining, True))
+        ends = remaining.select(
+            "revision_year", F.explode(F.array("src", "dst")).alias("id")
+        ).distinct()
+        least = materialize(
+            _spread_both_ways(ends.withColumn("value", F.col("id")), remaining, True)
+        )
         is_settled = F.col("ancestor") == F.col("descendant")
         settled.append(least.where(is_settled).select(*PAGE, F.col("ancestor").alias("label")))
-        cells = least.where(~is_settled).select(*PAGE, F.struct("ancestor", "descendant").alias("cell"))
-        within = attach(attach(remaining, cells, "src"), cells.withColumnRenamed("cell", "dst_cell"), "dst")
+        cells = least.where(~is_settled).select(
+            *PAGE, F.struct("ancestor", "descendant").alias("cell")
+        )
+        within = attach_both(remaining, cells, "cell").where("src_cell = dst_cell")
         larger = remaining
-        remaining, link_count = _trimmed(within.where(F.col("cell") == F.col("dst_cell")).select(*LINK))
+        remaining, link_count = _trimmed(within.select(*LINK))
         discard(larger)
     return reduce(DataFrame.union, settled)
 
@@ -148,13 +162,21 @@ def strong_components(pages: DataFrame, links: DataFrame) -> DataFrame:
     # otherwise lose only one page per pass.
     shuffled = links.withColumns({"src": F.xxhash64("src"), "dst": F.xxhash64("dst")})
     by_hash = _strong_labels(shuffled).withColumnRenamed("id", "hash")
-    labels = pages.select(*PAGE, F.xxhash64("id").alias("hash")).join(by_hash, ["revision_year", "hash"])
+    labels = pages.select(
+        *PAGE, F.xxhash64("id").alias("hash")
+    ).join(by_hash, ["revision_year", "hash"])
     components = materialize(name_groups(pages, materialize(labels), "component"))
 
     condensed = _between_groups(links, components.withColumnRenamed("component_id", "label"))
-    cores = _largest(components).select("revision_year", F.col("largest").alias("id"), F.lit(0).alias("value"))
-    reached = _spread_both_ways(cores, materialize(condensed), False).withColumnRenamed("id", "component_id")
+    cores = _largest(components).select(
+        "revision_year", F.col("largest").alias("id"), F.lit(0).alias("value")
+    )
+    reached = _spread_both_ways(
+        cores, materialize(condensed), False
+    ).withColumnRenamed("id", "component_id")
     from_core, to_core = F.col("ancestor").isNotNull(), F.col("descendant").isNotNull()
-    region = F.when(from_core & to_core, "core").when(to_core, "upstream").when(from_core, "downstream")
+    region = (
+        F.when(from_core & to_core, "core").when(to_core, "upstream").when(from_core, "downstream")
+    )
     placed = skew_join(components, reached, ["revision_year", "component_id"], ["id"], "left")
     return placed.select(*components.columns, region.otherwise("other").alias("region"))

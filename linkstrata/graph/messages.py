@@ -25,7 +25,9 @@ class Adjacency:
 
     def send(self, values: DataFrame) -> DataFrame:
         """Copy each page's row to its targets: ``id`` becomes the target and ``src`` the sender."""
-        return self._by_source.join(values.withColumnRenamed("id", "src")).withColumnRenamed("dst", "id")
+        return self._by_source.join(
+            values.withColumnRenamed("id", "src")
+        ).withColumnRenamed("dst", "id")
 
     def __enter__(self) -> "Adjacency":
         return self
@@ -65,7 +67,9 @@ def own(column: str) -> Column:
 
 def _values_of_named_pages(state: DataFrame, scope: Sequence[str]) -> DataFrame:
     pointers = state.select(*scope, "id", F.col("value").alias("named"))
-    lower = state.where(F.col("value") < F.col("id")).select(*scope, F.col("id").alias("named"), "value")
+    lower = state.where(F.col("value") < F.col("id")).select(
+        *scope, F.col("id").alias("named"), "value"
+    )
     return skew_join(pointers, lower, [*scope, "named"], ["id"]).select(*scope, "id", "value")
 
 
@@ -80,8 +84,8 @@ def spread_minimum(
     """The least ``value`` that reaches each page from the seeds, growing by ``cost`` per link.
 
     Pages that no seed reaches get no row. Only pages with news to pass on send, and there is no
-    depth limit. If values are ids of seed pages, each page also adopts the value of the page that it
-    names, which crosses long chains in few passes.
+    depth limit. If values are ids of seed pages, each page also adopts the value of the page that
+    it names, which crosses long chains in few passes.
     """
     page = [*scope, "id"]
     offer = F.col("value") + F.when(F.col("src") == F.col("id"), 0).otherwise(cost)
@@ -101,7 +105,9 @@ def spread_minimum(
                 .agg(F.min("value").alias("value"), F.min("sent").alias("sent"))
             )
             outdated = state
-            state, news = materialize_measuring(merged.select(*page, "value", is_news), F.count_if("is_news"))
+            state, news = materialize_measuring(
+                merged.select(*page, "value", is_news), F.count_if("is_news")
+            )
             discard(outdated)
             if not news:
                 return state.drop("is_news")

@@ -18,7 +18,7 @@ def distances_to(goals: DataFrame, pages: DataFrame, links: DataFrame) -> DataFr
     links = materialize(links)
     hops = spread_minimum(goals.withColumn("value", F.lit(0)), reverse(links), cost=1)
     next_steps = (
-        attach(links, hops, "dst")
+        attach(links, dst=hops)
         .groupBy("revision_year", F.col("src").alias("id"))
         .agg(F.min(F.struct("value", "dst")).alias("nearest"))
     )
@@ -40,15 +40,17 @@ def reachable_pairs(
 ) -> DataFrame:
     """Estimated ordered page pairs within 1 to ``max_hops`` clicks, per year.
 
-    Each page keeps a HyperLogLog sketch of the pages it reaches and merges those of its targets once
-    per hop (Boldi, Rosa and Vigna, 2011). The default's standard error is about 2.3%.
+    Each page keeps a HyperLogLog sketch of the pages it reaches and merges those of its targets
+    once per hop (Boldi, Rosa and Vigna, 2011). The default's standard error is about 2.3%.
     """
     stays = pages.select(*PAGE, "id")
     sketches = pages.groupBy(*PAGE).agg(F.hll_sketch_agg("id", precision).alias("sketch"))
     totals = []
     with Adjacency(reverse(links).select(*LINK).union(stays)) as graph:
         for hops in range(1, max_hops + 1):
-            merged = graph.send(sketches).groupBy(*PAGE).agg(F.hll_union_agg("sketch").alias("sketch"))
+            merged = (
+                graph.send(sketches).groupBy(*PAGE).agg(F.hll_union_agg("sketch").alias("sketch"))
+            )
             stored = materialize(merged.withColumn("reach", F.hll_sketch_estimate("sketch")))
             totals.append(stored.select("revision_year", F.lit(hops).alias("hops"), "reach"))
             sketches = stored.drop("reach")
@@ -90,12 +92,14 @@ def _shortest_path_levels(graph: Adjacency, origins: DataFrame) -> list[DataFram
             return levels[1:]
         levels.append(level)
         outdated = visited
-        visited = materialize(visited.union(marks(level)).groupBy("id", "word").agg(F.bit_or("seen").alias("seen")))
+        visited = materialize(
+            visited.union(marks(level)).groupBy("id", "word").agg(F.bit_or("seen").alias("seen"))
+        )
         discard(outdated)
 
 
 def _dependencies(backward: Adjacency, levels: list[DataFrame]) -> list[DataFrame]:
-    """Per level, how much each origin's shortest paths depend on each page, farthest level first."""
+    """Per level, how much each origin's shortest paths depend on each page, farthest first."""
     found = []
     owed = None
     for level in reversed(levels):
@@ -105,7 +109,9 @@ def _dependencies(backward: Adjacency, levels: list[DataFrame]) -> list[DataFram
         received = backward.send(owed).groupBy(*VISIT).agg(F.sum("owed").alias("owed"))
         dependency = F.col("paths") * F.coalesce("owed", F.lit(0.0))
         stored = materialize(
-            level.join(received, VISIT, "left").select(*VISIT, "paths", dependency.alias("dependency"))
+            level.join(received, VISIT, "left").select(
+                *VISIT, "paths", dependency.alias("dependency")
+            )
         )
         owed = stored.select(*VISIT, ((1 + F.col("dependency")) / F.col("paths")).alias("owed"))
         found.append(stored.select("id", "dependency"))
@@ -119,7 +125,9 @@ def betweenness(pages: DataFrame, links: DataFrame, origins: int = 1024) -> Data
     so the work is linear in the graph. The result is exact when there are no more such pages than
     ``origins``; otherwise its standard error is below 0.5 / sqrt(origins).
     """
-    with Adjacency(links.select("src", "dst"), ()) as forward, Adjacency(reverse(forward.links), ()) as backward:
+    with Adjacency(
+        links.select("src", "dst"), ()
+    ) as forward, Adjacency(reverse(forward.links), ()) as backward:
         linking = forward.links.select(F.col("src").alias("id")).distinct()
         sample = linking.orderBy(F.xxhash64("id")).limit(origins)
         numbered = sample.withColumn("origin", F.row_number().over(Window.orderBy("id")) - 1)

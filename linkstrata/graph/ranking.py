@@ -82,7 +82,9 @@ def pagerank(
     """
     if not (0 < reset <= 1 and tolerance > 0):
         raise ValueError("reset must be in (0, 1] and tolerance positive")
-    with Adjacency(with_stays(_transitions(edges, F.lit(1) if weight is None else weight))) as graph:
+    with Adjacency(
+        with_stays(_transitions(edges, F.lit(1) if weight is None else weight))
+    ) as graph:
         solved = _solve(graph, reset, tolerance)
     values = pages.select(*PAGE).join(solved, PAGE, "left").fillna({"value": reset})
     means = values.groupBy("revision_year").agg(F.avg("value").alias("mean"))
@@ -175,7 +177,9 @@ def hubs_and_authorities(pages: DataFrame, links: DataFrame, steps: int = 20) ->
         per_write = STEPS_PER_WRITE // 2
         for done in range(1, steps, per_write):
             outdated = authorities
-            authorities = repeat(_summing_to_one(outdated), step, min(per_write, steps - done), per_write)
+            authorities = repeat(
+                _summing_to_one(outdated), step, min(per_write, steps - done), per_write
+            )
             discard(outdated)
         hubs = materialize(gather(backward, authorities))
     return (

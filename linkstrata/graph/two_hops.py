@@ -1,42 +1,82 @@
 """Pages that are related through a third one: two clicks apart, or cited together."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkstrata.functions.similarity import set_jaccard
 from linkstrata.functions.text import lower_set
-from linkstrata.operators.links import LINK, PAGE, attach, count_links, neighbours
-from linkstrata.runtime.ordering import top_per_group
+from linkstrata.operators.links import LINK, attach, attach_both, count_links, neighbours
+from linkstrata.runtime.ordering import first_per_group, top_per_group
 from linkstrata.runtime.scratch import materialize
 from linkstrata.runtime.skew import skew_join
 
 
+def _routes(first: DataFrame, second: DataFrame, *more_keys: str) -> DataFrame:
+    """Links of ``first`` continued by links of ``second``, from ``src`` over ``via`` to ``dst``."""
+    arriving, leaving = first.withColumnRenamed(
+        "dst", "via"
+    ), second.withColumnRenamed("src", "via")
+    routes = skew_join(arriving, leaving, ["revision_year", "via", *more_keys], ["src"])
+    return routes.where(F.col("src") != F.col("dst"))
+
+
 def unlinked_two_hop_pairs(links: DataFrame) -> DataFrame:
-    """Pairs two clicks apart that are not linked yet.
+    """All pairs two clicks apart that are not linked yet.
 
     ``paths`` counts the pages in between, and ``flow`` weighs each by one over its number of links.
     """
-    onward = attach(links, count_links(links, "src", "choices"), "src").withColumnRenamed("src", "via")
-    routes = skew_join(links.withColumnRenamed("dst", "via"), onward, ["revision_year", "via"], ["src"])
     return (
-        routes.where(F.col("src") != F.col("dst"))
+        _routes(links, attach(links, src=count_links(links, "src", "choices")))
         .groupBy(*LINK)
         .agg(F.count("*").alias("paths"), F.sum(1 / F.col("choices")).alias("flow"))
         .join(links, LINK, "left_anti")
     )
 
 
+def _leading_candidates(links: DataFrame, count: int) -> DataFrame:
+    """Unlinked two-click pairs with exact ``paths``, including each page's best ``count``.
+
+    A page's broadest target, usually a hub, is not expanded. Candidates reached only through it tie
+    at one path, so just its lowest ids can place: enough of them to leave ``count`` after removing
+    the page and its own targets. All other candidates are looked up among its links.
+    """
+    source = ["revision_year", "src"]
+    sized = materialize(attach_both(links, count_links(links, "src", "choices"), "choices"))
+    broadest = materialize(first_per_group(sized, source, F.desc("dst_choices"), "dst"))
+    ordinary = _routes(sized.join(broadest, LINK, "left_anti"), links)
+
+    places = F.sequence(
+        F.lit(1), F.least("dst_choices", F.col("src_choices") + count + 1).cast("int")
+    )
+    place = F.row_number().over(Window.partitionBy(*source).orderBy("dst"))
+    lowest = _routes(
+        broadest.withColumn("place", F.explode(places)), links.withColumn("place", place), "place"
+    )
+
+    hub_links = links.withColumnRenamed("src", "hub").withColumn("through_hub", F.lit(1))
+    return (
+        ordinary.select(*LINK, F.lit(1).alias("paths"))
+        .union(lowest.select(*LINK, F.lit(0)))
+        .groupBy(*LINK)
+        .agg(F.sum("paths").alias("paths"))
+        .join(links, LINK, "left_anti")
+        .join(broadest.select(*source, F.col("dst").alias("hub")), source)
+        .join(hub_links, ["revision_year", "hub", "dst"], "left")
+        .select(*LINK, (F.col("paths") + F.coalesce("through_hub", F.lit(0))).alias("paths"))
+    )
+
+
 def suggest_links(pages: DataFrame, links: DataFrame, count: int = 5) -> DataFrame:
     """Each page's best missing links by number of two-click routes, with their word overlap."""
-    candidates = unlinked_two_hop_pairs(materialize(links))
-    best = materialize(top_per_group(candidates, ["revision_year", "src"], [F.desc("paths"), "dst"], count))
-    words = pages.select(*PAGE, lower_set("token_clean").alias("words"))
-    return attach(attach(best, words, "src"), words.withColumnRenamed("words", "dst_words"), "dst").select(
+    candidates = _leading_candidates(materialize(links), count)
+    best = top_per_group(candidates, ["revision_year", "src"], [F.desc("paths"), "dst"], count)
+    words = pages.withColumn("words", lower_set("token_clean"))
+    return attach_both(materialize(best), words, "words").select(
         F.col("src").alias("id"),
         "position",
         F.col("dst").alias("candidate_id"),
         "paths",
-        set_jaccard("words", "dst_words").alias("jaccard_similarity"),
+        set_jaccard("src_words", "dst_words").alias("jaccard_similarity"),
     )
 
 
@@ -50,7 +90,9 @@ def _shared_citers(citations: DataFrame, min_shared: int) -> DataFrame:
     """
     cited, cited_by = ["revision_year", "id"], ["revision_year", "id", "citer"]
     set_aside = materialize(
-        top_per_group(citations, cited, [F.desc("breadth"), "citer"], min_shared - 1).select(*cited_by)
+        top_per_group(
+            citations, cited, [F.desc("breadth"), "citer"], min_shared - 1
+        ).select(*cited_by)
     )
     remaining = materialize(citations.join(set_aside, cited_by, "left_anti").select(*cited_by))
     left, right = (remaining.withColumnRenamed("id", end) for end in ("src", "dst"))
@@ -61,8 +103,8 @@ def _shared_citers(citations: DataFrame, min_shared: int) -> DataFrame:
         .agg(F.count("*").alias("counted"))
     )
     lists = set_aside.groupBy(*cited).agg(F.collect_list("citer").alias("aside"))
-    checks = attach(attach(pairs, lists, "src"), lists.withColumnRenamed("aside", "dst_aside"), "dst")
-    checks = checks.select(*LINK, F.explode(F.array_union("aside", "dst_aside")).alias("citer"))
+    either_aside = F.explode(F.array_union("src_aside", "dst_aside"))
+    checks = attach_both(pairs, lists, "aside").select(*LINK, either_aside.alias("citer"))
     for end in ("src", "dst"):
         keys = ["revision_year", end, "citer"]
         checks = checks.join(citations.withColumnRenamed("id", end), keys, "left_semi")
@@ -78,20 +120,18 @@ def cocited_pages(links: DataFrame, min_shared: int = 3) -> DataFrame:
     """Pairs of pages that at least ``min_shared`` pages of their year both link to."""
     links = materialize(links)
     citers = materialize(count_links(links, "dst", "citers").where(F.col("citers") >= min_shared))
-    eligible = attach(links, citers, "dst", "left_semi")
     citations = materialize(
-        attach(eligible, count_links(links, "src", "breadth"), "src").select(
+        attach(links, src=count_links(links, "src", "breadth"), dst=citers).select(
             "revision_year", F.col("dst").alias("id"), F.col("src").alias("citer"), "breadth"
         )
     )
-    pairs = materialize(_shared_citers(citations, min_shared))
-    pairs = attach(attach(pairs, citers, "src"), citers.withColumnRenamed("citers", "dst_citers"), "dst")
+    pairs = attach_both(materialize(_shared_citers(citations, min_shared)), citers, "citers")
     shared = F.col("shared_citers")
     return pairs.join(neighbours(links).withColumn("linked", F.lit(True)), LINK, "left").select(
         "revision_year",
         F.col("src").alias("id_a"),
         F.col("dst").alias("id_b"),
         shared,
-        (shared / (F.col("citers") + F.col("dst_citers") - shared)).alias("citer_jaccard"),
+        (shared / (F.col("src_citers") + F.col("dst_citers") - shared)).alias("citer_jaccard"),
         F.col("linked").isNotNull().alias("is_linked"),
     )

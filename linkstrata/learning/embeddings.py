@@ -19,21 +19,29 @@ def _sum_to_unit_vectors(rows: DataFrame, dimensions: int) -> DataFrame:
         rows.groupBy(*PAGE)
         .agg(sums.alias("vector"))
         .withColumn("lengths", F.array_repeat(F.sqrt(_dot("vector", "vector")), dimensions))
-        .select(*PAGE, F.zip_with("vector", "lengths", lambda x, n: F.when(n > 0, x / n).otherwise(0.0)).alias("vector"))
+        .select(
+            *PAGE,
+            F.zip_with(
+                "vector", "lengths", lambda x, n: F.when(n > 0, x / n).otherwise(0.0)
+            ).alias("vector"),
+        )
     )
 
 
 def graph_embeddings(links: DataFrame, dimensions: int = 32, hops: int = 2) -> DataFrame:
     """A unit ``embedding`` for every linked page and year, and its ``shift`` since its last one.
 
-    Every page has a fixed pseudo-random direction, and its embedding blends those of the pages up to
-    ``hops`` steps away, damping hubs. Directions depend on the id alone, so all years share one space
-    without any alignment. ``shift`` is the cosine distance to the embedding of ``previous_year``.
+    Every page has a fixed pseudo-random direction, and its embedding blends those of the pages up
+    to ``hops`` steps away, damping hubs. Directions depend on the id alone, so all years share one
+    space without any alignment. ``shift`` is the cosine distance to the embedding of
+    ``previous_year``.
     """
     with Adjacency(neighbours(links)) as graph:
         degrees = materialize(count_links(graph.links, "src", "degree"))
         axes = F.sequence(F.lit(1), F.lit(dimensions))
-        vectors = degrees.select(*PAGE, F.transform(axes, lambda axis: F.signum(F.xxhash64("id", axis))).alias("vector"))
+        vectors = degrees.select(
+            *PAGE, F.transform(axes, lambda axis: F.signum(F.xxhash64("id", axis))).alias("vector")
+        )
         blend = None
         for _ in range(hops):
             damped = F.transform("vector", lambda x: x / F.sqrt("degree")).alias("vector")
@@ -44,7 +52,12 @@ def graph_embeddings(links: DataFrame, dimensions: int = 32, hops: int = 2) -> D
     return (
         _sum_to_unit_vectors(blend, dimensions)
         .join(degrees, PAGE)
-        .withColumns({"before": F.lag("vector").over(by_year), "previous_year": F.lag("revision_year").over(by_year)})
+        .withColumns(
+            {
+                "before": F.lag("vector").over(by_year),
+                "previous_year": F.lag("revision_year").over(by_year),
+            }
+        )
         .select(
             "id",
             "revision_year",

@@ -9,7 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkstrata.graph.two_hops import unlinked_two_hop_pairs
-from linkstrata.operators.links import LINK, as_graph_edges, attach, count_links, resolve_links, reverse
+from linkstrata.operators.links import (
+    LINK,
+    as_graph_edges,
+    attach,
+    count_links,
+    resolve_links,
+    reverse,
+)
 from linkstrata.operators.scoring import FEATURES, score_links
 from linkstrata.operators.years import Years
 from linkstrata.runtime.scratch import discard, materialize, materialize_measuring
@@ -23,7 +30,9 @@ class LogisticModel(NamedTuple):
 
     def probability(self) -> Column:
         """The prediction as a plain column expression over the feature columns."""
-        margin = sum((weight * F.col(name) for name, weight in self.weights.items()), F.lit(self.intercept))
+        margin = sum(
+            (weight * F.col(name) for name, weight in self.weights.items()), F.lit(self.intercept)
+        )
         return 1 / (1 + F.exp(-margin))
 
 
@@ -40,13 +49,17 @@ def fit_logistic(
     if not has_both_labels:
         return None
     vectors = folded.select(
-        F.col("label").cast("double"), "count", array_to_vector(F.array(*features)).alias("features")
+        F.col("label").cast("double"),
+        "count",
+        array_to_vector(F.array(*features)).alias("features"),
     )
     fitted = LogisticRegression(
         weightCol="count", regParam=2 * penalty, standardization=False, tol=1e-10, maxIter=200
     ).fit(vectors)
     discard(folded)
-    return LogisticModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
+    return LogisticModel(
+        fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist()))
+    )
 
 
 def _labelled(pairs: DataFrame, links: DataFrame, years: Years) -> DataFrame:
@@ -62,10 +75,14 @@ def link_survival(snapshots: DataFrame) -> tuple[LogisticModel | None, DataFrame
     """
     years = Years(snapshots)
     links = materialize(as_graph_edges(score_links(snapshots), *FEATURES))
-    scored, is_newest = links.dropna(subset=list(FEATURES)), F.col("revision_year") == years.from_end()
+    scored, is_newest = links.dropna(
+        subset=list(FEATURES)
+    ), F.col("revision_year") == years.from_end()
     model = fit_logistic(_labelled(scored.where(~is_newest), links, years), FEATURES)
     probability = model.probability() if model else F.lit(None).cast("double")
-    forecast = scored.where(is_newest).select("src", "dst", probability.alias("survival_probability"))
+    forecast = scored.where(is_newest).select(
+        "src", "dst", probability.alias("survival_probability")
+    )
     return model, forecast.dropna()
 
 
@@ -73,8 +90,11 @@ def _candidate_features(links: DataFrame) -> DataFrame:
     """Two-click pairs with features from their own year, rounded so that equal examples fold."""
     pairs = materialize(unlinked_two_hop_pairs(links))
     pairs = pairs.join(reverse(links).withColumn("links_back", F.lit(1.0)), LINK, "left")
-    pairs = attach(attach(pairs, count_links(links, "src", "choices"), "src"), count_links(links, "dst", "citers"), "dst")
-    logarithms = {f"log_{name}": F.rint(4 * F.log(name)) / 4 for name in ("paths", "flow", "citers", "choices")}
+    pairs = attach(pairs, count_links(links, "src", "choices"), count_links(links, "dst", "citers"))
+    logarithms = {
+        f"log_{name}": F.rint(4 * F.log(name)) / 4
+        for name in ("paths", "flow", "citers", "choices")
+    }
     return pairs.fillna({"links_back": 0.0}).withColumns(logarithms)
 
 

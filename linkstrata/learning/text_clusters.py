@@ -34,19 +34,26 @@ class _Lloyd:
         self._clusters = range(clusters)
 
     def measure(self, assigned: DataFrame, sizes: list[int]) -> DataFrame:
-        """Add ``squares``, the squared distance to each cluster's mean, and the ``nearest`` cluster."""
+        """Add ``squares``, the squared distance to each cluster's mean, and the ``nearest``."""
         mass = F.col("weight") * F.col("pages")
-        coordinates = (F.sum(F.when(F.col("cluster") == k, mass).otherwise(0.0)) / sizes[k] for k in self._clusters)
+        coordinates = (
+            F.sum(F.when(F.col("cluster") == k, mass).otherwise(0.0)) / sizes[k]
+            for k in self._clusters
+        )
         means = materialize(
-            self._weights.join(assigned, "vector").groupBy("term").agg(F.array(*coordinates).alias("mean"))
+            self._weights.join(assigned, "vector")
+            .groupBy("term")
+            .agg(F.array(*coordinates).alias("mean"))
         )
         mean = F.col("mean")
         lengths = means.agg(*(F.sum(mean[k] * mean[k]) for k in self._clusters)).first()
-        squares = F.array(*(1 + lengths[k] - 2 * F.sum(F.col("weight") * mean[k]) for k in self._clusters))
-        rounded = F.transform("squares", lambda square: F.round(square, TIE_DECIMALS))
-        nearest = F.when(F.get(rounded, "cluster") == F.array_min(rounded), F.col("cluster")).otherwise(
-            F.array_position(rounded, F.array_min(rounded)).cast("int") - 1
+        squares = F.array(
+            *(1 + lengths[k] - 2 * F.sum(F.col("weight") * mean[k]) for k in self._clusters)
         )
+        rounded = F.transform("squares", lambda square: F.round(square, TIE_DECIMALS))
+        least = F.array_min(rounded)
+        closest = F.array_position(rounded, least).cast("int") - 1
+        nearest = F.when(F.get(rounded, "cluster") == least, F.col("cluster")).otherwise(closest)
         distances = self._by_term.join(means).groupBy("vector").agg(squares.alias("squares"))
         measured = materialize(assigned.join(distances, "vector").withColumn("nearest", nearest))
         discard(means)
@@ -66,8 +73,12 @@ class _Lloyd:
             if all(sizes):
                 break
             frozen.update(k for k in self._clusters if not sizes[k])
-        moving = sum(pages for cluster, nearest, pages in moves if cluster not in {nearest, *frozen})
-        cluster = F.when(F.col("cluster").isin(*frozen), F.col("cluster")).otherwise(F.col("nearest"))
+        moving = sum(
+            pages for cluster, nearest, pages in moves if cluster not in {nearest, *frozen}
+        )
+        cluster = F.when(
+            F.col("cluster").isin(*frozen), F.col("cluster")
+        ).otherwise(F.col("nearest"))
         return cluster, sizes, moving / sum(sizes)
 
 
@@ -80,27 +91,40 @@ def cluster_pages(pages: DataFrame, clusters: int = 8, settled_at: float = 0.02)
     members = materialize(_page_vectors(pages))
     vectors = materialize(
         members.groupBy("digest")
-        .agg(F.min("id").alias("vector"), F.count("*").alias("pages"), F.first("shares").alias("shares"))
+        .agg(
+            F.min("id").alias("vector"),
+            F.count("*").alias("pages"),
+            F.first("shares").alias("shares"),
+        )
         .withColumn("length", F.sqrt(squared_norm("shares")))
     )
     seeds = vectors.orderBy("digest").select("vector", "pages").take(clusters)
     if not seeds:
-        return pages.sparkSession.createDataFrame([], "id long, cluster_id long, cluster_size long, distance double")
+        return pages.sparkSession.createDataFrame(
+            [], "id long, cluster_id long, cluster_size long, distance double"
+        )
     weights = vectors.select("vector", "length", F.explode("shares").alias("term", "share")).select(
         "vector", "term", (F.col("share") / F.col("length")).alias("weight")
     )
     lloyd = _Lloyd(materialize(weights), len(seeds))
-    seed_number = F.array_position(F.lit([seed.vector for seed in seeds]).cast("array<long>"), F.col("vector"))
+    seed_number = F.array_position(
+        F.lit([seed.vector for seed in seeds]).cast("array<long>"), F.col("vector")
+    )
     assigned = vectors.select("vector", "pages", (seed_number - 1).cast("int").alias("cluster"))
     measured = lloyd.measure(assigned, [seed.pages for seed in seeds])
-    cluster, sizes, moving = *lloyd.reassign(measured)[:2], 1.0
+    cluster, sizes, _ = lloyd.reassign(measured)
+    moving = 1.0
     while moving > settled_at:
         outdated = measured
-        measured = lloyd.measure(outdated.select("vector", "pages", cluster.alias("cluster")), sizes)
+        measured = lloyd.measure(
+            outdated.select("vector", "pages", cluster.alias("cluster")), sizes
+        )
         discard(outdated)
         cluster, sizes, moving = lloyd.reassign(measured)
 
-    names = measured.groupBy("cluster").agg(F.min("vector").alias("cluster_id"), F.sum("pages").alias("cluster_size"))
+    names = measured.groupBy("cluster").agg(
+        F.min("vector").alias("cluster_id"), F.sum("pages").alias("cluster_size")
+    )
     distance = F.sqrt(F.greatest(F.round(F.get("squares", "cluster"), 14), F.lit(0.0)))
     placed = (
         measured.join(F.broadcast(names), "cluster")

@@ -12,15 +12,23 @@ from linkstrata.runtime.ordering import first_per_group
 from linkstrata.runtime.scratch import materialize
 from linkstrata.runtime.skew import skew_join
 
-# Evidence is summed as whole multiples of this, so that the order of summing cannot change a result.
+# Evidence is summed as whole multiples of this, so that its order cannot change a result.
 EVIDENCE_UNIT = 1e-6
 
 
 def split_pages(snapshots: DataFrame, labels: DataFrame, folds: int = 5) -> DataFrame:
-    """Each page's latest tokens, its ``topic`` and ``split``; one labelled id in ``folds`` is held out."""
-    latest = first_per_group(snapshots.select("id", "revision_year", "token_clean"), ["id"], F.desc("revision_year"))
-    split = F.when(F.col("topic").isNull(), "unlabelled").when(F.col("id") % folds == 0, "test").otherwise("train")
-    return latest.join(labels, "id", "left").select("id", "token_clean", "topic", split.alias("split"))
+    """Each page's latest tokens, ``topic`` and ``split``; one label in ``folds`` is held out."""
+    latest = first_per_group(
+        snapshots.select("id", "revision_year", "token_clean"), ["id"], F.desc("revision_year")
+    )
+    split = (
+        F.when(F.col("topic").isNull(), "unlabelled")
+        .when(F.col("id") % folds == 0, "test")
+        .otherwise("train")
+    )
+    return latest.join(labels, "id", "left").select(
+        "id", "token_clean", "topic", split.alias("split")
+    )
 
 
 def predict_topics(training: DataFrame, pages: DataFrame, background: float = 0.5) -> DataFrame:
@@ -31,7 +39,9 @@ def predict_topics(training: DataFrame, pages: DataFrame, background: float = 0.
     stored. A page without any known term gets the commonest topic.
     """
     commonest = training.groupBy("topic").count().orderBy(F.desc("count"), "topic").first()
-    usage = materialize(postings(training, "topic").groupBy("topic", "term").agg(F.count("*").alias("uses")))
+    usage = materialize(
+        postings(training, "topic").groupBy("topic", "term").agg(F.count("*").alias("uses"))
+    )
     all_uses = usage.agg(F.sum("uses")).first()[0] or 1
     per_topic = usage.groupBy("topic").agg(F.sum("uses").alias("topic_uses"))
     per_term = usage.groupBy("term").agg(F.sum("uses").alias("term_uses"))
@@ -49,4 +59,6 @@ def predict_topics(training: DataFrame, pages: DataFrame, background: float = 0.
     )
     best = first_per_group(scores, ["id"], F.desc("evidence"), "predicted_topic").drop("evidence")
     fallback = F.lit(commonest.topic if commonest else None)
-    return pages.join(best, "id", "left").withColumn("predicted_topic", F.coalesce("predicted_topic", fallback))
+    return pages.join(best, "id", "left").withColumn(
+        "predicted_topic", F.coalesce("predicted_topic", fallback)
+    )

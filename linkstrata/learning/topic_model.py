@@ -1,5 +1,6 @@
 """Latent topics of the wiki and their share of its text over the years."""
 
+import numpy as np
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
@@ -11,7 +12,8 @@ from linkstrata.runtime.scratch import materialize, materialize_measuring
 from linkstrata.runtime.skew import spread
 
 TRENDS_SCHEMA = (
-    "revision_year int, topic_id int, top_terms string, share double, share_change double, leading_pages long"
+    "revision_year int, topic_id int, top_terms string, share double, share_change double, "
+    "leading_pages long"
 )
 MINI_BATCH_TEXTS = 4096
 
@@ -22,17 +24,34 @@ def _distinct_texts(snapshots: DataFrame) -> DataFrame:
         snapshots.groupBy(digest(F.to_json("token_clean")).alias("digest"), "revision_year")
         .agg(F.first("token_clean").alias("tokens"), F.count("*").alias("pages"))
         .groupBy("digest")
-        .agg(F.first("tokens").alias("tokens"), F.collect_list(F.struct("revision_year", "pages")).alias("uses"))
+        .agg(
+            F.first("tokens").alias("tokens"),
+            F.collect_list(F.struct("revision_year", "pages")).alias("uses"),
+        )
     )
 
 
 def _model_terms(texts: DataFrame, size: int) -> list[str]:
     terms = texts.select(F.explode(F.array_distinct(F.array_remove("tokens", ""))).alias("term"))
-    return [row.term for row in terms.groupBy("term").count().orderBy(F.desc("count"), "term").take(size)]
+    return [
+        row.term
+        for row in terms.groupBy("term").count().orderBy(F.desc("count"), "term").take(size)
+    ]
+
+
+def _topic_names(weights: np.ndarray, terms: list[str], length: int = 8) -> list[str]:
+    """Name each topic by the terms that set it apart, and not by those common to all topics."""
+    in_topic = weights / weights.sum(axis=0)
+    distinction = in_topic * np.log(in_topic / in_topic.mean(axis=1, keepdims=True))
+    return [" ".join(terms[i] for i in np.argsort(-topic)[:length]) for topic in distinction.T]
 
 
 def topic_trends(
-    snapshots: DataFrame, topics: int = 8, vocabulary_size: int = 8192, updates: int = 20, seed: int = 0
+    snapshots: DataFrame,
+    topics: int = 8,
+    vocabulary_size: int = 8192,
+    updates: int = 20,
+    seed: int = 0,
 ) -> DataFrame:
     """Fit one online LDA model to all years and follow each topic through them.
 
@@ -44,7 +63,9 @@ def topic_trends(
     terms = _model_terms(texts, vocabulary_size)
     if not terms:
         return snapshots.sparkSession.createDataFrame([], TRENDS_SCHEMA)
-    vectorizer = CountVectorizerModel.from_vocabulary(terms, inputCol="tokens", outputCol="features")
+    vectorizer = CountVectorizerModel.from_vocabulary(
+        terms, inputCol="tokens", outputCol="features"
+    )
     vectors = materialize(vectorizer.transform(spread(texts, "digest")).select("uses", "features"))
     model = LDA(
         k=topics,
@@ -53,11 +74,14 @@ def topic_trends(
         learningOffset=1.0,
         subsamplingRate=min(1.0, max(1 / updates, MINI_BATCH_TEXTS / text_count)),
     ).fit(vectors)
-    described = sorted(model.describeTopics(8).collect())
-    top_terms = F.lit([" ".join(terms[index] for index in topic.termIndices) for topic in described])
+    top_terms = F.lit(_topic_names(model.topicsMatrix().toArray(), terms))
 
     share_before = F.lag("share").over(Window.partitionBy("topic_id").orderBy("revision_year"))
-    mixtures = materialize(model.transform(vectors).select("uses", vector_to_array("topicDistribution").alias("mixture")))
+    mixtures = materialize(
+        model.transform(vectors).select(
+            "uses", vector_to_array("topicDistribution").alias("mixture")
+        )
+    )
     leads = F.col("topic_id") == F.array_position("mixture", F.array_max("mixture")) - 1
     return (
         mixtures.where(F.array_max("mixture") > 0)

@@ -34,7 +34,9 @@ def link_changes(revisions: DataFrame) -> DataFrame:
     return (
         with_previous(edits, ["id"], EDIT_ORDER, ["links"])
         .select("id", *EDIT_ORDER, F.explode(changes).alias("action", "changed"))
-        .select("revision_id", F.explode("changed").alias("linked_page"), "id", "edit_time", "action")
+        .select(
+            "revision_id", F.explode("changed").alias("linked_page"), "id", "edit_time", "action"
+        )
     )
 
 
@@ -47,7 +49,9 @@ def identity_reverts(revisions: DataFrame) -> DataFrame:
         .withColumn("first_undone", F.col("previous.serial") + 1)
         .where(F.col("first_undone") < F.col("serial"))
     )
-    undone = numbered.select(F.col("serial").alias("first_undone"), F.col("edit_time").alias("since"))
+    undone = numbered.select(
+        F.col("serial").alias("first_undone"), F.col("edit_time").alias("since")
+    )
     return reverts.join(undone, "first_undone").select(
         "revision_id",
         "id",

@@ -3,9 +3,18 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkstrata.operators.links import LINK, PAGE, attach, resolve_links
+from linkstrata.operators.links import (
+    LINK,
+    NAME,
+    PAGE,
+    attach_both,
+    mentions,
+    resolve_links,
+    yearly_names,
+)
 from linkstrata.operators.years import Years
 from linkstrata.runtime.scratch import materialize
+from linkstrata.runtime.skew import skew_join
 
 
 def snapshot_turnover(snapshots: DataFrame) -> DataFrame:
@@ -32,10 +41,11 @@ def link_churn(snapshots: DataFrame) -> DataFrame:
     """Links kept, added and removed in each snapshot year, and those that came with a new page."""
     years = Years(snapshots)
     follows_own_row = F.lag(years.after()).over(Window.partitionBy("id").orderBy("revision_year"))
-    pages = snapshots.select(*PAGE, (~follows_own_row.eqNullSafe(F.col("revision_year"))).alias("new"))
+    pages = snapshots.select(
+        *PAGE, (~follows_own_row.eqNullSafe(F.col("revision_year"))).alias("new")
+    )
     links = materialize(resolve_links(snapshots))
-    current = attach(links, pages.withColumnRenamed("new", "dst_new"), "dst")
-    current = attach(current, pages.withColumnRenamed("new", "src_new"), "src")
+    current = attach_both(links, pages, "new")
     previous = years.moved_to_next(links).withColumn("existed", F.lit(True))
     exists, existed = F.col("src_new").isNotNull(), F.col("existed").isNotNull()
     counts = (
@@ -49,7 +59,32 @@ def link_churn(snapshots: DataFrame) -> DataFrame:
             F.count_if(~exists).alias("removed"),
         )
     )
-    return snapshots.select("revision_year").distinct().join(counts, "revision_year", "left").fillna(0)
+    return (
+        snapshots.select("revision_year").distinct().join(counts, "revision_year", "left").fillna(0)
+    )
+
+
+def broken_links(snapshots: DataFrame) -> DataFrame:
+    """Mentions of a name that a page bore in the previous snapshot and that none bears now.
+
+    ``former_id`` is that page and ``cause`` is renamed or removed. After a rename, ``new_title`` is
+    what the link should say.
+    """
+    names = yearly_names(snapshots)
+    cause = F.when(F.col("title").isNull(), "removed").otherwise("renamed")
+    given_up = (
+        Years(snapshots)
+        .moved_to_next(names)
+        .join(names.select(*NAME).distinct(), NAME, "left_anti")
+        .join(snapshots.select(*PAGE, "title"), PAGE, "left")
+        .select(
+            *NAME,
+            F.col("id").alias("former_id"),
+            cause.alias("cause"),
+            F.col("title").alias("new_title"),
+        )
+    )
+    return skew_join(mentions(snapshots), given_up, NAME, ["src"]).withColumnRenamed("src", "id")
 
 
 def link_lifespans(snapshots: DataFrame) -> DataFrame:

@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkstrata.operators.links import NAME, PAGE, both_directions, mentions, resolve_links, yearly_names
+from linkstrata.operators.links import (
+    NAME,
+    PAGE,
+    both_directions,
+    link_entries,
+    mentions,
+    resolve_links,
+    yearly_names,
+)
 
 
 def edges_per_year(edges: DataFrame) -> DataFrame:
@@ -11,7 +19,7 @@ def edges_per_year(edges: DataFrame) -> DataFrame:
 
 
 def edges_per_page(edges: DataFrame) -> DataFrame:
-    """Outgoing edges over all years. ``years`` counts link-years: an edge once per year it exists."""
+    """Outgoing edges over all years. ``years`` counts each edge once per year it exists."""
     return edges.groupBy("id", "title").agg(F.count("*").alias("years"))
 
 
@@ -23,7 +31,7 @@ def link_targets(snapshots: DataFrame, title: str | None = None) -> DataFrame:
     """Distinct link strings as written, of all pages or of those with ``title`` in any case."""
     if title is not None:
         snapshots = snapshots.where(F.lower("title") == F.lower(F.lit(title)))
-    return snapshots.select(F.explode("connected_pages").alias("linked_page")).distinct()
+    return link_entries(snapshots).distinct()
 
 
 def page_degrees(snapshots: DataFrame) -> DataFrame:
@@ -53,8 +61,8 @@ def page_degrees(snapshots: DataFrame) -> DataFrame:
 def _entries_per_year(snapshots: DataFrame) -> DataFrame:
     titles = yearly_names(snapshots).select(*NAME, F.lit(True).alias("exists")).distinct()
     return (
-        snapshots.select("revision_year", F.explode("connected_pages").alias("entry"))
-        .groupBy("revision_year", F.lower("entry").alias("name"))
+        link_entries(snapshots, "revision_year")
+        .groupBy("revision_year", F.lower("linked_page").alias("name"))
         .count()
         .join(titles, NAME, "left")
         .groupBy("revision_year")
@@ -95,7 +103,10 @@ def wanted_pages(snapshots: DataFrame) -> DataFrame:
         demand.union(supply)
         .where(F.col("name") != "")
         .groupBy(*NAME)
-        .agg(F.count_if(~F.col("is_title")).alias("linking_pages"), F.bool_or("is_title").alias("exists"))
+        .agg(
+            F.count_if(~F.col("is_title")).alias("linking_pages"),
+            F.bool_or("is_title").alias("exists"),
+        )
         .withColumn("created_year", created)
         .where(~F.col("exists"))
         .drop("exists")

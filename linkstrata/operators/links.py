@@ -36,27 +36,32 @@ def mentions(snapshots: DataFrame) -> DataFrame:
     return snapshots.select("revision_year", F.col("id").alias("src"), names.alias("name"))
 
 
+def link_entries(snapshots: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` and ``linked_page``: one row per link string of each page, as written."""
+    return snapshots.select(*columns, F.explode("connected_pages").alias("linked_page"))
+
+
 def resolve_edges(snapshots: DataFrame, *carried: str) -> DataFrame:
     """One row per edge, with ``linked_page`` as written and the ``id`` and ``title`` of both ends.
 
     The ``carried`` columns come along for both ends too; the target's end in ``_linked``.
     """
     columns = ["id", "title", *carried]
-    sources = snapshots.select(
-        "revision_year", *columns, F.explode("connected_pages").alias("linked_page")
-    ).withColumn("name", F.lower("linked_page"))
+    sources = link_entries(snapshots, "revision_year", *columns)
     targets = snapshots.select(
         "revision_year",
         F.lower("title").alias("name"),
         *(F.col(column).alias(f"{column}_linked") for column in columns),
     )
-    edges = skew_join(sources, targets, NAME, ["id"])
+    edges = skew_join(sources.withColumn("name", F.lower("linked_page")), targets, NAME, ["id"])
     return edges.where(F.col("id") != F.col("id_linked")).drop("name")
 
 
 def as_graph_edges(edges: DataFrame, *kept: str) -> DataFrame:
     """Resolved edges in the ``(revision_year, src, dst)`` form that graph algorithms take."""
-    return edges.select("revision_year", F.col("id").alias("src"), F.col("id_linked").alias("dst"), *kept)
+    return edges.select(
+        "revision_year", F.col("id").alias("src"), F.col("id_linked").alias("dst"), *kept
+    )
 
 
 def resolve_links(snapshots: DataFrame) -> DataFrame:
@@ -98,7 +103,21 @@ def count_links(links: DataFrame, end: str, name: str) -> DataFrame:
     return links.groupBy("revision_year", F.col(end).alias("id")).agg(F.count("*").alias(name))
 
 
-def attach(links: DataFrame, pages: DataFrame, end: str, how: str = "inner") -> DataFrame:
-    """Join per-page columns to the ``src`` or ``dst`` end of links, splitting hub pages."""
-    other_end = "dst" if end == "src" else "src"
-    return skew_join(links, pages.withColumnRenamed("id", end), ["revision_year", end], [other_end], how)
+def attach(
+    links: DataFrame, src: DataFrame | None = None, dst: DataFrame | None = None, how: str = "inner"
+) -> DataFrame:
+    """Join per-page tables to the source end of links, the target end or both, splitting hubs."""
+    joined = links
+    for end, other_end, pages in (("src", "dst", src), ("dst", "src", dst)):
+        if pages is not None:
+            keys, at_end = ["revision_year", end], pages.withColumnRenamed("id", end)
+            joined = skew_join(joined, at_end, keys, [other_end], how, sample_from=links)
+    return joined
+
+
+def attach_both(links: DataFrame, pages: DataFrame, column: str) -> DataFrame:
+    """Add one column of ``pages`` for both ends, as ``src_<column>`` and ``dst_<column>``."""
+    src, dst = (
+        pages.select(*PAGE, F.col(column).alias(f"{end}_{column}")) for end in ("src", "dst")
+    )
+    return attach(links, src, dst)

@@ -22,7 +22,7 @@ CROWDED_BUCKET = 256
 
 
 def banding(max_distance: float, miss_rate: float = MISS_RATE) -> tuple[int, int]:
-    """Bands and hashes per band: the most selective choice that misses few pairs at the threshold."""
+    """Bands and hashes per band: the most selective choice that keeps to the miss rate."""
     if not 0 < max_distance < 1:
         raise ValueError("max_distance must be strictly between 0 and 1")
 
@@ -73,14 +73,15 @@ def _buckets(
     sets: DataFrame, scope: Sequence[str], max_distance: float, crowded_at: int
 ) -> DataFrame:
     """``(bucket, set_id, size, side)``; only sets in one bucket need to be compared."""
-    members = (
+    members = materialize(
         sets.withColumn("hashes", F.transform("terms", lambda term: F.xxhash64(term)))
-        .withColumns({"size": F.size("hashes"), "bands": _band_keys(F.col("hashes"), *banding(max_distance))})
+        .withColumns(
+            {"size": F.size("hashes"), "bands": _band_keys(F.col("hashes"), *banding(max_distance))}
+        )
         .select("set_id", "size", "uses", F.explode_outer("bands").alias("band"))
         .select("set_id", "size", "band", F.inline("uses"))
         .select(F.xxhash64("band", *scope).alias("bucket"), "set_id", "size", "side")
     )
-    members = materialize(members)
     shared, largest = materialize_measuring(
         members.groupBy("bucket").count().where(F.col("count") > 1), F.max("count")
     )
@@ -89,12 +90,49 @@ def _buckets(
         return members.drop("count")
     crowd = members.where(F.col("count") > crowded_at)
     rarest = _rarest_terms(materialize(sets.join(crowd, "set_id", "left_semi")), max_distance)
-    divided = crowd.join(rarest, "set_id").withColumn("bucket", F.xxhash64("bucket", "term")).drop("term")
-    return materialize(members.where(F.col("count") <= crowded_at).unionByName(divided).drop("count"))
+    divided = (
+        crowd.join(rarest, "set_id").withColumn("bucket", F.xxhash64("bucket", "term")).drop("term")
+    )
+    return materialize(
+        members.where(F.col("count") <= crowded_at).unionByName(divided).drop("count")
+    )
+
 
+def _as_side(rows: DataFrame, suffix: str, *columns: str) -> DataFrame:
+    return rows.withColumnsRenamed(
+        {column: f"{column}_{suffix}" for column in columns}
+    ).drop("side")
 
-def _suffixed(rows: DataFrame, suffix: str, *columns: str) -> DataFrame:
-    return rows.withColumnsRenamed({column: f"{column}_{suffix}" for column in columns})
+
+def _close_sets(
+    sets: DataFrame, buckets: DataFrame, max_distance: float, is_self_join: bool
+) -> DataFrame:
+    """``(set_id_a, set_id_b, jaccard_distance)`` of all close sets that share a bucket."""
+    a, b = F.col("set_id_a"), F.col("set_id_b")
+    left = _as_side(buckets.where(F.col("side") == "a"), "a", "set_id", "size")
+    right = _as_side(
+        buckets if is_self_join else buckets.where(F.col("side") == "b"), "b", "set_id", "size"
+    )
+    size_gap = F.abs(F.col("size_a") - F.col("size_b")) / F.greatest("size_a", "size_b")
+    candidates = materialize(
+        skew_join(left, right, ["bucket"], ["set_id_a"])
+        .where(((a < b) if is_self_join else (a != b)) & (size_gap < max_distance))
+        .select(a, b)
+        .distinct()
+    )
+    pairs = candidates
+    for side, other in (("a", "b"), ("b", "a")):
+        terms = _as_side(sets.select("set_id", "terms"), side, "set_id", "terms")
+        pairs = skew_join(
+            pairs, terms, [f"set_id_{side}"], [f"set_id_{other}"], sample_from=candidates
+        )
+    measured = materialize(
+        pairs.select(a, b, jaccard_distance("terms_a", "terms_b").alias("jaccard_distance"))
+    )
+    close = measured.where(F.col("jaccard_distance") < max_distance)
+    if is_self_join:
+        close = close.union(close.select(b, a, "jaccard_distance"))
+    return close.union(sets.select("set_id", "set_id", F.lit(0.0)))
 
 
 def similar_pages(
@@ -108,39 +146,24 @@ def similar_pages(
     """Pairs ``(id_a, id_b)`` whose exact ``jaccard_distance`` is strictly below ``max_distance``.
 
     Without ``right`` this is a self-join, with both orientations and each page paired with itself.
-    Pages are compared only if they agree in the ``within`` columns. Equal sets are always found, and
-    a pair right at the threshold is missed with probability `MISS_RATE`.
+    Pages are compared only if they agree in the ``within`` columns, which should have few values,
+    as years do. Equal sets are always found, and a pair right at the threshold is missed with
+    probability `MISS_RATE`.
     """
-    sides = _term_sets(left, within).withColumn("side", F.lit("a"))
+    sides = _term_sets(spread(left, "id"), within).withColumn("side", F.lit("a"))
     if right is not None:
-        sides = sides.union(_term_sets(right, within).withColumn("side", F.lit("b")))
+        sides = sides.union(_term_sets(spread(right, "id"), within).withColumn("side", F.lit("b")))
     pages = materialize(sides)
-    is_left, is_right = F.col("side") == "a", F.col("side") == ("a" if right is None else "b")
-    sets = materialize(
-        pages.groupBy("set_id").agg(
-            F.first("terms").alias("terms"), F.collect_set(F.struct("side", *within)).alias("uses")
-        )
-    )
+    uses = F.collect_set(F.struct("side", *within)).alias("uses")
+    sets = materialize(pages.groupBy("set_id").agg(F.first("terms").alias("terms"), uses))
     buckets = _buckets(spread(sets, "set_id"), within, max_distance, crowded_at)
-    met = skew_join(
-        _suffixed(buckets.where(is_left), "a", "set_id", "size", "side"),
-        _suffixed(buckets.where(is_right), "b", "set_id", "size", "side"),
-        ["bucket"],
-        ["set_id_a"],
-    )
-    size_gap = F.abs(F.col("size_a") - F.col("size_b")) / F.greatest("size_a", "size_b")
-    pairs = met.where((F.col("set_id_a") != F.col("set_id_b")) & (size_gap < max_distance))
-    pairs = materialize(pairs.select("set_id_a", "set_id_b").distinct())
-    for side, other in ("ab", "ba"):
-        terms = _suffixed(sets.drop("uses"), side, "set_id", "terms")
-        pairs = skew_join(pairs, terms, [f"set_id_{side}"], [f"set_id_{other}"])
-    close = materialize(
-        pairs.select("set_id_a", "set_id_b", jaccard_distance("terms_a", "terms_b").alias("jaccard_distance"))
-        .where(F.col("jaccard_distance") < max_distance)
-        .union(sets.select("set_id", "set_id", F.lit(0.0)))
+    close = _close_sets(sets, buckets, max_distance, is_self_join=right is None)
+
+    members = pages.drop("terms")
+    pages_a = _as_side(members.where(F.col("side") == "a"), "a", "id", "set_id")
+    pages_b = _as_side(
+        members if right is None else members.where(F.col("side") == "b"), "b", "id", "set_id"
     )
-    pages_a = _suffixed(pages.where(is_left).select(*within, "id", "set_id"), "a", "id", "set_id")
-    pages_b = _suffixed(pages.where(is_right).select(*within, "id", "set_id"), "b", "id", "set_id")
     half_named = skew_join(pages_a, close, ["set_id_a"], ["id_a"])
     named = skew_join(half_named, pages_b, [*within, "set_id_b"], ["id_a"])
     return named.select(*within, "id_a", "id_b", "jaccard_distance")

@@ -12,7 +12,7 @@ from linkstrata.runtime.skew import skew_join, spread
 
 
 def _shortlist(vectors: DataFrame, champions: int, length: int) -> DataFrame:
-    """Each page's most promising ``neighbour_id`` values, by the part of the cosine found so far."""
+    """Each page's most promising neighbours, by the part of the cosine found so far."""
     weights = vectors.select("id", "square", F.explode("counts").alias("term", "count")).select(
         "id", F.xxhash64("term").alias("term"), (F.col("count") / F.sqrt("square")).alias("weight")
     )
@@ -23,9 +23,15 @@ def _shortlist(vectors: DataFrame, champions: int, length: int) -> DataFrame:
         skew_join(spread(weights, "id"), strongest, ["term"], ["id"])
         .where(F.col("id") != F.col("neighbour_id"))
         .groupBy("id", "neighbour_id")
-        .agg(F.round(F.sum(F.col("weight") * F.col("neighbour_weight")), TIE_DECIMALS).alias("partial"))
+        .agg(
+            F.round(
+                F.sum(F.col("weight") * F.col("neighbour_weight")), TIE_DECIMALS
+            ).alias("partial")
+        )
     )
-    return top_per_group(partial, ["id"], [F.desc("partial"), "neighbour_id"], length).select("id", "neighbour_id")
+    return top_per_group(
+        partial, ["id"], [F.desc("partial"), "neighbour_id"], length
+    ).select("id", "neighbour_id")
 
 
 def nearest_pages(
@@ -49,7 +55,13 @@ def nearest_pages(
     scored = (
         skew_join(candidates.join(vectors, "id"), others, ["neighbour_id"], ["id"])
         .withColumn("shared", shared_terms("counts", "neighbour_counts"))
-        .select("id", "neighbour_id", cosine(dot, F.col("square"), F.col("neighbour_square")).alias("cosine_similarity"))
+        .select(
+            "id",
+            "neighbour_id",
+            cosine(dot, F.col("square"), F.col("neighbour_square")).alias("cosine_similarity"),
+        )
     )
     order = [F.round("cosine_similarity", TIE_DECIMALS).desc(), "neighbour_id"]
-    return top_per_group(scored, ["id"], order, count).select("id", "position", "neighbour_id", "cosine_similarity")
+    return top_per_group(scored, ["id"], order, count).select(
+        "id", "position", "neighbour_id", "cosine_similarity"
+    )

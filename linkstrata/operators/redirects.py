@@ -23,9 +23,15 @@ def _first_hops(pages: DataFrame) -> DataFrame:
 
 def _double_hops(chains: DataFrame) -> DataFrame:
     is_open = F.col("status") == "open"
-    onward = chains.select(F.col("id").alias("reached"), F.struct("reached", "status", "hops").alias("rest"))
+    onward = chains.select(
+        F.col("id").alias("reached"), F.struct("reached", "status", "hops").alias("rest")
+    )
     extended = skew_join(chains.where(is_open), onward, ["reached"], ["id"]).select(
-        "id", "target", "rest.reached", "rest.status", (F.col("hops") + F.col("rest.hops")).alias("hops")
+        "id",
+        "target",
+        "rest.reached",
+        "rest.status",
+        (F.col("hops") + F.col("rest.hops")).alias("hops"),
     )
     return chains.where(~is_open).unionByName(extended)
 

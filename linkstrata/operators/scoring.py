@@ -20,14 +20,17 @@ def with_profile(snapshots: DataFrame) -> DataFrame:
     """Add what scoring needs of a page, so that it is derived once and not once per edge.
 
     Stored ``term_counts``, which may be limited to a vocabulary, are used where the table has them.
-    ``token_set`` is null in the usual case that it equals the counted terms, which halves a profile.
+    ``token_set`` is null in the usual case that it equals the counted terms, which halves a
+    profile.
     """
     if "term_counts" not in snapshots.columns:
         snapshots = snapshots.withColumn("term_counts", count_terms("token_clean"))
     token_set = F.sort_array(lower_set(F.array_distinct("token_clean")))
     return snapshots.withColumn("token_set", token_set).withColumns(
         {
-            "token_set": F.when(F.col("token_set") != F.map_keys("term_counts"), F.col("token_set")),
+            "token_set": F.when(
+                F.col("token_set") != F.map_keys("term_counts"), F.col("token_set")
+            ),
             "link_set": lower_set("connected_pages"),
             "square": similarity.squared_norm("term_counts"),
         }
@@ -35,14 +38,17 @@ def with_profile(snapshots: DataFrame) -> DataFrame:
 
 
 def with_scores(pairs: DataFrame, weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:
-    """Add the four `SCORES` to rows that hold one profile and a second one ending in ``_linked``."""
-    counts, linked_counts, shared = F.col("term_counts"), F.col("term_counts_linked"), F.col("shared_terms")
+    """Add the four `SCORES` to rows that hold two profiles, the second ending in ``_linked``."""
+    counts, linked_counts, shared = F.col("term_counts"), F.col(
+        "term_counts_linked"
+    ), F.col("shared_terms")
     token_jaccard = F.when(
         F.col("token_set").isNull() & F.col("token_set_linked").isNull(),
         similarity.jaccard_of_sizes(F.size(shared), F.size(counts), F.size(linked_counts)),
     ).otherwise(
         similarity.set_jaccard(
-            F.coalesce("token_set", F.map_keys(counts)), F.coalesce("token_set_linked", F.map_keys(linked_counts))
+            F.coalesce("token_set", F.map_keys(counts)),
+            F.coalesce("token_set_linked", F.map_keys(linked_counts)),
         )
     )
     dot = similarity.dot_product(counts, linked_counts, shared)
@@ -62,7 +68,9 @@ def with_scores(pairs: DataFrame, weights: Weights = DEFAULT_WEIGHTS) -> DataFra
 def score_edges(snapshots: DataFrame, weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:
     """Every edge with its scores. One join both resolves the link and pairs the two profiles."""
     pages = with_profile(spread(snapshots, "id", "revision_year"))
-    profiles = materialize(pages.select("revision_year", "id", "title", "connected_pages", *PROFILE))
+    profiles = materialize(
+        pages.select("revision_year", "id", "title", "connected_pages", *PROFILE)
+    )
     return with_scores(resolve_edges(profiles, *PROFILE), weights).select(*EDGE_COLUMNS, *SCORES)
 
 
@@ -78,5 +86,9 @@ def content_drift(snapshots: DataFrame, weights: Weights = DEFAULT_WEIGHTS) -> D
     earlier = {f"{column}_linked": F.lag(column).over(by_year) for column in PROFILE}
     earlier["previous_year"] = F.lag("revision_year").over(by_year)
     earlier["edited"] = F.lag("revision_id").over(by_year) != F.col("revision_id")
-    pairs = with_profile(spread(snapshots, "id")).withColumns(earlier).dropna(subset="previous_year")
-    return with_scores(pairs, weights).select("id", "revision_year", "previous_year", "edited", *SCORES)
+    pairs = (
+        with_profile(spread(snapshots, "id")).withColumns(earlier).dropna(subset="previous_year")
+    )
+    return with_scores(pairs, weights).select(
+        "id", "revision_year", "previous_year", "edited", *SCORES
+    )

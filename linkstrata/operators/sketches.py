@@ -25,7 +25,9 @@ def distinct_by_year(snapshots: DataFrame, precision: int = 14) -> DataFrame:
     lists = {"terms": F.col("token_clean"), "link_targets": lower_set("connected_pages")}
     years = snapshots.groupBy("revision_year").agg(F.count("*").alias("pages"))
     for name, entries in lists.items():
-        years = years.join(_yearly_sketch(snapshots, entries, name, precision), "revision_year", "left")
+        years = years.join(
+            _yearly_sketch(snapshots, entries, name, precision), "revision_year", "left"
+        )
 
     def estimate(sketch: Column | str) -> Column:
         return F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0))

@@ -22,7 +22,11 @@ def postings(pages: DataFrame, *keys: str) -> DataFrame:
 def pages_per_term(snapshots: DataFrame, name: str) -> DataFrame:
     """``(revision_year, term, <name>)``: how many of the year's pages hold each term."""
     terms = F.explode(F.array_distinct(F.array_remove("token_clean", "")))
-    return snapshots.select("revision_year", terms.alias("term")).groupBy(*TERM).agg(F.count("*").alias(name))
+    return (
+        snapshots.select("revision_year", terms.alias("term"))
+        .groupBy(*TERM)
+        .agg(F.count("*").alias(name))
+    )
 
 
 def page_keywords(snapshots: DataFrame, count: int = 5) -> DataFrame:
@@ -32,13 +36,20 @@ def page_keywords(snapshots: DataFrame, count: int = 5) -> DataFrame:
     rarity = (
         pages_per_term(snapshots, "doc_count")
         .join(F.broadcast(year_sizes), "revision_year")
-        .select(*TERM, "doc_count", F.log((F.col("pages") + 1) / (F.col("doc_count") + 1)).alias("idf"))
+        .select(
+            *TERM, "doc_count", F.log((F.col("pages") + 1) / (F.col("doc_count") + 1)).alias("idf")
+        )
     )
     scored = skew_join(postings(snapshots, *PAGE), rarity, TERM, ["id"]).withColumns(
-        {"score": F.col("term_count") * F.col("idf"), "term_count": F.col("term_count").cast("long")}
+        {
+            "score": F.col("term_count") * F.col("idf"),
+            "term_count": F.col("term_count").cast("long"),
+        }
     )
     best = top_per_group(scored, PAGE, [F.round("score", TIE_DECIMALS).desc(), "term"], count)
-    return best.select("id", "revision_year", "position", "term", "term_count", "doc_count", "score")
+    return best.select(
+        "id", "revision_year", "position", "term", "term_count", "doc_count", "score"
+    )
 
 
 def rising_terms(snapshots: DataFrame, count: int = 50) -> DataFrame:
@@ -52,5 +63,7 @@ def rising_terms(snapshots: DataFrame, count: int = 50) -> DataFrame:
         .withColumn("growth", (F.col("pages") + 1) / (F.col("previous_pages") + 1))
         .where((F.col("growth") > 1) & (years.ordinal() > 1))
     )
-    best = top_per_group(rising, ["revision_year"], [F.desc("growth"), F.desc("pages"), "term"], count)
+    best = top_per_group(
+        rising, ["revision_year"], [F.desc("growth"), F.desc("pages"), "term"], count
+    )
     return best.select("revision_year", "position", "term", "pages", "previous_pages", "growth")

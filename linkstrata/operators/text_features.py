@@ -24,7 +24,9 @@ def with_text_features(documents: DataFrame, stop_words: Sequence[str]) -> DataF
 
 def with_token_totals(documents: DataFrame) -> DataFrame:
     """Add ``token_count`` and ``clean_count``: the tokens with and without stop words."""
-    return documents.withColumns({"token_count": F.size("tokens"), "clean_count": F.size("token_clean")})
+    return documents.withColumns(
+        {"token_count": F.size("tokens"), "clean_count": F.size("token_clean")}
+    )
 
 
 def fit_vocabulary(
@@ -40,7 +42,9 @@ def fit_vocabulary(
     return (
         with_position(terms, F.desc("term_count"), "term")
         .where(F.col("position") < size)
-        .select("term", F.col("position").cast("int").alias("term_index"), "term_count", "doc_count")
+        .select(
+            "term", F.col("position").cast("int").alias("term_index"), "term_count", "doc_count"
+        )
     )
 
 

@@ -17,7 +17,10 @@ from linkstrata.runtime.scratch import materialize
 from linkstrata.sources import graph_files
 from linkstrata.sources.reports import read_csv, write_csv
 
-RANKING_SCHEMA = "id long, name string, revision_year int, rank double, out_edges long, mean_similarity double"
+RANKING_SCHEMA = (
+    "id long, name string, revision_year int, "
+    "rank double, out_edges long, mean_similarity double"
+)
 
 
 class GraphBuild(NamedTuple):
@@ -62,18 +65,26 @@ def run_graph_job(
         write_csv(rows, f"{output}/{name}", mode=mode)
     graph_files.write_graph_text(latest_names(snapshots), edges, f"{output}/graph_text", mode)
     graph_files.write_rank_text(ranks, f"{output}/ranks", mode)
-    return GraphBuild(scored, read_csv(spark, f"{output}/named_ranks", reports["named_ranks"].schema))
+    return GraphBuild(
+        scored, read_csv(spark, f"{output}/named_ranks", reports["named_ranks"].schema)
+    )
 
 
 def run_both_jobs(
-    records: DataFrame, stop_words: Sequence[str], output: str, overwrite: bool = False, **snapshot_options
+    records: DataFrame,
+    stop_words: Sequence[str],
+    output: str,
+    overwrite: bool = False,
+    **snapshot_options,
 ) -> tuple[SnapshotBuild, GraphBuild | None]:
     """Run the snapshot job into ``<output>/history`` and the graph job into ``<output>/graph``.
 
     The second job reads the snapshots that the first wrote, and is skipped if titles clash.
     """
     save_mode(records.sparkSession, output, overwrite)
-    build = run_snapshot_job(records, stop_words, f"{output}/history", overwrite, **snapshot_options)
+    build = run_snapshot_job(
+        records, stop_words, f"{output}/history", overwrite, **snapshot_options
+    )
     if build.duplicate_titles:
         return build, None
     return build, run_graph_job(build.snapshots, f"{output}/graph", overwrite)

@@ -23,7 +23,9 @@ class StoredGraph:
         self._spark = spark
         self._edges = f"{folder}/scored_edges"
         self._markers = f"{folder}/added_years"
-        self._totals = KeyedTable(spark, f"{folder}/edge_totals", "id long, title string, edges long", ["id", "title"])
+        self._totals = KeyedTable(
+            spark, f"{folder}/edge_totals", "id long, title string, edges long", ["id", "title"]
+        )
 
     def _additions(self) -> list[list[int]]:
         names = Location(self._spark, self._markers).children()
@@ -58,8 +60,14 @@ def upsert_nodes(stored_nodes: DataFrame, snapshots: DataFrame) -> DataFrame:
 
     Id and title together identify a node. ``action`` is created, matched or untouched.
     """
-    incoming = node_load_table(page_names(snapshots)).select("page_id", "title", F.lit(True).alias("incoming"))
-    action = F.when(F.bool_and("incoming"), "created").when(F.bool_or("incoming"), "matched").otherwise("untouched")
+    incoming = node_load_table(page_names(snapshots)).select(
+        "page_id", "title", F.lit(True).alias("incoming")
+    )
+    action = (
+        F.when(F.bool_and("incoming"), "created")
+        .when(F.bool_or("incoming"), "matched")
+        .otherwise("untouched")
+    )
     return (
         incoming.union(stored_nodes.select("page_id", "title", F.lit(False)))
         .groupBy("page_id", "title")

@@ -15,7 +15,10 @@ from linkstrata.sources.keyed_table import KeyedTable
 from linkstrata.sources.reports import read_by_year, replace_years, write_by_year
 
 REVISION_SCHEMA = "revision_id long, id long, title string, timestamp string, text string"
-STATE_SCHEMA = "id long, title string, revision_year int, revision_id long, revision_date date, text_chars int"
+STATE_SCHEMA = (
+    "id long, title string, revision_year int, "
+    "revision_id long, revision_date date, text_chars int"
+)
 STATE_KEY = ["id", "title", "revision_year"]
 
 
@@ -30,7 +33,9 @@ def revision_changes(stored: DataFrame, export: DataFrame) -> DataFrame:
     conflicting entries the greatest counts. Stored texts are compared, and shuffled, as digests.
     """
     entries = history.explode_revisions(export).dropna(subset="revision_id")
-    incoming = first_per_group(entries, ["revision_id"], *map(F.desc, ("id", "title", "timestamp", "text")))
+    incoming = first_per_group(
+        entries, ["revision_id"], *map(F.desc, ("id", "title", "timestamp", "text"))
+    )
     facts = F.struct("id", "title", "timestamp")
     known = history.distinct_revisions(
         stored.select("revision_id", facts.alias("known"), digest("text").alias("known_text")).join(
@@ -41,7 +46,12 @@ def revision_changes(stored: DataFrame, export: DataFrame) -> DataFrame:
     return (
         incoming.join(known, "revision_id", "left")
         .where(is_new | ~digest("text").eqNullSafe(F.col("known_text")))
-        .withColumns({"facts": F.coalesce("known", facts), "action": F.when(is_new, "inserted").otherwise("updated")})
+        .withColumns(
+            {
+                "facts": F.coalesce("known", facts),
+                "action": F.when(is_new, "inserted").otherwise("updated"),
+            }
+        )
         .select("revision_id", "facts.*", "text", "action")
     )
 
@@ -74,19 +84,28 @@ def refresh_page_states(
 ) -> DataFrame:
     """Apply an export to the states stored from ``revisions``, and return the changed rows.
 
-    Only pages with a new or changed revision are computed again, unless the export opens a year that
-    had no snapshot; that year is built for all pages. Only years with a changed row are rewritten.
+    Only pages with a new or changed revision are computed again, unless the export opens a year
+    that had no snapshot; that year is built for all pages. Only years with a changed row are
+    rewritten.
     """
     stored = read_page_states(revisions.sparkSession, path)
     changed_edits = materialize(history.edit_sizes(revision_changes(revisions, export)))
-    edits = history.edit_sizes(revisions).join(changed_edits, "revision_id", "left_anti").unionByName(changed_edits)
+    edits = (
+        history.edit_sizes(revisions)
+        .join(changed_edits, "revision_id", "left_anti")
+        .unionByName(changed_edits)
+    )
     old_years = Years(stored).values
-    new_years = [year for year in history.snapshot_years(changed_edits, bounds) if year not in old_years]
+    new_years = [year for year in history.snapshot_years(edits, bounds) if year not in old_years]
 
-    touched = skew_join(edits, changed_edits.select("id").distinct(), ["id"], ["revision_id"], "left_semi")
+    touched = skew_join(
+        edits, changed_edits.select("id").distinct(), ["id"], ["revision_id"], "left_semi"
+    )
     fresh = history.carry_forward(history.year_end_edits(touched, bounds), old_years)
     if new_years:
-        fresh = fresh.unionByName(history.carry_forward(history.year_end_edits(edits, bounds), new_years))
+        fresh = fresh.unionByName(
+            history.carry_forward(history.year_end_edits(edits, bounds), new_years)
+        )
 
     content = F.struct("revision_id", "text_chars")
     action = F.when(F.col("before").isNull(), "inserted").otherwise("updated")
@@ -96,7 +115,9 @@ def refresh_page_states(
         .select(*stored.columns, action.alias("action"))
     )
     if changed_years := Years(changes).values:
-        kept = stored.where(F.col("revision_year").isin(changed_years)).join(changes, STATE_KEY, "left_anti")
+        kept = stored.where(
+            F.col("revision_year").isin(changed_years)
+        ).join(changes, STATE_KEY, "left_anti")
         rewritten = materialize(kept.unionByName(changes.drop("action")))
         replace_years(rewritten, path)
         discard(rewritten)

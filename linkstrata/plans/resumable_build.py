@@ -9,7 +9,10 @@ from linkstrata.operators.history import DEFAULT_YEARS, YearRange
 from linkstrata.runtime.files import Location
 from linkstrata.sources.reports import read_by_year, replace_years
 
-SCHEMA = "id long, title string, revision_year int, revision_id long, revision_date date, run_number int"
+SCHEMA = (
+    "id long, title string, revision_year int, "
+    "revision_id long, revision_date date, run_number int"
+)
 
 
 class ResumableBuild:
@@ -42,7 +45,9 @@ class ResumableBuild:
         missing = [year for year in history.snapshot_years(edits, bounds) if year not in complete]
         if missing:
             year_ends = history.year_end_edits(edits, YearRange(missing[0], missing[-1]))
-            rows = history.carry_forward(year_ends, missing).withColumn("run_number", F.lit(run_number))
+            rows = history.carry_forward(year_ends, missing).withColumn(
+                "run_number", F.lit(run_number)
+            )
             replace_years(rows.select(*self.schema.names), self.path)
             for year in missing:
                 Location(self._spark, f"{self._markers}/{year}").touch()

@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 from linkstrata.functions.markup import wiki_links
 from linkstrata.operators import audits, history
 from linkstrata.operators.history import DEFAULT_YEARS, YearRange
-from linkstrata.operators.text_features import VOCABULARY_SIZE, fit_vocabulary, term_vectors, with_text_features
+from linkstrata.operators.text_features import (
+    VOCABULARY_SIZE,
+    fit_vocabulary,
+    term_vectors,
+    with_text_features,
+)
 from linkstrata.runtime.files import save_mode
 from linkstrata.runtime.scratch import materialize, materialize_measuring
 from linkstrata.runtime.skew import spread
@@ -18,12 +23,13 @@ from linkstrata.sources.reports import read_by_year, write_by_year, write_csv
 
 SNAPSHOT_SCHEMA = (
     "id long, title string, revision_id long, tokens array<string>, token_clean array<string>, "
-    "term_counts map<string, int>, connected_pages array<string>, revision_date date, revision_year int"
+    "term_counts map<string, int>, connected_pages array<string>, revision_date date, "
+    "revision_year int"
 )
 
 
 class SnapshotBuild(NamedTuple):
-    """``snapshots`` reads the written table. It is empty if ``duplicate_titles`` stopped the job."""
+    """The written ``snapshots``, which are empty if ``duplicate_titles`` stopped the job."""
 
     snapshots: DataFrame
     duplicate_titles: int
@@ -53,7 +59,9 @@ def _limit_to_vocabulary(year_ends: DataFrame, vocabulary: DataFrame) -> DataFra
     key = ["id", "title", "edit_year"]
     year_ends = materialize(year_ends)
     vectors = term_vectors(year_ends, vocabulary, key, entry="term")
-    return year_ends.drop("term_counts").join(vectors.withColumnRenamed("vector", "term_counts"), key)
+    return year_ends.drop("term_counts").join(
+        vectors.withColumnRenamed("vector", "term_counts"), key
+    )
 
 
 def run_snapshot_job(
@@ -75,7 +83,9 @@ def run_snapshot_job(
     nothing = spark.createDataFrame([], SNAPSHOT_SCHEMA)
     pages = accepted_pages(scan_export(records, output, mode)).select("id", "title", "revision")
 
-    duplicates, duplicate_count = materialize_measuring(audits.duplicate_titles(pages), F.count("*"))
+    duplicates, duplicate_count = materialize_measuring(
+        audits.duplicate_titles(pages), F.count("*")
+    )
     write_csv(duplicates, f"{output}/duplicate_titles", header=False, mode=mode)
     if duplicate_count:
         return SnapshotBuild(nothing, duplicate_count)
@@ -89,8 +99,12 @@ def run_snapshot_job(
     vocabulary.write.parquet(f"{output}/vocabulary", mode)
     vocabulary = spark.read.schema(vocabulary.schema).parquet(f"{output}/vocabulary")
 
-    year_ends = with_text_features(history.year_end_edits(history.dated(revisions), bounds), stop_words)
-    year_ends = year_ends.withColumn("connected_pages", wiki_links("text")).drop("text", "text_clean")
+    year_ends = with_text_features(
+        history.year_end_edits(history.dated(revisions), bounds), stop_words
+    )
+    year_ends = year_ends.withColumn(
+        "connected_pages", wiki_links("text")
+    ).drop("text", "text_clean")
     if vocabulary.count() == vocabulary_size:
         year_ends = _limit_to_vocabulary(year_ends, vocabulary)
     snapshots = history.carry_forward(year_ends, years).select(*nothing.columns)

@@ -1,6 +1,6 @@
 """Ready-made queries over a folder of input tables, each a function of ``(spark, data_dir)``.
 
 Queries that write files take an optional ``output`` folder; without one they write to a new folder
-under ``spark.checkpoint.dir``. The ``*_sql`` modules state the same results as DuckDB SQL, which the
-tests compare with the queries.
+under ``spark.checkpoint.dir``. The ``*_sql`` modules state the same results as DuckDB SQL, which
+the tests compare with the queries.
 """

@@ -19,7 +19,9 @@ def xml_page_scan(spark: SparkSession, data_dir: str, output: str | None = None)
     """Say of every page record whether it is readable, and quarantine those that are not."""
     records = read_table(spark, data_dir, "dump_pages")
     parsed = scan_export(records, output_folder(spark, "xml_page_scan", output))
-    return parsed.select("record_id", "status", "id", "title", F.array_size("revision.id").alias("revision_count"))
+    return parsed.select(
+        "record_id", "status", "id", "title", F.array_size("revision.id").alias("revision_count")
+    )
 
 
 def dump_to_revisions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -47,7 +49,9 @@ def unique_title_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
     records = spread(read_table(spark, data_dir, "dump_pages"), "record_id")
     nested = read_table(spark, data_dir, "history_updates")
-    return verdict("dump_pages", accepted_pages(parse_pages(records))).union(verdict("history_updates", nested))
+    return verdict(
+        "dump_pages", accepted_pages(parse_pages(records))
+    ).union(verdict("history_updates", nested))
 
 
 def build_snapshots(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkstrata.graph.ranking import yearly_ranks
 from linkstrata.operators.links import as_graph_edges, latest_names
 from linkstrata.operators.scoring import score_edges
 from linkstrata.operators.years import Years
@@ -38,6 +39,13 @@ def graph_text_export(spark: SparkSession, data_dir: str, output: str | None = N
     return _as_one_table(*graph_files.read_graph_text(spark, folder), "vertex")
 
 
+def rank_text_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Export every page's PageRank as text lines, one folder per year, without scoring any edge."""
+    path = output_folder(spark, "rank_text_export", output)
+    graph_files.write_rank_text(yearly_ranks(read_page_snapshots(spark, data_dir)), path)
+    return graph_files.read_rank_text(spark, path)
+
+
 def gexf_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the graph of all years as a GEXF document for graph viewers."""
     path = output_folder(spark, "gexf_export", output)
@@ -47,15 +55,21 @@ def gexf_export(spark: SparkSession, data_dir: str, output: str | None = None) -
     return elements.withColumnsRenamed({"kind": "element", "name": "label", "dst": "target"})
 
 
-def graph_store_node_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def graph_store_node_upsert(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Merge the pages into a graph store's nodes and write the table for its bulk loader."""
     path = f"{output_folder(spark, 'graph_store', output)}/nodes"
-    nodes = upsert_nodes(read_table(spark, data_dir, "store_nodes"), read_page_snapshots(spark, data_dir))
+    nodes = upsert_nodes(
+        read_table(spark, data_dir, "store_nodes"), read_page_snapshots(spark, data_dir)
+    )
     write_csv(nodes, path, mode="overwrite")
     return read_csv(spark, path, nodes.schema)
 
 
-def graph_store_edge_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def graph_store_edge_load(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write one typed relationship per edge for a bulk loader; a new load replaces the last."""
     path = f"{output_folder(spark, 'graph_store', output)}/relationships"
     _, edges = _scored_graph(spark, data_dir)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from linkstrata.operators import evolution, link_reports
-from linkstrata.operators.links import resolve_edges
+from linkstrata.operators.links import link_entries, page_names, resolve_edges
 from linkstrata.operators.scoring import EDGE_COLUMNS
 from linkstrata.runtime.scratch import output_folder
 from linkstrata.sources.reports import publish_csv, read_csv, write_csv
@@ -12,6 +12,16 @@ from linkstrata.sources.tables import read_page_snapshots
 DEFAULT_TITLE = "velmora"
 
 
+def page_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the graph's vertices: every page under each lower-cased title it has had."""
+    return page_names(read_page_snapshots(spark, data_dir))
+
+
+def link_explode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each page's link strings per year, before any is resolved."""
+    return link_entries(read_page_snapshots(spark, data_dir), "id", "revision_year", "title")
+
+
 def link_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve every link string to the other pages it names in the same year."""
     return resolve_edges(read_page_snapshots(spark, data_dir)).select(*EDGE_COLUMNS)
@@ -37,7 +47,9 @@ def links_per_page_year(spark: SparkSession, data_dir: str, output: str | None =
     return publish_csv(report, output_folder(spark, "links_per_page_year", output))
 
 
-def distinct_link_targets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def distinct_link_targets(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """List every link string in any snapshot, whether or not it names a page."""
     targets = link_reports.link_targets(read_page_snapshots(spark, data_dir))
     return publish_csv(targets, output_folder(spark, "distinct_link_targets", output), header=False)
@@ -76,6 +88,11 @@ def link_churn_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return evolution.link_churn(read_page_snapshots(spark, data_dir))
 
 
+def broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the links that stopped working because their target was renamed or removed."""
+    return evolution.broken_links(read_page_snapshots(spark, data_dir))
+
+
 def link_lifespans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Condense the yearly graphs into the spans of years that each link lasted."""
     return evolution.link_lifespans(read_page_snapshots(spark, data_dir))

@@ -21,6 +21,10 @@ WITH_LINKS = """
         FROM page_snapshots GROUP BY revision_year
     )"""
 
+PAGE_VERTICES = "SELECT DISTINCT id, lower(title) AS name FROM page_snapshots"
+
+LINK_EXPLODE = f"{WITH_LINKS} SELECT * FROM entries"
+
 LINK_RESOLVE = f"{WITH_LINKS} SELECT * FROM edges"
 
 LINKS_PER_YEAR = f"{WITH_LINKS} SELECT revision_year, count(*) AS count FROM edges GROUP BY ALL"
@@ -87,6 +91,14 @@ LINK_CHURN_BY_YEAR = f"""{WITH_LINKS}
     LEFT JOIN page_snapshots t ON t.revision_year = c.previous_year AND t.id = n.dst
     GROUP BY c.revision_year, c.previous_year"""
 
+BROKEN_LINKS = f"""{WITH_LINKS}
+    SELECT DISTINCT u.revision_year, lower(u.linked_page) AS name, u.id, o.id AS former_id,
+           if(n.id IS NULL, 'removed', 'renamed') AS cause, n.title AS new_title
+    FROM unresolved u JOIN calendar c USING (revision_year)
+    JOIN page_snapshots o
+      ON o.revision_year = c.previous_year AND lower(o.title) = lower(u.linked_page)
+    LEFT JOIN page_snapshots n ON n.revision_year = u.revision_year AND n.id = o.id"""
+
 LINK_LIFESPANS = f"""{WITH_LINKS}
     SELECT src, dst, min(revision_year) AS first_year, max(revision_year) AS last_year,
            count(*)::INT AS snapshots, bool_or(is_newest) AS is_current

@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkstrata.learning import embeddings, link_models, text_clusters, topic_classifier, topic_model
+from linkstrata.learning import (
+    embeddings,
+    link_models,
+    text_clusters,
+    topic_classifier,
+    topic_model,
+)
 from linkstrata.operators.links import resolve_links
 from linkstrata.operators.years import newest_snapshot
 from linkstrata.runtime.scratch import materialize, output_folder
@@ -16,7 +22,9 @@ def link_survival_model(spark: SparkSession, data_dir: str, output: str | None =
     model, forecast = link_models.link_survival(read_page_snapshots(spark, data_dir))
     if model:
         numbers = {"intercept": model.intercept, **model.weights}
-        report = spark.range(1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in numbers.items()))
+        report = spark.range(1, numPartitions=1).select(
+            *(F.lit(value).alias(name) for name, value in numbers.items())
+        )
         write_csv(report, output_folder(spark, "link_survival_model", output))
     return forecast
 
@@ -48,4 +56,6 @@ def topic_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_graph_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Embed each linked page per year and measure how far its place in the graph shifted."""
     vectors = embeddings.graph_embeddings(resolve_links(read_page_snapshots(spark, data_dir)))
-    return vectors.withColumn("embedding", F.to_json(F.col("embedding").cast("array<decimal(7, 6)>")))
+    return vectors.withColumn(
+        "embedding", F.to_json(F.col("embedding").cast("array<decimal(7, 6)>"))
+    )

@@ -51,7 +51,9 @@ def revision_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_revision(spark: SparkSession, data_dir: str, year: int = 2010) -> DataFrame:
     """Show the whole wiki as it stood at the end of one year."""
-    edits = history.dated(read_feed(spark, data_dir)).select("id", "title", "revision_id", "edit_time", "text")
+    edits = history.dated(read_feed(spark, data_dir)).select(
+        "id", "title", "revision_id", "edit_time", "text"
+    )
     return history.state_at_year_end(edits, year)
 
 
@@ -75,7 +77,9 @@ def snapshot_refresh(spark: SparkSession, data_dir: str, output: str | None = No
     """Store the feed's yearly states, then correct them from the later export."""
     path, feed = output_folder(spark, "snapshot_refresh", output), read_feed(spark, data_dir)
     history_updates.write_page_states(feed, path)
-    changes = history_updates.refresh_page_states(path, feed, read_table(spark, data_dir, "history_updates"))
+    changes = history_updates.refresh_page_states(
+        path, feed, read_table(spark, data_dir, "history_updates")
+    )
     states = history_updates.read_page_states(spark, path).drop("revision_date")
     return history_updates.with_actions(states, changes, history_updates.STATE_KEY)
 

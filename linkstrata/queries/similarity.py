@@ -43,7 +43,9 @@ def similarity_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_similarity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate five percentiles of each year's edge similarity."""
-    return similarity_reports.similarity_quantiles(score_edges(read_page_snapshots(spark, data_dir)))
+    return similarity_reports.similarity_quantiles(
+        score_edges(read_page_snapshots(spark, data_dir))
+    )
 
 
 def link_similarity_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +63,9 @@ def page_content_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return content_drift(read_page_snapshots(spark, data_dir))
 
 
-def sql_similarity_functions(spark: SparkSession, data_dir: str, title: str = DEFAULT_TITLE) -> DataFrame:
+def sql_similarity_functions(
+    spark: SparkSession, data_dir: str, title: str = DEFAULT_TITLE
+) -> DataFrame:
     """Score, from SQL, every page against the page of its year that has a given title."""
     register_sql_functions(spark)
     snapshots = read_page_snapshots(spark, data_dir)
@@ -83,11 +87,19 @@ def similar_page_pairs(spark: SparkSession, data_dir: str, max_distance: float =
 
 
 def similar_pages_across_years(
-    spark: SparkSession, data_dir: str, old_year: int = 2010, new_year: int = 2018, max_distance: float = 0.5
+    spark: SparkSession,
+    data_dir: str,
+    old_year: int = 2010,
+    new_year: int = 2018,
+    max_distance: float = 0.5,
 ) -> DataFrame:
     """Trace where the content of an old snapshot lives in a newer one."""
     snapshots, year = read_page_snapshots(spark, data_dir), F.col("revision_year")
-    return similar_pages(snapshots.where(year == old_year), snapshots.where(year == new_year), max_distance=max_distance)
+    return similar_pages(
+        snapshots.where(year == old_year),
+        snapshots.where(year == new_year),
+        max_distance=max_distance,
+    )
 
 
 def approx_nearest_pages(spark: SparkSession, data_dir: str) -> DataFrame:

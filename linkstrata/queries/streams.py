@@ -15,20 +15,26 @@ def stream_dump_files(spark: SparkSession, data_dir: str, output: str | None = N
     return job.backfill(read_table(spark, data_dir, "dump_pages"))
 
 
-def stream_revision_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_revision_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Land each edit of the feed exactly once, featurised or in quarantine."""
     folder = output_folder(spark, "stream_revision_ingest", output)
     job = RevisionIngest(spark, folder, read_stop_words(spark, data_dir))
     return job.backfill(read_feed(spark, data_dir))
 
 
-def stream_current_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_current_pages(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep every page's current state up to date from the feed."""
     job = CurrentPages(spark, output_folder(spark, "stream_current_pages", output))
     return job.backfill(read_feed(spark, data_dir))
 
 
-def stream_yearly_snapshots(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_yearly_snapshots(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Maintain the yearly snapshots from the feed, correcting closed years."""
     job = YearlySnapshots(spark, output_folder(spark, "stream_yearly_snapshots", output))
     return job.backfill(read_feed(spark, data_dir))
@@ -46,7 +52,9 @@ def stream_edit_bursts(spark: SparkSession, data_dir: str, output: str | None =
     return job.backfill(read_feed(spark, data_dir))
 
 
-def stream_backlink_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_backlink_counts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep live counts of the pages that link to each name."""
     job = BacklinkCounts(spark, output_folder(spark, "stream_backlink_counts", output))
     return job.backfill(read_feed(spark, data_dir))

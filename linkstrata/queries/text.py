@@ -28,7 +28,11 @@ def _fitted_vectors(documents: DataFrame, *keys: str) -> DataFrame:
 def revision_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and split the text of every revision and drop its stop words."""
     return text_features.with_token_totals(_revision_features(spark, data_dir)).select(
-        "revision_id", "text_clean", "token_count", "clean_count", F.array_join("token_clean", " ").alias("clean_tokens")
+        "revision_id",
+        "text_clean",
+        "token_count",
+        "clean_count",
+        F.array_join("token_clean", " ").alias("clean_tokens"),
     )
 
 
@@ -39,7 +43,9 @@ def vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every revision a sparse vector of term counts, written as ``index:count`` pairs."""
-    pairs = F.transform(F.map_entries("vector"), lambda entry: F.concat_ws(":", entry["key"], entry["value"]))
+    pairs = F.transform(
+        F.map_entries("vector"), lambda entry: F.concat_ws(":", entry["key"], entry["value"])
+    )
     return _fitted_vectors(_revision_features(spark, data_dir), "revision_id").select(
         "revision_id", F.array_join(pairs, " ").alias("term_vector"), "vector_terms", "vector_norm"
     )

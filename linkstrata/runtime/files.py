@@ -1,13 +1,15 @@
 """Folder operations on whatever Hadoop file system a path belongs to."""
 
-from pyspark.sql import SparkSession
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Location:
     """A file or folder on a local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -41,6 +43,15 @@ class Location:
         self._fs.deleteOnExit(self._path)
 
 
+def input_bytes(rows: DataFrame, max_files: int) -> int | None:
+    """Total size of the files behind ``rows``; None without files or beyond ``max_files``."""
+    # The JVM array is measured in place, as DataFrame.inputFiles would copy every name over.
+    files = rows._jdf.inputFiles()
+    if not 0 < len(files) <= max_files:
+        return None
+    return sum(Location(rows.sparkSession, unquote(file)).size() for file in files)
+
+
 def save_mode(spark: SparkSession, folder: str, overwrite: bool) -> str:
     """The save mode for a job's outputs; refuses a folder in use before any work is done."""
     if overwrite:

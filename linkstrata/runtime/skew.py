@@ -1,13 +1,12 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-import math
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkstrata.runtime.files import Location
+from linkstrata.runtime.files import input_bytes
+from linkstrata.runtime.scratch import discard, materialize_measuring
 
 SMALL_INPUT_BYTES = 32 << 20
 SMALL_INPUT_FILES = 64
@@ -18,11 +17,8 @@ MAX_SALTED_KEYS = 10_000
 
 def reads_little(rows: DataFrame) -> bool:
     """Whether all files behind ``rows`` together are smaller than one ordinary task's input."""
-    files = rows.inputFiles()
-    if not 0 < len(files) <= SMALL_INPUT_FILES:
-        return False
-    sizes = (Location(rows.sparkSession, unquote(file)).size() for file in files)
-    return sum(sizes) <= SMALL_INPUT_BYTES
+    size = input_bytes(rows, SMALL_INPUT_FILES)
+    return size is not None and size <= SMALL_INPUT_BYTES
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -38,6 +34,8 @@ class SaltedTable:
     Hot keys are estimated once, from a sample, and serve any number of joins. Their rows get a salt
     from the ``split_by`` columns, and the matching rows of the other side are repeated once per
     salt. The estimate only steers the partitioning: the result is always that of a plain join.
+
+    If ``rows`` are costly to compute, ``sample_from`` can name a cheaper table with the same keys.
     """
 
     def __init__(
@@ -45,29 +43,32 @@ class SaltedTable:
         rows: DataFrame,
         keys: Sequence[str],
         split_by: Sequence[str],
-        rows_per_salt: int = ROWS_PER_SALT,
+        sample_from: DataFrame | None = None,
     ):
         self._rows = rows
         self._keys = list(keys)
         self._split_by = list(split_by)
-        self._hot = None if reads_little(rows) else self._find_hot_keys(rows_per_salt)
+        sampled = rows if sample_from is None else sample_from
+        self._hot = None if reads_little(sampled) else self._find_hot_keys(sampled)
 
-    def _find_hot_keys(self, rows_per_salt: int) -> DataFrame | None:
-        fraction = min(1.0, SAMPLED_ROWS_PER_SALT / rows_per_salt)
-        per_salt = fraction * rows_per_salt
+    def _find_hot_keys(self, rows: DataFrame) -> DataFrame | None:
+        fraction = min(1.0, SAMPLED_ROWS_PER_SALT / ROWS_PER_SALT)
+        per_salt = fraction * ROWS_PER_SALT
         heaviest = (
-            self._rows.select(F.xxhash64(*self._keys).alias("_key"))
+            rows.select(F.xxhash64(*self._keys).alias("_key"))
             .sample(fraction, seed=0)
             .groupBy("_key")
             .count()
             .where(F.col("count") > per_salt)
             .orderBy(F.desc("count"))
-            .take(MAX_SALTED_KEYS)
+            .limit(MAX_SALTED_KEYS)
+            .select("_key", F.ceil(F.col("count") / per_salt).alias("_salts"))
         )
-        if not heaviest:
-            return None
-        salts = [(key, math.ceil(count / per_salt)) for key, count in heaviest]
-        return self._rows.sparkSession.createDataFrame(salts, "_key long, _salts long")
+        hot, found = materialize_measuring(heaviest, F.count("*"))
+        if found:
+            return hot
+        discard(hot)
+        return None
 
     def _with_salt_count(self, rows: DataFrame) -> DataFrame:
         keyed = rows.withColumn("_key", F.xxhash64(*self._keys))
@@ -90,6 +91,7 @@ def skew_join(
     keys: Sequence[str],
     split_by: Sequence[str],
     how: str = "inner",
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join once, salting the hot keys of ``many``. See `SaltedTable`."""
-    return SaltedTable(many, keys, split_by).join(other, how)
+    return SaltedTable(many, keys, split_by, sample_from).join(other, how)

@@ -86,8 +86,10 @@ def parse_pages(records: DataFrame) -> DataFrame:
     is_ok = F.col("status") == "ok"
     return (
         records.withColumn("xml", F.regexp_replace("page_xml", XML_DECLARATION, ""))
-        # A generator keeps later filters from being pushed down, each with its own copy of the parse.
-        .withColumn("envelope", F.explode(F.array(F.from_xml(wrapped, ENVELOPE_SCHEMA, XML_OPTIONS))))
+        # A generator keeps later filters from being pushed down with their own copy of the parse.
+        .withColumn(
+            "envelope", F.explode(F.array(F.from_xml(wrapped, ENVELOPE_SCHEMA, XML_OPTIONS)))
+        )
         .withColumn("status", _status(xml, envelope, page))
         .select(
             "record_id",

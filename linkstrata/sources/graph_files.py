@@ -75,19 +75,33 @@ def write_rank_text(ranks: DataFrame, path: str, mode: str = "errorifexists") ->
     lines.write.mode(mode).partitionBy("revision_year").text(path)
 
 
+def read_rank_text(spark: SparkSession, path: str) -> DataFrame:
+    """The ranks that `write_rank_text` wrote."""
+    halves = spark.read.csv(path, "opening string, closing string, revision_year int")
+    return halves.select(
+        F.ltrim("opening", F.lit("(")).cast("long").alias("id"),
+        "revision_year",
+        F.rtrim("closing", F.lit(")")).cast("double").alias("rank"),
+    )
+
+
 def _xml_attribute(value: Column) -> Column:
     for character, entity in XML_ESCAPES.items():
         value = F.replace(value, F.lit(character), F.lit(entity))
     return value
 
 
-def write_gexf(vertices: DataFrame, edges: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_gexf(
+    vertices: DataFrame, edges: DataFrame, path: str, mode: str = "errorifexists"
+) -> None:
     """Write GEXF in parallel: the part files, joined in name order, are one document.
 
     Sorting reads its input twice, so pass stored tables if they are costly to compute.
     """
     node = F.format_string('<node id="%s" label="%s" />', "id", _xml_attribute(F.col("name")))
-    edge = F.format_string('<edge source="%s" target="%s" label="%s" />', "src", "dst", _edge_label())
+    edge = F.format_string(
+        '<edge source="%s" target="%s" label="%s" />', "src", "dst", _edge_label()
+    )
     frame = vertices.sparkSession.sql(
         "VALUES (0, :opening), (2, :middle), (4, :closing) AS frame(section, line)",
         args={"opening": GEXF_OPENING, "middle": GEXF_MIDDLE, "closing": GEXF_CLOSING},
@@ -105,7 +119,9 @@ def read_gexf(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
         return lines.where(F.col("value").startswith(f"<{tag} ")).select(F.inline(F.array(parsed)))
 
     vertices = elements("node", "_id long, _label string").toDF("id", "name")
-    edges = elements("edge", "_source long, _target long, _label string").toDF("src", "dst", "label")
+    edges = elements(
+        "edge", "_source long, _target long, _label string"
+    ).toDF("src", "dst", "label")
     return vertices, edges.select("src", "dst", *_label_fields(F.col("label")))
 
 

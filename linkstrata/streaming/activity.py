@@ -78,9 +78,11 @@ def merge_sessions(spans: DataFrame, gap_seconds: int) -> DataFrame:
 
 
 class EditBursts(StreamJob):
-    """Sessions of rapid editing on a page. Short ones are stored too, as a late edit can join them."""
+    """Sessions of rapid editing on a page. Short ones are kept, as late edits can join them."""
 
-    def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = 1800, min_edits: int = 3):
+    def __init__(
+        self, spark: SparkSession, folder: str, gap_seconds: int = 1800, min_edits: int = 3
+    ):
         super().__init__(spark, folder)
         schema = "id long, burst_start timestamp, burst_end timestamp, edits long"
         self._sessions = KeyedTable(spark, f"{folder}/sessions", schema, ["id", "burst_start"])
@@ -89,7 +91,9 @@ class EditBursts(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         edits = distinct_revisions(dated(stream).select("revision_id", "id", "edit_time"))
-        return edits.select("id", "edit_time", "edit_time", F.lit(1).cast("long")).toDF(*self._sessions.columns)
+        return edits.select(
+            "id", "edit_time", "edit_time", F.lit(1).cast("long")
+        ).toDF(*self._sessions.columns)
 
     def store(self, batch: DataFrame, number: int) -> None:
         with temporarily(batch) as spans:

@@ -32,8 +32,12 @@ class DumpIngest(StreamJob):
             self.append("tally", tally, number)
 
     def result(self) -> DataFrame:
-        tally = self.appended("tally", "file_name string, accepted long, rejected long, revisions long")
-        return tally.groupBy("file_name").agg(*(F.sum(name).alias(name) for name in tally.columns[1:]))
+        tally = self.appended(
+            "tally", "file_name string, accepted long, rejected long, revisions long"
+        )
+        return tally.groupBy("file_name").agg(
+            *(F.sum(name).alias(name) for name in tally.columns[1:])
+        )
 
 
 class RevisionIngest(StreamJob):
@@ -60,14 +64,22 @@ class RevisionIngest(StreamJob):
     def store(self, batch: DataFrame, number: int) -> None:
         is_dated = F.col("edit_time").isNotNull()
         with temporarily(batch) as edits:
-            undated = edits.where(~is_dated).select("revision_id", "id", "title", "timestamp", "text")
-            self.append("revisions", edits.where(is_dated).drop("timestamp", "text"), number, "revision_year")
+            undated = edits.where(~is_dated).select(
+                "revision_id", "id", "title", "timestamp", "text"
+            )
+            self.append(
+                "revisions",
+                edits.where(is_dated).drop("timestamp", "text"),
+                number,
+                "revision_year",
+            )
             self.append("quarantine", undated, number)
 
     def result(self) -> DataFrame:
         landed = self.appended(
             "revisions",
-            "revision_id long, id long, token_clean array<string>, connected_pages array<string>, revision_year int",
+            "revision_id long, id long, token_clean array<string>, "
+            "connected_pages array<string>, revision_year int",
         ).select(
             "revision_id",
             "id",
@@ -76,5 +88,7 @@ class RevisionIngest(StreamJob):
             F.size("token_clean").alias("clean_count"),
             F.size("connected_pages").alias("link_count"),
         )
-        set_aside = self.appended("quarantine", "revision_id long, id long").withColumn("destination", F.lit("quarantine"))
+        set_aside = self.appended(
+            "quarantine", "revision_id long, id long"
+        ).withColumn("destination", F.lit("quarantine"))
         return landed.unionByName(set_aside, allowMissingColumns=True)

@@ -62,9 +62,15 @@ class StreamJob(ABC):
         delivery = F.floor(F.rand(seed=0) * deliveries)
         table.withColumn("delivery", delivery).write.parquet(staging, partitionBy="delivery")
         Location(self.spark, landing).make_folder()
-        stream = self.spark.readStream.schema(table.schema).option("recursiveFileLookup", True).parquet(landing)
+        stream = (
+            self.spark.readStream.schema(table.schema)
+            .option("recursiveFileLookup", True)
+            .parquet(landing)
+        )
         for name in Location(self.spark, staging).children():
-            Location(self.spark, f"{staging}/{name}").move_to(Location(self.spark, f"{landing}/{name}"))
+            Location(self.spark, f"{staging}/{name}").move_to(
+                Location(self.spark, f"{landing}/{name}")
+            )
             self.catch_up(stream)
         return self.result()
 

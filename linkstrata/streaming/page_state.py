@@ -19,12 +19,15 @@ def _newer_than_stored(
 ) -> DataFrame:
     """The edits that beat the stored one of their key, whose ``remembered`` columns are in ``old``.
 
-    A repeated delivery never beats itself, so these jobs need no record of the edits they have seen.
+    A repeated delivery never beats itself, so these jobs need no record of the edits they have
+    seen.
     """
     version = F.struct("edit_time", "revision_id")
     stored = table.read(number, matching=latest.select(*table.keys))
     old = stored.select(*table.keys, F.struct(version.alias("version"), *remembered).alias("old"))
-    return latest.join(old, table.keys, "left").where(F.col("old").isNull() | (version > F.col("old.version")))
+    return latest.join(old, table.keys, "left").where(
+        F.col("old").isNull() | (version > F.col("old.version"))
+    )
 
 
 class CurrentPages(StreamJob):
@@ -32,7 +35,10 @@ class CurrentPages(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = "id long, revision_id long, title string, edit_time timestamp, text_chars int, link_count int"
+        schema = (
+            "id long, revision_id long, title string, "
+            "edit_time timestamp, text_chars int, link_count int"
+        )
         self._pages = KeyedTable(spark, f"{folder}/pages", schema, ["id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -57,7 +63,9 @@ class YearlySnapshots(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, bounds: YearRange = DEFAULT_YEARS):
         super().__init__(spark, folder)
         schema = "id long, title string, edit_year int, revision_id long, edit_time timestamp"
-        self._year_ends = KeyedTable(spark, f"{folder}/year_ends", schema, ["id", "title", "edit_year"])
+        self._year_ends = KeyedTable(
+            spark, f"{folder}/year_ends", schema, ["id", "title", "edit_year"]
+        )
         self._bounds = bounds
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -69,7 +77,9 @@ class YearlySnapshots(StreamJob):
 
     def result(self) -> DataFrame:
         year_ends = self._year_ends.read()
-        snapshots = history.carry_forward(year_ends, history.snapshot_years(year_ends, self._bounds))
+        snapshots = history.carry_forward(
+            year_ends, history.snapshot_years(year_ends, self._bounds)
+        )
         return snapshots.select("id", "title", "revision_year", "revision_id", "revision_date")
 
 
@@ -80,7 +90,9 @@ class BacklinkCounts(StreamJob):
         super().__init__(spark, folder)
         schema = "id long, revision_id long, edit_time timestamp, names array<string>"
         self._pages = KeyedTable(spark, f"{folder}/page_links", schema, ["id"])
-        self._counts = KeyedTable(spark, f"{folder}/counts", "name string, linking_pages long", ["name"])
+        self._counts = KeyedTable(
+            spark, f"{folder}/counts", "name string, linking_pages long", ["name"]
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         edits = history.dated(stream).withColumn("names", lower_set(wiki_links("text")))
@@ -96,7 +108,9 @@ class BacklinkCounts(StreamJob):
 
     def _new_counts(self, changed: DataFrame, number: int) -> DataFrame:
         before = F.coalesce("old.names", F.array())
-        steps = F.create_map(F.lit(1), F.array_except("names", before), F.lit(-1), F.array_except(before, "names"))
+        steps = F.create_map(
+            F.lit(1), F.array_except("names", before), F.lit(-1), F.array_except(before, "names")
+        )
         total = F.sum("linking_pages").alias("linking_pages")
         differences = (
             changed.select(F.explode(steps).alias("linking_pages", "names"))

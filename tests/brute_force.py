@@ -13,7 +13,9 @@ import pyarrow.parquet as pq
 
 
 def read(data_dir: str, name: str) -> list[SimpleNamespace]:
-    return [SimpleNamespace(**row) for row in pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()]
+    return [
+        SimpleNamespace(**row) for row in pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+    ]
 
 
 def jaccard(a, b) -> float | None:
@@ -30,7 +32,9 @@ def cosine(a: Counter, b: Counter) -> float | None:
 def scores(a, b) -> tuple:
     """Token Jaccard, link Jaccard, cosine and their blend."""
     counts = (getattr(page, "term_counts", Counter(page.token_clean)) for page in (a, b))
-    parts = jaccard(a.token_clean, b.token_clean), jaccard(a.connected_pages, b.connected_pages), cosine(*counts)
+    parts = jaccard(a.token_clean, b.token_clean), jaccard(
+        a.connected_pages, b.connected_pages
+    ), cosine(*counts)
     return *parts, None if None in parts else 0.2 * parts[0] + 0.6 * parts[1] + 0.2 * parts[2]
 
 
@@ -136,7 +140,9 @@ def tokens(text: str | None) -> list[str]:
 
 def link_strings(text: str | None) -> list[str]:
     insides = re.findall(r"(?a)\[\[([\w|\s]+)\]\]", text or "")
-    return sorted({piece for inside in insides for piece in _without_trailing_empties(inside.split("|"))})
+    return sorted(
+        {piece for inside in insides for piece in _without_trailing_empties(inside.split("|"))}
+    )
 
 
 def _integer(element) -> int | None:
@@ -145,7 +151,9 @@ def _integer(element) -> int | None:
 
 
 def _parse_record(record) -> SimpleNamespace:
-    result = SimpleNamespace(**vars(record), status="malformed", id=None, title=None, revisions=None)
+    result = SimpleNamespace(
+        **vars(record), status="malformed", id=None, title=None, revisions=None
+    )
     try:
         page = ElementTree.fromstring(record.page_xml)
     except ElementTree.ParseError:
@@ -159,7 +167,10 @@ def _parse_record(record) -> SimpleNamespace:
         result.status = "no_title"
     else:
         result.status, result.id, result.title = "ok", _integer(page), page.findtext("title")
-        result.revisions = [(_integer(e), e.findtext("timestamp") or None, e.findtext("text") or None) for e in entries]
+        result.revisions = [
+            (_integer(e), e.findtext("timestamp") or None, e.findtext("text") or None)
+            for e in entries
+        ]
     return result
 
 
@@ -172,12 +183,18 @@ def export_snapshots(data_dir: str, vocabulary_size: int = 262_144) -> list[Simp
     pages = [page for page in parsed_export(data_dir) if page.status == "ok"]
     stop_words = {row.word for row in read(data_dir, "stop_words")}
     revisions = [revision for page in pages for revision in page.revisions]
-    totals = Counter(token for *_, text in revisions for token in tokens(text) if token not in stop_words)
+    totals = Counter(
+        token for *_, text in revisions for token in tokens(text) if token not in stop_words
+    )
     vocabulary = set(sorted(totals, key=lambda term: (-totals[term], term))[:vocabulary_size])
-    years = {time.year for _, raw, _ in revisions if (time := edit_time(raw))} & set(range(2000, 2019))
+    years = (
+        {time.year for _, raw, _ in revisions if (time := edit_time(raw))} & set(range(2000, 2019))
+    )
     rows = []
     for page in pages:
-        edits = [(time, number, text) for number, raw, text in page.revisions if (time := edit_time(raw))]
+        edits = [
+            (time, number, text) for number, raw, text in page.revisions if (time := edit_time(raw))
+        ]
         for year in years:
             if so_far := [edit for edit in edits if edit[0].year <= year]:
                 time, number, text = max(so_far, key=lambda edit: edit[:2])

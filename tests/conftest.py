@@ -1,7 +1,9 @@
 import os
 
+import pyarrow.parquet as pq
 import pytest
 
+from linkstrata.runtime import skew
 from linkstrata.runtime.session import build_session
 from tests import odd_wiki
 
@@ -39,14 +41,21 @@ def empty_dir(tmp_path_factory) -> str:
     return odd_wiki.write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(scope="session", params=["odd", "supplied"])
-def data_dir(request) -> str:
-    return request.getfixturevalue(f"{request.param}_dir")
+@pytest.fixture(scope="session")
+def data_dir(tmp_path_factory, supplied_dir) -> str:
+    """The supplied tables with the odd rows added."""
+    rows = odd_wiki.tables() | {"stop_words": []}
+    for name, columns in odd_wiki.COLUMNS.items():
+        supplied = pq.read_table(f"{supplied_dir}/{name}.parquet", columns=list(columns))
+        rows[name] += [tuple(row.values()) for row in supplied.to_pylist()]
+    return odd_wiki.write_tables(tmp_path_factory.mktemp("mixed"), **rows)
 
 
 @pytest.fixture
-def shuffled_joins(spark):
-    """Plan as for large tables: nothing is broadcast unasked, and shuffles keep all their tasks."""
+def large_plans(spark, monkeypatch):
+    """Plan as for large tables: hot keys are salted, and no shuffle is avoided or coalesced."""
+    monkeypatch.setattr(skew, "SMALL_INPUT_BYTES", 0)
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 5)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -1,4 +1,4 @@
-"""Small tables full of awkward rows. All content, the corrupted XML too, is made up for the tests."""
+"""Small tables of awkward rows. All content, the corrupted XML too, is made up for the tests."""
 
 import random
 from datetime import UTC, date, datetime, timedelta
@@ -60,68 +60,103 @@ ODD_TIMES = [
     "2011-01-01T00:00:00Z",
     "2019-01-01T00:00:00Z",
 ]
-ODD_TITLES = ['A "quoted", <odd> & (bracketed)', "back\\slash\\", " padded ", "", "1984", "Évora", "null"]
+ODD_TITLES = [
+    'A "quoted", <odd> & (bracketed)',
+    "back\\slash\\",
+    " padded ",
+    "",
+    "1984",
+    "Évora",
+    "null",
+]
 
 
 def write_tables(folder: Path, **rows: list[tuple]) -> str:
     """Write all input tables, empty unless given, and return the folder."""
     for name, columns in COLUMNS.items():
         records = [dict(zip(columns, row)) for row in rows.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(records, pa.schema(columns)), folder / f"{name}.parquet")
+        pq.write_table(
+            pa.Table.from_pylist(records, pa.schema(columns)), folder / f"{name}.parquet"
+        )
     return str(folder)
 
 
 def page_xml(page_id, title: str, *revisions: tuple) -> str:
     parts = [f"<page>\n<title>{escape(title)}</title><ns>0</ns><id>{page_id}</id>"]
     for revision_id, time, text in revisions:
-        body = '<text deleted="deleted" />' if text is None else f'<text xml:space="preserve">{escape(text)}</text>'
+        body = '<text deleted="deleted" />'
+        if text is not None:
+            body = f'<text xml:space="preserve">{escape(text)}</text>'
         stamp = "" if time is None else f"<timestamp>{time}</timestamp>"
         extras = "<contributor><id>77</id></contributor><minor /><comment>[[No]]</comment>"
         parts.append(f"<revision><id>{revision_id}</id>{stamp}{extras}{body}</revision>")
     return "\n".join([*parts, "</page>"])
 
 
-def snapshot_row(page_id: int, title: str, year: int, tokens=(), links=(), revision_id: int = 1) -> tuple:
-    return page_id, title, revision_id, list(tokens), list(dict.fromkeys(links)), date(2000, 1, 1), year
+def snapshot_row(
+    page_id: int, title: str, year: int, tokens=(), links=(), revision_id: int = 1
+) -> tuple:
+    return page_id, title, revision_id, list(tokens), list(
+        dict.fromkeys(links)
+    ), date(2000, 1, 1), year
 
 
 def _dump_pages() -> list[tuple]:
     time = "2003-05-05T00:00:00Z"
     records = [
-        page_xml(1, "Rome", (10, "1999-12-31T23:59:59Z", "[[1984]] [[In]] a &amp; b"), (11, time, "[[in]] [[In]]")),
-        page_xml(" 2 ", "1984", *((20 + i, f"200{i + 1}-01-01T00:00:00Z", text) for i, text in enumerate(ODD_TEXTS))),
-        page_xml(3, "In", *((30 + i, time, f"[[Rome]] edit{i}") for i, time in enumerate(ODD_TIMES))),
-        page_xml(4, ODD_TITLES[0], (50, time, " [[Rome]]\n"), (50, time, " [[Rome]]\n")),
-        page_xml(5, " ", (60, time, "&")),
+        page_xml(
+            -1,
+            "Rome",
+            (10, "1999-12-31T23:59:59Z", "[[1984]] [[In]] a &amp; b"),
+            (11, time, "[[in]] [[In]]"),
+        ),
+        page_xml(
+            " -2 ",
+            "1984",
+            *((20 + i, f"200{i + 1}-01-01T00:00:00Z", text) for i, text in enumerate(ODD_TEXTS)),
+        ),
+        page_xml(
+            -3, "In", *((30 + i, time, f"[[Rome]] edit{i}") for i, time in enumerate(ODD_TIMES))
+        ),
+        page_xml(-4, ODD_TITLES[0], (50, time, " [[Rome]]\n"), (50, time, " [[Rome]]\n")),
+        page_xml(-5, " ", (60, time, "&")),
         page_xml(-6, "No revisions"),
-        page_xml(7, ""),
+        page_xml(-7, ""),
         page_xml("p8", "Bad id"),
         page_xml("9.0", "Fraction"),
         page_xml(2**63, "Too large"),
-        page_xml(10, "Bad revision", ("n/a", time, "x")),
-        "<page><title>Only a contributor</title><id>11</id><revision><contributor><id>1</id></contributor></revision></page>",
-        "<page><title>Bare revision</title><id>12</id><revision /></page>",
-        "<page><title>Mixed<!-- note --> <![CDATA[<data>]]></title><id>13</id></page>",
-        '<?xml version="1.0"?>\n<!-- head --><page lang="x"><id>14</id><title>Declared</title></page>\n',
-        "<page><id>15</id></page>",
+        page_xml(-10, "Bad revision", ("n/a", time, "x")),
+        "<page><title>Only a contributor</title><id>-11</id>"
+        "<revision><contributor><id>1</id></contributor></revision></page>",
+        "<page><title>Bare revision</title><id>-12</id><revision /></page>",
+        "<page><title>Mixed<!-- note --> <![CDATA[<data>]]></title><id>-13</id></page>",
+        '<?xml version="1.0"?>\n<!-- head -->'
+        '<page lang="x"><id>-14</id><title>Declared</title></page>\n',
+        "<page><id>-15</id></page>",
         "<page />",
         "<page></page>",
         "<page>just text</page>",
         "",
         "not XML",
-        "<article><title>Other root</title><id>16</id></article>",
-        page_xml(17, "Trailing junk") + "junk",
-        page_xml(18, "Twice") + page_xml(19, "Twice more"),
-        page_xml(20, "Cut off", (70, time, "x"))[:-25],
-        page_xml(21, "Loose").replace("<ns>0</ns>", "<restrictions>edit & move</restrictions>"),
-        page_xml(22, "Entity").replace("<ns>0</ns>", "<ns>&nbsp;</ns>"),
+        "<article><title>Other root</title><id>-16</id></article>",
+        page_xml(-17, "Trailing junk") + "junk",
+        page_xml(-18, "Twice") + page_xml(-19, "Twice more"),
+        page_xml(-20, "Cut off", (70, time, "x"))[:-25],
+        page_xml(-21, "Loose").replace("<ns>0</ns>", "<restrictions>edit & move</restrictions>"),
+        page_xml(-22, "Entity").replace("<ns>0</ns>", "<ns>&nbsp;</ns>"),
     ]
-    return [(i, f"export-{i % 3}.xml", xml) for i, xml in enumerate(records)]
+    return [(-1 - i, f"export-{i % 3}.xml", xml) for i, xml in enumerate(records)]
 
 
 def _page_revisions() -> list[tuple]:
-    edits = [(1, "Texts", f"200{i + 1}-06-01T00:00:00Z", text) for i, text in enumerate(ODD_TEXTS) if i != 1]
-    edits += [(2, "Times" if i % 2 else "TIMES", time, f"[[t{i}]]") for i, time in enumerate(ODD_TIMES)]
+    edits = [
+        (1, "Texts", f"200{i + 1}-06-01T00:00:00Z", text)
+        for i, text in enumerate(ODD_TEXTS)
+        if i != 1
+    ]
+    edits += [
+        (2, "Times" if i % 2 else "TIMES", time, f"[[t{i}]]") for i, time in enumerate(ODD_TIMES)
+    ]
     chance, clock = random.Random(1), datetime(2014, 12, 31, 12)
     for _ in range(80):
         clock += timedelta(seconds=chance.choice([0, 60, 1799, 1800, 1801]))
@@ -137,7 +172,10 @@ def _page_revisions() -> list[tuple]:
         "Into broken": "#redirect [[Broken]]",
         "Indented": " #redirect [[Texts]]",
     }
-    edits += [(10 + i, title, "2012-03-04T05:06:07Z", text) for i, (title, text) in enumerate(redirects.items())]
+    edits += [
+        (10 + i, title, "2012-03-04T05:06:07Z", text)
+        for i, (title, text) in enumerate(redirects.items())
+    ]
     published = datetime(2014, 12, 31, 23, 30, tzinfo=UTC)
     rows = [(100 + i, *edit, published + timedelta(minutes=30 * i)) for i, edit in enumerate(edits)]
     return rows + rows[::4]
@@ -150,7 +188,11 @@ def _history_updates() -> list[tuple]:
     late = entry(900, "2002-02-02T02:02:02Z", "opens a new year")
     return [
         (1, "Texts renamed", [entry(100, "junk", "now visible"), entry(103, None, None), None]),
-        (1, "texts RENAMED", [{"id": 102, "timestamp": None, "text": None}, entry(None, None, "x")]),
+        (
+            1,
+            "texts RENAMED",
+            [{"id": 102, "timestamp": None, "text": None}, entry(None, None, "x")],
+        ),
         (2, "Times", [late, late, entry(901, "2010-12-31T23:59:59Z", "a"), entry(901, None, "b")]),
         (50, "New", [entry(902, "1998-01-01T00:00:00Z", "😀"), entry(105, "", "the the a")]),
         (51, "Null list", None),
@@ -163,21 +205,42 @@ def _page_snapshots() -> list[tuple]:
     words = ["", "Word", *(f"w{i}" for i in range(25)), "word"]
     titles = ["Velmora", "VELMORA", *ODD_TITLES, *(f"Page {i}" for i in range(25))]
     ids = [-(2**62), 2**62, *range(len(titles) - 2)]
-    rows = [snapshot_row(1, "Alone", 2000, links=["alone", "Velmora"]), snapshot_row(2, "Bare", 2000)]
+    rows = [
+        snapshot_row(1, "Alone", 1999, links=["alone", "Velmora"]),
+        snapshot_row(2, "Bare", 1999),
+    ]
     for page_id, title in zip(ids, titles):
         revision_id, tokens, links = 0, [], []
         for year in (2003, 2010, 2011, 2018):
             if chance.random() < 0.6:
-                revision_id, tokens = year, tokens[:6] + chance.choices(words, k=chance.randrange(6))
-                links = links[:3] + chance.choices([*titles, "page 1", "Missing"], k=chance.randrange(5))
+                revision_id, tokens = year, tokens[:6] + chance.choices(
+                    words, k=chance.randrange(6)
+                )
+                links = links[:3] + chance.choices(
+                    [*titles, "page 1", "Missing"], k=chance.randrange(5)
+                )
             if chance.random() < 0.9:
                 renamed = title + " II" if chance.random() < 0.05 else title
                 rows.append(snapshot_row(page_id, renamed, year, tokens, links, revision_id))
-    rows += [snapshot_row(100 + i, f"Index {i}", 2018, ["copy", "copy", "of"] * (i + 1), titles[i:]) for i in range(4)]
+    rows += [
+        snapshot_row(100 + i, f"Index {i}", 2018, ["copy", "copy", "of"] * (i + 1), titles[i:])
+        for i in range(4)
+    ]
     # One year is a long ring that feeds a chain of two-page cycles, and then the goal.
-    rows += [snapshot_row(200 + i, f"Ring {i}", 2005, [""], [f"Ring {(i + 1) % 14}"] + ["Pair 0"] * (i == 0)) for i in range(14)]
-    rows += [snapshot_row(300 + i, f"Pair {i}", 2005, [], [f"Pair {i ^ 1}", f"Pair {i + 1}"]) for i in range(8)]
-    return rows + [snapshot_row(308, "Pair 8", 2005, links=["velmora"]), snapshot_row(0, "Velmora", 2005)]
+    rows += [
+        snapshot_row(
+            200 + i, f"Ring {i}", 2005, [""], [f"Ring {(i + 1) % 14}"] + ["Pair 0"] * (i == 0)
+        )
+        for i in range(14)
+    ]
+    rows += [
+        snapshot_row(300 + i, f"Pair {i}", 2005, [], [f"Pair {i ^ 1}", f"Pair {i + 1}"])
+        for i in range(8)
+    ]
+    return rows + [
+        snapshot_row(308, "Pair 8", 2005, links=["velmora"]),
+        snapshot_row(0, "Velmora", 2005),
+    ]
 
 
 def tables() -> dict[str, list[tuple]]:
@@ -189,5 +252,5 @@ def tables() -> dict[str, list[tuple]]:
         "page_topics": [(i, ["a", "A", None][i % 3]) for i in range(20)] + [(999, "unused")],
         "store_nodes": [(0, ODD_TITLES[0].lower())] * 2 + [(1, "outdated"), (999, ""), (998, '"')],
         "stop_words": [("the",), ("a",), ("don't",)],
-        "documents": list(enumerate(ODD_TEXTS * 2)),
+        "documents": list(enumerate(ODD_TEXTS * 2, start=-100)),
     }

@@ -11,13 +11,17 @@ from tests.odd_wiki import snapshot_row, write_tables
 
 
 def _close_pairs(left, right, max_distance: float) -> dict[tuple, float]:
-    left, right = ([row for row in graph.pages.values() if any(row.token_clean)] for graph in (left, right))
+    left, right = (
+        [row for row in graph.pages.values() if any(row.token_clean)] for graph in (left, right)
+    )
     sets = np.minimum(brute_force.count_matrix([row.token_clean for row in left + right]), 1)
     a, b = sets[: len(left)], sets[len(left) :]
     shared = a @ b.T
     either = a.sum(axis=1)[:, None] + b.sum(axis=1) - shared
     distance = (either - shared) / either
-    return {(left[i].id, right[j].id): distance[i, j] for i, j in np.argwhere(distance < max_distance)}
+    return {
+        (left[i].id, right[j].id): distance[i, j] for i, j in np.argwhere(distance < max_distance)
+    }
 
 
 def _assert_recall(rows: list, exact: dict, recall: float) -> dict:
@@ -47,10 +51,15 @@ def test_similar_pages_across_years(spark, data_dir):
 
 def test_dividing_crowded_buckets_loses_no_pair(spark, tmp_path):
     template = [f"t{i}" for i in range(12)]
-    rows = [snapshot_row(i, f"Stub {i}", 2001, [*template, f"a{i}", f"b{i // 2}", f"c{i // 4}"]) for i in range(120)]
+    rows = [
+        snapshot_row(i, f"Stub {i}", 2001, [*template, f"a{i}", f"b{i // 2}", f"c{i // 4}"])
+        for i in range(120)
+    ]
     data_dir = write_tables(tmp_path, page_snapshots=rows)
     pages, graph = read_page_snapshots(spark, data_dir), brute_force.newest(data_dir)
-    divided, whole = (set(similar_pages(pages, max_distance=0.25, crowded_at=n).collect()) for n in (3, 1000))
+    divided, whole = (
+        set(similar_pages(pages, max_distance=0.25, crowded_at=n).collect()) for n in (3, 1000)
+    )
     assert divided == whole
     _assert_recall(list(divided), _close_pairs(graph, graph, 0.25), 0.95)
 
@@ -69,7 +78,9 @@ def test_nearest_pages_are_nearly_the_best(spark, data_dir):
     np.fill_diagonal(cosines, 0)
     rows = similarity.approx_nearest_pages(spark, data_dir).collect()
     for row in rows:
-        assert 0 < row.cosine_similarity == pytest.approx(cosines[index[row.id], index[row.neighbour_id]])
+        assert 0 < row.cosine_similarity == pytest.approx(
+            cosines[index[row.id], index[row.neighbour_id]]
+        )
     assert sum(row.cosine_similarity for row in rows) >= 0.9 * np.sort(cosines)[:, -5:].sum()
     matched = {row.id for row in rows if row.cosine_similarity >= 0.9}
     assert len(matched) >= 0.95 * (cosines.max(axis=1) >= 0.9).sum()
@@ -77,7 +88,9 @@ def test_nearest_pages_are_nearly_the_best(spark, data_dir):
 
 def test_similarity_quantiles_are_within_one_percent_of_rank(spark, data_dir):
     values = {
-        year: np.array([score for edge in graph.edges if (score := graph.scores(*edge)[3]) is not None])
+        year: np.array(
+            [score for edge in graph.edges if (score := graph.scores(*edge)[3]) is not None]
+        )
         for year, graph in brute_force.graphs(data_dir).items()
     }
     rows = similarity.approx_similarity_quantiles(spark, data_dir).collect()
@@ -97,4 +110,6 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
         all_terms |= terms
         all_targets |= targets
         assert row[:2] == (year, len(graph.pages))
-        assert row[2:] == pytest.approx([len(terms), len(targets), len(all_terms), len(all_targets)], rel=0.05)
+        assert row[2:] == pytest.approx(
+            [len(terms), len(targets), len(all_terms), len(all_targets)], rel=0.05
+        )

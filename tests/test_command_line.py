@@ -1,4 +1,4 @@
-"""The command line, on a four-page history whose scores and ranks were worked out by hand."""
+"""The command line, on a four-page history with known scores and ranks."""
 
 import pytest
 
@@ -12,7 +12,11 @@ PAGES = [
         "Italy",
         (10, "2001-03-01T09:00:00Z", "Italy is a country"),
         (11, "2001-03-01T18:00:00Z", "Italy has [[Rome]] and [[Milan]]"),
-        (12, "2003-07-01T00:00:00Z", "[[Italy]] has [[Rome]] [[rome]] [[Milan|Turin]] [[Category:Europe]]"),
+        (
+            12,
+            "2003-07-01T00:00:00Z",
+            "[[Italy]] has [[Rome]] [[rome]] [[Milan|Turin]] [[Category:Europe]]",
+        ),
     ),
     page_xml(
         2,
@@ -39,11 +43,22 @@ def test_snapshots_then_graph(spark, tmp_path):
 
     assert_same_rows(report("links_per_year"), [(2001, 2), (2003, 7)])
     assert_same_rows(report("links_per_page"), [(1, "Italy", 5), (2, "Rome", 3), (4, "Turin", 1)])
-    scores = report("edge_similarity").where("id = 1").select("revision_year", "linked_page", "similarity")
+    scores = (
+        report("edge_similarity")
+        .where("id = 1")
+        .select("revision_year", "linked_page", "similarity")
+    )
     expected_scores = [(2001, "Rome", 0.523205), (2003, "Rome", 0.480056), (2003, "rome", 0.480056)]
-    assert_same_rows(scores, [*expected_scores, (2003, "Milan", 0.0), (2003, "Turin", 0.196977)], 1e-6)
-    ranks = {2001: [1.739130, 1.739130, 0.260870, 0.260870], 2003: [1.336782, 0.943460, 1.060364, 0.659394]}
-    expected_ranks = [(page + 1, year, rank) for year in ranks for page, rank in enumerate(ranks[year])]
+    assert_same_rows(
+        scores, [*expected_scores, (2003, "Milan", 0.0), (2003, "Turin", 0.196977)], 1e-6
+    )
+    ranks = {
+        2001: [1.739130, 1.739130, 0.260870, 0.260870],
+        2003: [1.336782, 0.943460, 1.060364, 0.659394],
+    }
+    expected_ranks = [
+        (page + 1, year, rank) for year in ranks for page, rank in enumerate(ranks[year])
+    ]
     assert_same_rows(report("named_ranks").drop("name"), expected_ranks, 1e-3)
 
 

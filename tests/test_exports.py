@@ -31,7 +31,10 @@ def test_scan_gives_every_record_a_status_and_quarantines_bad_ones(spark, data_d
     pages = brute_force.parsed_export(data_dir)
     assert_same_rows(
         exports.xml_page_scan(spark, data_dir, str(tmp_path)),
-        [(p.record_id, p.status, p.id, p.title, len(p.revisions) if p.status == "ok" else None) for p in pages],
+        [
+            (p.record_id, p.status, p.id, p.title, len(p.revisions) if p.status == "ok" else None)
+            for p in pages
+        ],
     )
     assert_same_rows(
         spark.read.parquet(f"{tmp_path}/quarantine"),
@@ -64,10 +67,15 @@ def test_title_gate_judges_each_export(spark, data_dir):
 def test_streamed_export_tallies_what_it_stored(spark, data_dir, tmp_path):
     tally = defaultdict(Counter)
     for page in brute_force.parsed_export(data_dir):
-        tally[page.file_name].update({page.status == "ok": 1, "revisions": len(page.revisions or [])})
+        tally[page.file_name].update(
+            {page.status == "ok": 1, "revisions": len(page.revisions or [])}
+        )
     assert_same_rows(
         streams.stream_dump_files(spark, data_dir, str(tmp_path)),
-        [(name, counts[True], counts[False], counts["revisions"]) for name, counts in tally.items()],
+        [
+            (name, counts[True], counts[False], counts["revisions"])
+            for name, counts in tally.items()
+        ],
     )
     total = sum(tally.values(), Counter())
     assert spark.read.parquet(f"{tmp_path}/revisions").count() == total["revisions"]
@@ -75,7 +83,9 @@ def test_streamed_export_tallies_what_it_stored(spark, data_dir, tmp_path):
 
 
 def test_one_export_file_is_split_between_tasks(spark, tmp_path):
-    pages = [page_xml(i, f"Page {i}", (i, "2001-01-01T00:00:00Z", "</page> " * 50)) for i in range(200)]
+    pages = [
+        page_xml(i, f"Page {i}", (i, "2001-01-01T00:00:00Z", "</page> " * 50)) for i in range(200)
+    ]
     (tmp_path / "export.xml").write_text(f"<mediawiki><siteinfo />\n{''.join(pages)}\n</mediawiki>")
     spark.conf.set("spark.sql.files.maxPartitionBytes", 10_000)
     try:
@@ -103,10 +113,16 @@ def test_snapshot_job(spark, data_dir, tmp_path):
 
 def test_clashing_titles_stop_both_jobs_after_the_report(spark, tmp_path):
     edit = (1, "2001-01-01T00:00:00Z", "[[Rome]]")
-    records = [(i, "export.xml", page_xml(i, title, edit)) for i, title in enumerate(["Rome", "ROME"])]
+    records = [
+        (i, "export.xml", page_xml(i, title, edit)) for i, title in enumerate(["Rome", "ROME"])
+    ]
     output = tmp_path / "output"
-    assert exports.dump_to_rankings(spark, write_tables(tmp_path, dump_pages=records), str(output)).count() == 0
-    assert "".join(part.read_text() for part in output.glob("history/duplicate_titles/*.csv")) == "rome,2\n"
+    assert exports.dump_to_rankings(
+        spark, write_tables(tmp_path, dump_pages=records), str(output)
+    ).count() == 0
+    assert "".join(
+        part.read_text() for part in output.glob("history/duplicate_titles/*.csv")
+    ) == "rome,2\n"
     assert not (output / "history/snapshots").exists() and not (output / "graph").exists()
 
 
@@ -119,13 +135,24 @@ def _expected_rankings(rows: list) -> list[tuple]:
             outgoing[src].append(years[year].scores(src, dst)[3])
         for page, name in names:
             known = [score for score in outgoing[page] if score is not None]
-            expected.append((page, name, year, ranks[page], len(outgoing[page]), fmean(known) if known else None))
+            expected.append(
+                (
+                    page,
+                    name,
+                    year,
+                    ranks[page],
+                    len(outgoing[page]),
+                    fmean(known) if known else None,
+                )
+            )
     return expected
 
 
 def test_both_jobs_end_to_end(spark, supplied_dir, tmp_path):
     expected = _expected_rankings(brute_force.export_snapshots(supplied_dir))
-    assert_same_rows(exports.dump_to_rankings(spark, supplied_dir, str(tmp_path)), expected, RANK_TOLERANCE)
+    assert_same_rows(
+        exports.dump_to_rankings(spark, supplied_dir, str(tmp_path)), expected, RANK_TOLERANCE
+    )
     assert {path.name for path in (tmp_path / "graph").iterdir()} == GRAPH_OUTPUTS
 
 
@@ -138,16 +165,30 @@ def test_only_the_cosine_is_limited_to_the_vocabulary(spark, odd_dir, tmp_path):
 
 def test_graph_job_ranks_every_page_under_each_of_its_names(spark, data_dir, tmp_path):
     years = brute_force.graphs(data_dir)
-    names = {(row.id, row.title.lower()) for graph in years.values() for row in graph.pages.values()}
+    names = {
+        (row.id, row.title.lower()) for graph in years.values() for row in graph.pages.values()
+    }
     expected = [
-        (page, name, year, ranks[page]) for year, ranks in brute_force.yearly_ranks(years).items() for page, name in names
+        (page, name, year, ranks[page])
+        for year, ranks in brute_force.yearly_ranks(years).items()
+        for page, name in names
     ]
-    assert_same_rows(graph_outputs.build_link_graph(spark, data_dir, str(tmp_path)), expected, RANK_TOLERANCE)
-    assert len(list(tmp_path.glob("ranks/revision_year=*"))) == sum(bool(graph.edges) for graph in years.values())
+    assert_same_rows(
+        graph_outputs.build_link_graph(spark, data_dir, str(tmp_path)), expected, RANK_TOLERANCE
+    )
+    assert len(list(tmp_path.glob("ranks/revision_year=*"))) == sum(
+        bool(graph.edges) for graph in years.values()
+    )
     with pytest.raises(FileExistsError):
         run_graph_job(read_page_snapshots(spark, data_dir), str(tmp_path))
 
 
+def test_rank_lines_read_back(spark, odd_dir):
+    years = brute_force.yearly_ranks(brute_force.graphs(odd_dir))
+    expected = [(page, year, rank) for year in years for page, rank in years[year].items()]
+    assert_same_rows(graph_outputs.rank_text_export(spark, odd_dir), expected, RANK_TOLERANCE)
+
+
 def test_gexf_parts_join_into_one_document(spark, odd_dir, tmp_path):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     try:

@@ -23,7 +23,9 @@ def texts(spark) -> list[str | None]:
     register_sql_functions(spark)
     chance = random.Random(5)
     pieces = ["[[", "]]", "[", "|", " ", "\n", "\x0b", "\xa0", "a", "B", "_", "é", "İ", ":", "'"]
-    return ODD_TEXTS + ["".join(chance.choices(pieces, k=chance.randrange(16))) for _ in range(3000)]
+    return (
+        ODD_TEXTS + ["".join(chance.choices(pieces, k=chance.randrange(16))) for _ in range(3000)]
+    )
 
 
 def test_cleaning_deletes_instead_of_replacing(spark, texts):
@@ -35,8 +37,13 @@ def test_cleaning_deletes_instead_of_replacing(spark, texts):
 def test_tokens_match_a_plain_split_and_mllib(spark, texts):
     expected = [brute_force.tokens(value) for value in texts]
     assert _apply(spark, text.tokenize(text.clean_text("value")), texts) == expected
-    cleaned = spark.createDataFrame([(value,) for value in texts], "value string").select(text.clean_text("value").alias("clean"))
-    assert [row.tokens for row in Tokenizer(inputCol="clean", outputCol="tokens").transform(cleaned).collect()] == expected
+    cleaned = spark.createDataFrame(
+        [(value,) for value in texts], "value string"
+    ).select(text.clean_text("value").alias("clean"))
+    assert [
+        row.tokens
+        for row in Tokenizer(inputCol="clean", outputCol="tokens").transform(cleaned).collect()
+    ] == expected
 
 
 def test_link_strings(spark, texts):
@@ -49,30 +56,51 @@ def test_link_strings(spark, texts):
 def test_term_counts(spark, texts):
     lists = [brute_force.tokens(value) for value in texts]
     for column in (text.count_terms("value"), F.expr("count_terms(value)")):
-        assert _apply(spark, column, lists, "array<string>") == [Counter(tokens) for tokens in lists]
+        assert _apply(
+            spark, column, lists, "array<string>"
+        ) == [Counter(tokens) for tokens in lists]
 
 
-@pytest.mark.parametrize(("stop_words", "kept"), [(["a"], ["", "b", "b"]), ([], ["a", "", "b", "b"])])
+@pytest.mark.parametrize(
+    ("stop_words", "kept"), [(["a"], ["", "b", "b"]), ([], ["a", "", "b", "b"])]
+)
 def test_stop_word_removal_keeps_order_and_repeats(spark, stop_words, kept):
-    assert _apply(spark, text.remove_stop_words("value", stop_words), [["a", "", "b", "b"]], "array<string>") == [kept]
+    assert _apply(
+        spark, text.remove_stop_words("value", stop_words), [["a", "", "b", "b"]], "array<string>"
+    ) == [kept]
 
 
 def test_only_strict_utc_times_are_valid(spark, texts):
     expected = [0] * 8 + [1209138598000, -1000, 1293839999000, 1293840000000, 1546300800000]
-    for column in (times.epoch_millis(times.parse_edit_time("value")), F.expr("iso_to_millis(value)")):
+    for column in (
+        times.epoch_millis(times.parse_edit_time("value")),
+        F.expr("iso_to_millis(value)"),
+    ):
         assert _apply(spark, column, ODD_TIMES) == expected
-    assert _apply(spark, times.utc_year(times.parse_edit_time("value")), ODD_TIMES[-4:]) == [1969, 2010, 2011, 2019]
+    assert _apply(
+        spark, times.utc_year(times.parse_edit_time("value")), ODD_TIMES[-4:]
+    ) == [1969, 2010, 2011, 2019]
 
 
 def test_jaccard(spark):
     pairs = [(list("12345"), list("34567")), (["a"], []), ([], [])]
-    scores = _apply(spark, similarity.set_jaccard("value.a", "value.b"), pairs, "struct<a: array<string>, b: array<string>>")
+    scores = _apply(
+        spark,
+        similarity.set_jaccard("value.a", "value.b"),
+        pairs,
+        "struct<a: array<string>, b: array<string>>",
+    )
     assert scores == [3 / 7, 0.0, None]
 
 
 def test_dot_product_with_few_and_many_shared_terms(spark):
-    pairs = [({str(i): 100_000 + i for i in range(n)}, {str(i): 100_000 for i in range(1, n + 5)}) for n in (0, 3, 200)]
+    pairs = [
+        ({str(i): 100_000 + i for i in range(n)}, {str(i): 100_000 for i in range(1, n + 5)})
+        for n in (0, 3, 200)
+    ]
     a, b = F.col("value.a"), F.col("value.b")
     dot = similarity.dot_product(a, b, similarity.shared_terms(a, b))
-    expected = [sum(count * right.get(term, 0) for term, count in left.items()) for left, right in pairs]
+    expected = [
+        sum(count * right.get(term, 0) for term, count in left.items()) for left, right in pairs
+    ]
     assert _apply(spark, dot, pairs, "struct<a: map<string, int>, b: map<string, int>>") == expected

@@ -14,13 +14,19 @@ RANK_TOLERANCE = 2e-3
 
 
 def test_top_ranked_pages(spark, supplied_dir):
-    rows = sorted(queries.top_ranked_pages(spark, supplied_dir).collect(), key=lambda row: row.position)
+    rows = sorted(
+        queries.top_ranked_pages(spark, supplied_dir).collect(), key=lambda row: row.position
+    )
     for year, ranks in brute_force.yearly_ranks(graphs(supplied_dir)).items():
         listed = [row for row in rows if row.revision_year == year]
-        best = sorted((ranks[page] for page in graphs(supplied_dir)[year].pages), reverse=True)[:100]
+        best = sorted(
+            (ranks[page] for page in graphs(supplied_dir)[year].pages), reverse=True
+        )[:100]
         assert [row.position for row in listed] == list(range(1, len(best) + 1))
         assert [row.rank for row in listed] == pytest.approx(best, rel=RANK_TOLERANCE)
-        assert [row.rank for row in listed] == pytest.approx([ranks[row.id] for row in listed], rel=RANK_TOLERANCE)
+        assert [row.rank for row in listed] == pytest.approx(
+            [ranks[row.id] for row in listed], rel=RANK_TOLERANCE
+        )
 
 
 def test_rank_trajectories(spark, odd_dir):
@@ -31,7 +37,19 @@ def test_rank_trajectories(spark, odd_dir):
     expected = []
     for page, life in lives.items():
         years, ranks, titles = zip(*life)
-        expected.append((page, titles[-1], len(life), years[0], years[-1], ranks[0], ranks[-1], max(ranks), ranks[-1] / ranks[0]))
+        expected.append(
+            (
+                page,
+                titles[-1],
+                len(life),
+                years[0],
+                years[-1],
+                ranks[0],
+                ranks[-1],
+                max(ranks),
+                ranks[-1] / ranks[0],
+            )
+        )
     assert_same_rows(queries.rank_trajectories(spark, odd_dir), expected, RANK_TOLERANCE)
 
 
@@ -69,8 +87,12 @@ def test_hubs_and_authorities(spark, data_dir):
     for year, graph in graphs(data_dir).items():
         hub = dict.fromkeys(graph.pages, 1.0)
         for _ in range(20):
-            authority = rescaled({page: sum(map(hub.get, citers)) for page, citers in graph.citers.items()})
-            hub = rescaled({page: sum(map(authority.get, targets)) for page, targets in graph.targets.items()})
+            authority = rescaled(
+                {page: sum(map(hub.get, citers)) for page, citers in graph.citers.items()}
+            )
+            hub = rescaled(
+                {page: sum(map(authority.get, targets)) for page, targets in graph.targets.items()}
+            )
         expected += [(page, year, hub[page], authority[page]) for page in graph.pages]
     assert_same_rows(queries.hubs_and_authorities(spark, data_dir), expected, 1e-12)
 
@@ -90,7 +112,10 @@ def _islands(graph) -> list[set]:
 
 
 def _cycles(graph) -> list[set]:
-    return _partition(graph.pages, lambda page: distances([page], graph.targets).keys() & distances([page], graph.citers))
+    return _partition(
+        graph.pages,
+        lambda page: distances([page], graph.targets).keys() & distances([page], graph.citers),
+    )
 
 
 def test_weak_components(spark, data_dir):
@@ -113,16 +138,24 @@ def test_strong_components(spark, data_dir):
             | dict.fromkeys(groups[0], "core")
         )
         for group in groups:
-            expected += [(page, year, min(group), len(group), regions.get(page, "other")) for page in group]
+            expected += [
+                (page, year, min(group), len(group), regions.get(page, "other")) for page in group
+            ]
     assert_same_rows(queries.strong_components(spark, data_dir), expected)
 
 
 def test_distance_to_page(spark, data_dir):
     expected = []
     for year, graph in graphs(data_dir).items():
-        hops = distances([row.id for row in graph.pages.values() if row.title.lower() == "velmora"], graph.citers)
+        hops = distances(
+            [row.id for row in graph.pages.values() if row.title.lower() == "velmora"], graph.citers
+        )
         for page, targets in graph.targets.items():
-            closer = [target for target in targets if hops.get(page) and hops.get(target) == hops[page] - 1]
+            closer = [
+                target
+                for target in targets
+                if hops.get(page) and hops.get(target) == hops[page] - 1
+            ]
             expected.append((page, year, hops.get(page), min(closer, default=None)))
     assert_same_rows(queries.distance_to_page(spark, data_dir), expected)
 
@@ -140,13 +173,20 @@ def test_core_numbers(spark, data_dir):
 
 
 def test_reach_is_within_a_tenth(spark, data_dir):
-    rows = {(row.revision_year, row.hops): row for row in queries.approx_reach_by_year(spark, data_dir).collect()}
+    rows = {
+        (row.revision_year, row.hops): row
+        for row in queries.approx_reach_by_year(spark, data_dir).collect()
+    }
     assert len(rows) == 6 * len(graphs(data_dir))
     for year, graph in graphs(data_dir).items():
-        lengths = Counter(length for page in graph.pages for length in distances([page], graph.targets).values())
+        lengths = Counter(
+            length for page in graph.pages for length in distances([page], graph.targets).values()
+        )
         for hops in range(1, 7):
             assert rows[year, hops].pages == len(graph.pages)
-            assert rows[year, hops].reachable_pairs == pytest.approx(sum(lengths[n] for n in range(hops + 1)), rel=0.1)
+            assert rows[year, hops].reachable_pairs == pytest.approx(
+                sum(lengths[n] for n in range(hops + 1)), rel=0.1
+            )
 
 
 def test_betweenness_is_close_to_the_exact_value(spark, data_dir):
@@ -154,14 +194,21 @@ def test_betweenness_is_close_to_the_exact_value(spark, data_dir):
     exact, size = dict.fromkeys(graph.pages, 0.0), len(graph.pages)
     for origin in graph.pages:
         hops, paths, owed = distances([origin], graph.targets), Counter({origin: 1}), Counter()
-        steps = [(page, target) for page in hops for target in graph.targets[page] if hops[target] == hops[page] + 1]
+        steps = [
+            (page, target)
+            for page in hops
+            for target in graph.targets[page]
+            if hops[target] == hops[page] + 1
+        ]
         for page, target in steps:
             paths[target] += paths[page]
         for page, target in reversed(steps):
             owed[page] += paths[page] / paths[target] * (1 + owed[target])
         for page in owed.keys() - {origin}:
             exact[page] += owed[page] / (size - 1) / (size - 2)
-    estimated = {row.id: row.betweenness for row in queries.approx_bridge_pages(spark, data_dir).collect()}
+    estimated = {
+        row.id: row.betweenness for row in queries.approx_bridge_pages(spark, data_dir).collect()
+    }
     assert estimated == pytest.approx(exact, abs=0.03 if size > 500 else 1e-9)
     assert sum(estimated.values()) == pytest.approx(sum(exact.values()), rel=0.15)
 
@@ -188,10 +235,22 @@ def test_communities_are_consistent_and_modular(spark, data_dir):
 def test_community_events(spark):
     groups = {
         2001: [range(0, 4), range(4, 8), range(10, 18), range(20, 23), range(30, 34)],
-        2003: [range(0, 8), range(10, 13), range(13, 18), range(30, 35), range(40, 43), range(20, 22)],
+        2003: [
+            range(0, 8),
+            range(10, 13),
+            range(13, 18),
+            range(30, 35),
+            range(40, 43),
+            range(20, 22),
+        ],
     }
     memberships = spark.createDataFrame(
-        [(page, year, group[0], len(group)) for year in groups for group in groups[year] for page in group],
+        [
+            (page, year, group[0], len(group))
+            for year in groups
+            for group in groups[year]
+            for page in group
+        ],
         "id long, revision_year int, community_id long, community_size long",
     )
     expected = [

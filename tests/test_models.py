@@ -35,9 +35,16 @@ def test_survival_model_is_the_penalised_optimum(spark, data_dir, tmp_path):
         for (src, dst), values in features(earlier).items()
     ]
     weights = _newton(*(np.array(part, dtype=float) for part in zip(*examples)))
-    expected = [(*link, float(1 / (1 + np.exp(-weights @ values)))) for link, values in features(years[-1]).items()]
-    assert_same_rows(models.link_survival_model(spark, data_dir, f"{tmp_path}/model"), expected, 1e-6)
-    assert_same_rows(spark.read.csv(f"{tmp_path}/model", header=True, inferSchema=True), [weights.tolist()], 1e-4)
+    expected = [
+        (*link, float(1 / (1 + np.exp(-weights @ values))))
+        for link, values in features(years[-1]).items()
+    ]
+    assert_same_rows(
+        models.link_survival_model(spark, data_dir, f"{tmp_path}/model"), expected, 1e-6
+    )
+    assert_same_rows(
+        spark.read.csv(f"{tmp_path}/model", header=True, inferSchema=True), [weights.tolist()], 1e-4
+    )
 
 
 def test_new_links_are_predicted_better_than_chance(spark, data_dir):
@@ -49,7 +56,9 @@ def test_new_links_are_predicted_better_than_chance(spark, data_dir):
         for dst in tested.targets[via] - targets - {src}
     )
     result = models.new_link_prediction(spark, data_dir).toArrow()
-    expected = [(src, dst, count, dst in newest.targets.get(src, ())) for (src, dst), count in paths.items()]
+    expected = [
+        (src, dst, count, dst in newest.targets.get(src, ())) for (src, dst), count in paths.items()
+    ]
     assert_same_rows(result.drop_columns("score"), expected)
     rows = result.to_pandas()
     assert rows.score.between(0, 1).all()
@@ -61,7 +70,9 @@ def test_new_links_are_predicted_better_than_chance(spark, data_dir):
 def test_topics_are_right_for_most_held_out_pages(spark, supplied_dir):
     topics = {row.id: row.topic for row in brute_force.read(supplied_dir, "page_topics")}
     rows = models.page_topic_classifier(spark, supplied_dir).collect()
-    assert sorted(row.id for row in rows) == sorted({p for g in brute_force.graphs(supplied_dir).values() for p in g.pages})
+    assert sorted(row.id for row in rows) == sorted(
+        {p for g in brute_force.graphs(supplied_dir).values() for p in g.pages}
+    )
     held_out = [row.predicted_topic == topics[row.id] for row in rows if row.split == "test"]
     assert np.mean(held_out) >= (0.75 if len(held_out) >= 200 else 0.5)
 
@@ -70,10 +81,24 @@ def test_held_out_labels_are_never_learnt(spark, tmp_path):
     pages = {1: ["cat"], 2: ["cat", "fur"], 3: ["car"], 5: ["car"], 7: [], 8: ["unseen"]}
     data_dir = write_tables(
         tmp_path,
-        page_snapshots=[snapshot_row(page, str(page), 2001, tokens) for page, tokens in pages.items()],
-        page_topics=[(1, "pets"), (2, "pets"), (3, "cars"), (5, "secret"), (7, None), (99, "other")],
+        page_snapshots=[
+            snapshot_row(page, str(page), 2001, tokens) for page, tokens in pages.items()
+        ],
+        page_topics=[
+            (1, "pets"),
+            (2, "pets"),
+            (3, "cars"),
+            (5, "secret"),
+            (7, None),
+            (99, "other"),
+        ],
     )
-    expected = [(1, "train", "pets"), (2, "train", "pets"), (3, "train", "cars"), (5, "test", "cars")]
+    expected = [
+        (1, "train", "pets"),
+        (2, "train", "pets"),
+        (3, "train", "cars"),
+        (5, "test", "cars"),
+    ]
     expected += [(7, "unlabelled", "pets"), (8, "unlabelled", "pets")]
     assert_same_rows(models.page_topic_classifier(spark, data_dir), expected)
 
@@ -81,8 +106,12 @@ def test_held_out_labels_are_never_learnt(spark, tmp_path):
 def test_text_clusters_are_stable(spark, data_dir):
     pages = brute_force.newest(data_dir).pages
     rows = sorted(models.page_text_clusters(spark, data_dir).collect())
-    assert [row.id for row in rows] == sorted(page for page in pages if any(pages[page].token_clean))
-    vectors = brute_force.unit_vectors([[term for term in pages[row.id].token_clean if term] for row in rows])
+    assert [row.id for row in rows] == sorted(
+        page for page in pages if any(pages[page].token_clean)
+    )
+    vectors = brute_force.unit_vectors(
+        [[term for term in pages[row.id].token_clean if term] for row in rows]
+    )
     ids, clusters, sizes, reported = map(np.array, zip(*rows))
     assert len(set(clusters)) == 8
     nearest = np.full(len(rows), np.inf)
@@ -97,19 +126,31 @@ def test_text_clusters_are_stable(spark, data_dir):
 
 def test_proportional_pages_are_one_vector(spark, tmp_path):
     texts = [["a", "b"], ["b", "a", "a", "b", ""], ["c"], [""]]
-    data_dir = write_tables(tmp_path, page_snapshots=[snapshot_row(i, str(i), 2001, t) for i, t in enumerate(texts)])
-    assert_same_rows(models.page_text_clusters(spark, data_dir), [(0, 0, 2, 0.0), (1, 0, 2, 0.0), (2, 2, 1, 0.0)])
+    data_dir = write_tables(
+        tmp_path, page_snapshots=[snapshot_row(i, str(i), 2001, t) for i, t in enumerate(texts)]
+    )
+    assert_same_rows(
+        models.page_text_clusters(spark, data_dir), [(0, 0, 2, 0.0), (1, 0, 2, 0.0), (2, 2, 1, 0.0)]
+    )
 
 
 def test_topic_trends_follow_a_planted_shift(spark, tmp_path):
     chance = random.Random(3)
     rows = [
-        snapshot_row(i, str(i), year, [f"{'sea' if i < sea else 'sky'}{chance.randrange(12)}" for _ in range(40)])
+        snapshot_row(
+            i,
+            str(i),
+            year,
+            [f"{'sea' if i < sea else 'sky'}{chance.randrange(12)}" for _ in range(40)],
+        )
         for year, sea in ((2001, 10), (2004, 40))
         for i in range(50)
     ]
     rows += [snapshot_row(50, "Blank", 2004, [""]), snapshot_row(51, "Empty", 2004)]
-    trends = pd.DataFrame(row.asDict() for row in models.topic_trends(spark, write_tables(tmp_path, page_snapshots=rows)).collect())
+    trends = pd.DataFrame(
+        row.asDict()
+        for row in models.topic_trends(spark, write_tables(tmp_path, page_snapshots=rows)).collect()
+    )
     by_year = trends.groupby("revision_year")
     assert by_year.share.sum().tolist() == pytest.approx([1, 1])
     assert by_year.leading_pages.sum().tolist() == [50, 50]
@@ -122,10 +163,16 @@ def test_embeddings_single_out_the_page_that_changed_sides(spark, tmp_path):
     for year in (2001, 2003):
         for page in range(20):
             side = 1 if (page, year) == (0, 2003) else page // 10
-            rows.append(snapshot_row(page, str(page), year, links=[str(10 * side + i) for i in range(1, 10)]))
+            rows.append(
+                snapshot_row(
+                    page, str(page), year, links=[str(10 * side + i) for i in range(1, 10)]
+                )
+            )
     rows.append(snapshot_row(20, "Isolated", 2003))
     shifts = defaultdict(dict)
-    for row in models.page_graph_embeddings(spark, write_tables(tmp_path, page_snapshots=rows)).collect():
+    for row in models.page_graph_embeddings(
+        spark, write_tables(tmp_path, page_snapshots=rows)
+    ).collect():
         shifts[row.revision_year][row.id] = row.shift
     assert shifts[2001] == dict.fromkeys(range(20))
     assert shifts[2003].pop(0) > 0.5 > 5 * max(shifts[2003].values())

@@ -25,25 +25,27 @@ def skewed(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salted_join_equals_a_plain_join(spark, skewed, how):
+def test_salted_join_equals_a_plain_join(spark, skewed, large_plans, how):
     other = spark.range(80).select((F.col("id") % 50).alias("key"), F.col("id").alias("value"))
-    salted = SaltedTable(skewed, ["key"], ["id"], rows_per_salt=100)
+    salted = SaltedTable(skewed, ["key"], ["id"])
     assert_same_rows(salted.join(other, how), skewed.join(other, "key", how))
 
 
-def test_salted_join_spreads_the_hot_key(spark, skewed, shuffled_joins):
+def test_salted_join_spreads_the_hot_key(spark, skewed, large_plans):
     other = spark.range(100).toDF("key")
-    joined = SaltedTable(skewed, ["key"], ["id"], rows_per_salt=100).join(other)
+    joined = SaltedTable(skewed, ["key"], ["id"]).join(other)
     per_task = joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
     assert per_task < 2500
 
 
-def test_positions_have_no_gaps(skewed, shuffled_joins):
-    expected = skewed.withColumn("position", F.row_number().over(Window.orderBy(F.desc("key"), "id")) - 1)
+def test_positions_have_no_gaps(skewed, large_plans):
+    expected = skewed.withColumn(
+        "position", F.row_number().over(Window.orderBy(F.desc("key"), "id")) - 1
+    )
     assert_same_rows(with_position(skewed, F.desc("key"), "id"), expected)
 
 
-def test_previous_row_crosses_blocks_but_not_keys(skewed, shuffled_joins):
+def test_previous_row_crosses_blocks_but_not_keys(skewed, large_plans):
     expected = skewed.select("id", F.lag("id").over(Window.partitionBy("key").orderBy("id")))
     actual = with_previous(skewed, ["key"], ["id"], ["id"], block_rows=7)
     assert_same_rows(actual.select("id", "previous.id"), expected)
@@ -79,14 +81,26 @@ def test_keyed_table_behaves_like_a_dictionary(spark, tmp_path):
             table.upsert(rows, version)
         assert_same_rows(table.read(before=version), expected.items())
         expected |= {key: value for key, value, _ in changes}
-        expected = {key: value for key, value in expected.items() if (key, version, True) not in changes}
+        expected = {
+            key: value for key, value in expected.items() if (key, version, True) not in changes
+        }
         assert_same_rows(table.read(), expected.items())
     (tmp_path / "version=5").mkdir()
     assert table.next_version() == 5
 
 
 def test_csv_keeps_awkward_values(spark, tmp_path):
-    values = [None, "", " padded ", 'a "quote", and comma', "back\\slash\\", '\\"', "two\nlines", "#é😀", "null"]
+    values = [
+        None,
+        "",
+        " padded ",
+        'a "quote", and comma',
+        "back\\slash\\",
+        '\\"',
+        "two\nlines",
+        "#é😀",
+        "null",
+    ]
     rows = spark.createDataFrame(enumerate(values), "id long, value string")
     write_csv(rows, f"{tmp_path}/report")
     assert_same_rows(read_csv(spark, f"{tmp_path}/report", rows.schema), rows)
@@ -94,6 +108,10 @@ def test_csv_keeps_awkward_values(spark, tmp_path):
 
 def test_components_of_a_very_long_ring(spark):
     pages = spark.range(600).withColumn("revision_year", F.lit(2001))
-    ring = pages.select("revision_year", F.col("id").alias("src"), ((F.col("id") + 1) % 600).alias("dst"))
+    ring = pages.select(
+        "revision_year", F.col("id").alias("src"), ((F.col("id") + 1) % 600).alias("dst")
+    )
     for components in (weak_components, strong_components):
-        assert_same_rows(components(pages, ring).select("component_id", "component_size").distinct(), [(0, 600)])
+        assert_same_rows(
+            components(pages, ring).select("component_id", "component_size").distinct(), [(0, 600)]
+        )

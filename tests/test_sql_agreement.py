@@ -6,7 +6,16 @@ import pytest
 
 from tests.compare import assert_matches_sql
 
-MODULES = ("exports", "revisions", "text", "links", "similarity", "graph_outputs", "graph", "streams")
+MODULES = (
+    "exports",
+    "revisions",
+    "text",
+    "links",
+    "similarity",
+    "graph_outputs",
+    "graph",
+    "streams",
+)
 
 
 def _cases():
@@ -17,6 +26,15 @@ def _cases():
                 yield pytest.param(query, statements[name.upper()], id=name)
 
 
-@pytest.mark.parametrize(("query", "sql"), list(_cases()))
+CASES = list(_cases())
+SKEW_PRONE = {"edge_similarity", "link_suggestions", "redirect_resolution", "term_vectors"}
+
+
+@pytest.mark.parametrize(("query", "sql"), CASES)
 def test_query_matches_sql(spark, data_dir, query, sql):
     assert_matches_sql(query(spark, data_dir), sql, data_dir)
+
+
+@pytest.mark.parametrize(("query", "sql"), [case for case in CASES if case.id in SKEW_PRONE])
+def test_salting_does_not_change_results(spark, odd_dir, large_plans, query, sql):
+    assert_matches_sql(query(spark, odd_dir), sql, odd_dir)

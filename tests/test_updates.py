@@ -32,7 +32,9 @@ def test_resumed_build_keeps_complete_years_and_replaces_unfinished_ones(spark,
     assert build.read().where("revision_year = 2010").count() == 0
 
     assert min(build.run(feed)) == 2010
-    assert_matches_sql(build.read().drop("run_number"), streams_sql.STREAM_YEARLY_SNAPSHOTS, odd_dir)
+    assert_matches_sql(
+        build.read().drop("run_number"), streams_sql.STREAM_YEARLY_SNAPSHOTS, odd_dir
+    )
     runs = build.read().select(F.col("revision_year") > 2009, "run_number").distinct()
     assert_same_rows(runs, [(False, 1), (True, 2)])
     everything = _parquet_files(tmp_path)
@@ -50,7 +52,9 @@ def test_merging_an_export_again_changes_nothing(spark, odd_dir, tmp_path):
 
 def test_refreshing_again_changes_nothing(spark, odd_dir, tmp_path):
     path = f"{tmp_path}/states"
-    assert_matches_sql(revisions.snapshot_refresh(spark, odd_dir, path), revisions_sql.SNAPSHOT_REFRESH, odd_dir)
+    assert_matches_sql(
+        revisions.snapshot_refresh(spark, odd_dir, path), revisions_sql.SNAPSHOT_REFRESH, odd_dir
+    )
     files, export = _parquet_files(tmp_path), read_table(spark, odd_dir, "history_updates")
     assert history_updates.refresh_page_states(path, read_feed(spark, odd_dir), export).count() == 0
     assert _parquet_files(tmp_path) == files
@@ -73,7 +77,10 @@ def test_graph_store_loads_can_be_repeated(spark, odd_dir, tmp_path):
     first = rows_of(graph_outputs.graph_store_edge_load(spark, odd_dir, str(tmp_path)))
     assert_same_rows(graph_outputs.graph_store_edge_load(spark, odd_dir, str(tmp_path)), first)
     nodes = graph_outputs.graph_store_node_upsert(spark, odd_dir, str(tmp_path))
-    assert upsert_nodes(nodes, read_page_snapshots(spark, odd_dir)).where("action = 'created'").count() == 0
+    assert (
+        upsert_nodes(nodes, read_page_snapshots(spark, odd_dir)).where("action = 'created'").count()
+        == 0
+    )
 
 
 @pytest.mark.parametrize(
@@ -82,10 +89,14 @@ def test_graph_store_loads_can_be_repeated(spark, odd_dir, tmp_path):
         pytest.param(BacklinkCounts, (), streams_sql.STREAM_BACKLINK_COUNTS, id="backlinks"),
         pytest.param(EditBursts, (), streams_sql.STREAM_EDIT_BURSTS, id="bursts"),
         pytest.param(DailyEdits, (), streams_sql.STREAM_DAILY_EDITS, id="days"),
-        pytest.param(RevisionIngest, (["the", "a"],), streams_sql.STREAM_REVISION_INGEST, id="ingest"),
+        pytest.param(
+            RevisionIngest, (["the", "a"],), streams_sql.STREAM_REVISION_INGEST, id="ingest"
+        ),
     ],
 )
-def test_stream_survives_a_crash_between_storing_and_committing(spark, odd_dir, tmp_path, job_type, arguments, sql):
+def test_stream_survives_a_crash_between_storing_and_committing(
+    spark, odd_dir, tmp_path, job_type, arguments, sql
+):
     class Crashing(job_type):
         def store(self, batch, number):
             super().store(batch, number)
@@ -94,7 +105,11 @@ def test_stream_survives_a_crash_between_storing_and_committing(spark, odd_dir,
 
     feed = read_feed(spark, odd_dir)
     feed.repartition(3).write.parquet(f"{tmp_path}/landing")
-    stream = spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/landing")
+    stream = (
+        spark.readStream.schema(feed.schema)
+        .option("maxFilesPerTrigger", 1)
+        .parquet(f"{tmp_path}/landing")
+    )
     with pytest.raises(StreamingQueryException):
         Crashing(spark, f"{tmp_path}/job", *arguments).catch_up(stream)
     job = job_type(spark, f"{tmp_path}/job", *arguments)
