@@ -21,9 +21,8 @@ FEW_TERMS = 24
 def shared_entries(left: Column | str, right: Column | str) -> Column:
     """The entries of both lists. Spark hashes the second argument, so the shorter goes there."""
     left_is_longer = F.size(left) > F.size(right)
-    return F.when(
-        left_is_longer, F.array_intersect(left, right)
-    ).otherwise(F.array_intersect(right, left))
+    as_given, swapped = F.array_intersect(left, right), F.array_intersect(right, left)
+    return F.when(left_is_longer, as_given).otherwise(swapped)
 
 
 def jaccard_of_sizes(shared: Column, left_size: Column, right_size: Column) -> Column:

@@ -1,5 +1,7 @@
 """Communities of pages that link mostly among themselves, and their fate over the years."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from linkstrata.graph.components import LABEL, compose_labels, name_groups, rela
 from linkstrata.graph.messages import Adjacency
 from linkstrata.operators.links import LINK, PAGE, attach_both, neighbours
 from linkstrata.operators.years import Years
-from linkstrata.runtime.scratch import discard, materialize
+from linkstrata.runtime.scratch import discard, materialize, materialize_measuring
 from linkstrata.runtime.skew import skew_join
 
 MOVING_PERCENT = 70
@@ -59,9 +61,7 @@ def _local_moves(weighted: DataFrame, totals: DataFrame, seeds: range) -> DataFr
     return state.select(*PAGE, "label")
 
 
-def link_communities(
-    pages: DataFrame, links: DataFrame, levels: int = 3, moves_per_level: int = 4
-) -> DataFrame:
+def link_communities(pages: DataFrame, links: DataFrame, moves_per_level: int = 4) -> DataFrame:
     """Split each year's undirected graph by parallel, multi-level modularity optimisation.
 
     After the moves of one level, communities become the vertices of the next (Blondel et al.,
@@ -69,7 +69,10 @@ def link_communities(
     split.
     """
     pairs = materialize(neighbours(links))
-    totals = pairs.groupBy("revision_year").agg(F.count("*").alias("total"))
+    year_sizes = pairs.groupBy("revision_year").agg(F.count("*").alias("total"))
+    totals, largest = materialize_measuring(year_sizes, F.max("total"))
+    # A level shrinks the graph about sixfold, and three are enough for a few thousand pages.
+    levels = max(3, math.ceil(math.log(largest + 1, 6)) - 3)
     weighted = pairs.withColumn("weight", F.lit(1))
     labels = merged = _local_moves(weighted, totals, range(moves_per_level))
     for level in range(1, levels):

@@ -12,7 +12,7 @@ from linkstrata.operators.links import LINK, PAGE, attach, attach_both, reverse
 from linkstrata.runtime.scratch import discard, materialize, materialize_measuring
 from linkstrata.runtime.skew import skew_join
 
-LABEL = ["revision_year", "label"]
+LABEL = ["label", "revision_year"]
 DIRECTED = ("revision_year", "forward")
 
 
@@ -66,8 +66,7 @@ def _lowest_nearby(links: DataFrame, seed: int, hops: int) -> DataFrame:
     The hash of a 64-bit id is a permutation, so a label names exactly one vertex.
     """
     with Adjacency(with_stays(links.unionByName(reverse(links)))) as graph:
-        vertices = graph.links.where(F.col("src") == F.col("dst")).withColumnRenamed("src", "id")
-        labels = vertices.select(*PAGE, F.xxhash64(F.lit(seed), "id").alias("label"))
+        labels = graph.senders().withColumn("label", F.xxhash64(F.lit(seed), "id"))
         for _ in range(hops):
             labels = graph.send(labels).groupBy(*PAGE).agg(F.min("label").alias("label"))
         return materialize(labels)
@@ -89,9 +88,9 @@ def weak_components(pages: DataFrame, links: DataFrame, hops: int = 3) -> DataFr
         discard(larger)
         if not link_count:
             break
-    labels = reduce(
-        lambda coarse, fine: materialize(compose_labels(fine, coarse)), reversed(merges)
-    )
+    labels = merges.pop()
+    for finer in reversed(merges):
+        labels = materialize(compose_labels(finer, labels))
     components = materialize(name_groups(pages, labels, "component"))
     return components.join(F.broadcast(_largest(components)), "revision_year").select(
         *components.columns, (F.col("component_id") == F.col("largest")).alias("is_largest")
@@ -137,12 +136,9 @@ def _strong_labels(links: DataFrame) -> DataFrame:
     settled = []
     remaining, link_count = materialize(links), 1
     while link_count:
-        ends = remaining.select(
-            "revision_year", F.explode(F.array("src", "dst")).alias("id")
-        ).distinct()
-        least = materialize(
-            _spread_both_ways(ends.withColumn("value", F.col("id")), remaining, True)
-        )
+        ends = remaining.select("revision_year", F.explode(F.array("src", "dst")).alias("id"))
+        seeds = ends.distinct().withColumn("value", F.col("id"))
+        least = materialize(_spread_both_ways(seeds, remaining, values_are_ids=True))
         is_settled = F.col("ancestor") == F.col("descendant")
         settled.append(least.where(is_settled).select(*PAGE, F.col("ancestor").alias("label")))
         cells = least.where(~is_settled).select(
@@ -162,21 +158,19 @@ def strong_components(pages: DataFrame, links: DataFrame) -> DataFrame:
     # otherwise lose only one page per pass.
     shuffled = links.withColumns({"src": F.xxhash64("src"), "dst": F.xxhash64("dst")})
     by_hash = _strong_labels(shuffled).withColumnRenamed("id", "hash")
-    labels = pages.select(
-        *PAGE, F.xxhash64("id").alias("hash")
-    ).join(by_hash, ["revision_year", "hash"])
+    hashed = pages.select(*PAGE, F.xxhash64("id").alias("hash"))
+    labels = hashed.join(by_hash, ["hash", "revision_year"])
     components = materialize(name_groups(pages, materialize(labels), "component"))
 
     condensed = _between_groups(links, components.withColumnRenamed("component_id", "label"))
     cores = _largest(components).select(
         "revision_year", F.col("largest").alias("id"), F.lit(0).alias("value")
     )
-    reached = _spread_both_ways(
-        cores, materialize(condensed), False
-    ).withColumnRenamed("id", "component_id")
+    reached = _spread_both_ways(cores, materialize(condensed), values_are_ids=False)
+    reached = reached.withColumnRenamed("id", "component_id")
     from_core, to_core = F.col("ancestor").isNotNull(), F.col("descendant").isNotNull()
     region = (
         F.when(from_core & to_core, "core").when(to_core, "upstream").when(from_core, "downstream")
     )
-    placed = skew_join(components, reached, ["revision_year", "component_id"], ["id"], "left")
+    placed = skew_join(components, reached, ["component_id", "revision_year"], ["id"], "left")
     return placed.select(*components.columns, region.otherwise("other").alias("region"))

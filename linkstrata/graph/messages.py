@@ -21,13 +21,17 @@ class Adjacency:
 
     def __init__(self, links: DataFrame, scope: Sequence[str] = YEAR):
         self.links = materialize(links)
-        self._by_source = SaltedTable(self.links, [*scope, "src"], ["dst"])
+        self._source = ["src", *scope]
+        self._by_source = SaltedTable(self.links, self._source, ["dst"])
+
+    def senders(self) -> DataFrame:
+        """The pages with an outgoing link."""
+        return self.links.select(*self._source).distinct().withColumnRenamed("src", "id")
 
     def send(self, values: DataFrame) -> DataFrame:
         """Copy each page's row to its targets: ``id`` becomes the target and ``src`` the sender."""
-        return self._by_source.join(
-            values.withColumnRenamed("id", "src")
-        ).withColumnRenamed("dst", "id")
+        sent = self._by_source.join(values.withColumnRenamed("id", "src"))
+        return sent.withColumnRenamed("dst", "id")
 
     def __enter__(self) -> "Adjacency":
         return self
@@ -62,7 +66,7 @@ def with_stays(links: DataFrame, scope: Sequence[str] = YEAR) -> DataFrame:
 
 def own(column: str) -> Column:
     """Aggregate over sent rows: the value that a page sent to itself."""
-    return F.max(F.when(F.col("src") == F.col("id"), F.col(column)))
+    return F.expr(f"max(CASE WHEN src = id THEN {column} END)")
 
 
 def _values_of_named_pages(state: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -70,7 +74,7 @@ def _values_of_named_pages(state: DataFrame, scope: Sequence[str]) -> DataFrame:
     lower = state.where(F.col("value") < F.col("id")).select(
         *scope, F.col("id").alias("named"), "value"
     )
-    return skew_join(pointers, lower, [*scope, "named"], ["id"]).select(*scope, "id", "value")
+    return skew_join(pointers, lower, ["named", *scope], ["id"]).select("id", *scope, "value")
 
 
 def spread_minimum(
@@ -87,7 +91,7 @@ def spread_minimum(
     depth limit. If values are ids of seed pages, each page also adopts the value of the page that
     it names, which crosses long chains in few passes.
     """
-    page = [*scope, "id"]
+    page = ["id", *scope]
     offer = F.col("value") + F.when(F.col("src") == F.col("id"), 0).otherwise(cost)
     is_news = (~F.col("value").eqNullSafe(F.col("sent"))).alias("is_news")
     with Adjacency(with_stays(links, scope), scope) as graph:

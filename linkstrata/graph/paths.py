@@ -43,7 +43,7 @@ def reachable_pairs(
     Each page keeps a HyperLogLog sketch of the pages it reaches and merges those of its targets
     once per hop (Boldi, Rosa and Vigna, 2011). The default's standard error is about 2.3%.
     """
-    stays = pages.select(*PAGE, "id")
+    stays = pages.select("id", "id", "revision_year")
     sketches = pages.groupBy(*PAGE).agg(F.hll_sketch_agg("id", precision).alias("sketch"))
     totals = []
     with Adjacency(reverse(links).select(*LINK).union(stays)) as graph:
@@ -128,7 +128,7 @@ def betweenness(pages: DataFrame, links: DataFrame, origins: int = 1024) -> Data
     with Adjacency(
         links.select("src", "dst"), ()
     ) as forward, Adjacency(reverse(forward.links), ()) as backward:
-        linking = forward.links.select(F.col("src").alias("id")).distinct()
+        linking = forward.senders()
         sample = linking.orderBy(F.xxhash64("id")).limit(origins)
         numbered = sample.withColumn("origin", F.row_number().over(Window.orderBy("id")) - 1)
         levels = _shortest_path_levels(forward, materialize(numbered))

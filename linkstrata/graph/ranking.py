@@ -1,8 +1,10 @@
 """Importance of pages: PageRank, its personalised form, and hubs and authorities."""
 
+import json
 import math
-from itertools import pairwise
+from itertools import combinations_with_replacement, pairwise
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,13 +18,14 @@ from linkstrata.runtime.skew import skew_join
 RESET = 0.15
 TOLERANCE = 1e-4
 STEPS_PER_WRITE = 8
+STEP_COLUMNS = [f"step_{number}" for number in range(STEPS_PER_WRITE + 1)]
 
 
 def _transitions(edges: DataFrame, weight: Column) -> DataFrame:
     """Fold parallel edges into one link with its ``share`` of the source's outgoing weight."""
-    outgoing = F.sum("weight").over(Window.partitionBy("revision_year", "src"))
+    outgoing = F.sum("weight").over(Window.partitionBy("src", "revision_year"))
     return (
-        edges.repartition("revision_year", "src")
+        edges.repartition("src", "revision_year")
         .groupBy(*LINK)
         .agg(F.sum(weight).alias("weight"))
         .where(F.col("weight") > 0)
@@ -30,42 +33,57 @@ def _transitions(edges: DataFrame, weight: Column) -> DataFrame:
     )
 
 
-def _extrapolated(damping: float) -> Column:
-    """Where a page's value is heading, if its changes keep shrinking at their present rate.
+def _mixing_weights(products: list[float]) -> list[float]:
+    """Weights that sum to 1 and make a pass's changes cancel, given their pairwise products."""
+    gram = np.zeros((STEPS_PER_WRITE, STEPS_PER_WRITE))
+    rows, columns = np.triu_indices(STEPS_PER_WRITE)
+    gram[rows, columns] = gram[columns, rows] = products
+    regularised = gram / (gram.trace() or 1) + 1e-10 * np.eye(STEPS_PER_WRITE)
+    weights = np.linalg.solve(regularised, np.ones(STEPS_PER_WRITE))
+    return (weights / weights.sum()).tolist()
 
-    This is Aitken's method (Kamvar et al., 2003) over double steps, which also covers pairs of
-    pages that pass their rank back and forth.
+
+def _extrapolated(steps: DataFrame) -> DataFrame:
+    """Per year, the mix of a pass's steps that is closest to standing still.
+
+    This is reduced rank extrapolation (Sidi, 2008). Only a few dozen sums per year are collected.
     """
-    change, change_before = F.col("value") - F.col("back_2"), F.col("back_2") - F.col("back_4")
-    rate = F.least(F.greatest(F.try_divide(change, change_before), F.lit(0.0)), F.lit(damping**2))
-    return F.col("value") + change * rate / (1 - rate)
+    changes = [f"({after} - {before})" for before, after in pairwise(STEP_COLUMNS)]
+    sums = ", ".join(f"sum({a} * {b})" for a, b in combinations_with_replacement(changes, 2))
+    years = steps.groupBy("revision_year").agg(F.expr(f"array({sums})")).collect()
+    by_year = json.dumps({year: _mixing_weights(products) for year, products in years})
+    lookup = F.from_json(F.lit(by_year), "map<string, array<double>>")
+    mix = " + ".join(f"weights[{i}] * {name}" for i, name in enumerate(STEP_COLUMNS[1:]))
+    weighted = steps.withColumn("weights", lookup[F.col("revision_year").cast("string")])
+    return weighted.select(*PAGE, F.expr(mix))
 
 
 def _solve(graph: Adjacency, reset: float, tolerance: float) -> DataFrame:
     """Unscaled ranks of the pages on a link, iterated until a step moves none by over tolerance.
 
-    Values are extrapolated between passes for as long as that beats plain iteration. This about
-    halves the steps and cannot harm the result, since iteration converges from any start.
+    Values are extrapolated between passes for as long as that makes progress. This about halves the
+    steps and cannot harm the result, since the iteration converges from any start.
     """
-    damping = 1 - reset
-    received = F.coalesce(F.sum(F.col("value") * F.col("share")), F.lit(0.0))
-    history = ["value", "back_1", "back_2", "back_3", "back_4"]
-    update = [(reset + damping * received).alias("value")]
-    update += [own(newer).alias(older) for newer, older in pairwise(history)]
-    largest_move = F.max(F.abs(F.col("value") - F.col("back_1")))
-
-    state = graph.links.where(F.col("share").isNull()).withColumnRenamed("src", "id")
-    start, movement, extrapolating = F.lit(reset), math.inf, True
-    while movement > tolerance:
-        values = state.select(*PAGE, *(start.alias(name) for name in history))
-        for _ in range(STEPS_PER_WRITE):
-            values = graph.send(values).groupBy(*PAGE).agg(*update)
-        outdated, movement_before = state, movement
-        state, movement = materialize_measuring(values, largest_move)
+    *_, before_last, last = STEP_COLUMNS
+    largest_move = F.max(F.abs(F.col(last) - F.col(before_last)))
+    values = graph.senders().select(*PAGE, F.lit(1.0))
+    stored, movement, extrapolating = values, math.inf, True
+    while True:
+        values = values.toDF(*PAGE, STEP_COLUMNS[0])
+        for done, (before, after) in enumerate(pairwise(STEP_COLUMNS), start=1):
+            received = F.coalesce(F.sum(F.col(before) * F.col("share")), F.lit(0.0))
+            update = (reset + (1 - reset) * received).alias(after)
+            history = (own(name).alias(name) for name in STEP_COLUMNS[:done])
+            values = graph.send(values).groupBy(*PAGE).agg(*history, update)
+        outdated, movement_before = stored, movement
+        stored, movement = materialize_measuring(values, largest_move)
         discard(outdated)
-        extrapolating &= movement < movement_before * damping**STEPS_PER_WRITE
-        start = _extrapolated(damping) if extrapolating else F.col("value")
-    return state.select(*PAGE, "value")
+        values = stored.select(*PAGE, F.col(last).alias("value"))
+        if movement <= tolerance:
+            return values
+        extrapolating &= movement < 0.9 * movement_before
+        if extrapolating:
+            values = _extrapolated(stored)
 
 
 def pagerank(
@@ -110,7 +128,8 @@ def yearly_ranks(
 def top_ranked(snapshots: DataFrame, ranks: DataFrame, count: int = 100) -> DataFrame:
     """The highest-ranked pages among those that exist in each year."""
     present = snapshots.select(*PAGE, "title").join(ranks, PAGE)
-    return top_per_group(present, ["revision_year"], [F.desc("rank"), "id"], count)
+    best = top_per_group(present, ["revision_year"], [F.desc("rank"), "id"], count)
+    return best.select("revision_year", "id", "title", "rank", "position")
 
 
 def rank_trajectories(snapshots: DataFrame, ranks: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linkstrata.functions.similarity import set_jaccard
 from linkstrata.functions.text import lower_set
-from linkstrata.operators.links import LINK, attach, attach_both, count_links, neighbours
+from linkstrata.operators.links import LINK, PAGE, attach, attach_both, count_links, neighbours
 from linkstrata.runtime.ordering import first_per_group, top_per_group
 from linkstrata.runtime.scratch import materialize
 from linkstrata.runtime.skew import skew_join
@@ -13,10 +13,9 @@ from linkstrata.runtime.skew import skew_join
 
 def _routes(first: DataFrame, second: DataFrame, *more_keys: str) -> DataFrame:
     """Links of ``first`` continued by links of ``second``, from ``src`` over ``via`` to ``dst``."""
-    arriving, leaving = first.withColumnRenamed(
-        "dst", "via"
-    ), second.withColumnRenamed("src", "via")
-    routes = skew_join(arriving, leaving, ["revision_year", "via", *more_keys], ["src"])
+    arriving = first.withColumnRenamed("dst", "via")
+    leaving = second.withColumnRenamed("src", "via")
+    routes = skew_join(arriving, leaving, ["via", "revision_year", *more_keys], ["src"])
     return routes.where(F.col("src") != F.col("dst"))
 
 
@@ -40,7 +39,7 @@ def _leading_candidates(links: DataFrame, count: int) -> DataFrame:
     at one path, so just its lowest ids can place: enough of them to leave ``count`` after removing
     the page and its own targets. All other candidates are looked up among its links.
     """
-    source = ["revision_year", "src"]
+    source = ["src", "revision_year"]
     sized = materialize(attach_both(links, count_links(links, "src", "choices"), "choices"))
     broadest = materialize(first_per_group(sized, source, F.desc("dst_choices"), "dst"))
     ordinary = _routes(sized.join(broadest, LINK, "left_anti"), links)
@@ -61,7 +60,7 @@ def _leading_candidates(links: DataFrame, count: int) -> DataFrame:
         .agg(F.sum("paths").alias("paths"))
         .join(links, LINK, "left_anti")
         .join(broadest.select(*source, F.col("dst").alias("hub")), source)
-        .join(hub_links, ["revision_year", "hub", "dst"], "left")
+        .join(hub_links, ["dst", "hub", "revision_year"], "left")
         .select(*LINK, (F.col("paths") + F.coalesce("through_hub", F.lit(0))).alias("paths"))
     )
 
@@ -69,7 +68,7 @@ def _leading_candidates(links: DataFrame, count: int) -> DataFrame:
 def suggest_links(pages: DataFrame, links: DataFrame, count: int = 5) -> DataFrame:
     """Each page's best missing links by number of two-click routes, with their word overlap."""
     candidates = _leading_candidates(materialize(links), count)
-    best = top_per_group(candidates, ["revision_year", "src"], [F.desc("paths"), "dst"], count)
+    best = top_per_group(candidates, ["src", "revision_year"], [F.desc("paths"), "dst"], count)
     words = pages.withColumn("words", lower_set("token_clean"))
     return attach_both(materialize(best), words, "words").select(
         F.col("src").alias("id"),
@@ -88,25 +87,22 @@ def _shared_citers(citations: DataFrame, min_shared: int) -> DataFrame:
     index page that links to everything produces none. The citers set aside are then looked up for
     just those pairs, which makes the count exact.
     """
-    cited, cited_by = ["revision_year", "id"], ["revision_year", "id", "citer"]
-    set_aside = materialize(
-        top_per_group(
-            citations, cited, [F.desc("breadth"), "citer"], min_shared - 1
-        ).select(*cited_by)
-    )
+    cited_by = ["citer", *PAGE]
+    broadest = top_per_group(citations, PAGE, [F.desc("breadth"), "citer"], min_shared - 1)
+    set_aside = materialize(broadest.select(*cited_by))
     remaining = materialize(citations.join(set_aside, cited_by, "left_anti").select(*cited_by))
     left, right = (remaining.withColumnRenamed("id", end) for end in ("src", "dst"))
     pairs = materialize(
-        skew_join(left, right, ["revision_year", "citer"], ["src"])
+        skew_join(left, right, ["citer", "revision_year"], ["src"])
         .where(F.col("src") < F.col("dst"))
         .groupBy(*LINK)
         .agg(F.count("*").alias("counted"))
     )
-    lists = set_aside.groupBy(*cited).agg(F.collect_list("citer").alias("aside"))
+    lists = set_aside.groupBy(*PAGE).agg(F.collect_list("citer").alias("aside"))
     either_aside = F.explode(F.array_union("src_aside", "dst_aside"))
     checks = attach_both(pairs, lists, "aside").select(*LINK, either_aside.alias("citer"))
     for end in ("src", "dst"):
-        keys = ["revision_year", end, "citer"]
+        keys = [end, "citer", "revision_year"]
         checks = checks.join(citations.withColumnRenamed("id", end), keys, "left_semi")
     shared = F.col("counted") + F.coalesce("count", F.lit(0))
     return (

@@ -75,9 +75,8 @@ def link_survival(snapshots: DataFrame) -> tuple[LogisticModel | None, DataFrame
     """
     years = Years(snapshots)
     links = materialize(as_graph_edges(score_links(snapshots), *FEATURES))
-    scored, is_newest = links.dropna(
-        subset=list(FEATURES)
-    ), F.col("revision_year") == years.from_end()
+    scored = links.dropna(subset=list(FEATURES))
+    is_newest = F.col("revision_year") == years.from_end()
     model = fit_logistic(_labelled(scored.where(~is_newest), links, years), FEATURES)
     probability = model.probability() if model else F.lit(None).cast("double")
     forecast = scored.where(is_newest).select(

@@ -76,9 +76,8 @@ class _Lloyd:
         moving = sum(
             pages for cluster, nearest, pages in moves if cluster not in {nearest, *frozen}
         )
-        cluster = F.when(
-            F.col("cluster").isin(*frozen), F.col("cluster")
-        ).otherwise(F.col("nearest"))
+        stays = F.col("cluster").isin(*frozen)
+        cluster = F.when(stays, F.col("cluster")).otherwise(F.col("nearest"))
         return cluster, sizes, moving / sum(sizes)
 
 

@@ -109,5 +109,5 @@ def wanted_pages(snapshots: DataFrame) -> DataFrame:
         )
         .withColumn("created_year", created)
         .where(~F.col("exists"))
-        .drop("exists")
+        .select("revision_year", "name", "linking_pages", "created_year")
     )

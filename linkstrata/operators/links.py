@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from linkstrata.functions.text import lower_set
 from linkstrata.runtime.skew import skew_join
 
-PAGE = ["revision_year", "id"]
-NAME = ["revision_year", "name"]
-LINK = ["revision_year", "src", "dst"]
+# The year comes last because Spark's sorts are fast only where the first key tells rows apart.
+PAGE = ["id", "revision_year"]
+NAME = ["name", "revision_year"]
+LINK = ["src", "dst", "revision_year"]
 
 
 def page_names(snapshots: DataFrame) -> DataFrame:
@@ -110,7 +111,7 @@ def attach(
     joined = links
     for end, other_end, pages in (("src", "dst", src), ("dst", "src", dst)):
         if pages is not None:
-            keys, at_end = ["revision_year", end], pages.withColumnRenamed("id", end)
+            keys, at_end = [end, "revision_year"], pages.withColumnRenamed("id", end)
             joined = skew_join(joined, at_end, keys, [other_end], how, sample_from=links)
     return joined
 

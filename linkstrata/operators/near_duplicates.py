@@ -99,9 +99,8 @@ def _buckets(
 
 
 def _as_side(rows: DataFrame, suffix: str, *columns: str) -> DataFrame:
-    return rows.withColumnsRenamed(
-        {column: f"{column}_{suffix}" for column in columns}
-    ).drop("side")
+    names = {column: f"{column}_{suffix}" for column in columns}
+    return rows.withColumnsRenamed(names).drop("side")
 
 
 def _close_sets(

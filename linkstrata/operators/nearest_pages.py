@@ -19,19 +19,15 @@ def _shortlist(vectors: DataFrame, champions: int, length: int) -> DataFrame:
     strongest = top_per_group(weights, ["term"], [F.desc("weight"), "id"], champions).select(
         "term", F.col("id").alias("neighbour_id"), F.col("weight").alias("neighbour_weight")
     )
+    product = F.col("weight") * F.col("neighbour_weight")
     partial = (
         skew_join(spread(weights, "id"), strongest, ["term"], ["id"])
         .where(F.col("id") != F.col("neighbour_id"))
         .groupBy("id", "neighbour_id")
-        .agg(
-            F.round(
-                F.sum(F.col("weight") * F.col("neighbour_weight")), TIE_DECIMALS
-            ).alias("partial")
-        )
+        .agg(F.round(F.sum(product), TIE_DECIMALS).alias("partial"))
     )
-    return top_per_group(
-        partial, ["id"], [F.desc("partial"), "neighbour_id"], length
-    ).select("id", "neighbour_id")
+    best = top_per_group(partial, ["id"], [F.desc("partial"), "neighbour_id"], length)
+    return best.select("id", "neighbour_id")
 
 
 def nearest_pages(

@@ -20,8 +20,7 @@ def with_profile(snapshots: DataFrame) -> DataFrame:
     """Add what scoring needs of a page, so that it is derived once and not once per edge.
 
     Stored ``term_counts``, which may be limited to a vocabulary, are used where the table has them.
-    ``token_set`` is null in the usual case that it equals the counted terms, which halves a
-    profile.
+    ``token_set`` is null in the usual case that it equals the counted terms, to save space.
     """
     if "term_counts" not in snapshots.columns:
         snapshots = snapshots.withColumn("term_counts", count_terms("token_clean"))
@@ -39,9 +38,8 @@ def with_profile(snapshots: DataFrame) -> DataFrame:
 
 def with_scores(pairs: DataFrame, weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:
     """Add the four `SCORES` to rows that hold two profiles, the second ending in ``_linked``."""
-    counts, linked_counts, shared = F.col("term_counts"), F.col(
-        "term_counts_linked"
-    ), F.col("shared_terms")
+    counts, linked_counts = F.col("term_counts"), F.col("term_counts_linked")
+    shared = F.col("shared_terms")
     token_jaccard = F.when(
         F.col("token_set").isNull() & F.col("token_set_linked").isNull(),
         similarity.jaccard_of_sizes(F.size(shared), F.size(counts), F.size(linked_counts)),

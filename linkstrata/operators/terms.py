@@ -10,7 +10,7 @@ from linkstrata.operators.years import Years
 from linkstrata.runtime.ordering import top_per_group
 from linkstrata.runtime.skew import skew_join, spread
 
-TERM = ["revision_year", "term"]
+TERM = ["term", "revision_year"]
 
 
 def postings(pages: DataFrame, *keys: str) -> DataFrame:

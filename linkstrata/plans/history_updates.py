@@ -115,9 +115,8 @@ def refresh_page_states(
         .select(*stored.columns, action.alias("action"))
     )
     if changed_years := Years(changes).values:
-        kept = stored.where(
-            F.col("revision_year").isin(changed_years)
-        ).join(changes, STATE_KEY, "left_anti")
+        affected = stored.where(F.col("revision_year").isin(changed_years))
+        kept = affected.join(changes, STATE_KEY, "left_anti")
         rewritten = materialize(kept.unionByName(changes.drop("action")))
         replace_years(rewritten, path)
         discard(rewritten)

@@ -102,9 +102,8 @@ def run_snapshot_job(
     year_ends = with_text_features(
         history.year_end_edits(history.dated(revisions), bounds), stop_words
     )
-    year_ends = year_ends.withColumn(
-        "connected_pages", wiki_links("text")
-    ).drop("text", "text_clean")
+    year_ends = year_ends.withColumn("connected_pages", wiki_links("text"))
+    year_ends = year_ends.drop("text", "text_clean")
     if vocabulary.count() == vocabulary_size:
         year_ends = _limit_to_vocabulary(year_ends, vocabulary)
     snapshots = history.carry_forward(year_ends, years).select(*nothing.columns)

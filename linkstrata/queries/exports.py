@@ -49,9 +49,8 @@ def unique_title_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
     records = spread(read_table(spark, data_dir, "dump_pages"), "record_id")
     nested = read_table(spark, data_dir, "history_updates")
-    return verdict(
-        "dump_pages", accepted_pages(parse_pages(records))
-    ).union(verdict("history_updates", nested))
+    readable = accepted_pages(parse_pages(records))
+    return verdict("dump_pages", readable).union(verdict("history_updates", nested))
 
 
 def build_snapshots(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

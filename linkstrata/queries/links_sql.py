@@ -92,7 +92,7 @@ LINK_CHURN_BY_YEAR = f"""{WITH_LINKS}
     GROUP BY c.revision_year, c.previous_year"""
 
 BROKEN_LINKS = f"""{WITH_LINKS}
-    SELECT DISTINCT u.revision_year, lower(u.linked_page) AS name, u.id, o.id AS former_id,
+    SELECT DISTINCT lower(u.linked_page) AS name, u.revision_year, u.id, o.id AS former_id,
            if(n.id IS NULL, 'removed', 'renamed') AS cause, n.title AS new_title
     FROM unresolved u JOIN calendar c USING (revision_year)
     JOIN page_snapshots o

@@ -119,9 +119,8 @@ def read_gexf(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
         return lines.where(F.col("value").startswith(f"<{tag} ")).select(F.inline(F.array(parsed)))
 
     vertices = elements("node", "_id long, _label string").toDF("id", "name")
-    edges = elements(
-        "edge", "_source long, _target long, _label string"
-    ).toDF("src", "dst", "label")
+    edge_elements = elements("edge", "_source long, _target long, _label string")
+    edges = edge_elements.toDF("src", "dst", "label")
     return vertices, edges.select("src", "dst", *_label_fields(F.col("label")))
 
 

@@ -39,9 +39,8 @@ def write_by_year(rows: DataFrame, path: str, mode: str = "errorifexists") -> No
 
 def replace_years(rows: DataFrame, path: str) -> None:
     """Replace the folders of the years in ``rows`` and leave all other years untouched."""
-    rows.write.option(
-        "partitionOverwriteMode", "dynamic"
-    ).parquet(path, "overwrite", "revision_year")
+    writer = rows.write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, "overwrite", "revision_year")
 
 
 def read_by_year(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

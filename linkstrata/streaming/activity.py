@@ -91,9 +91,8 @@ class EditBursts(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         edits = distinct_revisions(dated(stream).select("revision_id", "id", "edit_time"))
-        return edits.select(
-            "id", "edit_time", "edit_time", F.lit(1).cast("long")
-        ).toDF(*self._sessions.columns)
+        spans = edits.select("id", "edit_time", "edit_time", F.lit(1).cast("long"))
+        return spans.toDF(*self._sessions.columns)
 
     def store(self, batch: DataFrame, number: int) -> None:
         with temporarily(batch) as spans:

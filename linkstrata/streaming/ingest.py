@@ -88,7 +88,6 @@ class RevisionIngest(StreamJob):
             F.size("token_clean").alias("clean_count"),
             F.size("connected_pages").alias("link_count"),
         )
-        set_aside = self.appended(
-            "quarantine", "revision_id long, id long"
-        ).withColumn("destination", F.lit("quarantine"))
+        undated = self.appended("quarantine", "revision_id long, id long")
+        set_aside = undated.withColumn("destination", F.lit("quarantine"))
         return landed.unionByName(set_aside, allowMissingColumns=True)

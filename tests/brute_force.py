@@ -32,9 +32,8 @@ def cosine(a: Counter, b: Counter) -> float | None:
 def scores(a, b) -> tuple:
     """Token Jaccard, link Jaccard, cosine and their blend."""
     counts = (getattr(page, "term_counts", Counter(page.token_clean)) for page in (a, b))
-    parts = jaccard(a.token_clean, b.token_clean), jaccard(
-        a.connected_pages, b.connected_pages
-    ), cosine(*counts)
+    words = jaccard(a.token_clean, b.token_clean)
+    parts = words, jaccard(a.connected_pages, b.connected_pages), cosine(*counts)
     return *parts, None if None in parts else 0.2 * parts[0] + 0.6 * parts[1] + 0.2 * parts[2]
 
 

@@ -96,9 +96,8 @@ def page_xml(page_id, title: str, *revisions: tuple) -> str:
 def snapshot_row(
     page_id: int, title: str, year: int, tokens=(), links=(), revision_id: int = 1
 ) -> tuple:
-    return page_id, title, revision_id, list(tokens), list(
-        dict.fromkeys(links)
-    ), date(2000, 1, 1), year
+    distinct_links = list(dict.fromkeys(links))
+    return page_id, title, revision_id, list(tokens), distinct_links, date(2000, 1, 1), year
 
 
 def _dump_pages() -> list[tuple]:

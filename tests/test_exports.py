@@ -117,9 +117,8 @@ def test_clashing_titles_stop_both_jobs_after_the_report(spark, tmp_path):
         (i, "export.xml", page_xml(i, title, edit)) for i, title in enumerate(["Rome", "ROME"])
     ]
     output = tmp_path / "output"
-    assert exports.dump_to_rankings(
-        spark, write_tables(tmp_path, dump_pages=records), str(output)
-    ).count() == 0
+    data_dir = write_tables(tmp_path, dump_pages=records)
+    assert exports.dump_to_rankings(spark, data_dir, str(output)).count() == 0
     assert "".join(
         part.read_text() for part in output.glob("history/duplicate_titles/*.csv")
     ) == "rome,2\n"

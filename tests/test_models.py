@@ -170,9 +170,8 @@ def test_embeddings_single_out_the_page_that_changed_sides(spark, tmp_path):
             )
     rows.append(snapshot_row(20, "Isolated", 2003))
     shifts = defaultdict(dict)
-    for row in models.page_graph_embeddings(
-        spark, write_tables(tmp_path, page_snapshots=rows)
-    ).collect():
+    data_dir = write_tables(tmp_path, page_snapshots=rows)
+    for row in models.page_graph_embeddings(spark, data_dir).collect():
         shifts[row.revision_year][row.id] = row.shift
     assert shifts[2001] == dict.fromkeys(range(20))
     assert shifts[2003].pop(0) > 0.5 > 5 * max(shifts[2003].values())
