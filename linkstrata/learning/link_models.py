@@ -5,12 +5,13 @@ from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkstrata.graph.two_hops import unlinked_two_hop_pairs
 from linkstrata.operators.links import (
     LINK,
+    PAGE,
     as_graph_edges,
     attach,
     count_links,
@@ -21,7 +22,8 @@ from linkstrata.operators.scoring import FEATURES, score_links
 from linkstrata.operators.years import Years
 from linkstrata.runtime.scratch import discard, materialize, materialize_measuring
 
-CANDIDATE_FEATURES = ("log_paths", "log_flow", "log_citers", "log_choices", "links_back")
+COUNT_FEATURES = ("paths", "flow", "citers", "choices")
+CANDIDATE_FEATURES = (*(f"log_{name}" for name in COUNT_FEATURES), "links_back", "activity")
 
 
 class LogisticModel(NamedTuple):
@@ -85,16 +87,24 @@ def link_survival(snapshots: DataFrame) -> tuple[LogisticModel | None, DataFrame
     return model, forecast.dropna()
 
 
-def _candidate_features(links: DataFrame) -> DataFrame:
-    """Two-click pairs with features from their own year, rounded so that equal examples fold."""
-    pairs = materialize(unlinked_two_hop_pairs(links))
-    pairs = pairs.join(reverse(links).withColumn("links_back", F.lit(1.0)), LINK, "left")
-    pairs = attach(pairs, count_links(links, "src", "choices"), count_links(links, "dst", "citers"))
-    logarithms = {
-        f"log_{name}": F.rint(4 * F.log(name)) / 4
-        for name in ("paths", "flow", "citers", "choices")
-    }
-    return pairs.fillna({"links_back": 0.0}).withColumns(logarithms)
+def _activity(snapshots: DataFrame) -> DataFrame:
+    """The smoothed share of a page's years so far in which it was edited; only edits add links."""
+    so_far = Window.partitionBy("id").orderBy("revision_year")
+    edited = F.count_if(F.year("revision_date") == F.col("revision_year")).over(so_far)
+    share = (edited + 1) / (F.count("*").over(so_far) + 2)
+    return snapshots.select(*PAGE, F.round(share, 1).alias("activity"))
+
+
+def _candidate_features(snapshots: DataFrame, links: DataFrame) -> DataFrame:
+    """Two-click pairs with features known in their year, rounded so that equal examples fold."""
+    sources = count_links(links, "src", "choices").join(_activity(snapshots), PAGE)
+    targets = count_links(links, "dst", "citers")
+    return (
+        attach(materialize(unlinked_two_hop_pairs(links)), sources, targets)
+        .join(reverse(links).withColumn("links_back", F.lit(1.0)), LINK, "left")
+        .fillna({"links_back": 0.0})
+        .withColumns({f"log_{name}": F.rint(4 * F.log(name)) / 4 for name in COUNT_FEATURES})
+    )
 
 
 def predict_new_links(snapshots: DataFrame) -> DataFrame:
@@ -105,7 +115,8 @@ def predict_new_links(snapshots: DataFrame) -> DataFrame:
     years = Years(snapshots)
     links = materialize(resolve_links(snapshots))
     year, tested = F.col("revision_year"), years.from_end(1)
-    examples = _labelled(_candidate_features(links.where(year <= tested)), links, years)
+    candidates = _candidate_features(snapshots, links.where(year <= tested))
+    examples = _labelled(candidates, links, years)
     model = fit_logistic(examples.where(year < tested), CANDIDATE_FEATURES, penalty=1e-6)
     score = model.probability() if model else F.lit(0.5)
     return examples.where((year == tested) & years.from_end(2).isNotNull()).select(

@@ -48,13 +48,19 @@ def resolve_edges(snapshots: DataFrame, *carried: str) -> DataFrame:
     The ``carried`` columns come along for both ends too; the target's end in ``_linked``.
     """
     columns = ["id", "title", *carried]
-    sources = link_entries(snapshots, "revision_year", *columns)
+    # Naming the entries in a lambda also makes Spark pack each page's row once before exploding it,
+    # instead of reading the carried columns from the scan again for every entry.
+    entries = F.transform(
+        "connected_pages",
+        lambda entry: F.struct(entry.alias("linked_page"), F.lower(entry).alias("name")),
+    )
+    sources = snapshots.select("revision_year", *columns, F.inline(entries))
     targets = snapshots.select(
         "revision_year",
         F.lower("title").alias("name"),
         *(F.col(column).alias(f"{column}_linked") for column in columns),
     )
-    edges = skew_join(sources.withColumn("name", F.lower("linked_page")), targets, NAME, ["id"])
+    edges = skew_join(sources, targets, NAME, ["id"])
     return edges.where(F.col("id") != F.col("id_linked")).drop("name")
 
 

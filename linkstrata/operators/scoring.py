@@ -22,14 +22,15 @@ def with_profile(snapshots: DataFrame) -> DataFrame:
     Stored ``term_counts``, which may be limited to a vocabulary, are used where the table has them.
     ``token_set`` is null in the usual case that it equals the counted terms, to save space.
     """
-    if "term_counts" not in snapshots.columns:
+    text = F.array_join("token_clean", "")
+    all_counted_as_is = F.lower(text) == text
+    if "term_counts" in snapshots.columns:
+        all_counted_as_is &= F.size("term_counts") == F.size(F.array_distinct("token_clean"))
+    else:
         snapshots = snapshots.withColumn("term_counts", count_terms("token_clean"))
-    token_set = F.sort_array(lower_set(F.array_distinct("token_clean")))
-    return snapshots.withColumn("token_set", token_set).withColumns(
+    return snapshots.withColumns(
         {
-            "token_set": F.when(
-                F.col("token_set") != F.map_keys("term_counts"), F.col("token_set")
-            ),
+            "token_set": F.when(~all_counted_as_is, lower_set("token_clean")),
             "link_set": lower_set("connected_pages"),
             "square": similarity.squared_norm("term_counts"),
         }

@@ -1,8 +1,10 @@
 """The second job: from yearly snapshots to a scored link graph, reports, exports and ranks."""
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,36 +40,44 @@ class GraphBuild(NamedTuple):
         return joined.select(*self.named_ranks.columns, "out_edges", "mean_similarity")
 
 
-def run_graph_job(
-    snapshots: DataFrame,
-    output: str,
-    overwrite: bool = False,
-    weights: Weights = DEFAULT_WEIGHTS,
-    tolerance: float = TOLERANCE,
-) -> GraphBuild:
-    """Score the edges of all years once, and write every report and export under ``output``."""
-    spark = snapshots.sparkSession
-    mode = save_mode(spark, output, overwrite)
-    scored = materialize(score_edges(snapshots, weights))
+def _write_edge_outputs(snapshots: DataFrame, scored: DataFrame, output: str, mode: str) -> None:
     edges = as_graph_edges(scored, "similarity")
-    names = page_names(snapshots)
-    ranks = materialize(yearly_ranks(snapshots, edges, tolerance))
     reports = {
         "edge_similarity": scored,
         "links_per_year": link_reports.edges_per_year(scored),
         "links_per_page": link_reports.edges_per_page(scored),
         "links_per_page_year": link_reports.edges_per_page_year(scored),
-        "graph_store/nodes": graph_files.node_load_table(names),
+        "graph_store/nodes": graph_files.node_load_table(page_names(snapshots)),
         "graph_store/relationships": graph_files.relationship_load_table(edges),
-        "named_ranks": names.join(ranks, "id"),
     }
     for name, rows in reports.items():
         write_csv(rows, f"{output}/{name}", mode=mode)
     graph_files.write_graph_text(latest_names(snapshots), edges, f"{output}/graph_text", mode)
+
+
+def run_graph_job(
+    snapshots: DataFrame,
+    output: str,
+    overwrite: bool = False,
+    weights: Weights = DEFAULT_WEIGHTS,
+    tolerance: float = TOLERANCE,
+) -> GraphBuild:
+    """Score the edges of all years once, and write every report and export under ``output``.
+
+    The edge outputs are written while PageRank iterates, filling the gaps between its short stages.
+    """
+    spark = snapshots.sparkSession
+    mode = save_mode(spark, output, overwrite)
+    scored = materialize(score_edges(snapshots, weights))
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        write = inheritable_thread_target(spark)(_write_edge_outputs)
+        writing = pool.submit(write, snapshots, scored, output, mode)
+        ranks = materialize(yearly_ranks(snapshots, as_graph_edges(scored), tolerance))
+        writing.result()
+    named_ranks = page_names(snapshots).join(ranks, "id")
     graph_files.write_rank_text(ranks, f"{output}/ranks", mode)
-    return GraphBuild(
-        scored, read_csv(spark, f"{output}/named_ranks", reports["named_ranks"].schema)
-    )
+    write_csv(named_ranks, f"{output}/named_ranks", mode=mode)
+    return GraphBuild(scored, read_csv(spark, f"{output}/named_ranks", named_ranks.schema))
 
 
 def run_both_jobs(
