@@ -48,9 +48,8 @@ class StoredGraph:
 
         added = read_by_year(self._spark, self._edges, scored.schema).where(is_added)
         counts = added.groupBy("id", "title").agg(F.count("*").alias("edges"))
-        earlier = self._totals.read(len(additions), matching=counts.select("id", "title"))
-        sums = counts.unionByName(earlier).groupBy("id", "title").agg(F.sum("edges").alias("edges"))
-        self._totals.upsert(sums, len(additions))
+        version = len(additions)
+        self._totals.upsert(self._totals.plus(counts, version), version)
         Location(self._spark, f"{self._markers}/{','.join(map(str, years))}").touch()
         return years
 

@@ -64,6 +64,12 @@ class KeyedTable:
             rows = self._apply(rows, first_per_group(changes, self.keys, F.desc("version")))
         return rows.select(*self.columns)
 
+    def plus(self, additions: DataFrame, before: int) -> DataFrame:
+        """For a table of counters: the keys of ``additions`` with their stored values added."""
+        stored = self.read(before, matching=additions.select(*self.keys))
+        sums = (F.sum(name).alias(name) for name in self.columns if name not in self.keys)
+        return additions.unionByName(stored).groupBy(*self.keys).agg(*sums)
+
     def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         kept = rows.join(changes.select(*self.keys), self.keys, "left_anti")
         return kept.unionByName(changes.where(~F.col("deleted")))

@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkstrata.functions.times import utc_date
-from linkstrata.operators.history import dated, distinct_revisions
-from linkstrata.runtime.scratch import temporarily
+from linkstrata.operators.history import dated
 from linkstrata.sources.keyed_table import KeyedTable
 from linkstrata.streaming.job import StreamJob
 
@@ -13,8 +12,6 @@ from linkstrata.streaming.job import StreamJob
 class DailyEdits(StreamJob):
     """Exact edits, edited pages and blankings per UTC day."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = "edit_date date, edits long, pages long, blanked long"
@@ -22,28 +19,23 @@ class DailyEdits(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # An edit is a sighting of a revision and of a page. Dropping repeated sightings turns both
-        # distinct counts into plain counts, with no set of pages in any one state row.
+        # distinct counts into sums, to which each batch simply adds.
         sightings = F.create_map(F.lit("edit"), "revision_id", F.lit("page"), "id")
+        return dated(stream).select(
+            utc_date("edit_time").alias("edit_date"),
+            (F.col("text") == "").alias("is_blank"),
+            F.explode(sightings).alias("kind", "key"),
+        )
+
+    def store(self, batch: DataFrame, number: int) -> None:
         is_edit = F.col("kind") == "edit"
-        return (
-            dated(stream)
-            .select(
-                utc_date("edit_time").alias("edit_date"),
-                (F.col("text") == "").alias("is_blank"),
-                F.explode(sightings).alias("kind", "key"),
-            )
-            .dropDuplicates(["edit_date", "kind", "key"])
-            .groupBy("edit_date")
-            .agg(
+        with self.first_sightings(batch, ["key", "edit_date", "kind"], number) as sightings:
+            additions = sightings.groupBy("edit_date").agg(
                 F.count_if(is_edit).alias("edits"),
                 F.count_if(~is_edit).alias("pages"),
                 F.count_if(is_edit & F.col("is_blank")).alias("blanked"),
             )
-        )
-
-    def store(self, batch: DataFrame, number: int) -> None:
-        with temporarily(batch) as days:
-            self._days.upsert(days, number)
+            self._days.upsert(self._days.plus(additions, number), number)
 
     def result(self) -> DataFrame:
         return self._days.read()
@@ -90,12 +82,17 @@ class EditBursts(StreamJob):
         self._min_edits = min_edits
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        edits = distinct_revisions(dated(stream).select("revision_id", "id", "edit_time"))
-        spans = edits.select("id", "edit_time", "edit_time", F.lit(1).cast("long"))
-        return spans.toDF(*self._sessions.columns)
+        return dated(stream).select(
+            "revision_id",
+            "id",
+            F.col("edit_time").alias("burst_start"),
+            F.col("edit_time").alias("burst_end"),
+            F.lit(1).cast("long").alias("edits"),
+        )
 
     def store(self, batch: DataFrame, number: int) -> None:
-        with temporarily(batch) as spans:
+        with self.first_sightings(batch, ["revision_id"], number) as edits:
+            spans = edits.drop("revision_id")
             stored = self._sessions.read(number, matching=spans.select("id").distinct())
             merged = merge_sessions(spans.unionByName(stored), self._gap_seconds)
             before = stored.select(*self._sessions.keys, F.col("edits").alias("edits_before"))

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from linkstrata.functions.markup import wiki_links
 from linkstrata.functions.times import utc_year
-from linkstrata.operators.history import distinct_revisions, explode_revisions, with_edit_time
+from linkstrata.operators.history import explode_revisions, with_edit_time
 from linkstrata.operators.text_features import with_text_features
 from linkstrata.runtime.scratch import temporarily
+from linkstrata.runtime.skew import spread
 from linkstrata.sources.dump import accepted_pages, parse_pages, rejected_pages
 from linkstrata.streaming.job import StreamJob
 
@@ -48,32 +49,25 @@ class RevisionIngest(StreamJob):
         self._stop_words = stop_words
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        edits = with_edit_time(distinct_revisions(stream))
-        return with_text_features(edits, self._stop_words).select(
-            "revision_id",
-            "id",
-            "title",
-            "timestamp",
-            "edit_time",
-            utc_year("edit_time").alias("revision_year"),
-            "token_clean",
-            wiki_links("text").alias("connected_pages"),
-            F.when(F.col("edit_time").isNull(), F.col("text")).alias("text"),
-        )
+        return with_edit_time(stream).withColumn("revision_year", utc_year("edit_time"))
 
     def store(self, batch: DataFrame, number: int) -> None:
         is_dated = F.col("edit_time").isNotNull()
-        with temporarily(batch) as edits:
-            undated = edits.where(~is_dated).select(
-                "revision_id", "id", "title", "timestamp", "text"
+        with self.first_sightings(batch, ["revision_id"], number) as edits:
+            by_year = spread(edits.where(is_dated), "revision_year")
+            featurised = with_text_features(by_year, self._stop_words).select(
+                "revision_id",
+                "id",
+                "title",
+                "edit_time",
+                "token_clean",
+                wiki_links("text").alias("connected_pages"),
+                "revision_year",
             )
+            self.append("revisions", featurised, number, "revision_year")
             self.append(
-                "revisions",
-                edits.where(is_dated).drop("timestamp", "text"),
-                number,
-                "revision_year",
+                "quarantine", edits.where(~is_dated).drop("edit_time", "revision_year"), number
             )
-            self.append("quarantine", undated, number)
 
     def result(self) -> DataFrame:
         landed = self.appended(

@@ -1,13 +1,18 @@
 """What all streaming jobs share: a checkpoint, a way to run, and a way to backfill."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from linkstrata.runtime.files import Location
-from linkstrata.runtime.scratch import scratch_path
+from linkstrata.runtime.scratch import scratch_path, temporarily
+
+BACKFILL_BATCH_BYTES = 256 << 30
 
 
 class StreamJob(ABC):
@@ -17,8 +22,6 @@ class StreamJob(ABC):
     under its own number, and storing it again replaces it, which makes a restart exactly-once.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -39,8 +42,7 @@ class StreamJob(ABC):
         """Start or resume the job with a trigger such as ``processingTime="1 minute"``."""
         return (
             self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self.store)
             .trigger(**trigger)
             .start()
@@ -64,7 +66,7 @@ class StreamJob(ABC):
         Location(self.spark, landing).make_folder()
         stream = (
             self.spark.readStream.schema(table.schema)
-            .option("recursiveFileLookup", True)
+            .options(recursiveFileLookup=True, maxBytesPerTrigger=BACKFILL_BATCH_BYTES)
             .parquet(landing)
         )
         for name in Location(self.spark, staging).children():
@@ -79,8 +81,29 @@ class StreamJob(ABC):
         writer = rows.write.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
         writer.parquet(f"{self.folder}/{table}/batch={number}", mode="overwrite")
 
-    def appended(self, table: str, schema: str) -> DataFrame:
-        """The columns in ``schema`` of all batches of an append-only table."""
+    def appended(
+        self, table: str, schema: StructType | str, before: int | None = None
+    ) -> DataFrame:
+        """The columns in ``schema`` of an append-only table, or of its batches before a number."""
         path = f"{self.folder}/{table}"
         Location(self.spark, path).make_folder()
-        return self.spark.read.schema(schema).parquet(path).drop("batch")
+        rows = self.spark.read.schema(schema).parquet(path)
+        if before is not None and "batch" in rows.columns:
+            rows = rows.where(F.col("batch") < before)
+        return rows.drop("batch")
+
+    @contextmanager
+    def first_sightings(
+        self, batch: DataFrame, keys: Sequence[str], number: int
+    ) -> Iterator[DataFrame]:
+        """One row per key of the batch that no earlier batch had, however long ago.
+
+        The keys seen are kept as a narrow table. Spark's streaming deduplication would hold them in
+        its state store for ever, and would send all copies of one key to a single task.
+        """
+        with temporarily(batch.dropDuplicates(keys)) as distinct:
+            arrived = distinct.select(*keys)
+            repeats = self.appended("seen", arrived.schema, number).join(arrived, keys, "left_semi")
+            with temporarily(distinct.join(repeats, keys, "left_anti")) as new:
+                self.append("seen", new.select(*keys), number)
+                yield new

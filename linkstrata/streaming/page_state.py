@@ -111,15 +111,13 @@ class BacklinkCounts(StreamJob):
         steps = F.create_map(
             F.lit(1), F.array_except("names", before), F.lit(-1), F.array_except(before, "names")
         )
-        total = F.sum("linking_pages").alias("linking_pages")
         differences = (
             changed.select(F.explode(steps).alias("linking_pages", "names"))
             .select(F.explode("names").alias("name"), "linking_pages")
             .groupBy("name")
-            .agg(total)
+            .agg(F.sum("linking_pages").alias("linking_pages"))
         )
-        stored = self._counts.read(number, matching=differences.select("name"))
-        counts = differences.unionByName(stored).groupBy("name").agg(total)
+        counts = self._counts.plus(differences, number)
         return counts.withColumn("deleted", F.col("linking_pages") == 0)
 
     def result(self) -> DataFrame:
