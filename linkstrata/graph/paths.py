@@ -48,21 +48,20 @@ def reachable_pairs(
     totals = []
     with Adjacency(reverse(links).select(*LINK).union(stays)) as graph:
         for hops in range(1, max_hops + 1):
-            merged = (
-                graph.send(sketches).groupBy(*PAGE).agg(F.hll_union_agg("sketch").alias("sketch"))
+            received = graph.send(sketches).groupBy(*PAGE)
+            outdated = sketches
+            sketches = materialize(received.agg(F.hll_union_agg("sketch").alias("sketch")))
+            discard(outdated)
+            per_year = sketches.groupBy("revision_year").agg(
+                F.count("*").alias("pages"), F.sum(F.hll_sketch_estimate("sketch")).alias("reach")
             )
-            stored = materialize(merged.withColumn("reach", F.hll_sketch_estimate("sketch")))
-            totals.append(stored.select("revision_year", F.lit(hops).alias("hops"), "reach"))
-            sketches = stored.drop("reach")
+            totals.append(materialize(per_year).withColumn("hops", F.lit(hops)))
+    discard(sketches)
     size = F.col("pages")
     never_falling = F.max("reach").over(Window.partitionBy("revision_year").orderBy("hops"))
     possible = F.least(F.greatest(never_falling, size), F.try_multiply(size, size))
-    return (
-        reduce(DataFrame.union, totals)
-        .groupBy("revision_year", "hops")
-        .agg(F.count("*").alias("pages"), F.sum("reach").alias("reach"))
-        .select("revision_year", "hops", "pages", possible.alias("reachable_pairs"))
-    )
+    estimates = reduce(DataFrame.union, totals)
+    return estimates.select("revision_year", "hops", "pages", possible.alias("reachable_pairs"))
 
 
 def _shortest_path_levels(graph: Adjacency, origins: DataFrame) -> list[DataFrame]:

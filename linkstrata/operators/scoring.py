@@ -1,19 +1,21 @@
 """How alike two pages are in words and in links."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkstrata.functions import similarity
 from linkstrata.functions.similarity import DEFAULT_WEIGHTS, Weights
 from linkstrata.functions.text import count_terms, lower_set
+from linkstrata.operators.large_pages import profile_size, score_large_edges
 from linkstrata.operators.links import resolve_edges
-from linkstrata.runtime.scratch import materialize
+from linkstrata.runtime.scratch import materialize_measuring
 from linkstrata.runtime.skew import spread
 
 PROFILE = ("token_set", "link_set", "term_counts", "square")
 FEATURES = ("jaccard_similarity", "link_similarity", "cosine_similarity")
 SCORES = (*FEATURES, "similarity")
 EDGE_COLUMNS = ("id", "revision_year", "linked_page", "id_linked", "title", "title_linked")
+LARGE_PROFILE = 8192
 
 
 def with_profile(snapshots: DataFrame) -> DataFrame:
@@ -37,6 +39,10 @@ def with_profile(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def _blend(weights: Weights) -> Column:
+    return similarity.blend(*map(F.col, FEATURES), weights)
+
+
 def with_scores(pairs: DataFrame, weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:
     """Add the four `SCORES` to rows that hold two profiles, the second ending in ``_linked``."""
     counts, linked_counts = F.col("term_counts"), F.col("term_counts_linked")
@@ -59,18 +65,30 @@ def with_scores(pairs: DataFrame, weights: Weights = DEFAULT_WEIGHTS) -> DataFra
     return (
         pairs.withColumn("shared_terms", similarity.shared_terms(counts, linked_counts))
         .withColumns(scores)
-        .withColumn("similarity", similarity.blend(*map(F.col, FEATURES), weights))
+        .withColumn("similarity", _blend(weights))
         .drop("shared_terms")
     )
 
 
-def score_edges(snapshots: DataFrame, weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:
-    """Every edge with its scores. One join both resolves the link and pairs the two profiles."""
+def score_edges(
+    snapshots: DataFrame, weights: Weights = DEFAULT_WEIGHTS, large_above: int = LARGE_PROFILE
+) -> DataFrame:
+    """Every edge with its scores.
+
+    One join both resolves a link and pairs the two profiles. Pages with more than ``large_above``
+    distinct tokens and links take another route to the same scores.
+    """
     pages = with_profile(spread(snapshots, "id", "revision_year"))
-    profiles = materialize(
-        pages.select("revision_year", "id", "title", "connected_pages", *PROFILE)
+    profiles, largest = materialize_measuring(
+        pages.select("revision_year", "id", "title", "connected_pages", *PROFILE),
+        F.max(profile_size()),
     )
-    return with_scores(resolve_edges(profiles, *PROFILE), weights).select(*EDGE_COLUMNS, *SCORES)
+    ordinary = resolve_edges(profiles.where(profile_size() <= large_above), *PROFILE)
+    scored = with_scores(ordinary, weights).select(*EDGE_COLUMNS, *SCORES)
+    if largest <= large_above:
+        return scored
+    large = score_large_edges(profiles, large_above).withColumn("similarity", _blend(weights))
+    return scored.union(large.select(*scored.columns))
 
 
 def score_links(snapshots: DataFrame, weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:

@@ -17,9 +17,10 @@ XML_OPTIONS = {
     "ignoreSurroundingSpaces": "false",
     "excludeAttribute": "true",
 }
-XML_DECLARATION = r"\A<\?xml\s[^>]*\?>"
-PAGE_START = r"(?s)\A\s*+(?><!--.*?-->\s*+)*+<page[\s/>]"
-PAGE_END = r"(</page\s*+>|<page(\s[^<>]*)?/>|-->)\s*+\z"
+XML_DECLARATION = r"\A﻿?(<\?xml\s[^>]*\?>)?"
+SPACE_AND_COMMENTS = r"\s*+(?><!--(?s:.*?)-->\s*+)*+"
+PAGE_START = rf"\A{SPACE_AND_COMMENTS}<page[\s/>]"
+PAGE_END = rf"(</page\s*+>|<page(\s[^<>]*)?/>){SPACE_AND_COMMENTS}\z"
 INTEGER = r"\A\s*[+-]?\d+\s*\z"
 
 

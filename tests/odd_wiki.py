@@ -139,6 +139,8 @@ def _dump_pages() -> list[tuple]:
         "not XML",
         "<article><title>Other root</title><id>-16</id></article>",
         page_xml(-17, "Trailing junk") + "junk",
+        page_xml(-23, "Junk before a comment") + "junk<!-- note -->",
+        "\ufeff" + page_xml(-24, "Byte order mark") + "<!-- note -->",
         page_xml(-18, "Twice") + page_xml(-19, "Twice more"),
         page_xml(-20, "Cut off", (70, time, "x"))[:-25],
         page_xml(-21, "Loose").replace("<ns>0</ns>", "<restrictions>edit & move</restrictions>"),

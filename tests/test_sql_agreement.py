@@ -4,6 +4,9 @@ import importlib
 
 import pytest
 
+from linkstrata.operators.scoring import score_edges
+from linkstrata.queries.similarity_sql import EDGE_SIMILARITY
+from linkstrata.sources.tables import read_page_snapshots
 from tests.compare import assert_matches_sql
 
 MODULES = (
@@ -35,6 +38,11 @@ def test_query_matches_sql(spark, data_dir, query, sql):
     assert_matches_sql(query(spark, data_dir), sql, data_dir)
 
 
+def test_large_pages_get_the_same_scores(spark, odd_dir):
+    scored = score_edges(read_page_snapshots(spark, odd_dir), large_above=6)
+    assert_matches_sql(scored, EDGE_SIMILARITY, odd_dir)
+
+
 @pytest.mark.parametrize(("query", "sql"), [case for case in CASES if case.id in SKEW_PRONE])
 def test_salting_does_not_change_results(spark, odd_dir, large_plans, query, sql):
     assert_matches_sql(query(spark, odd_dir), sql, odd_dir)
