@@ -33,8 +33,7 @@ def graph_embeddings(links: DataFrame, dimensions: int = 32, hops: int = 2) -> D
 
     Every page has a fixed pseudo-random direction, and its embedding blends those of the pages up
     to ``hops`` steps away, damping hubs. Directions depend on the id alone, so all years share one
-    space without any alignment. ``shift`` is the cosine distance to the embedding of
-    ``previous_year``.
+    space without any alignment. ``shift`` is the cosine distance to that of ``previous_year``.
     """
     with Adjacency(neighbours(links)) as graph:
         degrees = materialize(count_links(graph.links, "src", "degree"))
