@@ -8,14 +8,14 @@ from linkstrata.functions.text import lower_set
 from linkstrata.operators.links import LINK, PAGE, attach, attach_both, count_links, neighbours
 from linkstrata.runtime.ordering import first_per_group, top_per_group
 from linkstrata.runtime.scratch import materialize
-from linkstrata.runtime.skew import skew_join
+from linkstrata.runtime.skew import tiled_join
 
 
 def _routes(first: DataFrame, second: DataFrame, *more_keys: str) -> DataFrame:
     """Links of ``first`` continued by links of ``second``, from ``src`` over ``via`` to ``dst``."""
     arriving = first.withColumnRenamed("dst", "via")
     leaving = second.withColumnRenamed("src", "via")
-    routes = skew_join(arriving, leaving, ["via", "revision_year", *more_keys], ["src"])
+    routes = tiled_join(arriving, leaving, ["via", "revision_year", *more_keys], ["src"], ["dst"])
     return routes.where(F.col("src") != F.col("dst"))
 
 
@@ -25,7 +25,7 @@ def unlinked_two_hop_pairs(links: DataFrame) -> DataFrame:
     ``paths`` counts the pages in between, and ``flow`` weighs each by one over its number of links.
     """
     return (
-        _routes(links, attach(links, src=count_links(links, "src", "choices")))
+        _routes(links, materialize(attach(links, src=count_links(links, "src", "choices"))))
         .groupBy(*LINK)
         .agg(F.count("*").alias("paths"), F.sum(1 / F.col("choices")).alias("flow"))
         .join(links, LINK, "left_anti")
@@ -93,7 +93,7 @@ def _shared_citers(citations: DataFrame, min_shared: int) -> DataFrame:
     remaining = materialize(citations.join(set_aside, cited_by, "left_anti").select(*cited_by))
     left, right = (remaining.withColumnRenamed("id", end) for end in ("src", "dst"))
     pairs = materialize(
-        skew_join(left, right, ["citer", "revision_year"], ["src"])
+        tiled_join(left, right, ["citer", "revision_year"], ["src"], ["dst"])
         .where(F.col("src") < F.col("dst"))
         .groupBy(*LINK)
         .agg(F.count("*").alias("counted"))

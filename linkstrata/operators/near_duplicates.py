@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from linkstrata.functions.similarity import jaccard_distance
 from linkstrata.functions.text import digest
 from linkstrata.runtime.scratch import materialize, materialize_measuring
-from linkstrata.runtime.skew import skew_join, spread
+from linkstrata.runtime.skew import skew_join, spread, tiled_join
 
 MISS_RATE = 0.005
 MAX_HASHES = 128
@@ -114,7 +114,7 @@ def _close_sets(
     )
     size_gap = F.abs(F.col("size_a") - F.col("size_b")) / F.greatest("size_a", "size_b")
     candidates = materialize(
-        skew_join(left, right, ["bucket"], ["set_id_a"])
+        tiled_join(left, right, ["bucket"], ["set_id_a"], ["set_id_b"])
         .where(((a < b) if is_self_join else (a != b)) & (size_gap < max_distance))
         .select(a, b)
         .distinct()
@@ -163,6 +163,6 @@ def similar_pages(
     pages_b = _as_side(
         members if right is None else members.where(F.col("side") == "b"), "b", "id", "set_id"
     )
-    half_named = skew_join(pages_a, close, ["set_id_a"], ["id_a"])
-    named = skew_join(half_named, pages_b, [*within, "set_id_b"], ["id_a"])
+    half_named = materialize(tiled_join(pages_a, close, ["set_id_a"], ["id_a"], ["set_id_b"]))
+    named = tiled_join(half_named, pages_b, [*within, "set_id_b"], ["id_a"], ["id_b"])
     return named.select(*within, "id_a", "id_b", "jaccard_distance")

@@ -1,18 +1,21 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkstrata.runtime.files import input_bytes
-from linkstrata.runtime.scratch import discard, materialize_measuring
+from linkstrata.runtime.literals import literal_table
+from linkstrata.runtime.scratch import materialize
 
 SMALL_INPUT_BYTES = 32 << 20
 SMALL_INPUT_FILES = 64
 ROWS_PER_SALT = 200_000
 SAMPLED_ROWS_PER_SALT = 200
-MAX_SALTED_KEYS = 10_000
+PAIRS_PER_TILE = 1_000_000
+MAX_BROADCAST_KEYS = 10_000
 
 
 def reads_little(rows: DataFrame) -> bool:
@@ -28,8 +31,64 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
+class _Splits:
+    """Into how many parts a join cuts each side of its hot keys.
+
+    ``hot`` has the hash ``_key``, the key's ``_rows``, and ``_parts`` with fields ``left`` and
+    ``right``. The heaviest keys are broadcast. Any further ones each hold a tiny share of the rows,
+    and are looked up by an ordinary join that the heaviest bypass.
+    """
+
+    def __init__(self, hot: DataFrame, keys: Sequence[str]):
+        self._keys = list(keys)
+        heaviest = hot.orderBy(F.desc("_rows")).select("_key", "_parts").take(MAX_BROADCAST_KEYS)
+        self._heaviest = [row.asDict(recursive=True) for row in heaviest]
+        overflows = len(heaviest) == MAX_BROADCAST_KEYS
+        self._others = materialize(hot.selectExpr("_key", "_parts AS _more")) if overflows else None
+
+    def _with_parts(self, rows: DataFrame, split_by: Sequence[str]) -> DataFrame:
+        fields = "_key: long, _parts: struct<left: long, right: long>"
+        heaviest = literal_table(rows.sparkSession, self._heaviest, fields)
+        rows = rows.withColumn("_key", F.xxhash64(*self._keys)).join(heaviest, "_key", "left")
+        if self._others is not None:
+            bypass = F.when(F.col("_parts").isNotNull(), F.xxhash64("_key", *split_by))
+            rows = rows.withColumn("_key", F.coalesce(bypass, "_key"))
+            rows = rows.join(self._others, "_key", "left")
+            rows = rows.withColumn("_parts", F.coalesce("_parts", "_more"))
+        return rows.drop("_key", "_more")
+
+    def _tiled(self, rows: DataFrame, own: str, other: str, split_by: Sequence[str]) -> DataFrame:
+        """Put each row in one part of its own side, and repeat it for every part of the other."""
+
+        def parts(side: str) -> Column:
+            return F.coalesce(F.col("_parts")[side], F.lit(1))
+
+        one = F.pmod(F.xxhash64(F.lit(own), *split_by), parts(own))
+        every = F.explode(F.sequence(F.lit(0), parts(other) - 1))
+        rows = self._with_parts(rows, split_by)
+        return rows.withColumn(f"_{own}", one).withColumn(f"_{other}", every).drop("_parts")
+
+    def join(
+        self,
+        left: DataFrame,
+        right: DataFrame,
+        left_by: Sequence[str],
+        right_by: Sequence[str] = (),
+        how: str = "inner",
+    ) -> DataFrame:
+        if not self._heaviest:
+            return left.join(right, self._keys, how)
+        left = self._tiled(left, "left", "right", left_by)
+        right = self._tiled(right, "right", "left", right_by)
+        return left.join(right, [*self._keys, "_left", "_right"], how).drop("_left", "_right")
+
+
+def _parts(left: Column, right: Column) -> Column:
+    return F.struct(F.ceil(left).alias("left"), F.ceil(right).alias("right")).alias("_parts")
+
+
 class SaltedTable:
-    """The many side of a join, with each hot key split over several tasks.
+    """The many side of a many-to-few join, with each hot key split over several tasks.
 
     Hot keys are estimated once, from a sample, and serve any number of joins. Their rows get a salt
     from the ``split_by`` columns, and the matching rows of the other side are repeated once per
@@ -46,43 +105,22 @@ class SaltedTable:
         sample_from: DataFrame | None = None,
     ):
         self._rows = rows
-        self._keys = list(keys)
         self._split_by = list(split_by)
-        sampled = rows if sample_from is None else sample_from
-        self._hot = None if reads_little(sampled) else self._find_hot_keys(sampled)
-
-    def _find_hot_keys(self, rows: DataFrame) -> DataFrame | None:
         fraction = min(1.0, SAMPLED_ROWS_PER_SALT / ROWS_PER_SALT)
-        per_salt = fraction * ROWS_PER_SALT
-        heaviest = (
-            rows.select(F.xxhash64(*self._keys).alias("_key"))
+        hot = (
+            (rows if sample_from is None else sample_from)
+            .select(F.xxhash64(*keys).alias("_key"))
             .sample(fraction, seed=0)
             .groupBy("_key")
-            .count()
-            .where(F.col("count") > per_salt)
-            .orderBy(F.desc("count"))
-            .limit(MAX_SALTED_KEYS)
-            .select("_key", F.ceil(F.col("count") / per_salt).alias("_salts"))
+            .agg((F.count("*") / fraction).alias("_rows"))
+            .where(F.col("_rows") > ROWS_PER_SALT)
+            .select("*", _parts(F.col("_rows") / ROWS_PER_SALT, F.lit(1)))
         )
-        hot, found = materialize_measuring(heaviest, F.count("*"))
-        if found:
-            return hot
-        discard(hot)
-        return None
-
-    def _with_salt_count(self, rows: DataFrame) -> DataFrame:
-        keyed = rows.withColumn("_key", F.xxhash64(*self._keys))
-        return keyed.join(F.broadcast(self._hot), "_key", "left").fillna({"_salts": 1}).drop("_key")
+        self._splits = _Splits(hot, keys)
 
     def join(self, other: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join to ``other``, whose keys must have the same types."""
-        if self._hot is None:
-            return self._rows.join(other, self._keys, how)
-        one_salt = F.pmod(F.xxhash64(*self._split_by), "_salts")
-        every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-        left = self._with_salt_count(self._rows).withColumn("_salt", one_salt).drop("_salts")
-        right = self._with_salt_count(other).withColumn("_salt", every_salt).drop("_salts")
-        return left.join(right, [*self._keys, "_salt"], how).drop("_salt")
+        return self._splits.join(self._rows, other, self._split_by, how=how)
 
 
 def skew_join(
@@ -95,3 +133,37 @@ def skew_join(
 ) -> DataFrame:
     """Join once, salting the hot keys of ``many``. See `SaltedTable`."""
     return SaltedTable(many, keys, split_by, sample_from).join(other, how)
+
+
+def tiled_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    left_by: Sequence[str],
+    right_by: Sequence[str],
+) -> DataFrame:
+    """An inner many-to-many join in which a key is split by the size of its output.
+
+    Both sides are counted exactly. A key with too many pairs or rows is cut into tiles of about
+    `PAIRS_PER_TILE` pairs, its left rows by the ``left_by`` columns and its right rows by the
+    ``right_by`` columns. The keys must have the same types on both sides.
+    """
+    key = F.xxhash64(*keys).alias("_key")
+    counts = (
+        left.select(key, F.lit(True).alias("is_left"))
+        .union(right.select(key, F.lit(False)))
+        .groupBy("_key")
+        .agg(F.count_if("is_left").alias("left"), F.count_if(~F.col("is_left")).alias("right"))
+    )
+    on_left, on_right = (F.greatest(side, F.lit(1.0)) for side in ("left", "right"))
+
+    def cuts(own: Column, other: Column) -> Column:
+        tile_rows = F.greatest(F.lit(math.sqrt(PAIRS_PER_TILE)), PAIRS_PER_TILE / other)
+        return own / F.least(tile_rows, F.lit(ROWS_PER_SALT))
+
+    hot = counts.select(
+        "_key",
+        (on_left + on_right).alias("_rows"),
+        _parts(cuts(on_left, on_right), cuts(on_right, on_left)),
+    ).where("_parts.left > 1 OR _parts.right > 1")
+    return _Splits(hot, keys).join(left, right, left_by, right_by)

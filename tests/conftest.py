@@ -52,10 +52,16 @@ def data_dir(tmp_path_factory, supplied_dir) -> str:
 
 
 @pytest.fixture
-def large_plans(spark, monkeypatch):
-    """Plan as for large tables: hot keys are salted, and no shuffle is avoided or coalesced."""
+def large_plans(shuffle_joins, monkeypatch):
+    """Plan as for large tables, in which many keys are hot."""
     monkeypatch.setattr(skew, "SMALL_INPUT_BYTES", 0)
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 5)
+    monkeypatch.setattr(skew, "PAIRS_PER_TILE", 16)
+
+
+@pytest.fixture
+def shuffle_joins(spark):
+    """No shuffle is avoided or coalesced."""
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

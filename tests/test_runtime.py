@@ -9,9 +9,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from linkstrata.graph.components import strong_components, weak_components
+from linkstrata.runtime import skew
 from linkstrata.runtime.ordering import top_per_group, with_position, with_previous
 from linkstrata.runtime.scratch import discard, materialize, materialize_measuring
-from linkstrata.runtime.skew import SaltedTable
+from linkstrata.runtime.skew import SaltedTable, tiled_join
 from linkstrata.sources.keyed_table import KeyedTable
 from linkstrata.sources.reports import read_csv, write_csv
 from tests.compare import assert_same_rows
@@ -38,6 +39,39 @@ def test_salted_join_spreads_the_hot_key(spark, skewed, large_plans):
     assert per_task < 2500
 
 
+def largest_share(rows) -> float:
+    per_task = rows.groupBy(F.spark_partition_id()).count()
+    return per_task.agg(F.max("count") / F.sum("count")).first()[0]
+
+
+def test_hot_key_in_a_tiny_file_is_salted(spark, shuffle_joins):
+    rows = materialize(spark.range(50)).select(F.explode(F.sequence(F.lit(1), F.lit(100_000))))
+    joined = SaltedTable(rows.withColumn("key", F.col("col") % 1), ["key"], ["col"]).join(
+        spark.range(3).selectExpr("int(id) AS key")
+    )
+    assert largest_share(joined) < 0.4
+
+
+def test_square_key_is_tiled_with_the_default_thresholds(spark, shuffle_joins):
+    left, right = (spark.range(5000).selectExpr(f"id AS {end}", "id % 1 AS key") for end in "ab")
+    joined = tiled_join(left, right, ["key"], ["a"], ["b"])
+    assert joined.agg(F.count("*"), F.sum(F.col("a") * F.col("b"))).first() == (
+        5000**2,
+        sum(range(5000)) ** 2,
+    )
+    assert largest_share(joined) < 0.3
+
+
+@pytest.mark.parametrize("broadcast_keys", [1, 1000])
+def test_tiled_join_equals_a_plain_join(spark, large_plans, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", broadcast_keys)
+    left = spark.range(300).selectExpr("id AS a", "nullif(int(log2(id + 1)), 3) AS key")
+    right = spark.range(200).selectExpr("id AS b", "nullif(int(log2(id + 9)), 4) AS key")
+    joined = tiled_join(left, right, ["key"], ["a"], ["b"])
+    assert_same_rows(joined, left.join(right, "key"))
+    assert largest_share(joined.where("key = 6")) < 0.3
+
+
 def test_positions_have_no_gaps(skewed, large_plans):
     expected = skewed.withColumn(
         "position", F.row_number().over(Window.orderBy(F.desc("key"), "id")) - 1
