@@ -95,6 +95,7 @@ class SaltedTable:
     salt. The estimate only steers the partitioning: the result is always that of a plain join.
 
     If ``rows`` are costly to compute, ``sample_from`` can name a cheaper table with the same keys.
+    A key is hot beyond `ROWS_PER_SALT` rows, or beyond ``hot_above`` if that is less.
     """
 
     def __init__(
@@ -103,18 +104,20 @@ class SaltedTable:
         keys: Sequence[str],
         split_by: Sequence[str],
         sample_from: DataFrame | None = None,
+        hot_above: float = math.inf,
     ):
         self._rows = rows
         self._split_by = list(split_by)
-        fraction = min(1.0, SAMPLED_ROWS_PER_SALT / ROWS_PER_SALT)
+        rows_per_salt = min(hot_above, ROWS_PER_SALT)
+        fraction = min(1.0, SAMPLED_ROWS_PER_SALT / rows_per_salt)
         hot = (
             (rows if sample_from is None else sample_from)
             .select(F.xxhash64(*keys).alias("_key"))
             .sample(fraction, seed=0)
             .groupBy("_key")
             .agg((F.count("*") / fraction).alias("_rows"))
-            .where(F.col("_rows") > ROWS_PER_SALT)
-            .select("*", _parts(F.col("_rows") / ROWS_PER_SALT, F.lit(1)))
+            .where(F.col("_rows") > rows_per_salt)
+            .select("*", _parts(F.col("_rows") / rows_per_salt, F.lit(1)))
         )
         self._splits = _Splits(hot, keys)
 
