@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkstrata.llm.frames import store
+from linkstrata.llm.frames import balanced_join, store
 from linkstrata.runtime.scratch import discard
-from linkstrata.runtime.skew import skew_join
 
 
 def _least_neighbours(links: DataFrame, name: str) -> DataFrame:
@@ -14,13 +13,13 @@ def _least_neighbours(links: DataFrame, name: str) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the low end of each link to that end's own least neighbour."""
-    moved = skew_join(links, _least_neighbours(links, "low"), ["low"], ["high"], "left")
+    moved = balanced_join(links, _least_neighbours(links, "low"), ["low"], ["high"], "left")
     return moved.select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node, and all its lower neighbours, to the least of them."""
-    joined = skew_join(links, _least_neighbours(links, "high"), ["high"], ["low"])
+    joined = balanced_join(links, _least_neighbours(links, "high"), ["high"], ["low"])
     node = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return joined.select(node.alias("high"), F.col("least").alias("low")).distinct()
 

@@ -7,8 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkstrata.runtime.scratch import materialize
+from linkstrata.runtime.skew import SaltedTable
 
 MAX_BROADCAST_ROWS = 1_000_000
+MIN_HOT_ROWS = 100
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -34,6 +36,15 @@ def broadcast_if_few(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
 
 
+def balanced_join(
+    many: DataFrame, other: DataFrame, keys: list[str], split_by: list[str], how: str = "inner"
+) -> DataFrame:
+    """A many-to-one join that salts every key with more rows than an average task gets."""
+    tasks = int(many.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    average = max(many.count() / tasks, MIN_HOT_ROWS)
+    return SaltedTable(many, keys, split_by, hot_above=average).join(other, how)
+
+
 def text_or_empty(text: Column | str = "text") -> Column:
     return F.coalesce(text, F.lit(""))
 

@@ -3,9 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkstrata.llm.frames import lower_ascii, row_key, store, text_or_empty, whole_rows
+from linkstrata.llm.frames import (
+    balanced_join,
+    lower_ascii,
+    row_key,
+    store,
+    text_or_empty,
+    whole_rows,
+)
 from linkstrata.runtime.scratch import discard
-from linkstrata.runtime.skew import skew_join
 
 PADDING = " \t\n\v\f\r"
 
@@ -38,7 +44,7 @@ def _dropped_positions(docs: DataFrame, min_chars: int, min_documents: int) -> D
         .where(F.col("documents") >= min_documents)
     )
     dropped = store(
-        skew_join(lines, repeated, ["high", "low"], ["row_key", "position"])
+        balanced_join(lines, repeated, ["high", "low"], ["row_key", "position"])
         .where(~F.col("row_key.doc_id").eqNullSafe(F.col("keeper")))
         .groupBy("row_key")
         .agg(F.collect_set("position").alias("dropped"))

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from linkstrata.llm.batches import readable
 from linkstrata.llm.components import least_connected
-from linkstrata.llm.frames import store, whole_rows
+from linkstrata.llm.frames import balanced_join, store, whole_rows
 from linkstrata.runtime.ordering import first_per_group
-from linkstrata.runtime.skew import skew_join
 
 # Given a tile sorted by block, yields a row, the rows that it links with, and their similarities.
 LinkFinder = Callable[[pa.Table], Iterator[tuple[int, np.ndarray, np.ndarray]]]
@@ -46,7 +45,7 @@ def group_copies(docs: DataFrame) -> DataFrame:
     groups = members.groupBy("digest").agg(
         F.min("doc_id").alias("text_id"), F.count("*").alias("copies")
     )
-    return store(skew_join(members, groups, ["digest"], ["doc_id"]))
+    return store(balanced_join(members, groups, ["digest"], ["doc_id"]))
 
 
 def _pairs_in_tile(tile: pa.Table, find_links: LinkFinder) -> pa.Table:
@@ -114,7 +113,7 @@ class SimilarTexts:
         wordless = F.col("size") == 0
         component = F.when(wordless, F.col("doc_id")).otherwise(F.coalesce("root", "text_id"))
         links = F.when(wordless, 0).otherwise(F.coalesce("links", F.lit(0)) + F.col("copies") - 1)
-        return skew_join(self.members, texts, ["text_id"], ["doc_id"]).select(
+        return balanced_join(self.members, texts, ["text_id"], ["doc_id"]).select(
             "doc_id",
             F.col("size").alias("n_shingles"),
             component.alias("component_id"),

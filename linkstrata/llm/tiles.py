@@ -13,10 +13,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkstrata.llm.frames import store
+from linkstrata.llm.frames import balanced_join, store
 from linkstrata.llm.ragged import Ragged, ranges
 from linkstrata.runtime.scratch import discard
-from linkstrata.runtime.skew import skew_join
 
 BLOCK_SHINGLES = 1 << 18
 BLOCK_TEXTS = 512
@@ -24,16 +23,21 @@ BLOCK_TEXTS = 512
 
 def _shared_postings(postings: DataFrame) -> DataFrame:
     holders = postings.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1")
-    return skew_join(postings, holders, ["key"], ["text_id"])
+    return balanced_join(postings, holders, ["key"], ["text_id"])
 
 
-def _blocks(shared: DataFrame) -> DataFrame:
+def _homes(shared: DataFrame) -> DataFrame:
     most_popular = F.max(F.struct("holders", "key"))["key"]
-    homes = shared.groupBy("text_id", "size").agg(most_popular.alias("home"))
+    return shared.groupBy("text_id", "size").agg(most_popular.alias("home"))
+
+
+def _blocks(homes: DataFrame) -> DataFrame:
     share = F.greatest(F.col("size") / BLOCK_SHINGLES, F.lit(1 / BLOCK_TEXTS))
     loads = homes.groupBy("home").agg(F.ceil(F.sum(share)).alias("parts"))
     block = F.xxhash64("home", F.pmod(F.xxhash64("text_id"), "parts"))
-    return skew_join(homes, loads, ["home"], ["text_id"]).select("text_id", block.alias("block"))
+    return balanced_join(homes, loads, ["home"], ["text_id"]).select(
+        "text_id", block.alias("block")
+    )
 
 
 def assign_tiles(postings: DataFrame, threshold: Fraction) -> DataFrame:
@@ -43,7 +47,8 @@ def assign_tiles(postings: DataFrame, threshold: Fraction) -> DataFrame:
     two sets, might reach the Jaccard ``threshold``. Texts that share no key get no row.
     """
     shared = store(_shared_postings(postings))
-    blocks = store(_blocks(shared))
+    homes = store(_homes(shared))
+    blocks = store(_blocks(homes))
     holders = (
         shared.join(blocks, "text_id")
         .groupBy("key", "block")
@@ -60,12 +65,12 @@ def assign_tiles(postings: DataFrame, threshold: Fraction) -> DataFrame:
 
     fitting = F.collect_set(F.filter("holding", sizes_fit)["block"])
     visits = store(
-        skew_join(shared, holders, ["key"], ["text_id"])
+        balanced_join(shared, holders, ["key"], ["text_id"])
         .groupBy("text_id")
         .agg(F.array_distinct(F.flatten(fitting)).alias("partner_blocks"))
         .join(blocks, "text_id")
     )
-    discard(shared, blocks)
+    discard(shared, homes, blocks)
     return visits
 
 

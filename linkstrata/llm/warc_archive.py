@@ -9,10 +9,9 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkstrata.llm.frames import releasing_shuffles, store, text_or_empty
+from linkstrata.llm.frames import balanced_join, releasing_shuffles, store, text_or_empty
 from linkstrata.llm.warc_records import header_block, sha1_base32
 from linkstrata.runtime.scratch import discard
-from linkstrata.runtime.skew import skew_join
 
 EMPTY_ADDRESS = hashlib.sha256().digest()
 PAGE_ID_FIELD = "Page-ID"
@@ -61,7 +60,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
         fail("damaged")
     )
     is_empty = F.col("address") == F.lit(EMPTY_ADDRESS)
-    joined = skew_join(
+    joined = balanced_join(
         heads.where(~is_empty),
         payloads.withColumn("payload", intact),
         ["address"],
@@ -114,7 +113,7 @@ def _page_heads(captures: DataFrame) -> DataFrame:
             "Content-Length": F.octet_length(http) + F.when(is_revisit, 0).otherwise(F.col("size")),
         },
     )
-    return skew_join(captures, responses, ["address"], ["record_id"]).select(
+    return balanced_join(captures, responses, ["address"], ["record_id"]).select(
         F.concat(warc, http).cast("binary").alias("head"),
         F.when(is_revisit, F.lit(EMPTY_ADDRESS)).otherwise(F.col("address")).alias("address"),
     )

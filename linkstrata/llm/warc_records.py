@@ -15,8 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkstrata.llm.frames import store
-from linkstrata.runtime.skew import skew_join
+from linkstrata.llm.frames import balanced_join, store
 
 CRLF = "\r\n"
 RECORD_END = CRLF * 2
@@ -73,7 +72,7 @@ def describe_records(records: DataFrame, **more_fields: str) -> DataFrame:
         .withColumnsRenamed({column: f"referred_{column}" for column in more_fields})
     )
     revisits = described.where(is_revisit).drop("payload_bytes", "payload_digest")
-    resolved = skew_join(revisits, originals, ["referred_record_id"], ["record_id"], "left")
+    resolved = balanced_join(revisits, originals, ["referred_record_id"], ["record_id"], "left")
     return described.where(~is_revisit).unionByName(resolved, allowMissingColumns=True)
 
 
