@@ -1,6 +1,8 @@
 """How densely the undirected graph is knit around each page."""
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkstrata.graph.messages import Adjacency
@@ -8,42 +10,73 @@ from linkstrata.operators.links import PAGE, attach, attach_both, count_links, n
 from linkstrata.runtime.scratch import discard, materialize, materialize_measuring
 
 
-def _h_index(graph: Adjacency, bounds: DataFrame) -> DataFrame:
-    """Per page, the greatest k such that k neighbours have a bound of at least k.
+def _h_index(tally: Column) -> Column:
+    """The greatest k such that k neighbours have a bound of at least k."""
 
-    Equal bounds are counted before the window, so it sees few rows even for a hub.
-    """
-    at_least = F.sum("count").over(Window.partitionBy(*PAGE).orderBy(F.desc("bound")))
-    return (
-        graph.send(bounds)
-        .groupBy(*PAGE, "bound")
-        .count()
-        .withColumn("supported", F.least("bound", at_least))
+    def count_in(so_far: Column, entry: Column) -> Column:
+        at_least = so_far[0] + entry["value"]
+        return F.array(at_least, F.greatest(so_far[1], F.least(at_least, entry["key"])))
+
+    highest_first = F.sort_array(F.map_entries(tally), asc=False)
+    start = F.lit([0, 0]).cast("array<long>")
+    return F.aggregate(highest_first, start, count_in, lambda result: result[1])
+
+
+def _pass_on_changes(graph: Adjacency, state: DataFrame) -> DataFrame:
+    """Let the pages whose bound fell correct their neighbours' tallies, and bound those anew."""
+    changed = state.where("NOT bound <=> announced").select(*PAGE, "bound", "announced")
+    votes = F.expr("stack(2, bound, 1, announced, -1) AS (level, vote)")
+    corrections = (
+        graph.send(changed)
+        .select(*PAGE, votes)
+        .dropna(subset="level")
+        .groupBy(*PAGE, "level")
+        .agg(F.sum("vote").alias("votes"))
         .groupBy(*PAGE)
-        .agg(F.max("supported").alias("bound"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("level", "votes"))).alias("correction"))
+    )
+    added = F.map_zip_with("tally", "correction", lambda _, a, b: F.zeroifnull(a) + F.zeroifnull(b))
+    untouched = F.col("correction").isNull()
+    corrected = F.map_filter(added, lambda _, count: count > 0)
+    return (
+        state.join(corrections, PAGE, "left")
+        .withColumn("announced", F.col("bound"))
+        .withColumn("tally", F.when(untouched, F.col("tally")).otherwise(corrected))
+        .withColumn("bound", F.when(untouched, F.col("bound")).otherwise(_h_index(F.col("tally"))))
+        .drop("correction")
     )
 
 
-def core_numbers(pages: DataFrame, links: DataFrame, steps_per_write: int = 3) -> DataFrame:
+def core_numbers(pages: DataFrame, links: DataFrame) -> DataFrame:
     """Exact degree and core number of every page (Montresor, De Pellegrini and Miorandi, 2013).
 
-    Bounds start at the degree and only ever fall, so they are final once their sum stands still.
+    Bounds start at the degree and only ever fall. Each page keeps a ``tally`` of its neighbours per
+    bound, which is short even for a hub, so only the links of changed pages are followed. A year in
+    which nothing changed is final and leaves the iteration.
     """
+    changing_years = F.collect_set(F.expr("if(bound != announced, revision_year, NULL)"))
+    final = []
     with Adjacency(neighbours(links)) as graph:
-        degrees, total = materialize_measuring(
-            count_links(graph.links, "src", "degree"), F.sum("degree")
+        start = count_links(graph.links, "src", "degree").selectExpr(
+            "*", "degree AS bound", "bigint(NULL) AS announced", "map()::map<long, long> AS tally"
         )
-        bounds, total_before = degrees.withColumnRenamed("degree", "bound"), None
-        while total != total_before:
-            outdated, total_before = bounds, total
-            for _ in range(steps_per_write):
-                bounds = _h_index(graph, bounds)
-            bounds, total = materialize_measuring(bounds, F.sum("bound"))
-            discard(outdated)
+        state, years = materialize_measuring(start, F.collect_set("revision_year"))
+        holds_final_rows = False
+        while years:
+            outdated, years_before = state, years
+            state, years = materialize_measuring(
+                _pass_on_changes(
+                    graph, state.where(F.col("revision_year").isin(years))
+                ), changing_years
+            )
+            if not holds_final_rows:
+                discard(outdated)
+            finished = set(years_before) - set(years or ())
+            if holds_final_rows := bool(finished):
+                final.append(state.where(F.col("revision_year").isin(finished)))
     return (
         pages.select(*PAGE)
-        .join(degrees, PAGE, "left")
-        .join(bounds, PAGE, "left")
+        .join(reduce(DataFrame.union, final or [state]), PAGE, "left")
         .select("id", "revision_year", "degree", F.col("bound").cast("int").alias("core_number"))
         .fillna(0)
     )

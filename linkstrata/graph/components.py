@@ -133,8 +133,8 @@ def _strong_labels(links: DataFrame) -> DataFrame:
     A page whose least ancestor is also its least descendant shares a component with that page. For
     the rest, a link whose ends differ in either cannot be on a cycle and is dropped.
     """
-    settled = []
-    remaining, link_count = materialize(links), 1
+    settled = [links.selectExpr("src AS id", "revision_year", "dst AS label").limit(0)]
+    remaining, link_count = _trimmed(links)
     while link_count:
         ends = remaining.select("revision_year", F.explode(F.array("src", "dst")).alias("id"))
         seeds = ends.distinct().withColumn("value", F.col("id"))

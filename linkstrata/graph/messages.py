@@ -1,6 +1,7 @@
 """Passing values along links, the step that all iterative algorithms here share."""
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -16,13 +17,15 @@ PASSES_BEFORE_SHORTCUTS = 2
 class Adjacency:
     """Links that are stored once, with their hubs salted, to be followed many times.
 
-    ``scope`` names the columns that tell the separate graphs in the table apart.
+    ``scope`` names the columns that tell the separate graphs in the table apart. Within a ``with``
+    block the links stay partitioned by source, so that a step shuffles only the values.
     """
 
     def __init__(self, links: DataFrame, scope: Sequence[str] = YEAR):
         self.links = materialize(links)
         self._source = ["src", *scope]
         self._by_source = SaltedTable(self.links, self._source, ["dst"])
+        self._cleanup = ExitStack()
 
     def senders(self) -> DataFrame:
         """The pages with an outgoing link."""
@@ -34,9 +37,11 @@ class Adjacency:
         return sent.withColumnRenamed("dst", "id")
 
     def __enter__(self) -> "Adjacency":
+        self._cleanup.enter_context(self._by_source.kept_in_place())
         return self
 
     def __exit__(self, *_) -> None:
+        self._cleanup.close()
         discard(self.links)
 
 
@@ -87,9 +92,9 @@ def spread_minimum(
 ) -> DataFrame:
     """The least ``value`` that reaches each page from the seeds, growing by ``cost`` per link.
 
-    Pages that no seed reaches get no row. Only pages with news to pass on send, and there is no
-    depth limit. If values are ids of seed pages, each page also adopts the value of the page that
-    it names, which crosses long chains in few passes.
+    Pages that no seed reaches get no row. A value travels on only while it improves on the known
+    one, and there is no depth limit. If values are ids of seed pages, each page also adopts the
+    value of the page that it names, which crosses long chains in few passes.
     """
     page = ["id", *scope]
     offer = F.col("value") + F.when(F.col("src") == F.col("id"), 0).otherwise(cost)
@@ -100,9 +105,12 @@ def spread_minimum(
             offers = state.where("is_news").select(*page, "value")
             if values_are_ids and passes_done >= PASSES_BEFORE_SHORTCUTS:
                 offers = offers.union(_values_of_named_pages(state, scope))
+            known = state.select(*page, F.col("value").alias("known"))
             for _ in range(hops_per_write):
                 received = graph.send(offers.select(*page, "value")).groupBy(*page)
                 offers = received.agg(F.min(offer).alias("value"), own("value").alias("sent"))
+                improves = F.col("known").isNull() | (F.col("value") < F.col("known"))
+                offers = offers.join(known, page, "left").where(improves).drop("known")
             merged = (
                 offers.union(state.select(*page, "value", "value"))
                 .groupBy(*page)

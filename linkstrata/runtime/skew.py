@@ -1,7 +1,8 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,6 +60,8 @@ class _Splits:
 
     def _tiled(self, rows: DataFrame, own: str, other: str, split_by: Sequence[str]) -> DataFrame:
         """Put each row in one part of its own side, and repeat it for every part of the other."""
+        if not self._heaviest:
+            return rows
 
         def parts(side: str) -> Column:
             return F.coalesce(F.col("_parts")[side], F.lit(1))
@@ -68,19 +71,18 @@ class _Splits:
         rows = self._with_parts(rows, split_by)
         return rows.withColumn(f"_{own}", one).withColumn(f"_{other}", every).drop("_parts")
 
+    @property
+    def join_keys(self) -> list[str]:
+        return [*self._keys, "_left", "_right"] if self._heaviest else self._keys
+
+    def left_side(self, rows: DataFrame, split_by: Sequence[str]) -> DataFrame:
+        return self._tiled(rows, "left", "right", split_by)
+
     def join(
-        self,
-        left: DataFrame,
-        right: DataFrame,
-        left_by: Sequence[str],
-        right_by: Sequence[str] = (),
-        how: str = "inner",
+        self, left_side: DataFrame, right: DataFrame, split_by: Sequence[str], how: str = "inner"
     ) -> DataFrame:
-        if not self._heaviest:
-            return left.join(right, self._keys, how)
-        left = self._tiled(left, "left", "right", left_by)
-        right = self._tiled(right, "right", "left", right_by)
-        return left.join(right, [*self._keys, "_left", "_right"], how).drop("_left", "_right")
+        right_side = self._tiled(right, "right", "left", split_by)
+        return left_side.join(right_side, self.join_keys, how).drop("_left", "_right")
 
 
 def _parts(left: Column, right: Column) -> Column:
@@ -106,8 +108,6 @@ class SaltedTable:
         sample_from: DataFrame | None = None,
         hot_above: float = math.inf,
     ):
-        self._rows = rows
-        self._split_by = list(split_by)
         rows_per_salt = min(hot_above, ROWS_PER_SALT)
         fraction = min(1.0, SAMPLED_ROWS_PER_SALT / rows_per_salt)
         hot = (
@@ -120,10 +120,32 @@ class SaltedTable:
             .select("*", _parts(F.col("_rows") / rows_per_salt, F.lit(1)))
         )
         self._splits = _Splits(hot, keys)
+        self._rows = self._splits.left_side(rows, split_by)
+
+    @contextmanager
+    def kept_in_place(self) -> Iterator["SaltedTable"]:
+        """For many joins to a stored table: shuffle and sort it once, and cache it that way.
+
+        The joins then move only their other side. A lost partition is rebuilt from the stored
+        table. A tiny table is left as it is, since Spark broadcasts it.
+        """
+        if reads_little(self._rows):
+            yield self
+            return
+        stored, keys = self._rows, self._splits.join_keys
+        partitions = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self._rows = stored.repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
+        try:
+            # The planner relies on a cache's partitioning only once the cache is filled.
+            self._rows.count()
+            yield self
+        finally:
+            self._rows.unpersist()
+            self._rows = stored
 
     def join(self, other: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join to ``other``, whose keys must have the same types."""
-        return self._splits.join(self._rows, other, self._split_by, how=how)
+        return self._splits.join(self._rows, other, (), how)
 
 
 def skew_join(
@@ -169,4 +191,5 @@ def tiled_join(
         (on_left + on_right).alias("_rows"),
         _parts(cuts(on_left, on_right), cuts(on_right, on_left)),
     ).where("_parts.left > 1 OR _parts.right > 1")
-    return _Splits(hot, keys).join(left, right, left_by, right_by)
+    splits = _Splits(hot, keys)
+    return splits.join(splits.left_side(left, left_by), right, right_by)
