@@ -1,25 +1,32 @@
-"""Scores of the edges that touch a very large page, such as a list of thousands of links.
+"""Scores of the pairs with a very large page, such as a list of thousands of links.
 
-Pairing whole profiles would copy and scan the large one once per edge. Here it is broken into rows
-once, and each edge looks up only the entries of its smaller page.
+Pairing whole profiles would copy and scan the large one once per pair. Here it is broken into rows
+once, and each pair looks up only the entries of its smaller page.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkstrata.functions.similarity import cosine, jaccard_of_sizes
-from linkstrata.operators.links import LINK, PAGE, attach, resolve_edges
-from linkstrata.runtime.scratch import materialize
 from linkstrata.runtime.skew import skew_join
 
+PAIR = ["smaller", "larger"]
 
-def _tokens() -> Column:
-    return F.coalesce("token_set", F.map_keys("term_counts"))
+
+def with_both_profiles(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add the columns that ``profiles`` has per ``content``; the larger's end in ``_linked``.
+
+    Only the smaller profile is shuffled with the pair. It travels to the larger one.
+    """
+    smaller = profiles.withColumnRenamed("content", "smaller")
+    larger = profiles.withColumnsRenamed({name: f"{name}_linked" for name in profiles.columns})
+    larger = larger.withColumnRenamed("content_linked", "larger")
+    travelling = skew_join(pairs, smaller, ["smaller"], ["larger"])
+    return skew_join(travelling, larger, ["larger"], ["smaller"], sample_from=pairs)
 
 
-def profile_size() -> Column:
-    """A page's distinct tokens and links together."""
-    return F.size(_tokens()) + F.size("link_set")
+def _tokens() -> Column:
+    return F.coalesce("token_set", F.map_keys("term_counts"))
 
 
 def _entries() -> Column:
@@ -37,37 +44,31 @@ def _entries() -> Column:
     )
 
 
-def _overlaps(pairs: DataFrame, profiles: DataFrame, large: DataFrame) -> DataFrame:
-    """Per pair of a smaller ``src`` and a large ``dst``, the dot product of each kind of entry."""
-    held = large.select(F.col("id").alias("dst"), "revision_year", F.inline(_entries()))
-    listed = attach(pairs, src=profiles.select(*PAGE, _entries().alias("entries")))
-    sought = listed.select(*LINK, F.inline("entries")).withColumnRenamed("weight", "src_weight")
-    product = F.col("src_weight") * F.col("weight")
+def _overlaps(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Per pair, the dot product of each kind of entry."""
+    smaller, larger = (profiles.withColumnRenamed("content", side) for side in PAIR)
+    large = larger.join(pairs.select("larger").distinct(), "larger", "left_semi")
+    held = large.select("larger", F.inline(_entries())).withColumnRenamed("weight", "held")
+    sought = skew_join(pairs, smaller, ["smaller"], ["larger"]).select(*PAIR, F.inline(_entries()))
     sums = (
-        F.sum(F.when(F.col("kind") == kind, product)).alias(kind)
+        F.sum(F.when(F.col("kind") == kind, F.col("weight") * F.col("held"))).alias(kind)
         for kind in ("token", "link", "term")
     )
-    found = skew_join(sought, held, ["entry", "kind", "dst", "revision_year"], ["src"])
-    return found.groupBy(*LINK).agg(*sums)
-
-
-def score_large_edges(profiles: DataFrame, large_above: int) -> DataFrame:
-    """The edges with a page whose `profile_size` exceeds ``large_above``, with three scores."""
-    sizes = {"size": profile_size(), "tokens": F.size(_tokens()), "links": F.size("link_set")}
-    source_is_smaller = F.col("size") <= F.col("size_linked")
-    edges = materialize(
-        resolve_edges(profiles.withColumns(sizes), *sizes, "square")
-        .where(F.greatest("size", "size_linked") > large_above)
-        .withColumn("src", F.when(source_is_smaller, F.col("id")).otherwise(F.col("id_linked")))
-        .withColumn("dst", F.when(source_is_smaller, F.col("id_linked")).otherwise(F.col("id")))
+    found = skew_join(sought, held, ["entry", "kind", "larger"], ["smaller"])
+    return found.groupBy(*PAIR).agg(*sums)
+
+
+def score_large_pairs(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add the token, link and cosine similarity to ``(smaller, larger)`` pairs of contents."""
+    sizes = profiles.select(
+        "content", "square", F.size(_tokens()).alias("tokens"), F.size("link_set").alias("links")
     )
-    large = profiles.where(profile_size() > large_above)
-    overlaps = _overlaps(edges.select(*LINK).distinct(), profiles, large)
 
     def overlap_and_sizes(kind: str, size: str) -> tuple[Column, Column, Column]:
         return F.coalesce(kind, F.lit(0.0)), F.col(size), F.col(f"{size}_linked")
 
-    return edges.join(overlaps, LINK, "left").withColumns(
+    measured = with_both_profiles(pairs, sizes).join(_overlaps(pairs, profiles), PAIR, "left")
+    return measured.withColumns(
         {
             "jaccard_similarity": jaccard_of_sizes(*overlap_and_sizes("token", "tokens")),
             "link_similarity": jaccard_of_sizes(*overlap_and_sizes("link", "links")),

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from linkstrata.functions import similarity
 from linkstrata.functions.similarity import DEFAULT_WEIGHTS, Weights
-from linkstrata.functions.text import count_terms, lower_set
-from linkstrata.operators.large_pages import profile_size, score_large_edges
+from linkstrata.functions.text import count_terms, digest, lower_set
+from linkstrata.operators.large_pages import PAIR, score_large_pairs, with_both_profiles
 from linkstrata.operators.links import resolve_edges
-from linkstrata.runtime.scratch import materialize_measuring
-from linkstrata.runtime.skew import spread
+from linkstrata.runtime.ordering import first_per_group
+from linkstrata.runtime.scratch import materialize, materialize_measuring
+from linkstrata.runtime.skew import skew_join, spread
 
 PROFILE = ("token_set", "link_set", "term_counts", "square")
 FEATURES = ("jaccard_similarity", "link_similarity", "cosine_similarity")
@@ -70,25 +71,56 @@ def with_scores(pairs: DataFrame, weights: Weights = DEFAULT_WEIGHTS) -> DataFra
     )
 
 
+def _with_content(snapshots: DataFrame) -> DataFrame:
+    """Add ``content``, a digest of all that a page is scored by, and its number of ``entries``."""
+    scored_by = [
+        name
+        for name in ("token_clean", "connected_pages", "term_counts")
+        if name in snapshots.columns
+    ]
+    entries = F.size("token_clean") + F.size("connected_pages")
+    return snapshots.withColumns(
+        {"content": digest(F.to_json(F.struct(*scored_by))), "entries": entries}
+    )
+
+
+def content_edges(snapshots: DataFrame) -> DataFrame:
+    """Every edge with its ``smaller`` and ``larger`` content, and the latter's ``entries``."""
+    pages = _with_content(snapshots).select(
+        "revision_year", "id", "title", "connected_pages", F.struct(
+            "entries", "content"
+        ).alias("end")
+    )
+    smaller, larger = F.least("end", "end_linked"), F.greatest("end", "end_linked")
+    return resolve_edges(materialize(pages), "end").select(
+        *EDGE_COLUMNS,
+        smaller["content"].alias("smaller"),
+        larger["content"].alias("larger"),
+        larger["entries"].alias("entries"),
+    )
+
+
 def score_edges(
     snapshots: DataFrame, weights: Weights = DEFAULT_WEIGHTS, large_above: int = LARGE_PROFILE
 ) -> DataFrame:
     """Every edge with its scores.
 
-    One join both resolves a link and pairs the two profiles. Pages with more than ``large_above``
-    distinct tokens and links take another route to the same scores.
+    Links are resolved on narrow keys. Most pages stay the same for years, so each distinct pair of
+    contents is then scored once, in either direction. Pages with more than ``large_above`` tokens
+    and links take another route to the same scores.
     """
-    pages = with_profile(spread(snapshots, "id", "revision_year"))
-    profiles, largest = materialize_measuring(
-        pages.select("revision_year", "id", "title", "connected_pages", *PROFILE),
-        F.max(profile_size()),
-    )
-    ordinary = resolve_edges(profiles.where(profile_size() <= large_above), *PROFILE)
-    scored = with_scores(ordinary, weights).select(*EDGE_COLUMNS, *SCORES)
-    if largest <= large_above:
-        return scored
-    large = score_large_edges(profiles, large_above).withColumn("similarity", _blend(weights))
-    return scored.union(large.select(*scored.columns))
+    snapshots = spread(snapshots, "id")
+    edges, largest = materialize_measuring(content_edges(snapshots), F.max("entries"))
+    contents = first_per_group(spread(_with_content(snapshots), "content"), ["content"], "entries")
+    profiles = materialize(with_profile(contents).select("content", *PROFILE))
+    pairs = materialize(spread(edges.select(*PAIR, "entries"), *PAIR).distinct())
+    is_large = F.col("entries") > large_above
+    scores = with_scores(with_both_profiles(pairs.where(~is_large), profiles), weights)
+    scores = scores.select(*PAIR, *SCORES)
+    if largest > large_above:
+        large = score_large_pairs(pairs.where(is_large), profiles)
+        scores = scores.union(large.select(*PAIR, *FEATURES, _blend(weights)))
+    return skew_join(edges, materialize(scores), PAIR, ["id"]).select(*EDGE_COLUMNS, *SCORES)
 
 
 def score_links(snapshots: DataFrame, weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:
