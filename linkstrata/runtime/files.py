@@ -1,5 +1,6 @@
 """Folder operations on whatever Hadoop file system a path belongs to."""
 
+from contextlib import closing
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,18 @@ class Location:
     def touch(self) -> None:
         self._fs.create(self._path).close()
 
+    def read_text(self) -> str:
+        with closing(self._fs.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, text: str) -> None:
+        """Create this small file, such that it is never seen half written."""
+        draft = self._path.suffix(".draft")
+        with closing(self._fs.create(draft)) as stream:
+            stream.write(text.encode())
+        if not self._fs.rename(draft, self._path):
+            raise OSError(f"cannot create {self._path}")
+
     def move_to(self, target: "Location") -> None:
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"cannot move {self._path} to {target._path}")

@@ -1,21 +1,28 @@
-"""Upserts into plain Parquet, writing only the rows that change."""
+"""Upserts into plain Parquet that read and write only the key ranges that they touch."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, IntegralType, StructType
 
 from linkstrata.runtime.files import Location
 from linkstrata.runtime.ordering import first_per_group
 
+IDS_PER_PART = 1 << 18
+DAYS_PER_PART = 366
+HASHED_PARTS = 32
+MAX_PARTS = 8192
+
 
 class KeyedTable:
-    """A table kept as numbered ``version=N`` folders, of which the newest row per key counts.
+    """A table kept in ``version=N/part=P`` folders, of which the newest row per key counts.
 
-    Every ``full_every``-th version holds the whole table and the others only changes, so a read
-    never merges more than ``full_every`` folders. A version counts once Spark has marked its write
-    as successful. Writing a version again replaces it, which makes a retried batch harmless.
+    A part is a range of the first key column, or a hash bucket if that is a string. A version holds
+    changed rows only, but a part that has come to lie in ``full_every`` folders is merged into one.
+    The version counts once its index is written, which lists the folders of every part. Writing a
+    version again replaces it, which makes a retried batch harmless.
     """
 
     def __init__(
@@ -23,46 +30,69 @@ class KeyedTable:
     ):
         self._spark = spark
         self._path = path
-        self._schema = schema
-        self._fields = StructType.fromDDL(schema)
+        self._fields = StructType.fromDDL(f"{schema}, deleted boolean, version long")
         self._full_every = full_every
         self.keys = list(keys)
-        self.columns = self._fields.names
+        self.columns = self._fields.names[:-2]
+
+    def _part(self) -> Column:
+        key, key_type = F.col(self.keys[0]), self._fields[self.keys[0]].dataType
+        if isinstance(key_type, IntegralType):
+            number = F.floor(key / IDS_PER_PART)
+        elif isinstance(key_type, DateType):
+            number = F.floor(F.unix_date(key) / DAYS_PER_PART)
+        else:
+            number = F.pmod(F.xxhash64(key), F.lit(HASHED_PARTS))
+        return F.coalesce(F.pmod(number, F.lit(MAX_PARTS)), F.lit(0)).alias("part")
 
     def _folder(self, version: int) -> str:
         return f"{self._path}/version={version}"
 
+    def _index_file(self, version: int) -> Location:
+        return Location(self._spark, f"{self._folder(version)}/_parts.json")
+
+    def _index(self, before: int) -> dict[str, list[int]]:
+        """For each ``part=P``, the versions that hold its rows, the oldest first."""
+        return json.loads(self._index_file(before - 1).read_text()) if before else {}
+
     def next_version(self) -> int:
         """The number after that of the newest complete version; 0 for a new table."""
         names = Location(self._spark, self._path).children()
         for version in sorted((int(name.removeprefix("version=")) for name in names), reverse=True):
-            if Location(self._spark, f"{self._folder(version)}/_SUCCESS").exists():
+            if self._index_file(version).exists():
                 return version + 1
         return 0
 
-    def _scan(self, versions: Sequence[int], matching: DataFrame | None) -> DataFrame:
-        rows = (
-            self._spark.read.schema(f"{self._schema}, deleted boolean, version long")
-            .option("basePath", self._path)
-            .parquet(*map(self._folder, versions))
-        )
+    def _scan(self, folders: Iterable[tuple[int, str]], matching: DataFrame | None) -> DataFrame:
+        paths = [f"{self._folder(version)}/{part}" for version, part in folders]
+        if not paths:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._fields]
+            return self._spark.range(0).select(*nulls).limit(0)
+        rows = self._spark.read.schema(self._fields).option("basePath", self._path).parquet(*paths)
         return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
 
+    def _merged(self, index: dict[str, list[int]], matching: DataFrame | None = None) -> DataFrame:
+        oldest = ((versions[0], part) for part, versions in index.items())
+        later = [(version, part) for part, versions in index.items() for version in versions[1:]]
+        rows = self._scan(oldest, matching).where(~F.col("deleted"))
+        if later:
+            changes = first_per_group(self._scan(later, matching), self.keys, F.desc("version"))
+            rows = self._apply(rows, changes)
+        return rows.select(*self.columns, "deleted")
+
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those before a version.
 
-        ``matching`` holds values of some key columns; other rows are dropped ahead of the merge.
+        ``matching`` holds values of the first key column and perhaps others. Only their parts are
+        opened, and other rows are dropped ahead of the merge.
         """
-        end = self.next_version() if before is None else before
-        if end == 0:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._fields]
-            return self._spark.range(0).select(*nulls).limit(0)
-        full = (end - 1) // self._full_every * self._full_every
-        rows = self._scan([full], matching)
-        if full + 1 < end:
-            changes = self._scan(range(full + 1, end), matching)
-            rows = self._apply(rows, first_per_group(changes, self.keys, F.desc("version")))
-        return rows.select(*self.columns)
+        index = self._index(self.next_version() if before is None else before)
+        if index and matching is not None:
+            touched = {
+                f"part={row.part}" for row in matching.select(self._part()).distinct().collect()
+            }
+            index = {part: versions for part, versions in index.items() if part in touched}
+        return self._merged(index, matching).drop("deleted")
 
     def plus(self, additions: DataFrame, before: int) -> DataFrame:
         """For a table of counters: the keys of ``additions`` with their stored values added."""
@@ -78,7 +108,14 @@ class KeyedTable:
         """Store one row per changed key. A true ``deleted`` column removes the key instead."""
         if "deleted" not in changes.columns:
             changes = changes.withColumn("deleted", F.lit(False))
-        rows = changes.select(*self.columns, "deleted")
-        if version % self._full_every == 0:
-            rows = self._apply(self.read(version).withColumn("deleted", F.lit(False)), rows)
-        rows.write.parquet(self._folder(version), mode="overwrite")
+        rows, index = changes.select(*self.columns, "deleted"), self._index(version)
+        if due := [part for part, versions in index.items() if len(versions) >= self._full_every]:
+            scattered = self._merged({part: index.pop(part) for part in due})
+            rows = rows.unionByName(scattered.join(rows.select(*self.keys), self.keys, "left_anti"))
+        writer = rows.select("*", self._part()).hint("rebalance", "part").write
+        writer.option("partitionOverwriteMode", "static").parquet(
+            self._folder(version), "overwrite", "part"
+        )
+        for part in Location(self._spark, self._folder(version)).children():
+            index.setdefault(part, []).append(version)
+        self._index_file(version).write_text(json.dumps(index))

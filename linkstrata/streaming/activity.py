@@ -29,7 +29,7 @@ class DailyEdits(StreamJob):
 
     def store(self, batch: DataFrame, number: int) -> None:
         is_edit = F.col("kind") == "edit"
-        with self.first_sightings(batch, ["key", "edit_date", "kind"], number) as sightings:
+        with self.first_sightings(batch, ["edit_date", "key", "kind"], number) as sightings:
             additions = sightings.groupBy("edit_date").agg(
                 F.count_if(is_edit).alias("edits"),
                 F.count_if(~is_edit).alias("pages"),

@@ -7,10 +7,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from linkstrata.runtime.files import Location
 from linkstrata.runtime.scratch import scratch_path, temporarily
+from linkstrata.sources.keyed_table import KeyedTable
 
 BACKFILL_BATCH_BYTES = 256 << 30
 
@@ -81,16 +81,11 @@ class StreamJob(ABC):
         writer = rows.write.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
         writer.parquet(f"{self.folder}/{table}/batch={number}", mode="overwrite")
 
-    def appended(
-        self, table: str, schema: StructType | str, before: int | None = None
-    ) -> DataFrame:
-        """The columns in ``schema`` of an append-only table, or of its batches before a number."""
+    def appended(self, table: str, schema: str) -> DataFrame:
+        """The columns in ``schema`` of an append-only table."""
         path = f"{self.folder}/{table}"
         Location(self.spark, path).make_folder()
-        rows = self.spark.read.schema(schema).parquet(path)
-        if before is not None and "batch" in rows.columns:
-            rows = rows.where(F.col("batch") < before)
-        return rows.drop("batch")
+        return self.spark.read.schema(schema).parquet(path).drop("batch")
 
     @contextmanager
     def first_sightings(
@@ -98,12 +93,14 @@ class StreamJob(ABC):
     ) -> Iterator[DataFrame]:
         """One row per key of the batch that no earlier batch had, however long ago.
 
-        The keys seen are kept as a narrow table. Spark's streaming deduplication would hold them in
-        its state store for ever, and would send all copies of one key to a single task.
+        The keys seen are kept as a narrow table, of which a batch reads only its own ranges of the
+        first key. Spark's streaming deduplication would hold them in its state store for ever, and
+        would send all copies of one key to a single task.
         """
         with temporarily(batch.dropDuplicates(keys)) as distinct:
             arrived = distinct.select(*keys)
-            repeats = self.appended("seen", arrived.schema, number).join(arrived, keys, "left_semi")
+            seen = KeyedTable(self.spark, f"{self.folder}/seen", arrived.schema.toDDL(), keys)
+            repeats = seen.read(number, matching=arrived)
             with temporarily(distinct.join(repeats, keys, "left_anti")) as new:
-                self.append("seen", new.select(*keys), number)
+                seen.upsert(new, number)
                 yield new

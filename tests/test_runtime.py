@@ -9,12 +9,16 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from linkstrata.graph.components import strong_components, weak_components
+from linkstrata.graph.messages import Adjacency
+from linkstrata.operators.scoring import PROFILE, content_edges
 from linkstrata.runtime import skew
 from linkstrata.runtime.ordering import top_per_group, with_position, with_previous
 from linkstrata.runtime.scratch import discard, materialize, materialize_measuring
 from linkstrata.runtime.skew import SaltedTable, tiled_join
+from linkstrata.sources import keyed_table
 from linkstrata.sources.keyed_table import KeyedTable
 from linkstrata.sources.reports import read_csv, write_csv
+from linkstrata.sources.tables import read_page_snapshots
 from tests.compare import assert_same_rows
 
 
@@ -39,6 +43,17 @@ def test_salted_join_spreads_the_hot_key(spark, skewed, large_plans):
     assert per_task < 2500
 
 
+def shuffled_columns(rows) -> set[str]:
+    """The names of all columns that the plan sends through a shuffle."""
+    names, pending = set(), [rows._jdf.queryExecution().executedPlan().initialPlan()]
+    while pending:
+        node = pending.pop()
+        pending += [node.children().apply(child) for child in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            names.update(node.schema().fieldNames())
+    return names
+
+
 def largest_share(rows) -> float:
     per_task = rows.groupBy(F.spark_partition_id()).count()
     return per_task.agg(F.max("count") / F.sum("count")).first()[0]
@@ -105,7 +120,40 @@ def test_measure_of_no_rows_is_zero(spark):
     assert materialize_measuring(spark.range(5).where("id < 0"), F.max("id"))[1] == 0
 
 
-def test_keyed_table_behaves_like_a_dictionary(spark, tmp_path):
+def test_small_batch_reads_and_compacts_only_its_own_part(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "key long, value long", ["key"], full_every=3)
+    everywhere = spark.range(10).selectExpr(
+        f"id * {keyed_table.IDS_PER_PART} AS key", "1L AS value"
+    )
+    table.upsert(everywhere, 0)
+    batch = everywhere.where(F.col("key") == 7 * keyed_table.IDS_PER_PART)
+    for version in (1, 2, 3):
+        table.upsert(table.plus(batch, version), version)
+    touched = table.read(matching=batch.select("key"))
+    assert [row.value for row in touched.collect()] == [4]
+    assert {Path(file).parts[-3:-1] for file in touched.inputFiles()} == {("version=3", "part=7")}
+    assert [folder.name for folder in tmp_path.glob("version=3/part=*")] == ["part=7"]
+    assert table.read().count() == 10
+
+
+def test_links_are_not_shuffled_again_by_a_step(spark, large_plans):
+    links = spark.range(200).selectExpr("id % 7 AS src", "id AS dst")
+    with Adjacency(links, scope=()) as graph:
+        sent = graph.send(materialize(spark.range(7).withColumn("value", F.lit(1))))
+        assert len(sent.collect()) == 200
+        assert "dst" not in shuffled_columns(sent) and "value" in shuffled_columns(sent)
+
+
+def test_links_are_resolved_without_profiles(spark, odd_dir, shuffle_joins):
+    moved = shuffled_columns(content_edges(read_page_snapshots(spark, odd_dir)))
+    assert "name" in moved
+    assert not {name.removesuffix("_linked") for name in moved} & {
+        *PROFILE, "token_clean", "connected_pages"
+    }
+
+
+def test_keyed_table_behaves_like_a_dictionary(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "IDS_PER_PART", 2)
     table = KeyedTable(spark, str(tmp_path), "key long, value long", ["key"], full_every=3)
     chance, expected = random.Random(4), {}
     for version in range(5):
