@@ -1,25 +1,40 @@
 """Communities of pages that link mostly among themselves, and their fate over the years."""
 
-import math
+from functools import reduce
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkstrata.graph.components import LABEL, compose_labels, name_groups, relabel_links
 from linkstrata.graph.messages import Adjacency
 from linkstrata.operators.links import LINK, PAGE, attach_both, neighbours
 from linkstrata.operators.years import Years
-from linkstrata.runtime.scratch import discard, materialize, materialize_measuring
+from linkstrata.runtime.scratch import discard, materialize
 from linkstrata.runtime.skew import skew_join
 
 MOVING_PERCENT = 70
+# A year goes on while a round of moves, or a whole level, raises its modularity by more than this.
+MIN_MOVE_GAIN = 0.01
+MIN_LEVEL_GAIN = 0.002
 
 
-def _move_once(graph: Adjacency, state: DataFrame, seed: int) -> DataFrame:
+def _in_years(years: list[int]) -> Column:
+    return F.col("revision_year").isin(years)
+
+
+def _sum_by_year(rows: DataFrame, share: Column) -> dict[int, float]:
+    """Summed as decimals, so that the order of the rows cannot tip a decision."""
+    sums = rows.groupBy("revision_year").agg(F.sum(share.cast("decimal(28, 20)")))
+    return {year: float(total) for year, total in sums.collect()}
+
+
+def _move_once(graph: Adjacency, state: DataFrame, seed: int, first: bool) -> DataFrame:
     """Let a pseudo-random part of the vertices join the adjacent community that gains most.
 
     ``state`` holds each vertex's ``label``, its ``volume`` (weighted degree) and the year's
     ``total`` volume. If all vertices moved at once, neighbours would keep swapping places.
+    ``standing`` is the vertex's part in the modularity before the move, up to a constant.
     """
     offers = graph.send(state.select(*PAGE, "label")).select(*PAGE, "label", "weight")
     options = (
@@ -33,6 +48,9 @@ def _move_once(graph: Adjacency, state: DataFrame, seed: int) -> DataFrame:
     gain = F.col("weight") - others / F.col("total") * F.col("volume")
     may_move = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(100)) < MOVING_PERCENT
     preference = F.struct(gain, stays, F.xxhash64("label"))
+    if first:
+        # Lone vertices all move, and only downhill, so that two of them never just trade places.
+        may_move = F.xxhash64("label", F.lit(seed)) < F.xxhash64("id", F.lit(seed))
     # Both joins can meet a hot key: a large community, and a hub that borders on many.
     known = skew_join(options, volumes, LABEL, ["id"], sample_from=state)
     ends = graph.links.withColumnRenamed("src", "id")
@@ -42,48 +60,79 @@ def _move_once(graph: Adjacency, state: DataFrame, seed: int) -> DataFrame:
         )
         .where(stays | may_move)
         .groupBy(*PAGE, "volume", "total")
-        .agg(F.max_by("label", preference).alias("label"))
+        .agg(
+            F.max_by("label", preference).alias("label"),
+            F.max(F.when(stays, gain / F.col("total"))).alias("standing"),
+        )
     )
 
 
-def _local_moves(weighted: DataFrame, totals: DataFrame, seeds: range) -> DataFrame:
-    """Labels after one move per seed, starting from one community per vertex."""
-    state = materialize(
+def _vertices(weighted: DataFrame, totals: DataFrame) -> DataFrame:
+    """Each vertex's ``volume``, the part of it that is ``inside`` the vertex, and the ``total``."""
+    inside = F.sum(F.when(F.col("src") == F.col("dst"), F.col("weight")).otherwise(0))
+    return (
         weighted.groupBy("revision_year", F.col("src").alias("id"))
-        .agg(F.sum("weight").alias("volume"))
+        .agg(F.sum("weight").alias("volume"), inside.alias("inside"))
         .join(F.broadcast(totals), "revision_year")
-        .withColumn("label", F.col("id"))
     )
+
+
+def _modularity(weighted: DataFrame, totals: DataFrame) -> dict[int, float]:
+    """Per year, the modularity of the split in which each vertex is a community."""
+    return _sum_by_year(
+        _vertices(weighted, totals), F.expr("inside / total - pow(volume / total, 2)")
+    )
+
+
+def _local_moves(weighted: DataFrame, totals: DataFrame, level: int) -> DataFrame:
+    """Labels after each year has moved for as long as that paid, from one community per vertex."""
+    state = materialize(_vertices(weighted, totals).withColumn("label", F.col("id")))
+    settled, before = [], {}
     with Adjacency(weighted.where(F.col("src") != F.col("dst"))) as graph:
-        for seed in seeds:
-            outdated, state = state, materialize(_move_once(graph, state, seed))
-            discard(outdated)
-    return state.select(*PAGE, "label")
+        for move in count():
+            state = materialize(_move_once(graph, state, level << 16 | move, first=move == 0))
+            now = _sum_by_year(state, F.col("standing"))
+            rising = [
+                year for year in now if not before or now[year] - before[year] > MIN_MOVE_GAIN
+            ]
+            if len(rising) < len(now) or not now:
+                settled.append(state.where(~_in_years(rising)).select(*PAGE, "label"))
+            if not rising:
+                return reduce(DataFrame.union, settled)
+            state, before = state.where(_in_years(rising)), now
+
 
+def _community_labels(pairs: DataFrame) -> DataFrame:
+    totals = materialize(pairs.groupBy("revision_year").agg(F.count("*").alias("total")))
+    weighted = pairs.withColumn("weight", F.lit(1))
+    labels = _vertices(weighted, totals).select(*PAGE, F.col("id").alias("label"))
+    before = _modularity(weighted, totals)
+    for level in count():
+        if not before:
+            return labels
+        merged = _local_moves(weighted, totals, level)
+        weighted = materialize(
+            relabel_links(weighted, merged).groupBy(*LINK).agg(F.sum("weight").alias("weight"))
+        )
+        now = _modularity(weighted, totals)
+        improved = [year for year in now if now[year] > before[year]]
+        outdated, labels = labels, materialize(
+            compose_labels(labels, merged.where(_in_years(improved)))
+        )
+        discard(outdated)
+        before = {year: now[year] for year in now if now[year] - before[year] > MIN_LEVEL_GAIN}
+        weighted = weighted.where(_in_years(list(before)))
 
-def link_communities(pages: DataFrame, links: DataFrame, moves_per_level: int = 4) -> DataFrame:
+
+def link_communities(pages: DataFrame, links: DataFrame) -> DataFrame:
     """Split each year's undirected graph by parallel, multi-level modularity optimisation.
 
     After the moves of one level, communities become the vertices of the next (Blondel et al.,
-    2008). Weights are integers and chance comes from hashes, so the same input gives the same
-    split.
+    2008). Each year stops when its own modularity stops rising. Chance comes from hashes, so a
+    year's split depends on that year's links alone.
     """
     pairs = materialize(neighbours(links))
-    year_sizes = pairs.groupBy("revision_year").agg(F.count("*").alias("total"))
-    totals, largest = materialize_measuring(year_sizes, F.max("total"))
-    # A level shrinks the graph about sixfold, and three are enough for a few thousand pages.
-    levels = max(3, math.ceil(math.log(largest + 1, 6)) - 3)
-    weighted = pairs.withColumn("weight", F.lit(1))
-    labels = merged = _local_moves(weighted, totals, range(moves_per_level))
-    for level in range(1, levels):
-        contracted = (
-            relabel_links(weighted, merged).groupBy(*LINK).agg(F.sum("weight").alias("weight"))
-        )
-        weighted = materialize(contracted)
-        merged = _local_moves(
-            weighted, totals, range(level * moves_per_level, (level + 1) * moves_per_level)
-        )
-        labels = materialize(compose_labels(labels, merged))
+    labels = _community_labels(pairs)
     degrees = (
         attach_both(pairs, labels, "label")
         .groupBy("revision_year", F.col("src").alias("id"))
@@ -101,7 +150,7 @@ def link_communities(pages: DataFrame, links: DataFrame, moves_per_level: int =
 
 
 def community_events(
-    memberships: DataFrame, min_size: int = 3, min_share: float = 0.3
+    memberships: DataFrame, min_size: int = 2, min_share: float = 0.3
 ) -> DataFrame:
     """What happened to each community of at least ``min_size`` pages, snapshot by snapshot.
 

@@ -1,16 +1,19 @@
 """Click distances: to one page, between all pages, and through each page."""
 
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkstrata.graph.messages import Adjacency, spread_minimum
+from linkstrata.graph.messages import Adjacency, own, spread_minimum, with_stays
 from linkstrata.operators.links import LINK, PAGE, attach, reverse
 from linkstrata.runtime.scratch import discard, materialize, materialize_measuring
 from linkstrata.runtime.skew import spread
 
 VISIT = ["origin", "id"]
+# An error bound counts as met when it is this many standard errors wide.
+CONFIDENCE = 4
 
 
 def distances_to(goals: DataFrame, pages: DataFrame, links: DataFrame) -> DataFrame:
@@ -113,32 +116,98 @@ def _dependencies(backward: Adjacency, levels: list[DataFrame]) -> list[DataFram
             )
         )
         owed = stored.select(*VISIT, ((1 + F.col("dependency")) / F.col("paths")).alias("owed"))
-        found.append(stored.select("id", "dependency"))
+        found.append(stored.select(*VISIT, "dependency"))
     return found
 
 
-def betweenness(pages: DataFrame, links: DataFrame, origins: int = 1024) -> DataFrame:
+def _stopovers(links: DataFrame, precision: int = 7) -> DataFrame:
+    """``(id, stopovers)``: about how many pages lie inside the shortest paths from each page.
+
+    Sketches of the pages within reach grow hop by hop until none grows. Each page gained at a hop
+    is reached by way of one stopover fewer than that hop's number.
+    """
+    with Adjacency(with_stays(reverse(links), ()), ()) as graph:
+        state = graph.senders().groupBy("id").agg(F.hll_sketch_agg("id", precision).alias("sketch"))
+        state = state.withColumns({"reach": F.lit(1), "stopovers": F.lit(0.0)})
+        for inner_pages in count():
+            merged = graph.send(state).groupBy("id").agg(
+                F.hll_union_agg("sketch").alias("sketch"),
+                own("reach").alias("before"),
+                own("stopovers").alias("stopovers"),
+            )
+            gained = F.col("reach") - F.col("before")
+            merged = merged.withColumn(
+                "reach", F.greatest("before", F.hll_sketch_estimate("sketch"))
+            )
+            merged = merged.withColumn("stopovers", F.col("stopovers") + inner_pages * gained)
+            outdated = state
+            state, growth = materialize_measuring(merged, F.max(gained))
+            discard(outdated)
+            if not growth:
+                return state.select("id", "stopovers")
+
+
+def _draw_rates(forward: Adjacency, origins: int) -> DataFrame:
+    """``(id, rate)`` for the linking pages: their share of all stopovers plus an equal share."""
+    linking, size = materialize_measuring(forward.senders(), F.count("*"))
+    equal_share = F.lit(1 / max(size, 1))
+    if size <= origins:
+        return linking.withColumn("rate", equal_share)
+    weighed, total = materialize_measuring(
+        linking.join(_stopovers(forward.links), "id"), F.sum("stopovers")
+    )
+    return weighed.select("id", (equal_share + F.col("stopovers") / (total or 1)).alias("rate"))
+
+
+def _estimate(dependencies: DataFrame, *keys: str) -> DataFrame:
+    """The Horvitz-Thompson ``total`` of sampled dependencies, and its standard ``error``."""
+    weighted = F.col("dependency") / F.col("chance")
+    variance = F.sum((1 - F.col("chance")) * weighted * weighted)
+    return dependencies.groupBy(*keys).agg(
+        F.sum(weighted).alias("total"), F.sqrt(variance).alias("error")
+    )
+
+
+def betweenness(
+    pages: DataFrame,
+    links: DataFrame,
+    origins: int = 512,
+    page_error: float = 0.03,
+    sum_error: float = 0.15,
+) -> DataFrame:
     """Estimated ``betweenness`` of one year's pages (Brandes and Pich, 2007).
 
-    Shortest paths are counted exactly from a fixed-size random sample of the pages that have links,
-    so the work is linear in the graph. The result is exact when there are no more such pages than
-    ``origins``; otherwise its standard error is below 0.5 / sqrt(origins).
+    Shortest paths are counted exactly from a sample of the linking pages. About ``origins`` are
+    drawn evenly, and as many again in proportion to how much their paths contribute; each is
+    weighted by the inverse of its chance. The sample grows until the estimated errors are within
+    ``page_error`` for each page and the share ``sum_error`` for the sum. With all pages drawn, the
+    result is exact.
     """
-    with Adjacency(
-        links.select("src", "dst"), ()
-    ) as forward, Adjacency(reverse(forward.links), ()) as backward:
-        linking = forward.senders()
-        sample = linking.orderBy(F.xxhash64("id")).limit(origins)
-        numbered = sample.withColumn("origin", F.row_number().over(Window.orderBy("id")) - 1)
-        levels = _shortest_path_levels(forward, materialize(numbered))
-        dependencies = _dependencies(backward, levels)
-        weight = max(1.0, linking.count() / origins)
-        discard(*levels)
     size = pages.count()
-    scale = weight / ((size - 1) * (size - 2)) if size > 2 else 0.0
-    sums = (
-        reduce(DataFrame.union, dependencies, pages.select("id", F.lit(0.0).alias("dependency")))
-        .groupBy("id")
-        .agg((scale * F.sum("dependency")).alias("betweenness"))
-    )
-    return pages.join(sums, "id")
+    scale = 1 / ((size - 1) * (size - 2)) if size > 2 else 0.0
+    with (
+        Adjacency(links.select("src", "dst"), ()) as forward,
+        Adjacency(reverse(forward.links), ()) as backward,
+    ):
+        rates = _draw_rates(forward, origins)
+        while True:
+            sample = materialize(
+                rates.select("id", F.least(origins * F.col("rate"), F.lit(1.0)).alias("chance"))
+                .where(F.pmod(F.xxhash64("id"), F.lit(1 << 52)) / (1 << 52) < F.col("chance"))
+                .withColumn("origin", F.row_number().over(Window.orderBy("id")) - 1)
+            )
+            levels = _shortest_path_levels(forward, sample.select(*VISIT))
+            none = sample.select(*VISIT, F.lit(0.0).alias("dependency"))
+            found = reduce(DataFrame.union, _dependencies(backward, levels), none)
+            found = found.join(sample.drop("id"), "origin")
+            discard(*levels)
+            by_page, worst = materialize_measuring(_estimate(found, "id"), F.max("error"))
+            by_origin = found.groupBy("origin", "chance").agg(
+                F.sum("dependency").alias("dependency")
+            )
+            total, error = _estimate(by_origin).fillna(0).first()
+            if CONFIDENCE * scale * worst <= page_error and CONFIDENCE * error <= sum_error * total:
+                break
+            origins *= 4
+    estimates = by_page.select("id", (scale * F.col("total")).alias("betweenness"))
+    return pages.join(estimates, "id", "left").fillna({"betweenness": 0.0})

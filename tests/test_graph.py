@@ -3,12 +3,15 @@
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from linkstrata.graph.communities import community_events
+from linkstrata.graph.communities import community_events, link_communities
+from linkstrata.graph.paths import betweenness
 from linkstrata.queries import graph as queries
 from tests import brute_force
 from tests.brute_force import distances, graphs
 from tests.compare import assert_same_rows
+from tests.odd_wiki import snapshot_row, write_tables
 
 RANK_TOLERANCE = 2e-3
 
@@ -234,7 +237,9 @@ def test_communities_are_consistent_and_modular(spark, data_dir):
 
 def test_community_events(spark):
     groups = {
-        2001: [range(0, 4), range(4, 8), range(10, 18), range(20, 23), range(30, 34)],
+        2001: [
+            range(0, 4), range(4, 8), range(10, 18), range(20, 23), range(30, 34), range(50, 52)
+        ],
         2003: [
             range(0, 8),
             range(10, 13),
@@ -257,7 +262,9 @@ def test_community_events(spark):
         (2001, 0, 4, "birth", None, "merge", 0),
         (2001, 4, 4, "birth", None, "merge", 0),
         (2001, 10, 8, "birth", None, "split", 13),
-        (2001, 20, 3, "birth", None, "end", None),
+        (2001, 20, 3, "birth", None, "continuation", 20),
+        (2001, 50, 2, "birth", None, "end", None),
+        (2003, 20, 2, "continuation", 20, "open", None),
         (2001, 30, 4, "birth", None, "continuation", 30),
         (2003, 0, 8, "merge", 0, "open", None),
         (2003, 10, 3, "split", 10, "open", None),
@@ -266,3 +273,55 @@ def test_community_events(spark):
         (2003, 40, 3, "birth", None, "open", None),
     ]
     assert_same_rows(community_events(memberships), expected)
+
+
+def test_communities_of_a_year_do_not_depend_on_other_years(spark):
+    def year(number: int, size: int):
+        pages = spark.range(size).withColumn("revision_year", F.lit(number))
+        steps = pages.withColumn("step", F.explode(F.lit([1, 2, 3])))
+        target = f"(id + 1 + pmod(xxhash64(id, step), 9)) % {size}"
+        return pages, steps.selectExpr("id AS src", f"{target} AS dst", "revision_year")
+
+    small, large = year(2001, 60), year(2002, 8000)
+    alone = link_communities(*small).collect()
+    together = link_communities(*(a.union(b) for a, b in zip(small, large)))
+    assert_same_rows(together.where("revision_year = 2001"), alone)
+    assert 1 < len({row.community_id for row in alone}) < 10
+
+
+def test_community_evolution_finds_planted_events(spark, tmp_path):
+    cliques = {
+        2001: [range(0, 5), range(5, 10), range(20, 26), range(30, 32)],
+        2002: [range(0, 10), range(20, 26), range(40, 44)],
+    }
+    rows = [
+        snapshot_row(page, str(page), year, links=map(str, clique))
+        for year in cliques
+        for clique in cliques[year]
+        for page in clique
+    ]
+    expected = [
+        (2001, 0, 5, "birth", None, "merge", 0),
+        (2001, 5, 5, "birth", None, "merge", 0),
+        (2001, 20, 6, "birth", None, "continuation", 20),
+        (2001, 30, 2, "birth", None, "end", None),
+        (2002, 0, 10, "merge", 0, "open", None),
+        (2002, 20, 6, "continuation", 20, "open", None),
+        (2002, 40, 4, "birth", None, "open", None),
+    ]
+    assert_same_rows(
+        queries.community_evolution(spark, write_tables(tmp_path, page_snapshots=rows)), expected
+    )
+
+
+@pytest.mark.parametrize(("first_id", "origins"), [(1000, 512), (50_000, 512), (900_000, 2)])
+def test_betweenness_finds_the_few_origins_that_matter(spark, first_id, origins):
+    """Of 20,000 pages, 12 link to an index of 500 pages and all others to a dead end."""
+    index, dead_end = 500, 501
+    linking = spark.range(first_id, first_id + 20_000)
+    links = linking.selectExpr(
+        "id AS src", f"if(id < {first_id + 12}, {index}L, {dead_end}L) AS dst"
+    )
+    links = links.union(spark.range(500).selectExpr(f"{index}L", "id"))
+    found = betweenness(linking.union(spark.range(502)), links, origins).where("betweenness > 0")
+    assert dict(found.collect()) == pytest.approx({index: 12 * 500 / 20_501 / 20_500}, rel=0.15)
