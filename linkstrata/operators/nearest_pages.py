@@ -1,63 +1,158 @@
-"""Approximate nearest neighbours of every page by term cosine."""
+"""Approximate nearest neighbours of every page by term cosine.
 
-from pyspark.sql import DataFrame
+Pages with equal counts are one *vector*, named by its least page id. Vectors meet in two ways:
+
+- Through champion lists, which hold for each term the vectors in which it weighs most. The lists
+  are lengthened until, on probe pages, they find nearly as much as an exact search does.
+- Through a prefix filter that misses no pair at `CLOSE` or above (Bayardo, Ma and Srikant, 2007),
+  for the vectors to which the champions brought no such neighbour.
+"""
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkstrata.functions.similarity import cosine, dot_product, shared_terms, squared_norm
-from linkstrata.functions.text import count_terms
+from linkstrata.functions.text import count_terms, digest
 from linkstrata.operators.similarity_reports import TIE_DECIMALS
-from linkstrata.runtime.ordering import top_per_group
+from linkstrata.runtime.ordering import first_per_group, top_per_group
 from linkstrata.runtime.scratch import materialize
-from linkstrata.runtime.skew import skew_join, spread
+from linkstrata.runtime.skew import skew_join, spread, tiled_join
 
+CLOSE = 0.9
+PAIR = ["vector", "other"]
+_ROUNDING = 1e-9
 
-def _shortlist(vectors: DataFrame, champions: int, length: int) -> DataFrame:
-    """Each page's most promising neighbours, by the part of the cosine found so far."""
-    weights = vectors.select("id", "square", F.explode("counts").alias("term", "count")).select(
-        "id", F.xxhash64("term").alias("term"), (F.col("count") / F.sqrt("square")).alias("weight")
-    )
-    strongest = top_per_group(weights, ["term"], [F.desc("weight"), "id"], champions).select(
-        "term", F.col("id").alias("neighbour_id"), F.col("weight").alias("neighbour_weight")
-    )
-    product = F.col("weight") * F.col("neighbour_weight")
-    partial = (
-        skew_join(spread(weights, "id"), strongest, ["term"], ["id"])
-        .where(F.col("id") != F.col("neighbour_id"))
-        .groupBy("id", "neighbour_id")
-        .agg(F.round(F.sum(product), TIE_DECIMALS).alias("partial"))
+
+def _best(pairs: DataFrame, key: str, tie_break: str, count: int) -> DataFrame:
+    order = [F.round("cosine_similarity", TIE_DECIMALS).desc(), tie_break]
+    return top_per_group(pairs, [key], order, count)
+
+
+def _meet_on_terms(queries: DataFrame, postings: DataFrame) -> DataFrame:
+    """Join two tables of ``(vector, term, weight)``, multiplying the weights into ``product``."""
+    others = postings.selectExpr("term", "vector AS other", "weight AS other_weight")
+    return (
+        tiled_join(queries, others, ["term"], ["vector"], ["other"])
+        .where("vector != other")
+        .selectExpr(*PAIR, "weight * other_weight AS product")
     )
-    best = top_per_group(partial, ["id"], [F.desc("partial"), "neighbour_id"], length)
-    return best.select("id", "neighbour_id")
+
+
+class _Vectors:
+    """The distinct term vectors of some pages, stored whole and as postings of unit length."""
+
+    def __init__(self, pages: DataFrame, count: int):
+        self._count = count
+        counted = materialize(
+            pages.where(F.exists("token_clean", lambda token: token != ""))
+            .select("id", count_terms("token_clean").alias("counts"))
+            .withColumn("digest", digest(F.to_json("counts")))
+        )
+        distinct = first_per_group(counted, ["digest"], "id").withColumnRenamed("id", "vector")
+        stored = materialize(distinct.withColumn("square", squared_norm("counts")))
+        self._whole = stored.select("vector", "counts", "square")
+        self.members = materialize(
+            skew_join(counted.select("id", "digest"), stored, ["digest"], ["id"]).select(
+                "id", "vector"
+            )
+        )
+        # Ties go to the least id, so no later copy can be anyone's neighbour.
+        self._first_members = materialize(
+            top_per_group(self.members, ["vector"], ["id"], count + 1)
+        )
+        self.postings = materialize(
+            spread(stored, "vector")
+            .select("vector", "square", F.explode("counts").alias("term", "count"))
+            .selectExpr("vector", "xxhash64(term) AS term", "count / sqrt(square) AS weight")
+        )
+
+    def _scored(self, pairs: DataFrame) -> DataFrame:
+        pairs = spread(materialize(pairs.select(*PAIR)), "vector")
+        others = self._whole.toDF("other", "other_counts", "other_square")
+        with_own = skew_join(pairs, self._whole, ["vector"], ["other"])
+        dot = dot_product(F.col("counts"), F.col("other_counts"), F.col("shared"))
+        return materialize(
+            skew_join(with_own, others, ["other"], ["vector"], sample_from=pairs)
+            .withColumn("shared", shared_terms("counts", "other_counts"))
+            .select(
+                *PAIR,
+                cosine(dot, F.col("square"), F.col("other_square")).alias("cosine_similarity"),
+            )
+        )
+
+    def champions(self, length: int) -> DataFrame:
+        return materialize(
+            top_per_group(self.postings, ["term"], [F.desc("weight"), "vector"], length)
+        )
+
+    def search(self, queries: DataFrame, postings: DataFrame, shortlist: int) -> DataFrame:
+        """Score in full each query's best matches by the part of the cosine in ``postings``."""
+        partial = (
+            _meet_on_terms(queries, postings)
+            .groupBy(*PAIR)
+            .agg(F.sum("product").alias("cosine_similarity"))
+        )
+        return self._scored(_best(partial, "vector", "other", shortlist))
+
+    def twins(self) -> DataFrame:
+        """Each vector that several pages have, paired with itself."""
+        shared = self._first_members.where("position = 2")
+        return shared.selectExpr("vector", "vector AS other", "1D AS cosine_similarity")
+
+    def close_pairs(self, satisfied: DataFrame) -> DataFrame:
+        """Scored pairs, among them all at `CLOSE` or above for the vectors not yet ``satisfied``.
+
+        With terms ordered rarest first, a cosine is at most the product of the lengths that the two
+        vectors have left from their first shared term on.
+        """
+        onward = Window.partitionBy("vector").orderBy(F.desc("count"), F.desc("term"))
+        prefixes = materialize(
+            skew_join(self.postings, self.postings.groupBy("term").count(), ["term"], ["vector"])
+            .withColumn("weight", F.sqrt(F.sum(F.col("weight") ** 2).over(onward)))
+            .where(F.col("weight") >= CLOSE - _ROUNDING)
+        )
+        met = _meet_on_terms(prefixes.join(satisfied, "vector", "left_anti"), prefixes)
+        return self._scored(
+            met.where(F.col("product") >= CLOSE - _ROUNDING).select(*PAIR).distinct()
+        )
+
+    def neighbours(self, members: DataFrame, pairs: DataFrame) -> DataFrame:
+        """The best pages for each of ``members``, given scored pairs of different vectors."""
+        best = _best(pairs.union(self.twins()), "vector", "other", self._count + 1).drop("position")
+        named = self._first_members.selectExpr("vector AS other", "id AS neighbour_id")
+        offers = skew_join(best, named, ["other"], ["vector"], sample_from=pairs)
+        found = skew_join(members, offers, ["vector"], ["id"]).where("id != neighbour_id")
+        return _best(found, "id", "neighbour_id", self._count).select(
+            "id", "position", "neighbour_id", "cosine_similarity"
+        )
 
 
 def nearest_pages(
-    pages: DataFrame, count: int = 5, champions: int = 64, shortlist: int = 30
+    pages: DataFrame, count: int = 5, champions: int = 64, quality: float = 0.95, probes: int = 256
 ) -> DataFrame:
     """Up to ``count`` close pages for each page, with their exact ``cosine_similarity``.
 
-    The search uses champion lists: for each term, the ``champions`` pages in which it weighs most.
-    A page meets the champions of its own terms, so the work is linear in the text even for a term
-    on every page. Its ``shortlist`` best matches are then scored on all their terms. Larger values
-    of both bring the result closer to the exact one.
+    Every page that has a neighbour at `CLOSE` or above gets one. Champion lists start at the length
+    ``champions`` and grow until they give ``probes`` random pages at least the share ``quality`` of
+    the summed cosines of their true neighbours. At their longest, they are an exact search.
     """
-    vectors = materialize(
-        pages.where(F.exists("token_clean", lambda token: token != ""))
-        .select("id", count_terms("token_clean").alias("counts"))
-        .withColumn("square", squared_norm("counts"))
-    )
-    others = vectors.toDF("neighbour_id", "neighbour_counts", "neighbour_square")
-    candidates = spread(materialize(_shortlist(vectors, champions, max(shortlist, count))), "id")
-    dot = dot_product(F.col("counts"), F.col("neighbour_counts"), F.col("shared"))
-    scored = (
-        skew_join(candidates.join(vectors, "id"), others, ["neighbour_id"], ["id"])
-        .withColumn("shared", shared_terms("counts", "neighbour_counts"))
-        .select(
-            "id",
-            "neighbour_id",
-            cosine(dot, F.col("square"), F.col("neighbour_square")).alias("cosine_similarity"),
-        )
-    )
-    order = [F.round("cosine_similarity", TIE_DECIMALS).desc(), "neighbour_id"]
-    return top_per_group(scored, ["id"], order, count).select(
-        "id", "position", "neighbour_id", "cosine_similarity"
-    )
+    if not 0 <= quality < 1:
+        raise ValueError("quality must be at least 0 and below 1")
+    vectors = _Vectors(pages, count)
+    probed = materialize(vectors.members.orderBy(F.xxhash64("id")).limit(probes))
+    probe_postings = materialize(vectors.postings.join(probed, "vector", "left_semi"))
+
+    def found_for_probes(postings: DataFrame, shortlist: int) -> float:
+        found = vectors.neighbours(probed, vectors.search(probe_postings, postings, shortlist))
+        return found.agg(F.sum("cosine_similarity")).first()[0] or 0.0
+
+    wanted = quality * found_for_probes(vectors.postings, count)
+    while True:
+        lists, shortlist = vectors.champions(champions), max(champions // 2, count)
+        if found_for_probes(lists, shortlist) >= wanted:
+            break
+        champions *= 4
+    pairs = vectors.search(vectors.postings, lists, shortlist)
+    satisfied = pairs.union(vectors.twins()).where(F.col("cosine_similarity") >= CLOSE)
+    further = vectors.close_pairs(satisfied.select("vector")).join(pairs, PAIR, "left_anti")
+    return vectors.neighbours(vectors.members, pairs.union(further))

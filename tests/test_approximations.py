@@ -1,9 +1,12 @@
 """Approximate joins and sketches stay within their stated error."""
 
+import random
+
 import numpy as np
 import pytest
 
 from linkstrata.operators.near_duplicates import MISS_RATE, banding, similar_pages
+from linkstrata.operators.nearest_pages import nearest_pages
 from linkstrata.queries import similarity, text
 from linkstrata.sources.tables import read_page_snapshots
 from tests import brute_force
@@ -43,6 +46,12 @@ def test_similar_pages_within_each_year(spark, data_dir):
     assert all((year, b, a) in found for year, a, b in found)
 
 
+def test_tiling_loses_no_similar_pair(spark, odd_dir, request):
+    plain = set(similarity.similar_page_pairs(spark, odd_dir).collect())
+    request.getfixturevalue("large_plans")
+    assert sorted(similarity.similar_page_pairs(spark, odd_dir).collect()) == sorted(plain)
+
+
 def test_similar_pages_across_years(spark, data_dir):
     years = brute_force.graphs(data_dir)
     exact = _close_pairs(years[2010], years[2018], 0.5)
@@ -86,6 +95,21 @@ def test_nearest_pages_are_nearly_the_best(spark, data_dir):
     assert len(matched) >= 0.95 * (cosines.max(axis=1) >= 0.9).sum()
 
 
+@pytest.mark.parametrize(("champions", "quality"), [(64, 0.95), (1, 0.0)])
+def test_pages_of_common_words_find_their_twins(spark, tmp_path, champions, quality):
+    chance, words = random.Random(1), [f"w{number}" for number in range(300)]
+    texts = [chance.choices(words, k=chance.randint(8, 40)) for _ in range(3000)]
+    texts += [text + chance.choices(words, k=number % 2) for number, text in enumerate(texts)]
+    rows = [snapshot_row(page, str(page), 2001, text) for page, text in enumerate(texts)]
+    pages = read_page_snapshots(spark, write_tables(tmp_path, page_snapshots=rows))
+    found = nearest_pages(pages, champions=champions, quality=quality).collect()
+    vectors = brute_force.unit_vectors(texts).astype(np.float32)
+    best = np.partition(vectors @ vectors.T, (-6, -2, -1))[:, -6:-1]
+    matched = {row.id for row in found if row.cosine_similarity >= 0.9}
+    assert matched >= set(np.flatnonzero(best[:, -1] > 0.9001))
+    assert sum(row.cosine_similarity for row in found) >= (quality - 0.05) * best.sum()
+
+
 def test_similarity_quantiles_are_within_one_percent_of_rank(spark, data_dir):
     values = {
         year: np.array(
