@@ -11,7 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from linkstrata.operators.history import DEFAULT_YEARS, YearRange
 from linkstrata.operators.text_features import VOCABULARY_SIZE
 from linkstrata.plans.graph_job import run_both_jobs, run_graph_job
-from linkstrata.plans.snapshot_job import SnapshotBuild, convert_export, run_snapshot_job
+from linkstrata.plans.snapshot_job import (
+    SnapshotBuild,
+    convert_export,
+    read_snapshots,
+    run_snapshot_job,
+)
 from linkstrata.runtime.session import build_session
 from linkstrata.sources.dump import read_export_files
 from linkstrata.sources.tables import SCHEMAS, stop_word_list
@@ -67,7 +72,7 @@ def _revisions(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _graph(spark: SparkSession, args: argparse.Namespace) -> int:
     """Build the scored link graph, reports, exports and ranks from stored snapshots."""
-    run_graph_job(spark.read.parquet(args.input), args.output, args.overwrite)
+    run_graph_job(read_snapshots(spark, args.input), args.output, args.overwrite)
     return 0
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkstrata.functions.markup import wiki_links
@@ -15,7 +15,7 @@ from linkstrata.operators.text_features import (
     term_vectors,
     with_text_features,
 )
-from linkstrata.runtime.files import save_mode
+from linkstrata.runtime.files import Location, save_mode
 from linkstrata.runtime.scratch import materialize, materialize_measuring
 from linkstrata.runtime.skew import spread
 from linkstrata.sources.dump import accepted_pages, parse_pages, rejected_pages
@@ -26,6 +26,7 @@ SNAPSHOT_SCHEMA = (
     "term_counts map<string, int>, connected_pages array<string>, revision_date date, "
     "revision_year int"
 )
+OUTDATED_MARKER = "_OUTDATED"
 
 
 class SnapshotBuild(NamedTuple):
@@ -35,6 +36,13 @@ class SnapshotBuild(NamedTuple):
     duplicate_titles: int
 
 
+def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
+    """Stored snapshots, unless a later run that was to replace them stopped at the title check."""
+    if Location(spark, f"{path}/{OUTDATED_MARKER}").exists():
+        raise ValueError(f"{path} is outdated: the last run found duplicate titles")
+    return spark.read.parquet(path)
+
+
 def scan_export(records: DataFrame, output: str, mode: str = "errorifexists") -> DataFrame:
     """Parse all records once, writing the unreadable ones to ``<output>/quarantine``."""
     parsed = materialize(parse_pages(spread(records, "record_id")))
@@ -75,8 +83,9 @@ def run_snapshot_job(
     """Build ``<output>/snapshots`` from ``(record_id, file_name, page_xml)`` records.
 
     Also writes ``quarantine``, ``duplicate_titles``, ``revisions_per_year`` and ``vocabulary``. If
-    titles clash, links would be ambiguous, and the job stops after reporting them. Only the
-    vocabulary reads every text; features are derived for year-end edits before they are carried on.
+    titles clash, links would be ambiguous, and the job stops after reporting them and marking any
+    earlier snapshots as outdated. Only the vocabulary reads every text; features are derived for
+    year-end edits before they are carried on.
     """
     spark = records.sparkSession
     mode = save_mode(spark, output, overwrite)
@@ -88,6 +97,8 @@ def run_snapshot_job(
     )
     write_csv(duplicates, f"{output}/duplicate_titles", header=False, mode=mode)
     if duplicate_count:
+        if Location(spark, f"{output}/snapshots").exists():
+            Location(spark, f"{output}/snapshots/{OUTDATED_MARKER}").touch()
         return SnapshotBuild(nothing, duplicate_count)
 
     revisions = history.explode_revisions(pages)

@@ -22,22 +22,35 @@ SPACE_AND_COMMENTS = r"\s*+(?><!--(?s:.*?)-->\s*+)*+"
 PAGE_START = rf"\A{SPACE_AND_COMMENTS}<page[\s/>]"
 PAGE_END = rf"(</page\s*+>|<page(\s[^<>]*)?/>){SPACE_AND_COMMENTS}\z"
 INTEGER = r"\A\s*[+-]?\d+\s*\z"
+RECORD_BOUNDARY = r"(?<=</page>)|(?=<page[\s/])"
+PAGE_CONTENT = r"</?(page|title|ns|id|revision)[\s/>]|\A\s*+<\w*+\z"
+# Spark's parser ignores the case of names. Doubling the name of a tag that differs from a known one
+# in case only makes it unknown. CDATA sections are matched first, and so stay as they are.
+KNOWN_TAG = r"(?:page|id|title|revision|timestamp|text)(?=[\s/>])"
+OTHER_CASE = rf"<(?:(!\[CDATA\[(?s:.*?)\]\]>)|(/?)(?!{KNOWN_TAG})((?i){KNOWN_TAG}))"
 
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     """Cut export files into ``(record_id, file_name, page_xml)`` records.
 
-    The closing page tag serves as line separator, so many tasks share one large file and a broken
-    page cannot affect the next. Record ids are unique but not consecutive.
+    The opening page tag serves as line separator, so many tasks share one large file. A record ends
+    at its closing tag or at the next page, whichever comes first. No closing tag is ever added, so
+    an unclosed or cut-off page is malformed and costs only itself. Record ids are unique but not
+    consecutive.
     """
-    start = F.regexp_instr("value", F.lit(r"<page[\s>]"))
+    piece = F.col("piece")
+    opening = F.when(F.col("place") == 0, "<page>").otherwise("")
     return (
-        spark.read.text(path, lineSep="</page>")
-        .where(start > 0)
+        spark.read.text(path, lineSep="<page>")
+        .select(
+            "_metadata.file_name",
+            F.posexplode(F.split("value", RECORD_BOUNDARY)).alias("place", "piece"),
+        )
+        .where(piece.rlike(PAGE_CONTENT))
         .select(
             F.monotonically_increasing_id().alias("record_id"),
-            F.col("_metadata.file_name").alias("file_name"),
-            F.concat(F.substr("value", start), F.lit("</page>")).alias("page_xml"),
+            "file_name",
+            F.concat(opening, piece).alias("page_xml"),
         )
     )
 
@@ -81,7 +94,8 @@ def parse_pages(records: DataFrame) -> DataFrame:
     Readable records get ``id``, ``title`` and a ``revision`` list; the others keep ``page_xml``.
     """
     xml, envelope = F.col("xml"), F.col("envelope")
-    wrapped = F.concat(F.lit("<record>"), xml, F.lit("<complete>yes</complete></record>"))
+    exact = F.regexp_replace(xml, OTHER_CASE, "<$1$2$3$3")
+    wrapped = F.concat(F.lit("<record>"), exact, F.lit("<complete>yes</complete></record>"))
     page = F.get(envelope["page"], 0)
     revisions = F.coalesce(F.transform(page["revision"], _typed_revision), F.array())
     is_ok = F.col("status") == "ok"

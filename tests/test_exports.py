@@ -7,9 +7,10 @@ from xml.etree import ElementTree
 import pytest
 
 from linkstrata.plans.graph_job import run_both_jobs, run_graph_job
+from linkstrata.plans.snapshot_job import read_snapshots, run_snapshot_job
 from linkstrata.queries import exports, graph_outputs, streams
 from linkstrata.sources.dump import parse_pages, read_export_files
-from linkstrata.sources.tables import read_page_snapshots, read_stop_words, read_table
+from linkstrata.sources.tables import SCHEMAS, read_page_snapshots, read_stop_words, read_table
 from tests import brute_force
 from tests.compare import assert_same_rows
 from tests.odd_wiki import page_xml, write_tables
@@ -97,6 +98,52 @@ def test_one_export_file_is_split_between_tasks(spark, tmp_path):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+def test_broken_page_in_a_file_costs_only_itself(spark, tmp_path):
+    edits = [(number, "2001-01-01T00:00:00Z", "text") for number in range(3)]
+    pages = [page_xml(number, f"Page {number}", *edits) for number in range(8)]
+    # Damage made up for the test: a lost closing tag, a lost opening tag, and a file cut short.
+    pages[1] = pages[1].removesuffix("</page>")
+    pages[3] = pages[3].removeprefix("<page>")
+    pages[5] = pages[5].replace("<page>", '<page lang="en">')
+    pages[7] = "".join(pages[7].partition("</revision>")[:2])
+    (tmp_path / "export.xml").write_text("<mediawiki>\n" + "\n".join(pages))
+    parsed = parse_pages(read_export_files(spark, str(tmp_path)))
+    assert_same_rows(
+        parsed.selectExpr("status", "id", "array_size(revision)"),
+        [("ok", number, 3) for number in (0, 2, 4, 5, 6)] + [("malformed", None, None)] * 3,
+    )
+
+
+def test_tags_in_another_case_are_other_elements(spark):
+    cases = {
+        "<page><title>A</title><id>1</id><ID>9</ID><Revision/></page>": ("ok", 1, "A", []),
+        "<page><title><![CDATA[<ID>]]></title><id>2</id></page>": ("ok", 2, "<ID>", []),
+        "<page><TITLE>A</TITLE><ID>9</ID></page>": ("bad_id", None, None, None),
+        "<page><Title>A</Title><id>3</id></page>": ("no_title", None, None, None),
+        "<page><title>A</title><id>4</ID></page>": ("malformed", None, None, None),
+    }
+    records = spark.createDataFrame([(0, "file", xml) for xml in cases], SCHEMAS["dump_pages"])
+    assert_same_rows(
+        parse_pages(records).select("status", "id", "title", "revision"), cases.values()
+    )
+
+
+def test_failed_title_check_marks_earlier_snapshots_as_outdated(spark, tmp_path):
+    def run(*titles: str) -> None:
+        edit = (1, "2001-01-01T00:00:00Z", "text")
+        rows = [(n, "file", page_xml(n, title, edit)) for n, title in enumerate(titles)]
+        run_snapshot_job(
+            spark.createDataFrame(rows, SCHEMAS["dump_pages"]), ["a"], str(tmp_path), True
+        )
+
+    run("Rome")
+    run("Rome", "ROME")
+    with pytest.raises(ValueError, match="outdated"):
+        read_snapshots(spark, f"{tmp_path}/snapshots")
+    run("Rome", "Paris")
+    assert read_snapshots(spark, f"{tmp_path}/snapshots").count() == 2
+
+
 def test_snapshot_job(spark, data_dir, tmp_path):
     rows = brute_force.export_snapshots(data_dir)
     expected = [
