@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from linkstrata.functions.times import parse_edit_time, utc_date, utc_year
 from linkstrata.runtime.ordering import first_per_group
+from linkstrata.runtime.scratch import materialize
 
 
 class YearRange(NamedTuple):
@@ -36,6 +37,16 @@ def distinct_revisions(revisions: DataFrame) -> DataFrame:
     return revisions.dropDuplicates(["revision_id"])
 
 
+def with_repeats_cancelled(revisions: DataFrame) -> DataFrame:
+    """All rows with ``weight`` 1, and for each repeated revision a row that cancels its repeats.
+
+    Sums by weight equal those over `distinct_revisions`, but only repeated texts need a shuffle.
+    """
+    extra = revisions.groupBy("revision_id").agg((1 - F.count("*")).alias("weight"))
+    repeated = revisions.join(materialize(extra.where("weight < 0")), "revision_id")
+    return revisions.withColumn("weight", F.lit(1)).unionByName(distinct_revisions(repeated))
+
+
 def with_edit_time(revisions: DataFrame) -> DataFrame:
     """Add ``edit_time``, which is null where the raw ``timestamp`` is unusable."""
     return revisions.withColumn("edit_time", parse_edit_time("timestamp"))
@@ -72,21 +83,31 @@ def year_end_edits(edits: DataFrame, bounds: YearRange = DEFAULT_YEARS) -> DataF
     return latest_edits(in_time, ["id", "title", "edit_year"])
 
 
-def carry_forward(year_ends: DataFrame, years: Sequence[int]) -> DataFrame:
-    """Repeat each of `year_end_edits` for every one of ``years`` in which it is in force."""
-    superseded = F.lead("edit_year").over(Window.partitionBy("id", "title").orderBy("edit_year"))
+def with_successor_year(year_ends: DataFrame) -> DataFrame:
+    """Add to `year_end_edits` the year in which each is ``superseded``, if it ever is."""
+    by_year = Window.partitionBy("id", "title").orderBy("edit_year")
+    return year_ends.withColumn("superseded", F.lead("edit_year").over(by_year))
 
-    def in_force(year: Column) -> Column:
+
+def in_force(spans: DataFrame, years: Sequence[int]) -> DataFrame:
+    """Repeat each row of `with_successor_year` for those ``years`` in which it is in force."""
+
+    def covers(year: Column) -> Column:
         return (year >= F.col("edit_year")) & F.coalesce(year < F.col("superseded"), F.lit(True))
 
     all_years = F.lit(list(years)).cast("array<int>")
     return (
-        year_ends.withColumns({"superseded": superseded, "revision_date": utc_date("edit_time")})
-        .withColumn("revision_year", F.explode(F.filter(all_years, in_force)))
+        spans.withColumn("revision_date", utc_date("edit_time"))
+        .withColumn("revision_year", F.explode(F.filter(all_years, covers)))
         .drop("superseded", "edit_year")
     )
 
 
+def carry_forward(year_ends: DataFrame, years: Sequence[int]) -> DataFrame:
+    """Repeat each of `year_end_edits` for every one of ``years`` in which it is in force."""
+    return in_force(with_successor_year(year_ends), years)
+
+
 def yearly_snapshots(edits: DataFrame, bounds: YearRange = DEFAULT_YEARS) -> DataFrame:
     """Each page's state at the end of every snapshot year, for all years in one pass."""
     return carry_forward(year_end_edits(edits, bounds), snapshot_years(edits, bounds))

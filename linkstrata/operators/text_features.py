@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkstrata.functions.text import clean_text, count_terms, remove_stop_words, tokenize
@@ -30,13 +30,20 @@ def with_token_totals(documents: DataFrame) -> DataFrame:
 
 
 def fit_vocabulary(
-    documents: DataFrame, size: int = VOCABULARY_SIZE, min_documents: int = 1
+    documents: DataFrame,
+    size: int = VOCABULARY_SIZE,
+    min_documents: int = 1,
+    weight: Column | None = None,
 ) -> DataFrame:
-    """The ``size`` most frequent terms of ``term_counts``, indexed from 0, ties by code point."""
+    """The ``size`` most frequent terms of ``term_counts``, indexed from 0, ties by code point.
+
+    A row counts ``weight`` times, once by default. A negative weight takes other rows back.
+    """
+    weight = F.lit(1) if weight is None else weight
     terms = (
-        documents.select(F.explode("term_counts").alias("term", "occurrences"))
+        documents.select(weight.alias("weight"), F.explode("term_counts").alias("term", "count"))
         .groupBy("term")
-        .agg(F.sum("occurrences").alias("term_count"), F.count("*").alias("doc_count"))
+        .agg(F.expr("sum(weight * count) AS term_count"), F.sum("weight").alias("doc_count"))
         .where(F.col("doc_count") >= min_documents)
     )
     return (

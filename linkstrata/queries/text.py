@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linkstrata.functions.similarity import squared_norm
 from linkstrata.operators import sketches, terms, text_features
-from linkstrata.operators.history import distinct_revisions
+from linkstrata.operators.history import distinct_revisions, with_repeats_cancelled
 from linkstrata.runtime.scratch import materialize
 from linkstrata.runtime.skew import spread
 from linkstrata.sources.tables import read_feed, read_page_snapshots, read_stop_words, read_table
@@ -38,7 +38,9 @@ def revision_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the most frequent terms of all revisions."""
-    return text_features.fit_vocabulary(_revision_features(spark, data_dir))
+    revisions = with_repeats_cancelled(spread(read_feed(spark, data_dir), "revision_id"))
+    features = text_features.with_text_features(revisions, read_stop_words(spark, data_dir))
+    return text_features.fit_vocabulary(features, weight=F.col("weight"))
 
 
 def term_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,8 @@
 Vertices are ``(id, name)`` and edges ``(src, dst, revision_year, similarity)``.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,18 +98,21 @@ def write_gexf(
 ) -> None:
     """Write GEXF in parallel: the part files, joined in name order, are one document.
 
-    Sorting reads its input twice, so pass stored tables if they are costly to compute.
+    A union numbers its partitions, and thus the files, section by section. Nothing is sorted.
     """
     node = F.format_string('<node id="%s" label="%s" />', "id", _xml_attribute(F.col("name")))
     edge = F.format_string(
         '<edge source="%s" target="%s" label="%s" />', "src", "dst", _edge_label()
     )
-    frame = vertices.sparkSession.sql(
-        "VALUES (0, :opening), (2, :middle), (4, :closing) AS frame(section, line)",
-        args={"opening": GEXF_OPENING, "middle": GEXF_MIDDLE, "closing": GEXF_CLOSING},
-    )
-    lines = frame.union(vertices.select(F.lit(1), node)).union(edges.select(F.lit(3), edge))
-    lines.orderBy("section", "line").select("line").write.mode(mode).text(path)
+    one_row = vertices.sparkSession.range(1, numPartitions=1)
+    sections = [
+        one_row.select(F.lit(GEXF_OPENING)),
+        vertices.select(node),
+        one_row.select(F.lit(GEXF_MIDDLE)),
+        edges.select(edge),
+        one_row.select(F.lit(GEXF_CLOSING)),
+    ]
+    reduce(DataFrame.union, sections).toDF("line").write.mode(mode).text(path)
 
 
 def read_gexf(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
