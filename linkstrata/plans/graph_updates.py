@@ -1,7 +1,8 @@
 """Add to stored graph outputs without computing them again."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from linkstrata.operators.links import page_names
 from linkstrata.operators.scoring import score_edges
@@ -11,6 +12,8 @@ from linkstrata.sources.graph_files import NODE_LABEL, node_load_table
 from linkstrata.sources.keyed_table import KeyedTable
 from linkstrata.sources.reports import read_by_year, replace_years
 
+NODE_SCHEMA = "page_id long, title string, label string, action string"
+
 
 class StoredGraph:
     """Scored edges by year and edge totals per page, to which years can be added.
@@ -35,6 +38,13 @@ class StoredGraph:
         """``(id, title, edges)`` as of now; later additions do not change the returned table."""
         return self._totals.read(before=len(self._additions()))
 
+    def counts(self, in_years: Column) -> DataFrame:
+        """``(id, title, edges)`` over the stored edges of the years that meet a condition."""
+        Location(self._spark, self._edges).make_folder()
+        schema = StructType.fromDDL("id long, title string, revision_year int")
+        edges = read_by_year(self._spark, self._edges, schema).where(in_years)
+        return edges.groupBy("id", "title").agg(F.count("*").alias("edges"))
+
     def add_years(self, snapshots: DataFrame) -> list[int]:
         """Score and store those years of ``snapshots`` that are not stored yet, and return them."""
         additions = self._additions()
@@ -42,12 +52,8 @@ class StoredGraph:
         years = [year for year in Years(snapshots).values if year not in stored_years]
         if not years:
             return years
-        is_added = F.col("revision_year").isin(years)
-        scored = score_edges(snapshots.where(is_added))
-        replace_years(scored, self._edges)
-
-        added = read_by_year(self._spark, self._edges, scored.schema).where(is_added)
-        counts = added.groupBy("id", "title").agg(F.count("*").alias("edges"))
+        replace_years(score_edges(snapshots.where(F.col("revision_year").isin(years))), self._edges)
+        counts = self.counts(F.col("revision_year").isin(years))
         version = len(additions)
         self._totals.upsert(self._totals.plus(counts, version), version)
         Location(self._spark, f"{self._markers}/{','.join(map(str, years))}").touch()

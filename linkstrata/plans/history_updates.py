@@ -80,16 +80,17 @@ def write_page_states(revisions: DataFrame, path: str, bounds: YearRange = DEFAU
 
 
 def refresh_page_states(
-    path: str, revisions: DataFrame, export: DataFrame, bounds: YearRange = DEFAULT_YEARS
+    path: str, table: KeyedTable, export: DataFrame, bounds: YearRange = DEFAULT_YEARS
 ) -> DataFrame:
-    """Apply an export to the states stored from ``revisions``, and return the changed rows.
+    """Apply an export to a revision table and the states stored from it; return changed states.
 
     Only pages with a new or changed revision are computed again, unless the export opens a year
     that had no snapshot; that year is built for all pages. Only years with a changed row are
-    rewritten.
+    rewritten. The revisions are stored last, so a failed refresh can simply be run again.
     """
-    stored = read_page_states(revisions.sparkSession, path)
-    changed_edits = materialize(history.edit_sizes(revision_changes(revisions, export)))
+    stored, revisions = read_page_states(export.sparkSession, path), table.read()
+    incoming, count = materialize_measuring(revision_changes(revisions, export), F.count("*"))
+    changed_edits = materialize(history.edit_sizes(incoming))
     edits = (
         history.edit_sizes(revisions)
         .join(changed_edits, "revision_id", "left_anti")
@@ -120,4 +121,6 @@ def refresh_page_states(
         rewritten = materialize(kept.unionByName(changes.drop("action")))
         replace_years(rewritten, path)
         discard(rewritten)
+    if count:
+        table.upsert(incoming, table.next_version())
     return changes

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from linkstrata.operators import history
 from linkstrata.operators.history import DEFAULT_YEARS, YearRange
 from linkstrata.runtime.files import Location
+from linkstrata.runtime.scratch import temporarily
 from linkstrata.sources.reports import read_by_year, replace_years
 
 SCHEMA = (
@@ -45,14 +46,19 @@ class ResumableBuild:
         missing = [year for year in history.snapshot_years(edits, bounds) if year not in complete]
         if missing:
             year_ends = history.year_end_edits(edits, YearRange(missing[0], missing[-1]))
-            rows = history.carry_forward(year_ends, missing).withColumn(
-                "run_number", F.lit(run_number)
-            )
-            replace_years(rows.select(*self.schema.names), self.path)
-            for year in missing:
-                Location(self._spark, f"{self._markers}/{year}").touch()
+            with temporarily(history.with_successor_year(year_ends)) as spans:
+                for year in missing:
+                    rows = history.in_force(spans, [year]).withColumn(
+                        "run_number", F.lit(run_number)
+                    )
+                    self.write_year(year, rows.select(*self.schema.names))
         return missing
 
+    def write_year(self, year: int, rows: DataFrame) -> None:
+        """Commit one year's rows and then mark the year, so that a later failure cannot undo it."""
+        replace_years(rows, self.path)
+        Location(self._spark, f"{self._markers}/{year}").touch()
+
     def read(self) -> DataFrame:
         """The snapshots of the complete years."""
         stored = read_by_year(self._spark, self.path, self.schema)

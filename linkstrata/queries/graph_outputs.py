@@ -8,7 +8,8 @@ from linkstrata.operators.links import as_graph_edges, latest_names
 from linkstrata.operators.scoring import score_edges
 from linkstrata.operators.years import Years
 from linkstrata.plans.graph_job import run_graph_job
-from linkstrata.plans.graph_updates import StoredGraph, upsert_nodes
+from linkstrata.plans.graph_updates import NODE_SCHEMA, StoredGraph, upsert_nodes
+from linkstrata.runtime.files import Location
 from linkstrata.runtime.scratch import materialize, output_folder
 from linkstrata.sources import graph_files
 from linkstrata.sources.reports import read_csv, write_csv
@@ -49,8 +50,7 @@ def rank_text_export(spark: SparkSession, data_dir: str, output: str | None = No
 def gexf_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the graph of all years as a GEXF document for graph viewers."""
     path = output_folder(spark, "gexf_export", output)
-    vertices, edges = _scored_graph(spark, data_dir)
-    graph_files.write_gexf(vertices, materialize(edges), path)
+    graph_files.write_gexf(*_scored_graph(spark, data_dir), path)
     elements = _as_one_table(*graph_files.read_gexf(spark, path), "node")
     return elements.withColumnsRenamed({"kind": "element", "name": "label", "dst": "target"})
 
@@ -60,11 +60,12 @@ def graph_store_node_upsert(
 ) -> DataFrame:
     """Merge the pages into a graph store's nodes and write the table for its bulk loader."""
     path = f"{output_folder(spark, 'graph_store', output)}/nodes"
-    nodes = upsert_nodes(
-        read_table(spark, data_dir, "store_nodes"), read_page_snapshots(spark, data_dir)
-    )
+    stored = read_table(spark, data_dir, "store_nodes")
+    if Location(spark, path).children():
+        stored = stored.union(read_csv(spark, path, NODE_SCHEMA).select(*stored.columns))
+    nodes = materialize(upsert_nodes(stored, read_page_snapshots(spark, data_dir)))
     write_csv(nodes, path, mode="overwrite")
-    return read_csv(spark, path, nodes.schema)
+    return read_csv(spark, path, NODE_SCHEMA)
 
 
 def graph_store_edge_load(
@@ -82,18 +83,19 @@ def graph_append_year(spark: SparkSession, data_dir: str, output: str | None = N
     """Store the graph of the earlier years, add the newest, and show how the totals changed."""
     snapshots = read_page_snapshots(spark, data_dir)
     graph = StoredGraph(spark, output_folder(spark, "graph_append_year", output))
-    graph.add_years(snapshots.where(F.col("revision_year") < Years(snapshots).from_end()))
-    before = graph.totals().withColumnRenamed("edges", "edges_before")
+    year, newest = F.col("revision_year"), Years(snapshots).from_end()
+    graph.add_years(snapshots.where(year < newest))
     graph.add_years(snapshots)
+    added = graph.counts(year == newest).withColumnRenamed("edges", "edges_added")
     return (
         graph.totals()
-        .join(before, ["id", "title"], "left")
-        .fillna({"edges_before": 0})
+        .join(added, ["id", "title"], "left")
+        .fillna({"edges_added": 0})
         .select(
             "id",
             "title",
-            "edges_before",
-            (F.col("edges") - F.col("edges_before")).alias("edges_added"),
+            (F.col("edges") - F.col("edges_added")).alias("edges_before"),
+            "edges_added",
             F.col("edges").alias("edges_total"),
         )
     )

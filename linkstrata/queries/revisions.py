@@ -8,6 +8,7 @@ from linkstrata.functions.sql import register_sql_functions
 from linkstrata.functions.times import epoch_millis, millis_to_date, utc_date, utc_year
 from linkstrata.operators import audits, edit_log, history, redirects, sketches
 from linkstrata.plans import history_updates
+from linkstrata.runtime.files import Location
 from linkstrata.runtime.scratch import output_folder
 from linkstrata.runtime.skew import spread
 from linkstrata.sources.reports import publish_csv
@@ -74,11 +75,15 @@ def revision_upsert(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def snapshot_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the feed's yearly states, then correct them from the later export."""
-    path, feed = output_folder(spark, "snapshot_refresh", output), read_feed(spark, data_dir)
-    history_updates.write_page_states(feed, path)
+    """Apply the later export to stored revisions and yearly states, which start as the feed."""
+    folder = output_folder(spark, "snapshot_refresh", output)
+    path, table = f"{folder}/states", history_updates.revision_table(spark, f"{folder}/revisions")
+    if table.next_version() == 0:
+        table.upsert(history.distinct_revisions(read_feed(spark, data_dir)), version=0)
+    if not Location(spark, f"{path}/_SUCCESS").exists():
+        history_updates.write_page_states(table.read(), path)
     changes = history_updates.refresh_page_states(
-        path, feed, read_table(spark, data_dir, "history_updates")
+        path, table, read_table(spark, data_dir, "history_updates")
     )
     states = history_updates.read_page_states(spark, path).drop("revision_date")
     return history_updates.with_actions(states, changes, history_updates.STATE_KEY)

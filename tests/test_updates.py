@@ -8,11 +8,19 @@ from pyspark.sql import functions as F
 
 from linkstrata.operators.history import YearRange
 from linkstrata.plans import history_updates
-from linkstrata.plans.graph_updates import StoredGraph, upsert_nodes
+from linkstrata.plans.graph_updates import StoredGraph
 from linkstrata.plans.resumable_build import ResumableBuild
-from linkstrata.queries import graph_outputs, links_sql, revisions, revisions_sql, streams_sql
+from linkstrata.queries import (
+    graph_outputs,
+    graph_outputs_sql,
+    links_sql,
+    revisions,
+    revisions_sql,
+    streams_sql,
+)
+from linkstrata.sources import keyed_table
 from linkstrata.sources.reports import write_by_year
-from linkstrata.sources.tables import read_feed, read_page_snapshots, read_table
+from linkstrata.sources.tables import SCHEMAS, read_feed, read_page_snapshots
 from linkstrata.streaming.activity import DailyEdits, EditBursts
 from linkstrata.streaming.ingest import RevisionIngest
 from linkstrata.streaming.page_state import BacklinkCounts
@@ -50,16 +58,52 @@ def test_merging_an_export_again_changes_nothing(spark, odd_dir, tmp_path):
     assert _parquet_files(tmp_path) == files
 
 
+def test_build_that_fails_in_2010_keeps_its_earlier_years(spark, odd_dir, tmp_path):
+    class Failing(ResumableBuild):
+        def write_year(self, year, rows):
+            failure = F.raise_error(F.lit("failure made up for the test")).cast("string")
+            super().write_year(year, rows.withColumn("title", failure) if year == 2010 else rows)
+
+    build = Failing(spark, str(tmp_path))
+    with pytest.raises(Exception, match="made up for the test"):
+        build.run(read_feed(spark, odd_dir))
+    earlier = f"SELECT * FROM ({streams_sql.STREAM_YEARLY_SNAPSHOTS}) WHERE revision_year < 2010"
+    assert_matches_sql(build.read().drop("run_number"), earlier, odd_dir)
+
+
 def test_refreshing_again_changes_nothing(spark, odd_dir, tmp_path):
-    path = f"{tmp_path}/states"
-    assert_matches_sql(
-        revisions.snapshot_refresh(spark, odd_dir, path), revisions_sql.SNAPSHOT_REFRESH, odd_dir
-    )
-    files, export = _parquet_files(tmp_path), read_table(spark, odd_dir, "history_updates")
-    assert history_updates.refresh_page_states(path, read_feed(spark, odd_dir), export).count() == 0
+    first = revisions.snapshot_refresh(spark, odd_dir, str(tmp_path))
+    assert_matches_sql(first, revisions_sql.SNAPSHOT_REFRESH, odd_dir)
+    files, unchanged = _parquet_files(tmp_path), [
+        (*row[:-1], "unchanged") for row in rows_of(first)
+    ]
+    assert_same_rows(revisions.snapshot_refresh(spark, odd_dir, str(tmp_path)), unchanged)
     assert _parquet_files(tmp_path) == files
 
 
+def test_second_export_builds_on_the_first(spark, tmp_path):
+    def export(*entries):
+        nested = [(number, f"{year}-05-05T00:00:00Z", (text,)) for number, year, text in entries]
+        return spark.createDataFrame([(1, "Rome", nested)], SCHEMAS["history_updates"])
+
+    path, table = f"{tmp_path}/states", history_updates.revision_table(spark, f"{tmp_path}/table")
+    history_updates.merge_export(table, export((1, 2001, "a"), (2, 2003, "bb")))
+    history_updates.write_page_states(table.read(), path)
+    history_updates.refresh_page_states(path, table, export((3, 2001, "ccc")))
+    history_updates.refresh_page_states(path, table, export((4, 2005, "dddd"), (2, 2003, None)))
+    states = history_updates.read_page_states(spark, path)
+    assert_same_rows(
+        states.select("revision_year", "revision_id", "text_chars"),
+        [(2001, 3, 3), (2003, 2, None), (2005, 4, 4)],
+    )
+
+
+def test_appending_the_year_again_reports_the_same_split(spark, odd_dir, tmp_path):
+    for _ in range(2):
+        result = graph_outputs.graph_append_year(spark, odd_dir, str(tmp_path))
+        assert_matches_sql(result, graph_outputs_sql.GRAPH_APPEND_YEAR, odd_dir)
+
+
 def test_adding_a_year_leaves_the_others_alone_and_counts_once(spark, odd_dir, tmp_path):
     graph, snapshots = StoredGraph(spark, str(tmp_path)), read_page_snapshots(spark, odd_dir)
     graph.add_years(snapshots.where("revision_year < 2018"))
@@ -76,10 +120,11 @@ def test_adding_a_year_leaves_the_others_alone_and_counts_once(spark, odd_dir, t
 def test_graph_store_loads_can_be_repeated(spark, odd_dir, tmp_path):
     first = rows_of(graph_outputs.graph_store_edge_load(spark, odd_dir, str(tmp_path)))
     assert_same_rows(graph_outputs.graph_store_edge_load(spark, odd_dir, str(tmp_path)), first)
-    nodes = graph_outputs.graph_store_node_upsert(spark, odd_dir, str(tmp_path))
-    assert (
-        upsert_nodes(nodes, read_page_snapshots(spark, odd_dir)).where("action = 'created'").count()
-        == 0
+    nodes = rows_of(graph_outputs.graph_store_node_upsert(spark, odd_dir, str(tmp_path)))
+    assert "created" in {node[-1] for node in nodes}
+    assert_same_rows(
+        graph_outputs.graph_store_node_upsert(spark, odd_dir, str(tmp_path)),
+        [(*node[:-1], node[-1].replace("created", "matched")) for node in nodes],
     )
 
 
@@ -95,8 +140,10 @@ def test_graph_store_loads_can_be_repeated(spark, odd_dir, tmp_path):
     ],
 )
 def test_stream_survives_a_crash_between_storing_and_committing(
-    spark, odd_dir, tmp_path, job_type, arguments, sql
+    spark, odd_dir, tmp_path, monkeypatch, job_type, arguments, sql
 ):
+    monkeypatch.setattr(keyed_table, "IDS_PER_PART", 16)
+
     class Crashing(job_type):
         def store(self, batch, number):
             super().store(batch, number)
