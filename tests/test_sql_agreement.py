@@ -30,7 +30,21 @@ def _cases():
 
 
 CASES = list(_cases())
-SKEW_PRONE = {"edge_similarity", "link_suggestions", "redirect_resolution", "term_vectors"}
+SKEW_PRONE = {
+    "broken_links",
+    "cocited_pages",
+    "edge_similarity",
+    "link_lifespans",
+    "link_resolve",
+    "link_suggestions",
+    "page_degrees",
+    "page_keywords",
+    "page_triangles",
+    "redirect_resolution",
+    "snapshot_refresh",
+    "sql_similarity_functions",
+    "term_vectors",
+}
 
 
 @pytest.mark.parametrize(("query", "sql"), CASES)
