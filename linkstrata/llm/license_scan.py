@@ -23,6 +23,8 @@ from linkstrata.runtime.literals import literal_table
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 ANCHORS_PER_PHRASE = 2
+# A word that over a tenth of the files hold is an anchor only of phrases without a rarer word.
+RARE_IDF = 1 + math.log(10)
 
 
 class _Slot(NamedTuple):
@@ -82,7 +84,9 @@ def _inverse_frequencies(index: DataFrame, vocabulary: list[str]) -> dict[str, f
 
 def _anchor_postings(phrases: list[tuple[str, ...]], idf: dict[str, float]) -> Iterator[dict]:
     for phrase in phrases:
-        rarest = sorted(enumerate(phrase), key=lambda entry: -idf[entry[1]])[:ANCHORS_PER_PHRASE]
+        first, *others = sorted(enumerate(phrase), key=lambda entry: -idf[entry[1]])
+        rarest = [first, *(entry for entry in others if idf[entry[1]] >= RARE_IDF)]
+        rarest = rarest[:ANCHORS_PER_PHRASE]
         for offset, word in rarest:
             yield {"word": word, "phrase": phrase, "offset": offset, "anchors": len(rarest)}
 
