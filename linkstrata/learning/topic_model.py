@@ -1,90 +1,123 @@
-"""Latent topics of the wiki and their share of its text over the years."""
+"""Latent topics of the wiki and their share of its text over the years.
 
-import numpy as np
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+The model is probabilistic latent semantic analysis (Hofmann, 1999), fitted by tempered EM. Its
+state is one table of expected counts, with a row per term and per text and a column per topic. No
+term or text is left out, and only one total per topic is collected.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkstrata.functions.text import digest
-from linkstrata.runtime.scratch import materialize, materialize_measuring
-from linkstrata.runtime.skew import spread
+from linkstrata.operators.terms import postings
+from linkstrata.runtime.ordering import top_per_group
+from linkstrata.runtime.scratch import discard, materialize, materialize_measuring
+from linkstrata.runtime.skew import SaltedTable, spread
 
-TRENDS_SCHEMA = (
-    "revision_year int, topic_id int, top_terms string, share double, share_change double, "
-    "leading_pages long"
-)
-MINI_BATCH_TEXTS = 4096
+# Each text's leanings are damped by this power at first, so that chance does not settle the topics.
+FIRST_POWER = 0.5
+NAME_TERMS = 8
 
 
 def _distinct_texts(snapshots: DataFrame) -> DataFrame:
     """Each token list once, with its number of pages per year; most are carried over for years."""
     return (
         snapshots.groupBy(digest(F.to_json("token_clean")).alias("digest"), "revision_year")
-        .agg(F.first("token_clean").alias("tokens"), F.count("*").alias("pages"))
+        .agg(F.first("token_clean").alias("token_clean"), F.count("*").alias("pages"))
         .groupBy("digest")
         .agg(
-            F.first("tokens").alias("tokens"),
+            F.first("token_clean").alias("token_clean"),
             F.collect_list(F.struct("revision_year", "pages")).alias("uses"),
         )
+        .select(F.monotonically_increasing_id().alias("text"), "token_clean", "uses")
     )
 
 
-def _model_terms(texts: DataFrame, size: int) -> list[str]:
-    terms = texts.select(F.explode(F.array_distinct(F.array_remove("tokens", ""))).alias("term"))
-    return [
-        row.term
-        for row in terms.groupBy("term").count().orderBy(F.desc("count"), "term").take(size)
-    ]
+class _ExpectedCounts:
+    """The tokens that each topic accounts for: by ``term`` in some rows, ``text`` in others."""
+
+    def __init__(self, rows: DataFrame, topics: list[str]):
+        self._topics = topics
+        totals = (f"coalesce(sum(if(text IS NULL, {topic} + 1, NULL)), 1)" for topic in topics)
+        self.table, self._totals = materialize_measuring(rows, F.array(*map(F.expr, totals)))
+
+    def term_weights(self) -> DataFrame:
+        """``(term, weights)``: its probability under each topic, with add-one smoothing."""
+        weights = ((F.col(topic) + 1) / total for topic, total in zip(self._topics, self._totals))
+        return self.table.where("text IS NULL").select("term", F.array(*weights).alias("weights"))
+
+    def mixtures(self, power: float = 1.0) -> DataFrame:
+        """``(text, mixture)``: the share of each topic in the text, raised to a power."""
+        length = " + ".join(self._topics)
+        shares = ", ".join(f"pow({topic} / ({length}), {power}D)" for topic in self._topics)
+        return self.table.where("term IS NULL").selectExpr("text", f"array({shares}) AS mixture")
+
+    def improved(self, by_term: SaltedTable, power: float) -> "_ExpectedCounts":
+        """One EM pass: share every posting out among the topics, and add up both ways at once."""
+        odds = [f"weights[{k}] * (mixture[{k}] + 1e-6)" for k in range(len(self._topics))]
+        shared = (
+            by_term.join(self.term_weights())
+            .join(self.mixtures(power), "text")
+            .withColumn("scale", F.expr(f"term_count / ({' + '.join(odds)})"))
+            .withColumn("by_term", F.explode(F.lit([True, False])))
+        )
+        keys = (
+            F.expr("if(by_term, term, NULL) AS term"), F.expr("if(by_term, NULL, text) AS text")
+        )
+        sums = (F.expr(f"sum(scale * {odd}) AS {topic}") for odd, topic in zip(odds, self._topics))
+        return _ExpectedCounts(shared.groupBy(*keys).agg(*sums), self._topics)
+
+
+def _fit(texts: DataFrame, topic_count: int, passes: int, seed: int) -> _ExpectedCounts:
+    topics = [f"topic_{number}" for number in range(topic_count)]
 
+    def at_random(topic: str) -> Column:
+        draw = F.pmod(F.xxhash64("term", F.lit(topic), F.lit(seed)), F.lit(1000)) + 1
+        return (F.sum("term_count") * -F.log(draw / 1001) / topic_count).alias(topic)
 
-def _topic_names(weights: np.ndarray, terms: list[str], length: int = 8) -> list[str]:
+    entries = materialize(postings(spread(texts, "text"), "text"))
+    terms = entries.groupBy("term").agg(*map(at_random, topics))
+    undecided = texts.select("text", *(F.lit(1.0).alias(topic) for topic in topics))
+    counts = _ExpectedCounts(terms.unionByName(undecided, allowMissingColumns=True), topics)
+    with SaltedTable(entries, ["term"], ["text"]).kept_in_place() as by_term:
+        for done in range(passes):
+            outdated = counts
+            counts = counts.improved(by_term, min(1.0, FIRST_POWER + 0.7 * done / passes))
+            discard(outdated.table)
+    discard(entries)
+    return counts
+
+
+def _topic_names(term_weights: DataFrame) -> DataFrame:
     """Name each topic by the terms that set it apart, and not by those common to all topics."""
-    in_topic = weights / weights.sum(axis=0)
-    distinction = in_topic * np.log(in_topic / in_topic.mean(axis=1, keepdims=True))
-    return [" ".join(terms[i] for i in np.argsort(-topic)[:length]) for topic in distinction.T]
+    mean = F.aggregate("weights", F.lit(0.0), lambda a, b: a + b) / F.size("weights")
+    terms = term_weights.select(
+        "term", mean.alias("mean"), F.posexplode("weights").alias("topic_id", "weight")
+    )
+    distinction = F.col("weight") * F.log(F.col("weight") / F.col("mean"))
+    in_order = F.sort_array(F.collect_list(F.struct("position", "term")))["term"]
+    return (
+        top_per_group(terms, ["topic_id"], [distinction.desc(), "term"], NAME_TERMS)
+        .groupBy("topic_id")
+        .agg(F.array_join(in_order, " ").alias("top_terms"))
+    )
 
 
 def topic_trends(
-    snapshots: DataFrame,
-    topics: int = 8,
-    vocabulary_size: int = 8192,
-    updates: int = 20,
-    seed: int = 0,
+    snapshots: DataFrame, topics: int = 8, passes: int = 24, seed: int = 0
 ) -> DataFrame:
-    """Fit one online LDA model to all years and follow each topic through them.
+    """Fit one model to all terms and texts of all years, and follow each topic through the years.
 
-    ``share`` is the topic's mean weight over the year's pages that hold a modelled term,
-    ``share_change`` its change since the snapshot before, and ``leading_pages`` the number of pages
-    on which it is the strongest. The model has ``topics * vocabulary_size`` numbers.
+    ``share`` is the topic's mean weight over the year's pages that hold a term, ``share_change``
+    its change since the snapshot before, and ``leading_pages`` the number of pages on which it is
+    the strongest.
     """
-    texts, text_count = materialize_measuring(_distinct_texts(snapshots), F.count("*"))
-    terms = _model_terms(texts, vocabulary_size)
-    if not terms:
-        return snapshots.sparkSession.createDataFrame([], TRENDS_SCHEMA)
-    vectorizer = CountVectorizerModel.from_vocabulary(
-        terms, inputCol="tokens", outputCol="features"
-    )
-    vectors = materialize(vectorizer.transform(spread(texts, "digest")).select("uses", "features"))
-    model = LDA(
-        k=topics,
-        maxIter=updates,
-        seed=seed,
-        learningOffset=1.0,
-        subsamplingRate=min(1.0, max(1 / updates, MINI_BATCH_TEXTS / text_count)),
-    ).fit(vectors)
-    top_terms = F.lit(_topic_names(model.topicsMatrix().toArray(), terms))
-
+    texts = materialize(_distinct_texts(snapshots))
+    counts = _fit(texts, topics, passes, seed)
     share_before = F.lag("share").over(Window.partitionBy("topic_id").orderBy("revision_year"))
-    mixtures = materialize(
-        model.transform(vectors).select(
-            "uses", vector_to_array("topicDistribution").alias("mixture")
-        )
-    )
     leads = F.col("topic_id") == F.array_position("mixture", F.array_max("mixture")) - 1
     return (
-        mixtures.where(F.array_max("mixture") > 0)
+        texts.join(counts.mixtures(), "text")
         .select("mixture", F.inline("uses"))
         .select("*", F.posexplode("mixture").alias("topic_id", "weight"))
         .groupBy("revision_year", "topic_id")
@@ -92,10 +125,11 @@ def topic_trends(
             (F.sum(F.col("weight") * F.col("pages")) / F.sum("pages")).alias("share"),
             F.sum(F.when(leads, F.col("pages")).otherwise(0)).alias("leading_pages"),
         )
+        .join(F.broadcast(_topic_names(counts.term_weights())), "topic_id")
         .select(
             "revision_year",
             "topic_id",
-            F.get(top_terms, "topic_id").alias("top_terms"),
+            "top_terms",
             "share",
             (F.col("share") - share_before).alias("share_change"),
             "leading_pages",

@@ -6,8 +6,11 @@ from collections import Counter, defaultdict
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from linkstrata.learning.link_models import predict_new_links
 from linkstrata.queries import models
+from linkstrata.sources.tables import read_page_snapshots
 from tests import brute_force
 from tests.compare import assert_same_rows
 from tests.odd_wiki import snapshot_row, write_tables
@@ -158,6 +161,35 @@ def test_topic_trends_follow_a_planted_shift(spark, tmp_path):
     assert sea.tolist() == pytest.approx([0.2, 0.8], abs=0.05)
 
 
+def test_topic_of_the_rarest_terms_is_found(spark, tmp_path):
+    common = [[f"common{term}" for term in range(page % 3, 9000, 3)] for page in range(15)]
+    rare = [[f"rare{term}" for term in range(30)] * 100 + [f"own{page}"] for page in range(3)]
+    rows = [
+        snapshot_row(page, str(page), 2001, tokens) for page, tokens in enumerate(common + rare)
+    ]
+    trends = models.topic_trends(spark, write_tables(tmp_path, page_snapshots=rows)).collect()
+    planted = [row for row in trends if row.top_terms.startswith("rare")]
+    assert sum(row.share for row in planted) == pytest.approx(3 / 18, abs=0.01)
+    assert sum(row.leading_pages for row in trends) == 18
+
+
+def test_newest_year_has_no_influence_on_link_scores(spark, odd_dir):
+    snapshots = read_page_snapshots(spark, odd_dir)
+    is_newest = F.col("revision_year") == 2018
+    replacements = {
+        "connected_pages": ["Page 1", "Page 2"], "token_clean": ["w1"], "revision_id": -1
+    }
+    altered = snapshots.withColumns(
+        {
+            name: F.when(is_newest, F.lit(new)).otherwise(F.col(name))
+            for name, new in replacements.items()
+        }
+    )
+    given, changed = (predict_new_links(table).toArrow() for table in (snapshots, altered))
+    assert_same_rows(given.drop_columns("became_link"), changed.drop_columns("became_link"), 1e-6)
+    assert sum(given["became_link"].to_pylist()) != sum(changed["became_link"].to_pylist())
+
+
 def test_embeddings_single_out_the_page_that_changed_sides(spark, tmp_path):
     rows = []
     for year in (2001, 2003):
