@@ -18,7 +18,7 @@ from linkstrata.llm.ragged import Ragged, ranges
 from linkstrata.runtime.scratch import discard
 
 BLOCK_SHINGLES = 1 << 18
-BLOCK_TEXTS = 512
+BLOCK_TEXTS = 128
 
 
 def _shared_postings(postings: DataFrame) -> DataFrame:
