@@ -45,18 +45,19 @@ class _Splits:
         heaviest = hot.orderBy(F.desc("_rows")).select("_key", "_parts").take(MAX_BROADCAST_KEYS)
         self._heaviest = [row.asDict(recursive=True) for row in heaviest]
         overflows = len(heaviest) == MAX_BROADCAST_KEYS
-        self._others = materialize(hot.selectExpr("_key", "_parts AS _more")) if overflows else None
+        self._others = materialize(hot.select("_key", "_parts")) if overflows else None
 
     def _with_parts(self, rows: DataFrame, split_by: Sequence[str]) -> DataFrame:
         fields = "_key: long, _parts: struct<left: long, right: long>"
-        heaviest = literal_table(rows.sparkSession, self._heaviest, fields)
-        rows = rows.withColumn("_key", F.xxhash64(*self._keys)).join(heaviest, "_key", "left")
+        key = f"_hash_of_{'_'.join(self._keys)}"
+        heaviest = literal_table(rows.sparkSession, self._heaviest, fields).toDF(key, "_parts")
+        rows = rows.withColumn(key, F.xxhash64(*self._keys)).join(heaviest, key, "left")
         if self._others is not None:
-            bypass = F.when(F.col("_parts").isNotNull(), F.xxhash64("_key", *split_by))
-            rows = rows.withColumn("_key", F.coalesce(bypass, "_key"))
-            rows = rows.join(self._others, "_key", "left")
+            bypass = F.when(F.col("_parts").isNotNull(), F.xxhash64(key, *split_by))
+            rows = rows.withColumn(key, F.coalesce(bypass, key))
+            rows = rows.join(self._others.toDF(key, "_more"), key, "left")
             rows = rows.withColumn("_parts", F.coalesce("_parts", "_more"))
-        return rows.drop("_key", "_more")
+        return rows.drop(key, "_more")
 
     def _tiled(self, rows: DataFrame, own: str, other: str, split_by: Sequence[str]) -> DataFrame:
         """Put each row in one part of its own side, and repeat it for every part of the other."""
