@@ -14,6 +14,8 @@ from linkstrata.llm.components import least_connected
 from linkstrata.llm.frames import balanced_join, store, whole_rows
 from linkstrata.runtime.ordering import first_per_group
 
+TILE = ("low_block", "high_block")
+
 # Given a tile sorted by block, yields a row, the rows that it links with, and their similarities.
 LinkFinder = Callable[[pa.Table], Iterator[tuple[int, np.ndarray, np.ndarray]]]
 
@@ -92,7 +94,8 @@ class SimilarTexts:
             return summarise(tile.sort_by("block"), find_links)
 
         tiles = self.tiles.withColumn("text_id", F.col("text_id").cast("long"))
-        return tiles.groupBy("low_block", "high_block").applyInArrow(verify, schema)
+        # Tiles differ much in size. Ranges give each task equally many rows, unlike hashing.
+        return tiles.repartitionByRange(*TILE).groupBy(*TILE).applyInArrow(verify, schema)
 
     def pairs(self) -> DataFrame:
         """``(id_a, id_b, jaccard)``: every link between different texts, by ``text_id``, once."""
