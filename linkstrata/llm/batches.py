@@ -6,10 +6,22 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 2 << 20
+BATCH_BYTES = 4 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_arrow_batches() -> None:
+    """Give the session small Arrow batches, unless its owner has chosen a size.
+
+    Each task holds several copies of a batch outside the Java heap, and the default is 64 MB.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, BATCH_BYTES)
 
 
 def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
@@ -30,6 +42,7 @@ def sliced_function(
         for batch in batches:
             yield from map(compute, slices(batch, limit))
 
+    limit_arrow_batches()
     return F.arrow_udf(over_batches, result_type)
 
 

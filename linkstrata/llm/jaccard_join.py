@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkstrata.llm.batches import readable
+from linkstrata.llm.batches import limit_arrow_batches, readable
 from linkstrata.llm.frames import store
 from linkstrata.llm.ragged import Ragged, as_lists, find_sorted
 from linkstrata.llm.similar_texts import SimilarTexts, exact_threshold, group_copies, text_digest
@@ -49,6 +49,7 @@ def _sharded_texts(docs: DataFrame, shards: int) -> DataFrame:
         for batch in batches:
             yield pa.record_batch({"text": batch["text"].unique()})
 
+    limit_arrow_batches()
     return (
         docs.select(readable("text").alias("text"))
         .mapInArrow(distinct_per_batch, "text string")
