@@ -75,8 +75,8 @@ def assign_tiles(postings: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def tile_rows(visitors: DataFrame) -> DataFrame:
-    """Repeat each row for every ``(low_block, high_block)`` tile that its text takes part in."""
-    return (
+    """Store each row once for every ``(low_block, high_block)`` tile that its text is part of."""
+    return store(
         visitors.withColumn("partner", F.explode("partner_blocks"))
         .withColumn("low_block", F.least("block", "partner"))
         .withColumn("high_block", F.greatest("block", "partner"))
