@@ -64,11 +64,8 @@ def core_numbers(pages: DataFrame, links: DataFrame) -> DataFrame:
         holds_final_rows = False
         while years:
             outdated, years_before = state, years
-            state, years = materialize_measuring(
-                _pass_on_changes(
-                    graph, state.where(F.col("revision_year").isin(years))
-                ), changing_years
-            )
+            active = state.where(F.col("revision_year").isin(years))
+            state, years = materialize_measuring(_pass_on_changes(graph, active), changing_years)
             if not holds_final_rows:
                 discard(outdated)
             finished = set(years_before) - set(years or ())

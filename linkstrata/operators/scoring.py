@@ -86,11 +86,8 @@ def _with_content(snapshots: DataFrame) -> DataFrame:
 
 def content_edges(snapshots: DataFrame) -> DataFrame:
     """Every edge with its ``smaller`` and ``larger`` content, and the latter's ``entries``."""
-    pages = _with_content(snapshots).select(
-        "revision_year", "id", "title", "connected_pages", F.struct(
-            "entries", "content"
-        ).alias("end")
-    )
+    end = F.struct("entries", "content").alias("end")
+    pages = _with_content(snapshots).select("revision_year", "id", "title", "connected_pages", end)
     smaller, larger = F.least("end", "end_linked"), F.greatest("end", "end_linked")
     return resolve_edges(materialize(pages), "end").select(
         *EDGE_COLUMNS,
