@@ -178,9 +178,9 @@ def scan_licenses(
     index = store(_index_files(docs, vocabulary))
     idf = _inverse_frequencies(index, vocabulary)
     anchors = literal_table(
-        spark, _anchor_postings(
-            phrases, idf
-        ), "word: string, phrase: array<string>, offset: int, anchors: int"
+        spark,
+        _anchor_postings(phrases, idf),
+        "word: string, phrase: array<string>, offset: int, anchors: int",
     )
     slots = literal_table(
         spark,

@@ -25,9 +25,8 @@ _ARROW_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64(), "kind
 def _snippets(text: str) -> Iterable[str]:
     """Each rule match with the words around it, if the rules can label all of that."""
     for start, end, _ in rule_spans(text):
-        before, after = text[max(start - SNIPPET_MARGIN, 0) : start], text[
-            end : end + SNIPPET_MARGIN
-        ]
+        before = text[max(start - SNIPPET_MARGIN, 0) : start]
+        after = text[end : end + SNIPPET_MARGIN]
         if end - start <= 2 * SNIPPET_MARGIN and not re.search(TRIGGER, f"{before} {after}"):
             yield before + text[start:end] + after
 
@@ -49,9 +48,10 @@ def _corpus_snippets(docs: DataFrame, count: int) -> list[str]:
 
 
 def fit_pii_model(
-    docs: DataFrame, annotated: Sequence[
-        Example
-    ] = (), max_snippets: int = 500, invented: int = 4000
+    docs: DataFrame,
+    annotated: Sequence[Example] = (),
+    max_snippets: int = 500,
+    invented: int = 4000,
 ) -> SemiCrf:
     """Train the span model without needing annotations, though short ``annotated`` texts help.
 

@@ -149,11 +149,8 @@ class UnigramModel:
         return Ragged(pieces.values, per_text).to_arrow()
 
     def decode_batch(self, id_lists: pa.Array) -> pa.Array:
-        ids = Ragged(
-            id_lists.flatten().fill_null(-1).to_numpy(), id_lists.value_lengths().fill_null(
-                0
-            ).to_numpy()
-        )
+        lengths = id_lists.value_lengths().fill_null(0).to_numpy()
+        ids = Ragged(id_lists.flatten().fill_null(-1).to_numpy(), lengths)
         known = (ids.values >= 0) & (ids.values < self._no_piece)
         spelled = self._surfaces.take(np.where(known, ids.values, self._no_piece))
         encoded = Ragged(spelled.values, ids.sums(spelled.lengths))

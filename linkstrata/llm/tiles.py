@@ -104,9 +104,8 @@ def first_shared_keys(
         own = slice(keys.offsets[row], keys.offsets[row + 1])
         matches = Ragged(ranges(first[own], earlier[own]), earlier[own])
         partners, at = np.unique(holder[matches.values], return_index=True)
-        yield row, partners, matches.owners_of(at), order[
-            matches.values[at]
-        ] - keys.offsets[partners]
+        partner_places = order[matches.values[at]] - keys.offsets[partners]
+        yield row, partners, matches.owners_of(at), partner_places
 
 
 class Overlaps:

@@ -83,10 +83,8 @@ class PreTokenizer:
             return self._slowly(text)
         characters = set(text)
         for character in characters - self._tried:
-            probe = character.join("q0!q")
-            if unicodedata.category(character) == "Cn" or self._quickly(probe) != self._slowly(
-                probe
-            ):
+            probe, unassigned = character.join("q0!q"), unicodedata.category(character) == "Cn"
+            if unassigned or self._quickly(probe) != self._slowly(probe):
                 self._disputed.add(character)
             self._tried.add(character)
         return self._quickly(text) if self._disputed.isdisjoint(characters) else self._slowly(text)

@@ -93,9 +93,8 @@ def _page_heads(captures: DataFrame) -> DataFrame:
     )
     is_revisit = ~F.col("page_id").eqNullSafe(F.col("response.page_id"))
     http = header_block(
-        "HTTP/1.1 200 OK", {
-            "Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": F.col("size")
-        }
+        "HTTP/1.1 200 OK",
+        {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": F.col("size")},
     )
     warc = header_block(
         "WARC/1.1",

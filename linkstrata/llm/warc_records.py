@@ -27,9 +27,9 @@ def sha1_base32(data: Column | str) -> Column:
     quarters = F.regexp_extract_all(F.sha1(data), F.lit(".{10}"), 0)
     digits = F.transform(quarters, lambda bits: F.lpad(F.conv(bits, 16, 32), 8, "0"))
     return F.translate(
-        F.array_join(
-            digits, ""
-        ), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+        F.array_join(digits, ""),
+        "0123456789ABCDEFGHIJKLMNOPQRSTUV",
+        "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
     )
 
 

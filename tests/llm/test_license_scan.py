@@ -28,9 +28,8 @@ def named_places(doc_id, text) -> tuple:
         if words[at : at + len(phrase)] == phrase
     ]
     starts, labels = [at for at, _ in places], sorted({label for _, label in places})
-    return doc_id, len(words), len(places), min(starts, default=None), max(
-        starts, default=None
-    ), ",".join(labels)
+    first, last = min(starts, default=None), max(starts, default=None)
+    return doc_id, len(words), len(places), first, last, ",".join(labels)
 
 
 def test_names_equal_a_plain_search(spark, supplied_dir, tmp_path):

@@ -43,9 +43,8 @@ def test_odd_rows_and_hot_lines_equal_brute_force(spark, large_plans):
     cleaned = without_repeated_lines(docs)
     assert cleaned.columns == docs.columns
     assert_same_rows(
-        cleaned, [
-            (row[0], text and row[1], *CLASHING_COLUMNS) for row, (_, text) in zip(expected, rows)
-        ]
+        cleaned,
+        [(row[0], text and row[1], *CLASHING_COLUMNS) for row, (_, text) in zip(expected, rows)],
     )
 
 
