@@ -1,8 +1,9 @@
 """Toxicity by multiple-instance learning (Maron and Lozano-Pérez, 1998).
 
 A document is a bag of sentences, and only the bag has a label. A logistic model scores each
-sentence from its *cues*, which are words and word beginnings. The document is toxic if any sentence
-is, so its score is their noisy-or::
+sentence from its *cues*, which are words and word beginnings. Different words with the same
+beginning add up, while a repeated word counts once. The document is toxic if any sentence is, so
+its score is their noisy-or::
 
     1 - (1 - leak) * product(1 - sentence score)
 
@@ -27,15 +28,17 @@ from linkstrata.runtime.literals import literal_table
 from linkstrata.runtime.ordering import first_per_group
 from linkstrata.runtime.scratch import discard
 
-STEM_BYTES = (4, 5, 6)
+STEM_BYTES = (4, 5, 6, 7, 8)
 SENTENCE_ENDS = b".!?\n"
 THRESHOLD = 0.3
 MAX_CUES = 20_000
-# The G statistic of a 2 x 2 table exceeds this by chance once in a thousand times.
-MIN_EVIDENCE = 10.8
+# The G statistic of a 2 x 2 table exceeds this by chance once in two hundred times.
+MIN_EVIDENCE = 7.9
 MIN_LIFT = 4
 # A normal prior on the sentence bias. Without it the bias can sink so far that no cue learns.
 BIAS_MEAN, BIAS_PRECISION = -3.0, 10.0
+# A normal prior on the weights. It favours a beginning that many insults share over one rare word.
+WEIGHT_PRECISION = 1.0
 
 _SIEVE_BITS = 20
 _VERDICT = "struct<score: double, offending: array<struct<start: long, end: long, score: double>>>"
@@ -54,7 +57,7 @@ class _Sentences:
         self.first_word = np.unique(np.searchsorted(words.starts.values, ends))
 
     def features(self) -> tuple[np.ndarray, np.ndarray]:
-        """The hashes of all words and word beginnings, and the word that each comes from."""
+        """The hashes of all words, then of their beginnings, and the word that each comes from."""
         leading = self.words.leading_bytes()
         hashes, sources = [self.words.hashes().values], [np.arange(len(leading))]
         for size in STEM_BYTES:
@@ -63,14 +66,17 @@ class _Sentences:
         return np.concatenate(hashes).view(np.int64), np.concatenate(sources)
 
     def with_cues(self, cues: np.ndarray) -> tuple[np.ndarray, Ragged]:
-        """The sentences that hold any of the ascending ``cues``, and which ones each holds."""
+        """The sentences with any of the ascending ``cues``, and their distinct words' cues."""
         hashes, sources = self.features()
         sieve, low_bits = np.zeros(1 << _SIEVE_BITS, bool), (1 << _SIEVE_BITS) - 1
         sieve[cues & low_bits] = True
         possible = np.flatnonzero(sieve[hashes & low_bits])
         cue = find_sorted(cues, hashes[possible])
-        sentence = np.searchsorted(self.first_word, sources[possible[cue >= 0]], "right") - 1
-        pairs = np.unique(sentence << 32 | cue[cue >= 0])
+        word = sources[possible[cue >= 0]]
+        sentence = np.searchsorted(self.first_word, word, "right") - 1
+        pairs, spellings = sentence << 32 | cue[cue >= 0], hashes[word]
+        order = np.lexsort((spellings, pairs))
+        pairs = pairs[order[run_starts(pairs[order]) | run_starts(spellings[order])]]
         sentences, counts = np.unique(pairs >> 32, return_counts=True)
         return sentences, Ragged(pairs.astype(np.int32), counts)
 
@@ -199,7 +205,7 @@ def _likely_cues(sample: DataFrame) -> np.ndarray:
 def _maximise_likelihood(
     bags: pa.Table, cues: np.ndarray, penalty: float, steps: int
 ) -> ToxicityModel:
-    """Projected Adam on the noisy-or likelihood. Weights stay at or above 0 under an L1 penalty.
+    """Projected Adam on the noisy-or likelihood. Weights stay at or above 0 in an elastic net.
 
     Once one cue explains a document, the other words of that document stop gaining weight.
     """
@@ -216,7 +222,8 @@ def _maximise_likelihood(
         total = _softplus(leak) + np.bincount(bag_of, _softplus(logits), len(bags))
         by_total = share * np.where(toxic, np.exp(-total) / np.expm1(-total), 1.0)
         by_logit = by_total[bag_of] * _sigmoid(logits)
-        by_weight = np.bincount(held.values, by_logit[sentence_of], len(cues)) + penalty
+        by_prior = penalty + WEIGHT_PRECISION * weights
+        by_weight = np.bincount(held.values, by_logit[sentence_of], len(cues)) + by_prior
         # One imagined toxic and ten clean documents without cues keep the leak away from 0 and 1.
         by_leak = (by_total.sum() + 11) * _sigmoid(leak) - 1
         by_bias = by_logit.sum() + BIAS_PRECISION * (bias - BIAS_MEAN)
@@ -235,7 +242,7 @@ def fit_toxicity(
     labels: DataFrame,
     max_texts: int = 20_000,
     max_bytes: int = 48 << 20,
-    penalty: float = 0.5,
+    penalty: float = 0.1,
     steps: int = 300,
 ) -> ToxicityModel:
     """Learn sentence scores from the document labels ``labels(doc_id, toxic)``.

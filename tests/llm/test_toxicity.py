@@ -61,6 +61,12 @@ def test_offending_sentences_are_located_from_document_labels(model):
     assert verdict["score"] == pytest.approx(1 - clean)
 
 
+def test_different_insults_add_up_but_a_repeated_one_does_not(model):
+    texts = pa.array(["grumblers", "grumblers grumblers", "grumblers grumbling"])
+    once, repeated, different = model.judge_batch(texts).field("score").to_pylist()
+    assert once == repeated < different
+
+
 def test_odd_and_long_documents(spark, model):
     long = "A harmless sentence. " * 50_000
     staying = [*enumerate([*ODD_TEXTS, long]), (5, "one"), (None, "no id")]
