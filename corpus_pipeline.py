@@ -27,8 +27,12 @@ from linkstrata.runtime.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model trained on the labelled ones rejects."""
-    return drop_toxic(docs, fit_on_training_labels(docs, sf_dir))
+    """Drop the documents that the toxicity model rejects.
+
+    The labels describe the stored documents, so the model learns from those, and ``docs`` may be
+    any other rows.
+    """
+    return drop_toxic(docs, fit_on_training_labels(read_corpus_table(spark, sf_dir), sf_dir))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

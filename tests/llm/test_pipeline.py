@@ -64,6 +64,13 @@ def test_each_stage_does_its_job_on_what_the_last_one_kept(spark, supplied_dir):
     )
 
 
+def test_toxic_documents_go_even_if_their_ids_have_no_label(spark, supplied_dir):
+    # The insult is made up for the test.
+    rows = [(-1, "You stupid idiot, you worthless pathetic clown."), (-2, "A friendly remark.")]
+    kept = corpus_pipeline.remove_toxic(spark, documents(spark, rows), supplied_dir)
+    assert_same_rows(kept, rows[1:])
+
+
 @pytest.mark.parametrize(
     ("rows", "encoded_ids"),
     [
