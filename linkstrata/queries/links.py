@@ -6,7 +6,7 @@ from linkstrata.operators import evolution, link_reports
 from linkstrata.operators.links import link_entries, page_names, resolve_edges
 from linkstrata.operators.scoring import EDGE_COLUMNS
 from linkstrata.runtime.scratch import output_folder
-from linkstrata.sources.reports import publish_csv, read_csv, write_csv
+from linkstrata.sources.reports import publish_csv, write_csv
 from linkstrata.sources.tables import read_page_snapshots
 
 DEFAULT_TITLE = "velmora"
@@ -31,8 +31,7 @@ def links_per_year(spark: SparkSession, data_dir: str, output: str | None = None
     """Report the number of edges at the end of each year."""
     path = output_folder(spark, "links_per_year", output)
     report = link_reports.edges_per_year(link_resolve(spark, data_dir))
-    write_csv(report, path)
-    return read_csv(spark, path, report.schema).orderBy("revision_year")
+    return publish_csv(report, path).orderBy("revision_year")
 
 
 def links_per_page(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -52,7 +51,8 @@ def distinct_link_targets(
 ) -> DataFrame:
     """List every link string in any snapshot, whether or not it names a page."""
     targets = link_reports.link_targets(read_page_snapshots(spark, data_dir))
-    return publish_csv(targets, output_folder(spark, "distinct_link_targets", output), header=False)
+    write_csv(targets, output_folder(spark, "distinct_link_targets", output), header=False)
+    return targets
 
 
 def page_link_targets(
@@ -60,7 +60,8 @@ def page_link_targets(
 ) -> DataFrame:
     """List everything that the page with a given title has ever linked to."""
     targets = link_reports.link_targets(read_page_snapshots(spark, data_dir), title)
-    return publish_csv(targets, output_folder(spark, "page_link_targets", output), header=False)
+    write_csv(targets, output_folder(spark, "page_link_targets", output), header=False)
+    return targets
 
 
 def page_degrees(spark: SparkSession, data_dir: str) -> DataFrame:

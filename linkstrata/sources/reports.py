@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from linkstrata.runtime.scratch import materialize
-
 # Quotes are doubled, as spreadsheets and bulk loaders expect, and no value is trimmed.
 CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -26,10 +24,12 @@ def read_csv(
 
 
 def publish_csv(rows: DataFrame, path: str, header: bool = True) -> DataFrame:
-    """Write a report and return its rows, computing them only once."""
-    table = materialize(rows)
-    write_csv(table, path, header)
-    return table
+    """Write a report and return its rows as read back, so they are computed and written once.
+
+    It needs two columns or more, since readers skip the blank line that a lone null makes.
+    """
+    write_csv(rows, path, header)
+    return read_csv(rows.sparkSession, path, rows.schema, header)
 
 
 def write_by_year(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:

@@ -17,7 +17,7 @@ from linkstrata.runtime.scratch import discard, materialize, materialize_measuri
 from linkstrata.runtime.skew import SaltedTable, tiled_join
 from linkstrata.sources import keyed_table
 from linkstrata.sources.keyed_table import KeyedTable
-from linkstrata.sources.reports import read_csv, write_csv
+from linkstrata.sources.reports import publish_csv, read_csv, write_csv
 from linkstrata.sources.tables import read_page_snapshots
 from tests.compare import assert_same_rows
 
@@ -188,6 +188,15 @@ def test_csv_keeps_awkward_values(spark, tmp_path):
     assert_same_rows(read_csv(spark, f"{tmp_path}/report", rows.schema), rows)
 
 
+@pytest.mark.parametrize("header", [True, False])
+def test_a_report_is_written_once_and_comes_back_exactly(spark, tmp_path, header):
+    values = [(None, None), ("", 1 / 3), (" ", 5e-324), ("#1", -1e22), ('"two"\nlines', 0.1 + 0.2)]
+    rows = spark.createDataFrame(values, "title string, score double")
+    report = publish_csv(rows, f"{tmp_path}/report", header)
+    assert sorted(map(tuple, report.collect()), key=repr) == sorted(values, key=repr)
+    assert {name.rsplit(".", 1)[1] for name in report.inputFiles()} == {"csv"}
+
+
 def test_components_of_a_very_long_ring(spark):
     pages = spark.range(600).withColumn("revision_year", F.lit(2001))
     ring = pages.select(
