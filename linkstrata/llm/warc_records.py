@@ -8,18 +8,17 @@ import gzip
 import io
 import re
 from collections.abc import Iterator
-from itertools import batched
 from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkstrata.llm.batches import BATCH_BYTES
 from linkstrata.llm.frames import balanced_join, store
 
 CRLF = "\r\n"
 RECORD_END = CRLF * 2
-RECORDS_PER_BATCH = 256
 
 
 def sha1_base32(data: Column | str) -> Column:
@@ -96,6 +95,22 @@ def _parse_records(stream: BinaryIO) -> Iterator[tuple[bytes, bytes]]:
         yield head + blank + block[:split], block[split:]
 
 
+def in_batches(
+    records: Iterator[tuple[bytes, bytes]], limit: int = BATCH_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Batches of at most ``limit`` bytes plus one record, however far a file unpacks."""
+    heads, payloads, size = [], [], 0
+    for head, payload in records:
+        heads.append(head)
+        payloads.append(payload)
+        size += len(head) + len(payload)
+        if size >= limit:
+            yield pa.record_batch({"head": heads, "payload": payloads})
+            heads, payloads, size = [], [], 0
+    if heads:
+        yield pa.record_batch({"head": heads, "payload": payloads})
+
+
 def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
     """The ``(head, payload)`` records of plain or gzipped WARC files.
 
@@ -104,12 +119,9 @@ def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for content in (file.as_py() for batch in batches for file in batch["content"]):
-            stream = io.BytesIO(content)
-            records = _parse_records(
-                gzip.open(stream) if content.startswith(b"\x1f\x8b") else stream
-            )
-            for group in batched(records, RECORDS_PER_BATCH):
-                yield pa.record_batch(list(map(pa.array, zip(*group))), ["head", "payload"])
+            stored = io.BytesIO(content)
+            stream = gzip.open(stored) if content.startswith(b"\x1f\x8b") else stored
+            yield from in_batches(_parse_records(stream))
 
     files = spark.read.format("binaryFile").load(path).select("content")
     return files.mapInArrow(parse, "head binary, payload binary")

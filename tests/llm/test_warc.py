@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from linkstrata.llm.queries import archived_pages
 from linkstrata.llm.warc_archive import archive_pages, archive_records, read_archive
-from linkstrata.llm.warc_records import header_field, read_warc_files, write_warc_files
+from linkstrata.llm.warc_records import header_field, in_batches, read_warc_files, write_warc_files
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, supplied_rows
 
@@ -113,6 +113,13 @@ def test_foreign_records_come_back_byte_for_byte(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/archive/payloads").count() == 2
 
 
+def test_unpacked_records_are_batched_by_their_bytes():
+    records = [(b"h", bytes(size)) for size in (0, 3, 50, 9, 0)]
+    batches = list(in_batches(iter(records), limit=10))
+    assert list(map(len, batches)) == [3, 1, 1]
+    assert [tuple(row.values()) for batch in batches for row in batch.to_pylist()] == records
+
+
 def test_truncated_file_is_refused(spark, tmp_path):
     (tmp_path / "cut.warc").write_bytes(FOREIGN[:300])
     with pytest.raises(Exception, match="truncated WARC record"):
@@ -123,9 +130,8 @@ def test_truncated_file_is_refused(spark, tmp_path):
 def test_broken_archive_is_refused(spark, archive, tmp_path, problem):
     payloads = spark.read.parquet(f"{archive}/payloads")
     # The copy is corrupted on purpose.
-    broken = payloads.withColumn(
-        "payload", F.lit(b"other")
-    ) if problem == "damaged" else payloads.limit(3)
+    damaged = payloads.withColumn("payload", F.lit(b"other"))
+    broken = damaged if problem == "damaged" else payloads.limit(3)
     broken.write.parquet(f"{tmp_path}/payloads")
     spark.read.parquet(f"{archive}/heads").write.parquet(f"{tmp_path}/heads")
     with pytest.raises(Exception, match=f"{problem} payload"):
