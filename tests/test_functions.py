@@ -56,18 +56,16 @@ def test_link_strings(spark, texts):
 def test_term_counts(spark, texts):
     lists = [brute_force.tokens(value) for value in texts]
     for column in (text.count_terms("value"), F.expr("count_terms(value)")):
-        assert _apply(
-            spark, column, lists, "array<string>"
-        ) == [Counter(tokens) for tokens in lists]
+        counts = _apply(spark, column, lists, "array<string>")
+        assert counts == [Counter(tokens) for tokens in lists]
 
 
 @pytest.mark.parametrize(
     ("stop_words", "kept"), [(["a"], ["", "b", "b"]), ([], ["a", "", "b", "b"])]
 )
 def test_stop_word_removal_keeps_order_and_repeats(spark, stop_words, kept):
-    assert _apply(
-        spark, text.remove_stop_words("value", stop_words), [["a", "", "b", "b"]], "array<string>"
-    ) == [kept]
+    remaining = text.remove_stop_words("value", stop_words)
+    assert _apply(spark, remaining, [["a", "", "b", "b"]], "array<string>") == [kept]
 
 
 def test_only_strict_utc_times_are_valid(spark, texts):
@@ -77,9 +75,8 @@ def test_only_strict_utc_times_are_valid(spark, texts):
         F.expr("iso_to_millis(value)"),
     ):
         assert _apply(spark, column, ODD_TIMES) == expected
-    assert _apply(
-        spark, times.utc_year(times.parse_edit_time("value")), ODD_TIMES[-4:]
-    ) == [1969, 2010, 2011, 2019]
+    year = times.utc_year(times.parse_edit_time("value"))
+    assert _apply(spark, year, ODD_TIMES[-4:]) == [1969, 2010, 2011, 2019]
 
 
 def test_jaccard(spark):
