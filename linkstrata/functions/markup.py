@@ -37,7 +37,17 @@ def markup_kind(inside: Column) -> Column:
     )
 
 
+def link_target(inside: Column) -> Column:
+    """The lower-cased title that bracketed text points to, without section, label or padding."""
+    return F.lower(F.trim(F.regexp_extract(inside, r"\A[^#|]*", 0)))
+
+
+def link_label(inside: Column) -> Column:
+    """The lower-cased text after the last pipe, or the target if there is none."""
+    label = F.when(inside.contains("|"), F.lower(F.trim(F.substring_index(inside, "|", -1))))
+    return F.coalesce(F.nullif(label, F.lit("")), link_target(inside))
+
+
 def redirect_target(text: Column) -> Column:
     """The lower-cased title that a redirect page points to; null for any other page."""
-    title = F.regexp_extract(F.regexp_extract(text, REDIRECT, 1), r"\A[^#|]*", 0)
-    return F.when(text.rlike(REDIRECT), F.lower(F.trim(title)))
+    return F.when(text.rlike(REDIRECT), link_target(F.regexp_extract(text, REDIRECT, 1)))

@@ -10,7 +10,7 @@ UNWANTED_CHARACTERS = r"[^\w\s]+"
 WHITE_SPACE = " \t\n\x0b\f\r"
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """Bind ``value`` to a lambda variable, so that inner lambdas do not compute it per element."""
     return F.transform(F.array(value), use)[0]
 
@@ -31,7 +31,7 @@ def tokenize(cleaned: Column) -> Column:
         is_blank = (trimmed == "") & (text != "")
         return F.when(is_blank, F.array().cast("array<string>")).otherwise(F.split(trimmed, r"\s"))
 
-    return _once(cleaned, split)
+    return once(cleaned, split)
 
 
 def remove_stop_words(tokens: Column | str, stop_words: Sequence[str]) -> Column:
@@ -39,6 +39,11 @@ def remove_stop_words(tokens: Column | str, stop_words: Sequence[str]) -> Column
     return F.filter(tokens, lambda token: ~token.isin(*stop_words))
 
 
+def content_words(text: Column | str, stop_words: Sequence[str]) -> Column:
+    """The tokens of a raw text that are neither empty nor stop words."""
+    return remove_stop_words(F.split(clean_text(text), r"\s+"), ["", *stop_words])
+
+
 def count_terms(tokens: Column | str) -> Column:
     """A map from each distinct token to its occurrences, from the runs of the sorted list."""
 
@@ -48,7 +53,7 @@ def count_terms(tokens: Column | str) -> Column:
                 ordered, lambda token, i: F.when(~token.eqNullSafe(F.get(ordered, i + 1)), i + 1)
             )
         )
-        return _once(
+        return once(
             run_ends,
             lambda ends: F.map_from_arrays(
                 F.transform(ends, lambda end: F.element_at(ordered, end)),
@@ -56,7 +61,17 @@ def count_terms(tokens: Column | str) -> Column:
             ),
         )
 
-    return _once(F.sort_array(tokens), run_lengths)
+    return once(F.sort_array(tokens), run_lengths)
+
+
+def numbered_occurrences(tokens: Column | str) -> Column:
+    """``"<token> <k>"`` for the k-th occurrence of each token: a set that keeps the repeats."""
+
+    def numbered(term: Column) -> Column:
+        numbers = F.sequence(F.lit(1), term["value"])
+        return F.transform(numbers, lambda number: F.concat_ws(" ", term["key"], number))
+
+    return F.flatten(F.transform(F.map_entries(count_terms(tokens)), numbered))
 
 
 def lower_set(strings: Column | str) -> Column:
