@@ -1,24 +1,26 @@
 """What each edit did to its page, judged against the edits before it.
 
-Texts are reduced to links or a digest before the first shuffle, and no step gathers all edits of
-one page, since a single page may hold a large share of the history.
+Texts are reduced to links, words or a digest before the first shuffle, and no step gathers all
+edits of one page, since a single page may hold a large share of the history.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkstrata.functions.diff import word_changes
 from linkstrata.functions.markup import wiki_links
-from linkstrata.functions.text import digest
+from linkstrata.functions.text import clean_text, digest
 from linkstrata.functions.times import utc_year
 from linkstrata.operators.history import dated, distinct_revisions
-from linkstrata.runtime.ordering import with_position, with_previous
+from linkstrata.runtime.ordering import lag_by_position, with_position, with_previous
+from linkstrata.runtime.skew import spread
 
 EDIT_ORDER = ("edit_time", "revision_id")
 
 
-def _visible_edits(revisions: DataFrame, summary: Column) -> DataFrame:
+def _visible_edits(revisions: DataFrame, *summary: Column) -> DataFrame:
     visible = dated(revisions).where(F.col("text").isNotNull())
-    return distinct_revisions(visible.select("id", *EDIT_ORDER, summary))
+    return distinct_revisions(visible.select("id", *EDIT_ORDER, *summary))
 
 
 def link_changes(revisions: DataFrame) -> DataFrame:
@@ -40,6 +42,23 @@ def link_changes(revisions: DataFrame) -> DataFrame:
     )
 
 
+def word_diffs(revisions: DataFrame) -> DataFrame:
+    """How many words each edit kept in order, added and removed, against the edit before it.
+
+    Undated edits and hidden texts are passed over, and a page starts from the empty text. The edits
+    are put in order without their texts, which then join them and meet in blocks of fixed size.
+    """
+    places = with_position(_visible_edits(revisions), "id", *EDIT_ORDER)
+    texts = _visible_edits(spread(revisions, "revision_id"), clean_text("text").alias("words"))
+    edits = texts.join(places.select("revision_id", "position"), "revision_id")
+    changes = word_changes(F.col("previous.words"), F.col("words"))
+    return (
+        lag_by_position(edits, ["id"], ["revision_id", "words"])
+        .withColumns({"previous_revision_id": F.col("previous.revision_id"), "changes": changes})
+        .select("revision_id", "id", "previous_revision_id", "changes.*")
+    )
+
+
 def identity_reverts(revisions: DataFrame) -> DataFrame:
     """Edits that bring back an earlier text of their page, with what they undid."""
     edits = _visible_edits(revisions, digest("text").alias("digest"))

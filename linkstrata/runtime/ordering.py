@@ -41,16 +41,25 @@ def with_previous(
 ) -> DataFrame:
     """Add ``previous``: a struct of ``columns`` from the preceding row with the same ``keys``.
 
-    This is ``lag`` for groups of any size. The window runs over blocks of ``block_rows`` rows, each
-    of which borrows the last row of the block before it.
+    This is ``lag`` for groups of any size.
+    """
+    return lag_by_position(with_position(rows, *keys, *order), keys, columns, block_rows)
+
+
+def lag_by_position(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """`with_previous` for rows that already have the ``position`` of `with_position`.
+
+    The window runs over blocks of ``block_rows`` rows, each of which borrows the last row of the
+    block before it.
     """
     home = F.expr(f"position div {block_rows}")
     ends_block = F.col("position") == (home + 1) * block_rows - 1
     blocks = F.when(ends_block, F.array(home, home + 1)).otherwise(F.array(home))
     in_block = Window.partitionBy("_block", *keys).orderBy("position")
     return (
-        with_position(rows, *keys, *order)
-        .withColumn("_block", F.explode(blocks))
+        rows.withColumn("_block", F.explode(blocks))
         .withColumn("previous", F.lag(F.struct(*columns)).over(in_block))
         .where(F.col("_block") == home)
         .drop("_block", "position")
