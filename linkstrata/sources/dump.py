@@ -1,5 +1,7 @@
 """XML history exports: one ``<page>`` element per record, with all its revisions."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,9 +10,10 @@ from pyspark.sql import functions as F
 # read as strings so that a bad id can be told from bad XML.
 ENVELOPE_SCHEMA = (
     "page array<struct<id: string, title: string, "
-    "revision: array<struct<id: string, timestamp: string, text: string>>>>, "
+    "revision: array<struct<id: string, timestamp: string, text: string{more}>>>>, "
     "complete string, unreadable string"
 )
+CONTRIBUTOR_FIELD = ", contributor: struct<username: string, ip: string>"
 XML_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "unreadable",
@@ -26,8 +29,16 @@ RECORD_BOUNDARY = r"(?<=</page>)|(?=<page[\s/])"
 PAGE_CONTENT = r"</?(page|title|ns|id|revision)[\s/>]|\A\s*+<\w*+\z"
 # Spark's parser ignores the case of names. Doubling the name of a tag that differs from a known one
 # in case only makes it unknown. CDATA sections are matched first, and so stay as they are.
-KNOWN_TAG = r"(?:page|id|title|revision|timestamp|text)(?=[\s/>])"
-OTHER_CASE = rf"<(?:(!\[CDATA\[(?s:.*?)\]\]>)|(/?)(?!{KNOWN_TAG})((?i){KNOWN_TAG}))"
+CDATA = r"!\[CDATA\[(?s:.*?)\]\]>"
+KNOWN_TAG = r"(?:page|id|title|revision|timestamp|text|contributor|username|ip)(?=[\s/>])"
+OTHER_CASE = rf"<(?:({CDATA})|(/?)(?!{KNOWN_TAG})((?i){KNOWN_TAG}))"
+# A text that is marked as deleted is made unknown in the same way, to tell it from an empty one.
+UNPARSED = rf"{CDATA}|!--(?s:.*?)-->"
+ATTRIBUTE = r"""(?:\s++[^\s=<>]++\s*+=\s*+(?:"[^"]*+"|'[^']*+'))"""
+DELETED_TEXT = (
+    rf"<(?:({UNPARSED})|(text)(?={ATTRIBUTE}*?\s++deleted\s*+=)({ATTRIBUTE}++\s*+)"
+    rf"(?:(?=/>)|(>(?:[^<]++|<(?:{UNPARSED}))*+</)(text)))"
+)
 
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
@@ -71,6 +82,24 @@ def _typed_revision(revision: Column) -> Column:
     )
 
 
+def _full_revision(revision: Column) -> Column:
+    names = (_content(revision["contributor"][kind]) for kind in ("username", "ip"))
+    return F.struct(
+        _as_id(revision["id"]).alias("id"),
+        revision["timestamp"].alias("timestamp"),
+        F.struct(revision["text"].alias("_value")).alias("text"),
+        F.coalesce(*names, F.lit("")).alias("contributor"),
+    )
+
+
+def _exact_case(xml: Column) -> Column:
+    return F.regexp_replace(xml, OTHER_CASE, "<$1$2$3$3")
+
+
+def _without_deleted_texts(xml: Column) -> Column:
+    return F.regexp_replace(_exact_case(xml), DELETED_TEXT, "<$1$2$2$3$4$5$5")
+
+
 def _status(xml: Column, envelope: Column, page: Column) -> Column:
     well_formed = (
         envelope["unreadable"].isNull()
@@ -88,23 +117,22 @@ def _status(xml: Column, envelope: Column, page: Column) -> Column:
     )
 
 
-def parse_pages(records: DataFrame) -> DataFrame:
-    """Parse every record and give it a ``status``: ok, malformed, bad_id or no_title.
-
-    Readable records get ``id``, ``title`` and a ``revision`` list; the others keep ``page_xml``.
-    """
+def _parse(
+    records: DataFrame,
+    schema: str,
+    prepare: Callable[[Column], Column],
+    read_revision: Callable[[Column], Column],
+    accepted: tuple[str, ...] = ("ok",),
+) -> DataFrame:
     xml, envelope = F.col("xml"), F.col("envelope")
-    exact = F.regexp_replace(xml, OTHER_CASE, "<$1$2$3$3")
-    wrapped = F.concat(F.lit("<record>"), exact, F.lit("<complete>yes</complete></record>"))
+    wrapped = F.concat(F.lit("<record>"), prepare(xml), F.lit("<complete>yes</complete></record>"))
     page = F.get(envelope["page"], 0)
-    revisions = F.coalesce(F.transform(page["revision"], _typed_revision), F.array())
-    is_ok = F.col("status") == "ok"
+    revisions = F.coalesce(F.transform(page["revision"], read_revision), F.array())
+    is_ok = F.col("status").isin(*accepted)
     return (
         records.withColumn("xml", F.regexp_replace("page_xml", XML_DECLARATION, ""))
         # A generator keeps later filters from being pushed down with their own copy of the parse.
-        .withColumn(
-            "envelope", F.explode(F.array(F.from_xml(wrapped, ENVELOPE_SCHEMA, XML_OPTIONS)))
-        )
+        .withColumn("envelope", F.explode(F.array(F.from_xml(wrapped, schema, XML_OPTIONS))))
         .withColumn("status", _status(xml, envelope, page))
         .select(
             "record_id",
@@ -118,6 +146,24 @@ def parse_pages(records: DataFrame) -> DataFrame:
     )
 
 
+def parse_pages(records: DataFrame) -> DataFrame:
+    """Parse every record and give it a ``status``: ok, malformed, bad_id or no_title.
+
+    Readable records get ``id``, ``title`` and a ``revision`` list; the others keep ``page_xml``.
+    """
+    return _parse(records, ENVELOPE_SCHEMA.format(more=""), _exact_case, _typed_revision)
+
+
+def parse_pages_in_full(records: DataFrame, accepted: tuple[str, ...] = ("ok",)) -> DataFrame:
+    """`parse_pages`, with each revision's ``contributor`` and with empty values kept empty.
+
+    A text is null only if it is missing or marked as deleted. The contributor is the user name,
+    else the IP address, else empty. Records of any ``accepted`` status count as readable.
+    """
+    schema = ENVELOPE_SCHEMA.format(more=CONTRIBUTOR_FIELD)
+    return _parse(records, schema, _without_deleted_texts, _full_revision, accepted)
+
+
 def accepted_pages(parsed: DataFrame) -> DataFrame:
     """The readable records as nested page histories."""
     return parsed.where(F.col("status") == "ok").drop("status", "page_xml")
