@@ -37,6 +37,10 @@ class Location:
         with closing(self._fs.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def overwrite_text(self, text: str) -> None:
+        with closing(self._fs.create(self._path)) as stream:
+            stream.write(text.encode())
+
     def write_text(self, text: str) -> None:
         """Create this small file, such that it is never seen half written."""
         draft = self._path.suffix(".draft")
