@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkstrata.operators.history import DEFAULT_YEARS, YearRange
 from linkstrata.operators.text_features import VOCABULARY_SIZE
+from linkstrata.plans.authorship_job import run_authorship_job
+from linkstrata.plans.export_job import REVISIONS_PER_ELEMENT, write_export
 from linkstrata.plans.graph_job import run_both_jobs, run_graph_job
 from linkstrata.plans.snapshot_job import (
     SnapshotBuild,
@@ -28,14 +30,16 @@ def _records(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.read.schema(SCHEMAS["dump_pages"]).parquet(args.input)
 
 
-def _snapshot_arguments(spark: SparkSession, args: argparse.Namespace) -> dict:
+def _stop_words(spark: SparkSession, args: argparse.Namespace) -> list[str]:
     if args.stop_words:
-        stop_words = stop_word_list(spark.read.parquet(args.stop_words))
-    else:
-        stop_words = StopWordsRemover.loadDefaultStopWords("english")
+        return stop_word_list(spark.read.parquet(args.stop_words))
+    return StopWordsRemover.loadDefaultStopWords("english")
+
+
+def _snapshot_arguments(spark: SparkSession, args: argparse.Namespace) -> dict:
     return {
         "records": _records(spark, args),
-        "stop_words": stop_words,
+        "stop_words": _stop_words(spark, args),
         "output": args.output,
         "overwrite": args.overwrite,
         "bounds": YearRange(*args.years),
@@ -70,6 +74,19 @@ def _revisions(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def _export(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Publish a flat revision table as XML history export files."""
+    revisions = spark.read.schema(SCHEMAS["page_revisions"]).parquet(args.input)
+    write_export(revisions, args.output, args.overwrite, args.revisions_per_element)
+    return 0
+
+
+def _authors(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Report who wrote the current text of each page in an XML history export."""
+    run_authorship_job(_records(spark, args), _stop_words(spark, args), args.output, args.overwrite)
+    return 0
+
+
 def _graph(spark: SparkSession, args: argparse.Namespace) -> int:
     """Build the scored link graph, reports, exports and ranks from stored snapshots."""
     run_graph_job(read_snapshots(spark, args.input), args.output, args.overwrite)
@@ -89,7 +106,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> int:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="linkstrata")
     commands = parser.add_subparsers(required=True)
-    for run in (_snapshots, _graph, _rankings, _revisions, _query):
+    for run in (_snapshots, _graph, _rankings, _revisions, _export, _authors, _query):
         command = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__)
         command.set_defaults(run=run)
         if run is _query:
@@ -97,10 +114,13 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("input")
         command.add_argument("output")
         command.add_argument("--overwrite", action="store_true", help="replace existing output")
-        if run in (_snapshots, _rankings, _revisions):
+        if run in (_snapshots, _rankings, _revisions, _authors):
             command.add_argument("--format", choices=["xml", "parquet"], default="xml")
-        if run in (_snapshots, _rankings):
+        if run is _export:
+            command.add_argument("--revisions-per-element", type=int, default=REVISIONS_PER_ELEMENT)
+        if run in (_snapshots, _rankings, _authors):
             command.add_argument("--stop-words", help="Parquet table of words; English by default")
+        if run in (_snapshots, _rankings):
             command.add_argument("--years", nargs=2, type=int, default=DEFAULT_YEARS)
             command.add_argument("--vocabulary-size", type=int, default=VOCABULARY_SIZE)
     return parser

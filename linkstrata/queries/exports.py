@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 from linkstrata.operators import audits
 from linkstrata.operators.history import explode_revisions
 from linkstrata.operators.text_features import with_token_totals
+from linkstrata.plans.authorship_job import run_authorship_job
+from linkstrata.plans.export_job import read_exported_revisions, write_export
 from linkstrata.plans.graph_job import RANKING_SCHEMA, run_both_jobs
 from linkstrata.plans.snapshot_job import convert_export, run_snapshot_job, scan_export
 from linkstrata.runtime.scratch import output_folder
 from linkstrata.runtime.skew import spread
 from linkstrata.sources.dump import accepted_pages, parse_pages
 from linkstrata.sources.reports import publish_csv
-from linkstrata.sources.tables import read_stop_words, read_table
+from linkstrata.sources.tables import read_feed, read_stop_words, read_table
 
 
 def xml_page_scan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -30,6 +32,21 @@ def dump_to_revisions(spark: SparkSession, data_dir: str, output: str | None = N
     return convert_export(records, output_folder(spark, "dump_to_revisions", output))
 
 
+def revisions_to_dump(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the feed as XML export files, and read its revisions back from them."""
+    folder = output_folder(spark, "revisions_to_dump", output)
+    return read_exported_revisions(spark, write_export(read_feed(spark, data_dir), folder))
+
+
+def text_authorship(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Report how many words of each page's current text each contributor brought in."""
+    return run_authorship_job(
+        read_table(spark, data_dir, "dump_pages"),
+        read_stop_words(spark, data_dir),
+        output_folder(spark, "text_authorship", output),
+    )
+
+
 def revision_explode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten nested page histories into one row per revision."""
     return explode_revisions(read_table(spark, data_dir, "history_updates"))

@@ -8,3 +8,12 @@ REVISION_EXPLODE = """
 DUPLICATE_TITLES = """
     SELECT lower(title) AS name, count(*) AS count FROM history_updates
     GROUP BY 1 HAVING count(*) > 1"""
+
+AS_IN_XML = r"""
+    regexp_replace("{0}", '[\x00-\x08\x0B\x0C\x0E-\x1F\x{{FFFE}}\x{{FFFF}}]', chr(65533), 'g')
+    AS "{0}" """
+
+REVISIONS_TO_DUMP = f"""
+    SELECT DISTINCT revision_id, id, {AS_IN_XML.format("title")}, {AS_IN_XML.format("timestamp")},
+           {AS_IN_XML.format("text")}
+    FROM page_revisions"""

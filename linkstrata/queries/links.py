@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkstrata.operators import evolution, link_reports
+from linkstrata.operators import evolution, link_reports, link_text
 from linkstrata.operators.links import link_entries, page_names, resolve_edges
 from linkstrata.operators.scoring import EDGE_COLUMNS
 from linkstrata.runtime.scratch import output_folder
 from linkstrata.sources.reports import publish_csv, write_csv
-from linkstrata.sources.tables import read_page_snapshots
+from linkstrata.sources.tables import read_page_snapshots, read_stop_words
 
 DEFAULT_TITLE = "velmora"
 
@@ -79,6 +79,13 @@ def wanted_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_reports.wanted_pages(read_page_snapshots(spark, data_dir))
 
 
+def unlinked_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find, year by year, the pages that name another page without linking to it."""
+    return link_text.unlinked_mentions(
+        read_page_snapshots(spark, data_dir), read_stop_words(spark, data_dir)
+    )
+
+
 def snapshot_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the pages added, edited, carried forward, renamed and removed per year."""
     return evolution.snapshot_turnover(read_page_snapshots(spark, data_dir))

@@ -91,6 +91,28 @@ LINK_CHURN_BY_YEAR = f"""{WITH_LINKS}
     LEFT JOIN page_snapshots t ON t.revision_year = c.previous_year AND t.id = n.dst
     GROUP BY c.revision_year, c.previous_year"""
 
+UNLINKED_MENTIONS = r"""
+    WITH pages AS (
+        SELECT revision_year, id, title, list_filter(token_clean, lambda w: w <> '') AS words,
+               list_transform(connected_pages, lambda entry: lower(entry)) AS linked,
+               list_filter(
+                   regexp_split_to_array(
+                       regexp_replace(lower(title), '[^\w\s\x0B]', '', 'g'), '[\s\x0B]'),
+                   lambda w: w <> '' AND NOT list_contains(stop_list, w)) AS phrase
+        FROM page_snapshots, (SELECT coalesce(list(word), []) AS stop_list FROM stop_words)
+    ), places AS (
+        SELECT revision_year, id, unnest(words) AS word, unnest(range(len(words))) + 1 AS place
+        FROM pages
+    )
+    SELECT p.revision_year, p.id, t.id AS target_id, t.title AS target_title,
+           count(*) AS mentions, min(place)::INT AS first_position
+    FROM places w
+    JOIN pages t ON t.revision_year = w.revision_year AND t.phrase[1] = w.word
+    JOIN pages p ON p.revision_year = w.revision_year AND p.id = w.id
+    WHERE p.words[place : place + len(t.phrase) - 1] = t.phrase
+      AND t.id <> p.id AND NOT list_contains(p.linked, lower(t.title))
+    GROUP BY ALL"""
+
 BROKEN_LINKS = f"""{WITH_LINKS}
     SELECT DISTINCT lower(u.linked_page) AS name, u.revision_year, u.id, o.id AS former_id,
            if(n.id IS NULL, 'removed', 'renamed') AS cause, n.title AS new_title

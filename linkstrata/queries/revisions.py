@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from linkstrata.functions.markup import wiki_links
 from linkstrata.functions.sql import register_sql_functions
 from linkstrata.functions.times import epoch_millis, millis_to_date, utc_date, utc_year
-from linkstrata.operators import audits, edit_log, history, redirects, sketches
+from linkstrata.operators import audits, edit_log, history, link_text, redirects, sketches
 from linkstrata.plans import history_updates
 from linkstrata.runtime.files import Location
 from linkstrata.runtime.scratch import output_folder
@@ -109,6 +109,16 @@ def link_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return edit_log.link_changes(read_feed(spark, data_dir))
 
 
+def revision_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the words that each edit kept, added and removed."""
+    return edit_log.word_diffs(read_feed(spark, data_dir))
+
+
+def link_label_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the labels of current links, with how often each means each page."""
+    return link_text.label_dictionary(read_feed(spark, data_dir))
+
+
 def identity_reverts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the edits that restore an earlier text of their page."""
     return edit_log.identity_reverts(read_feed(spark, data_dir))

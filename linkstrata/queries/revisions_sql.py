@@ -117,6 +117,21 @@ LINK_CHANGE_LOG = f"""{WITH_EDITS}, steps AS (
     FROM (SELECT *, unnest(list_distinct(links || earlier)) AS linked_page FROM steps)
     WHERE list_contains(links, linked_page) <> list_contains(earlier, linked_page)"""
 
+LINK_LABEL_DICTIONARY = rf"""{WITH_EDITS}, uses AS (
+        SELECT id, lower(trim(regexp_extract(inside, '^[^#|]*'), ' ')) AS name,
+               lower(trim(regexp_extract(inside, '\|([^|]*)$', 1), ' ')) AS piped
+        FROM (SELECT id, unnest(regexp_extract_all(text, '\[\[([^\[\]]+)\]\]', 1)) AS inside
+              FROM current_edits)
+    ), senses AS (
+        SELECT if(piped = '', name, piped) AS label, target_id, count(*) AS occurrences,
+               count(DISTINCT id) AS linking_pages
+        FROM uses
+        JOIN (SELECT lower(title) AS name, min(id) AS target_id FROM current_edits GROUP BY 1)
+          USING (name)
+        WHERE name <> '' AND id <> target_id GROUP BY 1, 2
+    )
+    SELECT *, occurrences / sum(occurrences) OVER (PARTITION BY label) AS share FROM senses"""
+
 IDENTITY_REVERTS = f"""{WITH_EDITS}, numbered AS (
         SELECT *, row_number() OVER (PARTITION BY id ORDER BY edit_time, revision_id) AS n
         FROM edits WHERE text IS NOT NULL

@@ -67,6 +67,17 @@ def test_clashing_titles_fail_the_command(spark, tmp_path):
     assert main(["rankings", f"{tmp_path}/export.xml", f"{tmp_path}/output"]) == 1
 
 
+def test_export_made_from_revisions_gives_authors(spark, tmp_path):
+    (tmp_path / "export.xml").write_text("".join(PAGES))
+    assert main(["revisions", f"{tmp_path}/export.xml", f"{tmp_path}/flat"]) == 0
+    assert main(["export", f"{tmp_path}/flat/revisions", f"{tmp_path}/again"]) == 0
+    assert main(["authors", f"{tmp_path}/again/export", f"{tmp_path}/report"]) == 0
+    assert_same_rows(
+        spark.read.parquet(f"{tmp_path}/report/authorship").select("id", "edits", "words"),
+        [(1, 3, 5), (2, 2, 1), (4, 1, 3)],
+    )
+
+
 def test_query_command(spark, odd_dir, tmp_path):
     assert main(["query", "exports.duplicate_titles", odd_dir, f"{tmp_path}/result"]) == 0
     assert_same_rows(spark.read.parquet(f"{tmp_path}/result"), [("texts renamed", 2), ("new", 2)])

@@ -41,6 +41,7 @@ SKEW_PRONE = {
     "page_keywords",
     "page_triangles",
     "redirect_resolution",
+    "revisions_to_dump",
     "snapshot_refresh",
     "sql_similarity_functions",
     "term_vectors",

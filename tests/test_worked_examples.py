@@ -60,6 +60,62 @@ def test_redirect_resolution(spark, tmp_path):
     assert_same_rows(revisions.redirect_resolution(spark, _feed(tmp_path, edits)), expected)
 
 
+def test_revision_diffs(spark, tmp_path):
+    edits = [
+        (1, "A", "2001-01-02T00:00:00Z", "b  C, d a"),
+        (1, "A", "2001-01-01T00:00:00Z", "a b c"),
+        (1, "A", "2001-01-03T00:00:00Z", None),
+        (1, "A", "never", "x"),
+        (1, "B", "2001-01-04T00:00:00Z", ""),
+        (2, "C", "2001-01-01T00:00:00Z", "a a"),
+    ]
+    expected = [
+        (2, 1, None, 0, 3, 0), (1, 1, 2, 2, 2, 1), (5, 1, 1, 0, 0, 4), (6, 2, None, 0, 2, 0)
+    ]
+    assert_same_rows(revisions.revision_diffs(spark, _feed(tmp_path, edits)), expected)
+
+
+def test_link_label_dictionary(spark, tmp_path, large_plans):
+    pages = {
+        "Rome": "[[rome|myself]] [[Milan|x| The City ]] [[|nameless]] [[Nowhere]]",
+        "ROME": "[[ Rome #History]] [[Rome| ]]" + " [[Rome|the city]]" * 8,
+        "Milan": "[[File:a|[[Rome|the city]]]]",
+        "": None,
+    }
+    edits = [
+        (page, title, "2001-01-01T00:00:00Z", pages[title]) for page, title in enumerate(pages)
+    ]
+    edits += [(2, "Nowhere", "2000-01-01T00:00:00Z", "[[Rome|outdated]]")]
+    expected = [("the city", 2, 1, 1, 0.1), ("the city", 0, 9, 2, 0.9), ("rome", 0, 2, 1, 1.0)]
+    assert_same_rows(revisions.link_label_dictionary(spark, _feed(tmp_path, edits)), expected)
+
+
+def test_unlinked_mentions(spark, tmp_path, large_plans):
+    long_title = " ".join(f"w{n}" for n in range(300))
+    rows = [
+        snapshot_row(1, "Text", 2001, ["text", "", "la", "la", "", "la", "land"], ["LA", " la la"]),
+        snapshot_row(2, "La", 2001, ["la", "la", "land of"]),
+        snapshot_row(3, "The La!", 2001, ["Text", "x", *long_title.split()]),
+        snapshot_row(4, "La La", 2001, long_title.split()[:-1]),
+        snapshot_row(5, "La, the La Land", 2001, ["the"] + ["text"] * 40),
+        snapshot_row(6, "The", 2001),
+        snapshot_row(7, long_title, 2001),
+        snapshot_row(8, "La La Land Of", 2001),
+        snapshot_row(9, "Land", 2003, ["la"]),
+    ]
+    expected = [
+        (1, 3, "The La!", 3, 2),
+        (1, 4, "La La", 2, 2),
+        (1, 5, "La, the La Land", 1, 3),
+        (2, 3, "The La!", 2, 1),
+        (2, 4, "La La", 1, 1),
+        (3, 7, long_title, 1, 3),
+        (5, 1, "Text", 40, 2),
+    ]
+    folder = write_tables(tmp_path, page_snapshots=rows, stop_words=[("the",)])
+    assert_same_rows(links.unlinked_mentions(spark, folder), [(2001, *row) for row in expected])
+
+
 def test_link_lifespans(spark, tmp_path):
     years = {
         2001: {1: "A B b", 2: "B"},
