@@ -87,6 +87,38 @@ def broken_links(snapshots: DataFrame) -> DataFrame:
     return skew_join(mentions(snapshots), given_up, NAME, ["src"]).withColumnRenamed("src", "id")
 
 
+def captured_links(snapshots: DataFrame) -> DataFrame:
+    """Mentions that stand since the previous snapshot, of a name that has passed to another page.
+
+    Such a link still works, but no longer leads where its author meant. ``former_id`` gave the name
+    up and ``new_id`` took it, each the least id if several did. ``new_title`` is the former page's
+    title now, and null if it is gone.
+    """
+    years, names, links = Years(snapshots), yearly_names(snapshots), mentions(snapshots)
+    bearers = (
+        names.withColumn("change", F.lit(1))
+        .unionByName(years.moved_to_next(names).withColumn("change", F.lit(-1)))
+        .groupBy("id", *NAME)
+        .agg(F.sum("change").alias("change"))
+    )
+    former, new = (F.min(F.when(F.col("change") == sign, F.col("id"))) for sign in (-1, 1))
+    handovers = materialize(
+        bearers.groupBy(*NAME)
+        .agg(former.alias("id"), new.alias("new_id"))
+        .dropna()
+        .join(snapshots.select(*PAGE, F.col("title").alias("new_title")), PAGE, "left")
+        .withColumnRenamed("id", "former_id")
+    )
+    both_years = links.unionByName(years.moved_to_next(links))
+    return (
+        skew_join(both_years, handovers, NAME, ["src"], sample_from=links)
+        .groupBy(*NAME, F.col("src").alias("id"), "former_id", "new_id", "new_title")
+        .count()
+        .where(F.col("count") == 2)
+        .drop("count")
+    )
+
+
 def link_lifespans(snapshots: DataFrame) -> DataFrame:
     """One row per link and unbroken run of snapshot years in which it exists."""
     years = Years(snapshots)

@@ -7,7 +7,7 @@ from linkstrata.operators.links import link_entries, page_names, resolve_edges
 from linkstrata.operators.scoring import EDGE_COLUMNS
 from linkstrata.runtime.scratch import output_folder
 from linkstrata.sources.reports import publish_csv, write_csv
-from linkstrata.sources.tables import read_page_snapshots, read_stop_words
+from linkstrata.sources.tables import read_page_snapshots, read_stop_words, read_table
 
 DEFAULT_TITLE = "velmora"
 
@@ -98,7 +98,12 @@ def link_churn_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the links that stopped working because their target was renamed or removed."""
-    return evolution.broken_links(read_page_snapshots(spark, data_dir))
+    return evolution.broken_links(read_table(spark, data_dir, "link_snapshots"))
+
+
+def captured_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the links that lead elsewhere now, because another page took their target's title."""
+    return evolution.captured_links(read_table(spark, data_dir, "link_snapshots"))
 
 
 def link_lifespans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,8 @@ WITH_LINKS = """
         FROM page_snapshots GROUP BY revision_year
     )"""
 
+WITH_LINK_SNAPSHOTS = WITH_LINKS.replace("page_snapshots", "link_snapshots")
+
 PAGE_VERTICES = "SELECT DISTINCT id, lower(title) AS name FROM page_snapshots"
 
 LINK_EXPLODE = f"{WITH_LINKS} SELECT * FROM entries"
@@ -113,13 +115,29 @@ UNLINKED_MENTIONS = r"""
       AND t.id <> p.id AND NOT list_contains(p.linked, lower(t.title))
     GROUP BY ALL"""
 
-BROKEN_LINKS = f"""{WITH_LINKS}
+BROKEN_LINKS = f"""{WITH_LINK_SNAPSHOTS}
     SELECT DISTINCT lower(u.linked_page) AS name, u.revision_year, u.id, o.id AS former_id,
            if(n.id IS NULL, 'removed', 'renamed') AS cause, n.title AS new_title
     FROM unresolved u JOIN calendar c USING (revision_year)
-    JOIN page_snapshots o
+    JOIN link_snapshots o
       ON o.revision_year = c.previous_year AND lower(o.title) = lower(u.linked_page)
-    LEFT JOIN page_snapshots n ON n.revision_year = u.revision_year AND n.id = o.id"""
+    LEFT JOIN link_snapshots n ON n.revision_year = u.revision_year AND n.id = o.id"""
+
+CAPTURED_LINKS = f"""{WITH_LINK_SNAPSHOTS}, bearers AS (
+        SELECT lower(title) AS name, revision_year, list(id) AS ids FROM link_snapshots GROUP BY ALL
+    ), handovers AS (
+        SELECT n.name, c.revision_year, c.previous_year,
+               list_min([i FOR i IN o.ids IF NOT list_contains(n.ids, i)]) AS former_id,
+               list_min([i FOR i IN n.ids IF NOT list_contains(o.ids, i)]) AS new_id
+        FROM bearers n JOIN calendar c USING (revision_year)
+        JOIN bearers o ON o.name = n.name AND o.revision_year = c.previous_year
+    )
+    SELECT DISTINCT name, h.revision_year, e.id, former_id, new_id, f.title AS new_title
+    FROM handovers h
+    JOIN entries e ON e.revision_year = h.revision_year AND lower(e.linked_page) = name
+    JOIN entries b ON b.revision_year = previous_year AND lower(b.linked_page) = name
+    LEFT JOIN link_snapshots f ON f.revision_year = h.revision_year AND f.id = former_id
+    WHERE b.id = e.id AND former_id IS NOT NULL AND new_id IS NOT NULL"""
 
 LINK_LIFESPANS = f"""{WITH_LINKS}
     SELECT src, dst, min(revision_year) AS first_year, max(revision_year) AS last_year,

@@ -16,6 +16,7 @@ SCHEMAS = {
         "id long, title string, revision_id long, token_clean array<string>, "
         "connected_pages array<string>, revision_date date, revision_year int"
     ),
+    "link_snapshots": "id long, title string, connected_pages array<string>, revision_year int",
     "page_topics": "id long, topic string",
     "store_nodes": "page_id long, title string",
     "stop_words": "word string",

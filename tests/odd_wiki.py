@@ -30,6 +30,12 @@ COLUMNS = {
         "revision_date": pa.date32(),
         "revision_year": pa.int32(),
     },
+    "link_snapshots": {
+        "id": LONG,
+        "title": TEXT,
+        "connected_pages": TEXTS,
+        "revision_year": pa.int32(),
+    },
     "page_topics": {"id": LONG, "topic": TEXT},
     "store_nodes": {"page_id": LONG, "title": TEXT},
     "stop_words": {"word": TEXT},
@@ -100,6 +106,10 @@ def snapshot_row(
     return page_id, title, revision_id, list(tokens), distinct_links, date(2000, 1, 1), year
 
 
+def links_only(snapshots: list[tuple]) -> list[tuple]:
+    return [(page, title, links, year) for page, title, _, _, links, _, year in snapshots]
+
+
 def _dump_pages() -> list[tuple]:
     time = "2003-05-05T00:00:00Z"
     records = [
@@ -250,6 +260,7 @@ def tables() -> dict[str, list[tuple]]:
         "page_revisions": _page_revisions(),
         "history_updates": _history_updates(),
         "page_snapshots": _page_snapshots(),
+        "link_snapshots": links_only(_page_snapshots()),
         "page_topics": [(i, ["a", "A", None][i % 3]) for i in range(20)] + [(999, "unused")],
         "store_nodes": [(0, ODD_TITLES[0].lower())] * 2 + [(1, "outdated"), (999, ""), (998, '"')],
         "stop_words": [("the",), ("a",), ("don't",)],

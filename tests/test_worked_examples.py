@@ -4,7 +4,7 @@ from datetime import datetime
 
 from linkstrata.queries import graph, links, revisions
 from tests.compare import assert_same_rows
-from tests.odd_wiki import snapshot_row, write_tables
+from tests.odd_wiki import links_only, snapshot_row, write_tables
 
 
 def _feed(folder, edits) -> str:
@@ -20,7 +20,7 @@ def _snapshots(folder, years: dict[int, dict[int, str]]) -> str:
         for year, pages in years.items()
         for page, text in pages.items()
     ]
-    return write_tables(folder, page_snapshots=rows)
+    return write_tables(folder, page_snapshots=rows, link_snapshots=links_only(rows))
 
 
 def test_identity_reverts(spark, tmp_path):
@@ -145,3 +145,13 @@ def test_broken_links(spark, tmp_path):
         found.select("revision_year", "id", "name", "former_id", "cause", "new_title"),
         [(2002, 1, "old", 2, "renamed", "New"), (2002, 1, "gone", 3, "removed", None)],
     )
+
+
+def test_captured_links(spark, tmp_path, large_plans):
+    years = {
+        2001: {1: "Index reused Gone Case", 2: "Reused", 3: "Gone", 4: "Case", 7: "Mended Reused"},
+        2003: {1: "Index REUSED Reused Gone Case", 2: "Moved", 4: "CASE", 7: "Mended Moved"},
+    }
+    years[2003] |= {5: "Reused", 6: "gone", 8: "Late Reused", 9: "REUSED"}
+    expected = [("reused", 2003, 1, 2, 5, "Moved"), ("gone", 2003, 1, 3, 6, None)]
+    assert_same_rows(links.captured_links(spark, _snapshots(tmp_path, years)), expected)
