@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from linkstrata.functions.diff import common_subsequence_length
 from linkstrata.queries import exports, revisions
 from tests.compare import assert_same_rows
-from tests.odd_wiki import write_tables
+from tests.odd_wiki import page_xml, write_tables
 
 WORD_LISTS = st.lists(st.sampled_from("abcd"), max_size=40)
 
@@ -128,3 +128,22 @@ def test_restoring_a_text_earns_nothing(spark, tmp_path):
         exports.text_authorship(spark, folder),
         [(1, name, 9, 1, words, share) for name, words, share in expected],
     )
+
+
+def test_odd_contributors_are_nameless_and_reject_no_record(spark, tmp_path):
+    elements = [
+        "",
+        "<contributor />",
+        '<contributor deleted="deleted" />',
+        "<contributor> </contributor>",
+        "<contributor>bare text</contributor>",
+        "<contributor><other><username>Nested</username></other></contributor>",
+        "<Contributor><username>Other tag</username></Contributor>",
+    ]
+    page = page_xml(9, "T", (1, "2001-01-01T00:00:00Z", "one two"))
+    records = [
+        (n, "a.xml", page.replace("<contributor><id>77</id></contributor>", element))
+        for n, element in enumerate(elements)
+    ]
+    report = exports.text_authorship(spark, write_tables(tmp_path, dump_pages=records))
+    assert_same_rows(report, [(n, "", 9, 1, 2, 1.0) for n in range(len(elements))])
