@@ -53,7 +53,7 @@ def predict_topics(training: DataFrame, pages: DataFrame, background: float = 0.
         .select("term", F.col("topic").alias("predicted_topic"), strength.alias("evidence"))
     )
     scores = (
-        skew_join(postings(pages, "id"), evidence, ["term"], ["id"])
+        skew_join(postings(pages, "id"), evidence, ["term"], ["id"], exploded=True)
         .groupBy("id", "predicted_topic")
         .agg(F.sum("evidence").alias("evidence"))
     )

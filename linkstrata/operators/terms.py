@@ -40,7 +40,7 @@ def page_keywords(snapshots: DataFrame, count: int = 5) -> DataFrame:
             *TERM, "doc_count", F.log((F.col("pages") + 1) / (F.col("doc_count") + 1)).alias("idf")
         )
     )
-    scored = skew_join(postings(snapshots, *PAGE), rarity, TERM, ["id"]).withColumns(
+    scored = skew_join(postings(snapshots, *PAGE), rarity, TERM, ["id"], exploded=True).withColumns(
         {
             "score": F.col("term_count") * F.col("idf"),
             "term_count": F.col("term_count").cast("long"),

@@ -99,6 +99,9 @@ class SaltedTable:
 
     If ``rows`` are costly to compute, ``sample_from`` can name a cheaper table with the same keys.
     A key is hot beyond `ROWS_PER_SALT` rows, or beyond ``hot_above`` if that is less.
+
+    Spark sizes ``exploded`` rows by the compressed files that they come from, and may take millions
+    of them for a small table. They are joined by sorting, so that they are never broadcast.
     """
 
     def __init__(
@@ -108,6 +111,7 @@ class SaltedTable:
         split_by: Sequence[str],
         sample_from: DataFrame | None = None,
         hot_above: float = math.inf,
+        exploded: bool = False,
     ):
         rows_per_salt = min(hot_above, ROWS_PER_SALT)
         fraction = min(1.0, SAMPLED_ROWS_PER_SALT / rows_per_salt)
@@ -122,6 +126,8 @@ class SaltedTable:
         )
         self._splits = _Splits(hot, keys)
         self._rows = self._splits.left_side(rows, split_by)
+        if exploded:
+            self._rows = self._rows.hint("merge")
 
     @contextmanager
     def kept_in_place(self) -> Iterator["SaltedTable"]:
@@ -156,9 +162,10 @@ def skew_join(
     split_by: Sequence[str],
     how: str = "inner",
     sample_from: DataFrame | None = None,
+    exploded: bool = False,
 ) -> DataFrame:
     """Join once, salting the hot keys of ``many``. See `SaltedTable`."""
-    return SaltedTable(many, keys, split_by, sample_from).join(other, how)
+    return SaltedTable(many, keys, split_by, sample_from, exploded=exploded).join(other, how)
 
 
 def tiled_join(
