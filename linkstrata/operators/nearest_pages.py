@@ -6,21 +6,31 @@ Pages with equal counts are one *vector*, named by its least page id. Vectors me
   are lengthened until, on probe pages, they find nearly as much as an exact search does.
 - Through a prefix filter that misses no pair at `CLOSE` or above (Bayardo, Ma and Srikant, 2007),
   for the vectors to which the champions brought no such neighbour.
+
+Either way, blocks of vectors meet in tiles that give out only their best matches, so no candidate
+pair is shuffled or stored.
 """
 
-from pyspark.sql import DataFrame, Window
+import math
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkstrata.functions.similarity import cosine, dot_product, shared_terms, squared_norm
 from linkstrata.functions.text import count_terms, digest
+from linkstrata.operators.champion_search import MATCHES, Pairs, Tile, best_matches
 from linkstrata.operators.similarity_reports import TIE_DECIMALS
 from linkstrata.runtime.ordering import first_per_group, top_per_group
-from linkstrata.runtime.scratch import materialize
-from linkstrata.runtime.skew import skew_join, spread, tiled_join
+from linkstrata.runtime.scratch import materialize, materialize_measuring
+from linkstrata.runtime.skew import skew_join, spread
 
 CLOSE = 0.9
 PAIR = ["vector", "other"]
-_ROUNDING = 1e-9
+MIN_BLOCK_POSTINGS = 200_000
+MAX_BLOCK_POSTINGS = 3_000_000
+TILES_PER_CORE = 3
 
 
 def _best(pairs: DataFrame, key: str, tie_break: str, count: int) -> DataFrame:
@@ -28,18 +38,16 @@ def _best(pairs: DataFrame, key: str, tie_break: str, count: int) -> DataFrame:
     return top_per_group(pairs, [key], order, count)
 
 
-def _meet_on_terms(queries: DataFrame, postings: DataFrame) -> DataFrame:
-    """Join two tables of ``(vector, term, weight)``, multiplying the weights into ``product``."""
-    others = postings.selectExpr("term", "vector AS other", "weight AS other_weight")
-    return (
-        tiled_join(queries, others, ["term"], ["vector"], ["other"])
-        .where("vector != other")
-        .selectExpr(*PAIR, "weight * other_weight AS product")
-    )
+def _own_block(blocks: int) -> Column:
+    return F.pmod(F.xxhash64("vector"), F.lit(blocks)).cast("int")
+
+
+def _every_block(blocks: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
 
 
 class _Vectors:
-    """The distinct term vectors of some pages, stored whole and as postings of unit length."""
+    """The distinct term vectors of some pages, stored whole and ``packed`` as term hashes."""
 
     def __init__(self, pages: DataFrame, count: int):
         self._count = count
@@ -60,11 +68,16 @@ class _Vectors:
         self._first_members = materialize(
             top_per_group(self.members, ["vector"], ["id"], count + 1)
         )
-        self.postings = materialize(
-            spread(stored, "vector")
-            .select("vector", "square", F.explode("counts").alias("term", "count"))
-            .selectExpr("vector", "xxhash64(term) AS term", "count / sqrt(square) AS weight")
+        hashed = "transform(map_entries(counts), e -> struct(xxhash64(e.key) AS h, e.value AS n))"
+        self.packed, self.size = materialize_measuring(
+            stored.withColumn("entries", F.sort_array(F.expr(hashed))).selectExpr(
+                "vector", "entries.h AS terms", "entries.n AS counts", "square"
+            ),
+            F.sum(F.size("terms")),
         )
+        cores = pages.sparkSession.sparkContext.defaultParallelism
+        for_all_cores = min(math.sqrt(TILES_PER_CORE * cores), self.size / MIN_BLOCK_POSTINGS)
+        self.blocks = math.ceil(max(1, for_all_cores, self.size / MAX_BLOCK_POSTINGS))
 
     def _scored(self, pairs: DataFrame) -> DataFrame:
         pairs = spread(materialize(pairs.select(*PAIR)), "vector")
@@ -80,19 +93,19 @@ class _Vectors:
             )
         )
 
-    def champions(self, length: int) -> DataFrame:
-        return materialize(
-            top_per_group(self.postings, ["term"], [F.desc("weight"), "vector"], length)
-        )
-
-    def search(self, queries: DataFrame, postings: DataFrame, shortlist: int) -> DataFrame:
-        """Score in full each query's best matches by the part of the cosine in ``postings``."""
-        partial = (
-            _meet_on_terms(queries, postings)
-            .groupBy(*PAIR)
-            .agg(F.sum("product").alias("cosine_similarity"))
+    def search(
+        self, queries: DataFrame, query_blocks: int, candidates: Callable[[Tile], Pairs]
+    ) -> DataFrame:
+        """Score in full the best ``candidates`` of some ``packed`` vectors, from every block."""
+        tile, kept = ["query_block", "block"], self._count + 1
+        asking = queries.select(_own_block(query_blocks), _every_block(self.blocks), "*")
+        asked = self.packed.select(_every_block(query_blocks), _own_block(self.blocks), "*")
+        names = [*tile, *queries.columns]
+        left, right = (side.toDF(*names).groupBy(*tile) for side in (asking, asked))
+        matches = left.cogroup(right).applyInArrow(
+            lambda some, others: best_matches(some, others, candidates, kept), MATCHES
         )
-        return self._scored(_best(partial, "vector", "other", shortlist))
+        return self._scored(_best(matches, "vector", "other", kept))
 
     def twins(self) -> DataFrame:
         """Each vector that several pages have, paired with itself."""
@@ -100,21 +113,9 @@ class _Vectors:
         return shared.selectExpr("vector", "vector AS other", "1D AS cosine_similarity")
 
     def close_pairs(self, satisfied: DataFrame) -> DataFrame:
-        """Scored pairs, among them all at `CLOSE` or above for the vectors not yet ``satisfied``.
-
-        With terms ordered rarest first, a cosine is at most the product of the lengths that the two
-        vectors have left from their first shared term on.
-        """
-        onward = Window.partitionBy("vector").orderBy(F.desc("count"), F.desc("term"))
-        prefixes = materialize(
-            skew_join(self.postings, self.postings.groupBy("term").count(), ["term"], ["vector"])
-            .withColumn("weight", F.sqrt(F.sum(F.col("weight") ** 2).over(onward)))
-            .where(F.col("weight") >= CLOSE - _ROUNDING)
-        )
-        met = _meet_on_terms(prefixes.join(satisfied, "vector", "left_anti"), prefixes)
-        return self._scored(
-            met.where(F.col("product") >= CLOSE - _ROUNDING).select(*PAIR).distinct()
-        )
+        """Scored pairs, among them the best at `CLOSE` or above for vectors not ``satisfied``."""
+        waiting = materialize(self.packed.join(satisfied, "vector", "left_anti"))
+        return self.search(waiting, self.blocks, partial(Tile.prefix_pairs, close=CLOSE))
 
     def neighbours(self, members: DataFrame, pairs: DataFrame) -> DataFrame:
         """The best pages for each of ``members``, given scored pairs of different vectors."""
@@ -140,19 +141,22 @@ def nearest_pages(
         raise ValueError("quality must be at least 0 and below 1")
     vectors = _Vectors(pages, count)
     probed = materialize(vectors.members.orderBy(F.xxhash64("id")).limit(probes))
-    probe_postings = materialize(vectors.postings.join(probed, "vector", "left_semi"))
+    probe_vectors = materialize(vectors.packed.join(F.broadcast(probed), "vector", "left_semi"))
+
+    def search(queries: DataFrame, blocks: int, length: int, shortlist: int) -> DataFrame:
+        in_each_block = partial(Tile.shortlists, length=length, size=shortlist)
+        return vectors.search(queries, blocks, in_each_block)
 
-    def found_for_probes(postings: DataFrame, shortlist: int) -> float:
-        found = vectors.neighbours(probed, vectors.search(probe_postings, postings, shortlist))
+    def found_for_probes(length: int, shortlist: int) -> float:
+        found = vectors.neighbours(probed, search(probe_vectors, 1, length, shortlist))
         return found.agg(F.sum("cosine_similarity")).first()[0] or 0.0
 
-    wanted = quality * found_for_probes(vectors.postings, count)
-    while True:
-        lists, shortlist = vectors.champions(champions), max(champions // 2, count)
-        if found_for_probes(lists, shortlist) >= wanted:
-            break
-        champions *= 4
-    pairs = vectors.search(vectors.postings, lists, shortlist)
+    wanted = quality * found_for_probes(vectors.size, count)
+    length, shortlist = math.ceil(champions / vectors.blocks), max(champions // 2, count)
+    while found_for_probes(length, shortlist) < wanted:
+        length *= 4
+        shortlist = max(shortlist, length // 2)
+    pairs = search(vectors.packed, vectors.blocks, length, shortlist)
     satisfied = pairs.union(vectors.twins()).where(F.col("cosine_similarity") >= CLOSE)
     further = vectors.close_pairs(satisfied.select("vector")).join(pairs, PAIR, "left_anti")
     return vectors.neighbours(vectors.members, pairs.union(further))
