@@ -1,91 +1,194 @@
 """Latent topics of the wiki and their share of its text over the years.
 
 The model is probabilistic latent semantic analysis (Hofmann, 1999), fitted by tempered EM. Its
-state is one table of expected counts, with a row per term and per text and a column per topic. No
-term or text is left out, and only one total per topic is collected.
+state is the expected count of each topic in every term and every text. Texts stay in large blocks,
+and a pass moves a term's counts once per block that holds it, as 32-bit floats under a 64-bit hash.
+No term or text is left out, and only one total per topic is collected.
 """
 
+import sys
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkstrata.functions.text import digest
-from linkstrata.operators.terms import postings
+from linkstrata.functions.text import count_terms, digest
+from linkstrata.graph.messages import repeat
+from linkstrata.runtime.blocks import Blocks
 from linkstrata.runtime.ordering import top_per_group
-from linkstrata.runtime.scratch import discard, materialize, materialize_measuring
-from linkstrata.runtime.skew import SaltedTable, spread
+from linkstrata.runtime.ragged import flat, numbered
+from linkstrata.runtime.scratch import materialize, materialize_measuring
+
+# This code travels with each job, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Each text's leanings are damped by this power at first, so that chance does not settle the topics.
 FIRST_POWER = 0.5
 NAME_TERMS = 8
+PASSES_PER_WRITE = 6
+# Counts by key and topic on their way to a block. Keys are terms, or without a sender its own texts.
+PARCEL = "block int, sender int, keys array<long>, counts array<float>"
 
 
 def _distinct_texts(snapshots: DataFrame) -> DataFrame:
     """Each token list once, with its number of pages per year; most are carried over for years."""
+    years = [year for (year,) in snapshots.select("revision_year").distinct().collect()]
+    uses = (
+        F.struct(
+            F.lit(year).cast("int").alias("revision_year"),
+            F.count_if(F.col("revision_year").eqNullSafe(year)).alias("pages"),
+        )
+        for year in years or [None]
+    )
     return (
-        snapshots.groupBy(digest(F.to_json("token_clean")).alias("digest"), "revision_year")
-        .agg(F.first("token_clean").alias("token_clean"), F.count("*").alias("pages"))
-        .groupBy("digest")
+        snapshots.where(F.exists("token_clean", lambda token: token != ""))
+        .groupBy(digest(F.to_json("token_clean")))
         .agg(
+            F.min("id").alias("page"),
             F.first("token_clean").alias("token_clean"),
-            F.collect_list(F.struct("revision_year", "pages")).alias("uses"),
+            F.array(*uses).alias("uses"),
+        )
+        .select(
+            F.monotonically_increasing_id().alias("text"),
+            "page",
+            count_terms(F.array_remove("token_clean", "")).alias("term_counts"),
+            F.filter("uses", lambda use: use["pages"] > 0).alias("uses"),
         )
-        .select(F.monotonically_increasing_id().alias("text"), "token_clean", "uses")
     )
 
 
-class _ExpectedCounts:
-    """The tokens that each topic accounts for: by ``term`` in some rows, ``text`` in others."""
-
-    def __init__(self, rows: DataFrame, topics: list[str]):
-        self._topics = topics
-        totals = (f"coalesce(sum(if(text IS NULL, {topic} + 1, NULL)), 1)" for topic in topics)
-        self.table, self._totals = materialize_measuring(rows, F.array(*map(F.expr, totals)))
-
-    def term_weights(self) -> DataFrame:
-        """``(term, weights)``: its probability under each topic, with add-one smoothing."""
-        weights = ((F.col(topic) + 1) / total for topic, total in zip(self._topics, self._totals))
-        return self.table.where("text IS NULL").select("term", F.array(*weights).alias("weights"))
-
-    def mixtures(self, power: float = 1.0) -> DataFrame:
-        """``(text, mixture)``: the share of each topic in the text, raised to a power."""
-        length = " + ".join(self._topics)
-        shares = ", ".join(f"pow({topic} / ({length}), {power}D)" for topic in self._topics)
-        return self.table.where("term IS NULL").selectExpr("text", f"array({shares}) AS mixture")
-
-    def improved(self, by_term: SaltedTable, power: float) -> "_ExpectedCounts":
-        """One EM pass: share every posting out among the topics, and add up both ways at once."""
-        odds = [f"weights[{k}] * (mixture[{k}] + 1e-6)" for k in range(len(self._topics))]
-        shared = (
-            by_term.join(self.term_weights())
-            .join(self.mixtures(power), "text")
-            .withColumn("scale", F.expr(f"term_count / ({' + '.join(odds)})"))
-            .withColumn("by_term", F.explode(F.lit([True, False])))
-        )
-        keys = (
-            F.expr("if(by_term, term, NULL) AS term"), F.expr("if(by_term, NULL, text) AS text")
-        )
-        sums = (F.expr(f"sum(scale * {odd}) AS {topic}") for odd, topic in zip(odds, self._topics))
-        return _ExpectedCounts(shared.groupBy(*keys).agg(*sums), self._topics)
+def _parcels(rows: list[tuple]) -> pa.Table:
+    blocks, senders, keys, counts = zip(*rows) if rows else [()] * 4
+    counts = [matrix.astype(np.float32).ravel() for matrix in counts]
+    return pa.table(
+        {
+            "block": pa.array(blocks, pa.int32()),
+            "sender": pa.array(senders, pa.int32()),
+            "keys": pa.array(keys, pa.list_(pa.int64())),
+            "counts": pa.array(counts, pa.list_(pa.float32())),
+        }
+    )
 
 
-def _fit(texts: DataFrame, topic_count: int, passes: int, seed: int) -> _ExpectedCounts:
-    topics = [f"topic_{number}" for number in range(topic_count)]
+def _of_terms_and_texts(parcels: pa.Table) -> tuple[pa.Table, pa.Table]:
+    sender = parcels["sender"]
+    return parcels.filter(sender.is_valid()).sort_by("sender"), parcels.filter(sender.is_null())
+
+
+def _add_up(parcels: pa.Table, blocks: int, topics: int) -> pa.Table:
+    """Answer each block with the smoothed sums of the terms it sent here, and then their total."""
+    home = parcels["block"][0].as_py()
+    of_terms, of_texts = _of_terms_and_texts(parcels)
+    answers = []
+    if of_texts.num_rows:
+        answers.append((home, None, flat(of_texts["keys"]), flat(of_texts["counts"])))
+    if of_terms.num_rows:
+        _, rows, terms = numbered(of_terms["keys"])
+        by_topic = flat(of_terms["counts"]).reshape(-1, topics).T
+        sums = np.column_stack([np.bincount(terms, counts) for counts in by_topic]) + 1
+        total = sums.sum(axis=0)
+        cuts = np.searchsorted(of_terms["sender"].to_numpy()[rows], np.arange(1, blocks))
+        for block, asked in enumerate(np.split(terms, cuts)):
+            answers.append((block, home, None, np.vstack([sums[asked], total])))
+    return _parcels(answers)
+
+
+def _share_out(
+    texts: pa.Table, parcels: pa.Table, blocks: int, topics: int, power: float
+) -> pa.Table:
+    """One EM pass over a block: share every posting out among the topics, and add up both ways."""
+    if not texts.num_rows:
+        return _parcels([])
+    block, texts = texts["block"][0].as_py(), texts.sort_by("text")
+    distinct, rows, terms = numbered(texts["terms"])
+    keys = distinct.to_numpy()
+    homes = keys % blocks
+    of_terms, of_texts = _of_terms_and_texts(parcels)
+    answers = [counts.values.to_numpy().reshape(-1, topics) for counts in of_terms["counts"]]
+    weights = np.empty((topics, len(keys)))
+    weights[:, np.argsort(homes, kind="stable")] = np.vstack([sums[:-1] for sums in answers]).T
+    weights /= np.sum([sums[-1] for sums in answers], axis=0, dtype=float)[:, None]
+    leanings = flat(of_texts["counts"]).reshape(-1, topics).T.astype(float, order="C")
+    mixtures = (leanings / leanings.sum(axis=0)) ** power + 1e-6
+
+    def odds(topic: int) -> np.ndarray:
+        return weights[topic][terms] * mixtures[topic][rows]
+
+    scale = flat(texts["counts"]) / sum(map(odds, range(topics)))
+    by_term, by_text = np.empty((len(keys), topics)), np.empty((texts.num_rows, topics))
+    for topic in range(topics):
+        shared = scale * odds(topic)
+        by_term[:, topic], by_text[:, topic] = np.bincount(terms, shared), np.bincount(rows, shared)
+    sent = [(home, block, keys[homes == home], by_term[homes == home]) for home in np.unique(homes)]
+    return _parcels([*sent, (block, None, texts["text"].to_numpy(), by_text)])
+
+
+def _packed(rows: DataFrame) -> DataFrame:
+    """Parcels from rows of ``(block, sender, key, counts)``."""
+    entries = F.sort_array(F.collect_list(F.struct("key", F.col("counts").cast("array<float>"))))
+    return (
+        rows.groupBy("block", "sender")
+        .agg(entries.cast("array<struct<key: long, counts: array<float>>>").alias("entries"))
+        .selectExpr("block", "sender", "entries.key AS keys", "flatten(entries.counts) AS counts")
+    )
 
-    def at_random(topic: str) -> Column:
-        draw = F.pmod(F.xxhash64("term", F.lit(topic), F.lit(seed)), F.lit(1000)) + 1
-        return (F.sum("term_count") * -F.log(draw / 1001) / topic_count).alias(topic)
 
-    entries = materialize(postings(spread(texts, "text"), "text"))
-    terms = entries.groupBy("term").agg(*map(at_random, topics))
-    undecided = texts.select("text", *(F.lit(1.0).alias(topic) for topic in topics))
-    counts = _ExpectedCounts(terms.unionByName(undecided, allowMissingColumns=True), topics)
-    with SaltedTable(entries, ["term"], ["text"]).kept_in_place() as by_term:
-        for done in range(passes):
-            outdated = counts
-            counts = counts.improved(by_term, min(1.0, FIRST_POWER + 0.7 * done / passes))
-            discard(outdated.table)
-    discard(entries)
-    return counts
+def _unpacked(parcels: DataFrame, topics: int) -> DataFrame:
+    """``(key, counts)`` for every key of every parcel."""
+    counts = ", ".join(f"double(counts[i * {topics} + {topic}])" for topic in range(topics))
+    entries = f"transform(keys, (key, i) -> struct(key, array({counts})))"
+    return parcels.select(F.inline(F.expr(entries))).toDF("key", "counts")
+
+
+def _fit(
+    texts: DataFrame, postings: int, topics: int, passes: int, seed: int
+) -> tuple[DataFrame, DataFrame]:
+    """``(term, weights)`` with add-one smoothing, and ``(text, mixture)``."""
+    numbers, counts = range(topics), F.col("counts")
+    hashes = F.transform(F.map_keys("term_counts"), lambda term: F.xxhash64(term)).alias("terms")
+    rows = texts.select("text", "page", hashes, F.map_values("term_counts").alias("counts"))
+    # The texts of one page have most terms in common, so they share a block.
+    blocks = Blocks(rows, "page", postings)
+    shape = {"blocks": blocks.count, "topics": topics}
+    powers = (min(1.0, FIRST_POWER + 0.7 * done / passes) for done in range(passes))
+
+    def at_random(topic: int) -> Column:
+        draw = F.pmod(F.xxhash64("term", F.lit(f"topic_{topic}"), F.lit(seed)), F.lit(1000)) + 1
+        return F.col("term_count") * -F.log(draw / 1001) / topics
+
+    def improved(parcels: DataFrame) -> DataFrame:
+        sums = parcels.groupBy("block").applyInArrow(lambda sent: _add_up(sent, **shape), PARCEL)
+        return blocks.meet(sums, partial(_share_out, **shape, power=next(powers)), PARCEL)
+
+    terms = materialize(
+        texts.select(blocks.block, F.explode("term_counts").alias("term", "term_count"))
+        .groupBy("term", "block")
+        .agg(F.sum("term_count").alias("term_count"))
+    ).withColumn("key", F.xxhash64("term"))
+    home = F.pmod("key", F.lit(blocks.count)).cast("int")
+    drawn = terms.select(home, "block", "key", F.array(*map(at_random, numbers)))
+    undecided = texts.select(blocks.block, F.lit(None), "text", F.lit([1.0] * topics))
+    start = _packed(drawn.union(undecided).toDF("block", "sender", "key", "counts"))
+    with blocks:
+        fitted = repeat(start, improved, passes, PASSES_PER_WRITE)
+
+    smoothed, totals = materialize_measuring(
+        _unpacked(fitted.where("sender IS NOT NULL"), topics)
+        .groupBy("key")
+        .agg(F.array(*(F.sum(counts[k]) + 1 for k in numbers)).alias("counts")),
+        F.array(*(F.coalesce(F.sum(counts[k]), F.lit(1.0)) for k in numbers)),
+    )
+    weights = F.array(*(counts[k] / total for k, total in enumerate(totals or [1.0] * topics)))
+    named = terms.select("key", "term").distinct().join(smoothed, "key")
+    mixture = F.array(*(counts[k] / sum(counts[other] for other in numbers) for k in numbers))
+    by_text = _unpacked(fitted.where("sender IS NULL"), topics)
+    return (
+        named.select("term", weights.alias("weights")),
+        materialize(by_text.select(F.col("key").alias("text"), mixture.alias("mixture"))),
+    )
 
 
 def _topic_names(term_weights: DataFrame) -> DataFrame:
@@ -112,12 +215,14 @@ def topic_trends(
     its change since the snapshot before, and ``leading_pages`` the number of pages on which it is
     the strongest.
     """
-    texts = materialize(_distinct_texts(snapshots))
-    counts = _fit(texts, topics, passes, seed)
+    texts, postings = materialize_measuring(
+        _distinct_texts(snapshots), F.sum(F.size("term_counts"))
+    )
+    term_weights, mixtures = _fit(texts, postings, topics, passes, seed)
     share_before = F.lag("share").over(Window.partitionBy("topic_id").orderBy("revision_year"))
     leads = F.col("topic_id") == F.array_position("mixture", F.array_max("mixture")) - 1
     return (
-        texts.join(counts.mixtures(), "text")
+        texts.join(mixtures, "text")
         .select("mixture", F.inline("uses"))
         .select("*", F.posexplode("mixture").alias("topic_id", "weight"))
         .groupBy("revision_year", "topic_id")
@@ -125,7 +230,7 @@ def topic_trends(
             (F.sum(F.col("weight") * F.col("pages")) / F.sum("pages")).alias("share"),
             F.sum(F.when(leads, F.col("pages")).otherwise(0)).alias("leading_pages"),
         )
-        .join(F.broadcast(_topic_names(counts.term_weights())), "topic_id")
+        .join(F.broadcast(_topic_names(term_weights)), "topic_id")
         .select(
             "revision_year",
             "topic_id",
