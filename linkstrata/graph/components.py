@@ -14,6 +14,7 @@ from linkstrata.runtime.skew import skew_join
 
 LABEL = ["label", "revision_year"]
 DIRECTED = ("revision_year", "forward")
+HOPS_PER_WRITE = 6
 
 
 def relabel_links(links: DataFrame, labels: DataFrame) -> DataFrame:
@@ -97,12 +98,17 @@ def weak_components(pages: DataFrame, links: DataFrame, hops: int = 3) -> DataFr
     )
 
 
+def _two_graphs(links: DataFrame) -> DataFrame:
+    """The links as they are and reversed, told apart by ``forward``."""
+    return links.withColumn("forward", F.lit(True)).unionByName(
+        reverse(links).withColumn("forward", F.lit(False))
+    )
+
+
 def _spread_both_ways(seeds: DataFrame, links: DataFrame, values_are_ids: bool) -> DataFrame:
     """The least seed value among each page's ``ancestor`` and among its ``descendant`` pages."""
     forward = F.col("forward")
-    two_graphs = links.withColumn("forward", F.lit(True)).unionByName(
-        reverse(links).withColumn("forward", F.lit(False))
-    )
+    two_graphs = _two_graphs(links)
     two_starts = seeds.withColumn("forward", F.explode(F.lit([True, False])))
     reached = spread_minimum(two_starts, two_graphs, DIRECTED, values_are_ids=values_are_ids)
     return reached.groupBy(*PAGE).agg(
@@ -151,18 +157,72 @@ def _strong_labels(links: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, settled)
 
 
+def _with_year_bits(rows: DataFrame, name: str, *keys: str) -> DataFrame:
+    """One row per ``keys`` and ``era`` of 64 years, with a bit in ``name`` for each of its years."""
+    bits = F.bit_or(F.expr("shiftleft(1L, revision_year & 63)")).alias(name)
+    return rows.groupBy(*keys, F.shiftright("revision_year", 6).alias("era")).agg(bits)
+
+
+def _on_cycles_with(pivots: DataFrame, links: DataFrame) -> DataFrame:
+    """``(id, era, years)``: when a page is found both to reach the year's pivot and to be reached.
+
+    All years are searched at once, for as long as each pass doubles what was found. Pages at the
+    far ends of long chains may thus be missing.
+    """
+    scope = ("era", "forward")
+    two_graphs = _two_graphs(materialize(_with_year_bits(links, "link_years", "src", "dst")))
+    reached = _with_year_bits(pivots, "years", "id")
+    reached = reached.withColumn("forward", F.explode(F.lit([True, False])))
+    lesser_side = F.expr(
+        "least(sum(if(forward, bit_count(years), 0)), sum(if(forward, 0, bit_count(years))))"
+    )
+    before, found = 0, 1
+    with Adjacency(with_stays(two_graphs, scope), scope) as graph:
+        while found > 2 * before:
+            outdated, before = reached, found
+            for _ in range(HOPS_PER_WRITE):
+                sent = graph.send(reached).withColumn("years", F.expr("years & nvl(link_years, -1)"))
+                received = sent.where("years != 0").groupBy("id", *scope)
+                reached = received.agg(F.bit_or("years").alias("years"))
+            reached, found = materialize_measuring(reached, lesser_side)
+            discard(outdated)
+    both_ways = F.when(F.count("*") == 2, F.bit_and("years")).alias("years")
+    return reached.groupBy("id", "era").agg(both_ways)
+
+
+def _merged_with_pivots(links: DataFrame) -> DataFrame:
+    """Label each linked page with its year's pivot if they share a cycle, or else with itself.
+
+    The pivot is the page with the most paths of two links through it. It usually lies in a giant
+    component, whose inner links the exact search can then do without.
+    """
+    ends = links.selectExpr("revision_year", "stack(2, src, true, dst, false) AS (id, leaves)")
+    through = (F.count_if("leaves") * F.count_if(~F.col("leaves"))).alias("through")
+    linked = materialize(ends.groupBy(*PAGE).agg(through))
+    busiest = F.max_by("id", F.struct("through", "id")).alias("id")
+    pivots = materialize(linked.groupBy("revision_year").agg(busiest))
+    label = F.expr("if(getbit(years, revision_year & 63) = 1, pivot_id, id)").alias("label")
+    return (
+        linked.withColumn("era", F.shiftright("revision_year", 6))
+        .join(_on_cycles_with(pivots, links), ["id", "era"], "left")
+        .join(F.broadcast(pivots.withColumnRenamed("id", "pivot_id")), "revision_year")
+        .select(*PAGE, label)
+    )
+
+
 def strong_components(pages: DataFrame, links: DataFrame) -> DataFrame:
     """Each page's strongly connected component and its ``region`` around the year's biggest one."""
     links = materialize(links)
     # The hash of a 64-bit id is a permutation. It breaks up chains of rising ids, which would
     # otherwise lose only one page per pass.
-    shuffled = links.withColumns({"src": F.xxhash64("src"), "dst": F.xxhash64("dst")})
-    by_hash = _strong_labels(shuffled).withColumnRenamed("id", "hash")
-    hashed = pages.select(*PAGE, F.xxhash64("id").alias("hash"))
-    labels = hashed.join(by_hash, ["hash", "revision_year"])
+    merged = materialize(_merged_with_pivots(links).withColumn("label", F.xxhash64("label")))
+    outer_links = materialize(_between_groups(links, merged))
+    discard(links)
+    labels = pages.select(*PAGE).join(compose_labels(merged, _strong_labels(outer_links)), PAGE)
     components = materialize(name_groups(pages, materialize(labels), "component"))
 
-    condensed = _between_groups(links, components.withColumnRenamed("component_id", "label"))
+    by_hash = components.selectExpr("xxhash64(id) AS id", "revision_year", "component_id AS label")
+    condensed = _between_groups(outer_links, by_hash)
     cores = _largest(components).select(
         "revision_year", F.col("largest").alias("id"), F.lit(0).alias("value")
     )

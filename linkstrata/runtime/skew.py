@@ -25,6 +25,12 @@ def reads_little(rows: DataFrame) -> bool:
     return size is not None and size <= SMALL_INPUT_BYTES
 
 
+def _gets_broadcast(rows: DataFrame) -> bool:
+    """Whether a stored table is small, and under the session's limit for broadcasts too."""
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return reads_little(rows) and input_bytes(rows, SMALL_INPUT_FILES) <= limit
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Let every core share costly work on a small input; a large one has enough splits already."""
     if not reads_little(rows):
@@ -136,7 +142,7 @@ class SaltedTable:
         The joins then move only their other side. A lost partition is rebuilt from the stored
         table. A tiny table is left as it is, since Spark broadcasts it.
         """
-        if reads_little(self._rows):
+        if _gets_broadcast(self._rows):
             yield self
             return
         stored, keys = self._rows, self._splits.join_keys
