@@ -1,5 +1,6 @@
 """Click distances: to one page, between all pages, and through each page."""
 
+import math
 from functools import reduce
 from itertools import count
 
@@ -9,11 +10,11 @@ from pyspark.sql import functions as F
 from linkstrata.graph.messages import Adjacency, own, spread_minimum, with_stays
 from linkstrata.operators.links import LINK, PAGE, attach, reverse
 from linkstrata.runtime.scratch import discard, materialize, materialize_measuring
-from linkstrata.runtime.skew import spread
 
 VISIT = ["origin", "id"]
 # An error bound counts as met when it is this many standard errors wide.
 CONFIDENCE = 4
+MESSAGES_PER_TASK = 2_000_000
 
 
 def distances_to(goals: DataFrame, pages: DataFrame, links: DataFrame) -> DataFrame:
@@ -67,7 +68,26 @@ def reachable_pairs(
     return estimates.select("revision_year", "hops", "pages", possible.alias("reachable_pairs"))
 
 
-def _shortest_path_levels(graph: Adjacency, origins: DataFrame) -> list[DataFrame]:
+def _sent_in_portions(
+    graph: Adjacency, visits: DataFrame, most: int, along_with: DataFrame | None = None
+) -> DataFrame:
+    """`Adjacency.send`, dealt to as many tasks as keep each near `MESSAGES_PER_TASK` rows.
+
+    Visits compress so well that their bytes say little about the memory it takes to add them up.
+    The messages are counted, unless the ``most`` there can be are few enough.
+    """
+    cores = visits.sparkSession.sparkContext.defaultParallelism
+    if most > cores * MESSAGES_PER_TASK:
+        most = graph.send(visits.groupBy("id").count()).agg(F.sum("count")).first()[0] or 0
+        most += 0 if along_with is None else along_with.count()
+    sent = graph.send(visits)
+    if along_with is not None:
+        sent = sent.unionByName(along_with, allowMissingColumns=True)
+    tasks = max(cores, math.ceil(most / MESSAGES_PER_TASK))
+    return sent.withColumn("word", F.expr("origin div 64")).repartition(tasks, "id", "word")
+
+
+def _shortest_path_levels(graph: Adjacency, origins: DataFrame, most: int) -> list[DataFrame]:
     """Per distance from 1 on, the ``(origin, id)`` pairs with their number of shortest ``paths``.
 
     Origins are numbered from 0, so that one bit per page and origin can record a visit.
@@ -81,10 +101,9 @@ def _shortest_path_levels(graph: Adjacency, origins: DataFrame) -> list[DataFram
     visited = marks(origins)
     while True:
         first_visits = (
-            graph.send(spread(levels[-1], "origin"))
-            .groupBy(*VISIT)
+            _sent_in_portions(graph, levels[-1], most)
+            .groupBy(*VISIT, "word")
             .agg(F.sum("paths").alias("paths"))
-            .withColumn("word", word)
             .join(visited, ["id", "word"], "left")
             .where(F.coalesce("seen", F.lit(0)).bitwiseAND(bit) == 0)
         )
@@ -100,7 +119,7 @@ def _shortest_path_levels(graph: Adjacency, origins: DataFrame) -> list[DataFram
         discard(outdated)
 
 
-def _dependencies(backward: Adjacency, levels: list[DataFrame]) -> list[DataFrame]:
+def _dependencies(backward: Adjacency, levels: list[DataFrame], most: int) -> list[DataFrame]:
     """Per level, how much each origin's shortest paths depend on each page, farthest first."""
     found = []
     owed = None
@@ -108,13 +127,14 @@ def _dependencies(backward: Adjacency, levels: list[DataFrame]) -> list[DataFram
         if owed is None:
             owed = level.select(*VISIT, (1 / F.col("paths")).alias("owed"))
             continue
-        received = backward.send(owed).groupBy(*VISIT).agg(F.sum("owed").alias("owed"))
-        dependency = F.col("paths") * F.coalesce("owed", F.lit(0.0))
-        stored = materialize(
-            level.join(received, VISIT, "left").select(
-                *VISIT, "paths", dependency.alias("dependency")
-            )
+        received = (
+            _sent_in_portions(backward, owed, most, along_with=level)
+            .groupBy(*VISIT, "word")
+            .agg(F.max("paths").alias("paths"), F.sum("owed").alias("owed"))
+            .dropna(subset="paths")
         )
+        dependency = F.col("paths") * F.coalesce("owed", F.lit(0.0))
+        stored = materialize(received.select(*VISIT, "paths", dependency.alias("dependency")))
         owed = stored.select(*VISIT, ((1 + F.col("dependency")) / F.col("paths")).alias("owed"))
         found.append(stored.select(*VISIT, "dependency"))
     return found
@@ -196,9 +216,10 @@ def betweenness(
                 .where(F.pmod(F.xxhash64("id"), F.lit(1 << 52)) / (1 << 52) < F.col("chance"))
                 .withColumn("origin", F.row_number().over(Window.orderBy("id")) - 1)
             )
-            levels = _shortest_path_levels(forward, sample.select(*VISIT))
+            most = sample.count() * forward.links.count()
+            levels = _shortest_path_levels(forward, sample.select(*VISIT), most)
             none = sample.select(*VISIT, F.lit(0.0).alias("dependency"))
-            found = reduce(DataFrame.union, _dependencies(backward, levels), none)
+            found = reduce(DataFrame.union, _dependencies(backward, levels, most), none)
             found = found.join(sample.drop("id"), "origin")
             discard(*levels)
             by_page, worst = materialize_measuring(_estimate(found, "id"), F.max("error"))
