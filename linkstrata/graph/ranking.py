@@ -1,14 +1,14 @@
 """Importance of pages: PageRank, its personalised form, and hubs and authorities."""
 
-import json
 import math
-from itertools import combinations_with_replacement, pairwise
+from collections.abc import Iterable
+from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkstrata.graph.messages import Adjacency, own, repeat, with_stays
+from linkstrata.graph.messages import Adjacency, repeat
 from linkstrata.operators.links import LINK, PAGE, as_graph_edges, resolve_edges, reverse
 from linkstrata.operators.years import Years
 from linkstrata.runtime.ordering import top_per_group
@@ -18,14 +18,15 @@ from linkstrata.runtime.skew import skew_join
 RESET = 0.15
 TOLERANCE = 1e-4
 STEPS_PER_WRITE = 8
-STEP_COLUMNS = [f"step_{number}" for number in range(STEPS_PER_WRITE + 1)]
+STEPS_PER_PASS = 8
+STEP_COLUMNS = [f"step_{number}" for number in range(STEPS_PER_PASS)]
 
 
 def _transitions(edges: DataFrame, weight: Column) -> DataFrame:
     """Fold parallel edges into one link with its ``share`` of the source's outgoing weight."""
     outgoing = F.sum("weight").over(Window.partitionBy("src", "revision_year"))
     return (
-        edges.repartition("src", "revision_year")
+        edges.repartition("src")
         .groupBy(*LINK)
         .agg(F.sum(weight).alias("weight"))
         .where(F.col("weight") > 0)
@@ -33,57 +34,95 @@ def _transitions(edges: DataFrame, weight: Column) -> DataFrame:
     )
 
 
+def _array(name: str, entries: Iterable[str]) -> Column:
+    return F.expr(f"array({', '.join(entries)})").alias(name)
+
+
 def _mixing_weights(products: list[float]) -> list[float]:
     """Weights that sum to 1 and make a pass's changes cancel, given their pairwise products."""
-    gram = np.zeros((STEPS_PER_WRITE, STEPS_PER_WRITE))
-    rows, columns = np.triu_indices(STEPS_PER_WRITE)
+    gram = np.zeros((STEPS_PER_PASS, STEPS_PER_PASS))
+    rows, columns = np.triu_indices(STEPS_PER_PASS)
     gram[rows, columns] = gram[columns, rows] = products
-    regularised = gram / (gram.trace() or 1) + 1e-10 * np.eye(STEPS_PER_WRITE)
-    weights = np.linalg.solve(regularised, np.ones(STEPS_PER_WRITE))
+    regularised = gram / (gram.trace() or 1) + 1e-10 * np.eye(STEPS_PER_PASS)
+    weights = np.linalg.solve(regularised, np.ones(STEPS_PER_PASS))
     return (weights / weights.sum()).tolist()
 
 
-def _extrapolated(steps: DataFrame) -> DataFrame:
+def _stillest_mixes(history: DataFrame) -> list[list[float]]:
     """Per year, the mix of a pass's steps that is closest to standing still.
 
     This is reduced rank extrapolation (Sidi, 2008). Only a few dozen sums per year are collected.
     """
-    changes = [f"({after} - {before})" for before, after in pairwise(STEP_COLUMNS)]
-    sums = ", ".join(f"sum({a} * {b})" for a, b in combinations_with_replacement(changes, 2))
-    years = steps.groupBy("revision_year").agg(F.expr(f"array({sums})")).collect()
-    by_year = json.dumps({year: _mixing_weights(products) for year, products in years})
-    lookup = F.from_json(F.lit(by_year), "map<string, array<double>>")
-    mix = " + ".join(f"weights[{i}] * {name}" for i, name in enumerate(STEP_COLUMNS[1:]))
-    weighted = steps.withColumn("weights", lookup[F.col("revision_year").cast("string")])
-    return weighted.select(*PAGE, F.expr(mix))
+    pairs = combinations_with_replacement(STEP_COLUMNS, 2)
+    years = (
+        history.select("*", F.posexplode("ranks").alias("slot", "rank"))
+        .selectExpr("slot", *(f"coalesce({step}[slot], 0D) AS {step}" for step in STEP_COLUMNS))
+        .groupBy("slot")
+        .agg(_array("products", (f"sum({a} * {b})" for a, b in pairs)))
+    )
+    return [_mixing_weights(products) for _, products in sorted(years.collect())]
+
 
+def _mixed(history: DataFrame, mixes: list[list[float]]) -> DataFrame:
+    """Each year's mix of the ``ranks`` after a pass's steps, and of the ``changes`` in them."""
+
+    def weighted(slot: int, weights: Iterable[float]) -> str:
+        terms = zip(weights, STEP_COLUMNS)
+        return " + ".join(f"{weight}D * coalesce({step}[{slot}], 0D)" for weight, step in terms)
+
+    lasting = (np.cumsum(mix[::-1])[::-1] for mix in mixes)
+    return history.select(
+        "id",
+        _array("ranks", (f"ranks[{k}] + {weighted(k, mix)}" for k, mix in enumerate(lasting))),
+        _array("changes", (weighted(k, mix) for k, mix in enumerate(mixes))),
+    )
 
-def _solve(graph: Adjacency, reset: float, tolerance: float) -> DataFrame:
-    """Unscaled ranks of the pages on a link, iterated until a step moves none by over tolerance.
+
+def _solve(graph: Adjacency, slots: range, reset: float, tolerance: float) -> DataFrame:
+    """Unscaled ``ranks`` of the linked pages, iterated until a step moves none by over tolerance.
+
+    Links last for years, so a link or a page is one row with a slot per year. A step passes on only
+    the changes of the one before, which leaves out the pages that have come to rest.
 
     Values are extrapolated between passes for as long as that makes progress. This about halves the
     steps and cannot harm the result, since the iteration converges from any start.
     """
-    *_, before_last, last = STEP_COLUMNS
-    largest_move = F.max(F.abs(F.col(last) - F.col(before_last)))
-    values = graph.senders().select(*PAGE, F.lit(1.0))
-    stored, movement, extrapolating = values, math.inf, True
+
+    def by_year(name: str, entry: str) -> Column:
+        return _array(name, (entry.format(k=slot) for slot in slots))
+
+    def passed_on(pages: DataFrame) -> DataFrame:
+        parts = by_year("changes", f"{1 - reset}D * changes[{{k}}] * shares[{{k}}]")
+        sent = graph.send(pages.select("id", "changes")).select("id", parts)
+        return sent.where(F.array_max("changes").isNotNull())
+
+    largest_move = F.max(F.greatest(F.array_max("changes"), -F.array_min("changes")))
+    ends = graph.links.select(F.explode(F.array("src", "dst")).alias("id"), "shares")
+    ones = by_year("ranks", "max(if(shares[{k}] IS NULL, NULL, 1D))")
+    state = materialize(ends.groupBy("id").agg(ones))
+    arriving = passed_on(state.withColumnRenamed("ranks", "changes")).union(
+        state.select("id", by_year("changes", f"{reset}D - ranks[{{k}}]"))
+    )
+    movement, extrapolating = math.inf, True
     while True:
-        values = values.toDF(*PAGE, STEP_COLUMNS[0])
-        for done, (before, after) in enumerate(pairwise(STEP_COLUMNS), start=1):
-            received = F.coalesce(F.sum(F.col(before) * F.col("share")), F.lit(0.0))
-            update = (reset + (1 - reset) * received).alias(after)
-            history = (own(name).alias(name) for name in STEP_COLUMNS[:done])
-            values = graph.send(values).groupBy(*PAGE).agg(*history, update)
-        outdated, movement_before = stored, movement
-        stored, movement = materialize_measuring(values, largest_move)
-        discard(outdated)
-        values = stored.select(*PAGE, F.col(last).alias("value"))
+        history, steps, movement_before = state.select("id", "ranks"), [], movement
+        for name in STEP_COLUMNS:
+            summed = arriving.groupBy("id").agg(by_year("changes", "sum(changes[{k}])"))
+            step, movement = materialize_measuring(summed, largest_move)
+            steps.append(step)
+            history = history.join(step.toDF("id", name).hint("merge"), "id", "left")
+            if not movement:
+                break
+            arriving = passed_on(step)
+        extrapolating &= tolerance < movement < 0.9 * movement_before
+        last_step = [[0.0] * (len(steps) - 1) + [1.0] for _ in slots]
+        mixes = _stillest_mixes(history.persist()) if extrapolating else last_step
+        outdated, state = state, materialize(_mixed(history, mixes))
+        history.unpersist()
+        discard(outdated, *steps)
         if movement <= tolerance:
-            return values
-        extrapolating &= movement < 0.9 * movement_before
-        if extrapolating:
-            values = _extrapolated(stored)
+            return state.select("id", "ranks")
+        arriving = passed_on(state)
 
 
 def pagerank(
@@ -100,11 +139,15 @@ def pagerank(
     """
     if not (0 < reset <= 1 and tolerance > 0):
         raise ValueError("reset must be in (0, 1] and tolerance positive")
-    with Adjacency(
-        with_stays(_transitions(edges, F.lit(1) if weight is None else weight))
-    ) as graph:
-        solved = _solve(graph, reset, tolerance)
-    values = pages.select(*PAGE).join(solved, PAGE, "left").fillna({"value": reset})
+    years = Years(edges.dropna(subset="revision_year"))
+    if not years.values:
+        return pages.select(*PAGE, F.lit(1.0).alias("rank"))
+    shares = (f"max(if(revision_year = {year}, share, NULL))" for year in years.values)
+    links = _transitions(edges, F.lit(1) if weight is None else weight)
+    with Adjacency(links.groupBy("src", "dst").agg(_array("shares", shares)), scope=()) as graph:
+        solved = _solve(graph, range(len(years.values)), reset, tolerance)
+    value = F.coalesce(F.get("ranks", years.ordinal() - 1), F.lit(reset))
+    values = pages.select(*PAGE).join(solved, "id", "left").select(*PAGE, value.alias("value"))
     means = values.groupBy("revision_year").agg(F.avg("value").alias("mean"))
     return values.join(F.broadcast(means), "revision_year").select(
         "id", "revision_year", (F.col("value") / F.col("mean")).alias("rank")
