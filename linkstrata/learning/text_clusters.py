@@ -1,17 +1,29 @@
 """K-means over unit-length term vectors.
 
 Cluster means are a table with one row per term, so terms are compared exactly and the vocabulary
-can have any size. Equal vectors are clustered once, weighted by their number of pages.
+can have any size. Equal vectors are clustered once, weighted by their number of pages. Vectors stay
+in large blocks, and a step moves a term's sums and means once per block that holds it.
 """
 
+import sys
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkstrata.functions.similarity import squared_norm
 from linkstrata.functions.text import count_terms, digest
 from linkstrata.operators.similarity_reports import TIE_DECIMALS
-from linkstrata.runtime.scratch import discard, materialize
-from linkstrata.runtime.skew import SaltedTable, skew_join
+from linkstrata.runtime.blocks import Blocks
+from linkstrata.runtime.ragged import flat, numbered
+from linkstrata.runtime.scratch import discard, materialize, materialize_measuring
+from linkstrata.runtime.skew import skew_join
+
+# This code travels with each job, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _page_vectors(pages: DataFrame) -> DataFrame:
@@ -25,36 +37,62 @@ def _page_vectors(pages: DataFrame) -> DataFrame:
     )
 
 
+def _as_lists(matrix: np.ndarray) -> pa.Array:
+    offsets = np.arange(0, matrix.size + 1, matrix.shape[1], dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def _term_sums(vectors: pa.Table, assigned: pa.Table, clusters: range) -> pa.Table:
+    """For each term of one block, its summed weight in the pages of each cluster."""
+    vectors, assigned = vectors.sort_by("vector"), assigned.sort_by("vector")
+    distinct, rows, terms = numbered(vectors["terms"])
+    mass = flat(vectors["weights"]) * assigned["pages"].to_numpy()[rows]
+    cluster = assigned["cluster"].to_numpy()[rows]
+    sums = np.column_stack([np.bincount(terms, mass * (cluster == k)) for k in clusters])
+    block = pa.repeat(vectors["block"][0], len(distinct))
+    return pa.table({"block": block, "term": distinct, "sums": _as_lists(sums)})
+
+
+def _dot_products(vectors: pa.Table, means: pa.Table) -> pa.Table:
+    """For each vector of one block, its product with each mean, given for the block's terms."""
+    _, rows, terms = numbered(vectors["terms"])
+    weights = flat(vectors["weights"])
+    by_cluster = flat(means.sort_by("term")["mean"]).reshape(means.num_rows, -1).T
+    dots = np.column_stack([np.bincount(rows, weights * mean[terms]) for mean in by_cluster])
+    return pa.table({"vector": vectors["vector"], "dots": _as_lists(dots)})
+
+
 class _Lloyd:
-    """The two halves of a k-means step over ``(vector, term, weight)`` rows."""
+    """The two halves of a k-means step over blocks of ``(vector, terms, weights)`` rows."""
 
-    def __init__(self, weights: DataFrame, clusters: int):
-        self._weights = weights
-        self._by_term = SaltedTable(weights, ["term"], ["vector"])
+    def __init__(self, blocks: Blocks, clusters: int):
+        self._blocks = blocks
         self._clusters = range(clusters)
 
     def measure(self, assigned: DataFrame, sizes: list[int]) -> DataFrame:
         """Add ``squares``, the squared distance to each cluster's mean, and the ``nearest``."""
-        mass = F.col("weight") * F.col("pages")
-        coordinates = (
-            F.sum(F.when(F.col("cluster") == k, mass).otherwise(0.0)) / sizes[k]
-            for k in self._clusters
+        sums = self._blocks.meet(
+            assigned.select(self._blocks.block, "*"),
+            partial(_term_sums, clusters=self._clusters),
+            "block int, term string, sums array<double>",
         )
-        means = materialize(
-            self._weights.join(assigned, "vector")
-            .groupBy("term")
-            .agg(F.array(*coordinates).alias("mean"))
+        coordinates = F.array(*(F.sum(F.col("sums")[k]) / sizes[k] for k in self._clusters))
+        mean, holders = F.col("mean"), F.collect_list("block").alias("blocks")
+        means, lengths = materialize_measuring(
+            sums.repartition("term").groupBy("term").agg(coordinates.alias("mean"), holders),
+            F.array(*(F.sum(mean[k] * mean[k]) for k in self._clusters)),
         )
-        mean = F.col("mean")
-        lengths = means.agg(*(F.sum(mean[k] * mean[k]) for k in self._clusters)).first()
-        squares = F.array(
-            *(1 + lengths[k] - 2 * F.sum(F.col("weight") * mean[k]) for k in self._clusters)
+        dots = self._blocks.meet(
+            means.select(F.explode("blocks").alias("block"), "term", "mean"),
+            _dot_products,
+            "vector long, dots array<double>",
         )
+        squares = F.array(*(1 + lengths[k] - 2 * F.col("dots")[k] for k in self._clusters))
         rounded = F.transform("squares", lambda square: F.round(square, TIE_DECIMALS))
         least = F.array_min(rounded)
         closest = F.array_position(rounded, least).cast("int") - 1
         nearest = F.when(F.get(rounded, "cluster") == least, F.col("cluster")).otherwise(closest)
-        distances = self._by_term.join(means).groupBy("vector").agg(squares.alias("squares"))
+        distances = dots.select("vector", squares.alias("squares"))
         measured = materialize(assigned.join(distances, "vector").withColumn("nearest", nearest))
         discard(means)
         return measured
@@ -88,38 +126,39 @@ def cluster_pages(pages: DataFrame, clusters: int = 8, settled_at: float = 0.02)
     ends once at most ``settled_at`` of the pages would still change cluster.
     """
     members = materialize(_page_vectors(pages))
-    vectors = materialize(
+    vectors, postings = materialize_measuring(
         members.groupBy("digest")
         .agg(
-            F.min("id").alias("vector"),
+            F.min("id").cast("long").alias("vector"),
             F.count("*").alias("pages"),
             F.first("shares").alias("shares"),
         )
-        .withColumn("length", F.sqrt(squared_norm("shares")))
+        .withColumn("length", F.sqrt(squared_norm("shares"))),
+        F.sum(F.size("shares")),
     )
     seeds = vectors.orderBy("digest").select("vector", "pages").take(clusters)
     if not seeds:
         return pages.sparkSession.createDataFrame(
             [], "id long, cluster_id long, cluster_size long, distance double"
         )
-    weights = vectors.select("vector", "length", F.explode("shares").alias("term", "share")).select(
-        "vector", "term", (F.col("share") / F.col("length")).alias("weight")
-    )
-    lloyd = _Lloyd(materialize(weights), len(seeds))
+    weights = F.transform(F.map_values("shares"), lambda share: share / F.col("length"))
+    rows = vectors.select("vector", F.map_keys("shares").alias("terms"), weights.alias("weights"))
     seed_number = F.array_position(
         F.lit([seed.vector for seed in seeds]).cast("array<long>"), F.col("vector")
     )
     assigned = vectors.select("vector", "pages", (seed_number - 1).cast("int").alias("cluster"))
-    measured = lloyd.measure(assigned, [seed.pages for seed in seeds])
-    cluster, sizes, _ = lloyd.reassign(measured)
-    moving = 1.0
-    while moving > settled_at:
-        outdated = measured
-        measured = lloyd.measure(
-            outdated.select("vector", "pages", cluster.alias("cluster")), sizes
-        )
-        discard(outdated)
-        cluster, sizes, moving = lloyd.reassign(measured)
+    with Blocks(rows, "vector", postings) as blocks:
+        lloyd = _Lloyd(blocks, len(seeds))
+        measured = lloyd.measure(assigned, [seed.pages for seed in seeds])
+        cluster, sizes, _ = lloyd.reassign(measured)
+        moving = 1.0
+        while moving > settled_at:
+            outdated = measured
+            measured = lloyd.measure(
+                outdated.select("vector", "pages", cluster.alias("cluster")), sizes
+            )
+            discard(outdated)
+            cluster, sizes, moving = lloyd.reassign(measured)
 
     names = measured.groupBy("cluster").agg(
         F.min("vector").alias("cluster_id"), F.sum("pages").alias("cluster_size")
