@@ -9,6 +9,7 @@ from linkstrata.functions.markup import bracketed_texts, link_label, link_target
 from linkstrata.functions.text import content_words
 from linkstrata.operators.history import dated, latest_edits
 from linkstrata.operators.links import PAGE, mentions
+from linkstrata.operators.years import page_versions
 from linkstrata.runtime.scratch import discard, materialize
 from linkstrata.runtime.skew import skew_join, spread, tiled_join
 
@@ -50,8 +51,8 @@ def label_dictionary(revisions: DataFrame) -> DataFrame:
 
 
 def _opening(*words: Column | str) -> Column:
-    """The year and the first words of a phrase as one number. A null word is passed over."""
-    return F.xxhash64("revision_year", *words)
+    """The first words of a phrase as one number. A null word is passed over."""
+    return F.xxhash64(*words)
 
 
 def _title_phrases(snapshots: DataFrame, stop_words: Sequence[str]) -> DataFrame:
@@ -66,24 +67,24 @@ def _title_phrases(snapshots: DataFrame, stop_words: Sequence[str]) -> DataFrame
     )
 
 
-def _candidate_spans(pages: DataFrame, titles: DataFrame) -> DataFrame:
-    """Per page, the ``spans`` that open like some title and are as long as it."""
+def _candidate_spans(texts: DataFrame, titles: DataFrame) -> DataFrame:
+    """Per text, the ``spans`` that open like a title of some year and are as long as it."""
     lengths = materialize(titles.groupBy("opening").agg(F.collect_set("length").alias("lengths")))
     following = F.slice("words", 2, F.size("words"))
     pairs = F.arrays_zip(F.col("words").alias("word"), following.alias("next"))
     openings = F.array(_opening("pair.word"), _opening("pair.word", "pair.next"))
-    starts = pages.select(*PAGE, F.posexplode(pairs).alias("offset", "pair")).select(
-        *PAGE, "offset", F.explode(openings).alias("opening")
+    starts = texts.select("text", F.posexplode(pairs).alias("offset", "pair")).select(
+        "text", "offset", F.explode(openings).alias("opening")
     )
     return (
-        skew_join(starts, lengths, ["opening"], ["id", "offset"])
-        .select(*PAGE, "offset", F.explode("lengths").alias("length"))
-        .groupBy(*PAGE)
+        skew_join(starts, lengths, ["opening"], ["text", "offset"], exploded=True)
+        .select("text", "offset", F.explode("lengths").alias("length"))
+        .groupBy("text")
         .agg(F.collect_set(F.struct("offset", "length")).alias("spans"))
     )
 
 
-def _counted_phrases(pages: DataFrame, candidates: DataFrame) -> DataFrame:
+def _counted_phrases(texts: DataFrame, candidates: DataFrame) -> DataFrame:
     def fits(span: Column) -> Column:
         return span["offset"] + span["length"] <= F.size("words")
 
@@ -92,10 +93,12 @@ def _counted_phrases(pages: DataFrame, candidates: DataFrame) -> DataFrame:
         return span.withField("phrase", F.array_join(words, " "))
 
     return (
-        pages.join(candidates, PAGE)
-        .select(*PAGE, F.inline(F.transform(F.filter("spans", fits), spelled)))
-        .groupBy("id", *PHRASE)
+        texts.join(candidates, "text")
+        .select("text", "id", "years", F.inline(F.transform(F.filter("spans", fits), spelled)))
+        .withColumn("revision_year", F.explode("years"))
+        .groupBy("text", "id", *PHRASE)
         .agg(F.count("*").alias("mentions"), (F.min("offset") + 1).alias("first_position"))
+        .drop("text")
     )
 
 
@@ -106,12 +109,16 @@ def unlinked_mentions(snapshots: DataFrame, stop_words: Sequence[str]) -> DataFr
     ``mentions`` counts overlapping places too, and ``first_position`` counts words from 1.
 
     Each place in a text is looked up by its first one and two words, however long titles get. Only
-    the places that open a title are spelled out and compared in full.
+    the places that open a title are spelled out and compared in full. A text that a page keeps for
+    years is searched once.
     """
-    snapshots = spread(snapshots, *PAGE)
-    titles = materialize(_title_phrases(snapshots, stop_words)).where("length > 0")
-    pages = snapshots.select(*PAGE, F.array_remove("token_clean", "").alias("words"))
-    phrases = materialize(_counted_phrases(pages, _candidate_spans(pages, titles)))
+    titles = materialize(_title_phrases(spread(snapshots, *PAGE), stop_words)).where("length > 0")
+    pages = snapshots.withColumn("words", F.array_remove("token_clean", ""))
+    texts = materialize(
+        page_versions(pages, "words").withColumn("text", F.monotonically_increasing_id())
+    )
+    phrases = materialize(_counted_phrases(texts, _candidate_spans(texts, titles)))
+    discard(texts)
     linked = mentions(snapshots).withColumnRenamed("src", "id")
     return (
         tiled_join(phrases, titles, PHRASE, ["id"], ["target_id"])

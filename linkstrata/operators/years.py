@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkstrata.runtime.skew import spread
+
 
 class Years:
     """The distinct ``revision_year`` values of a table, as a short list of calendar years."""
@@ -35,6 +37,13 @@ class Years:
         return rows.withColumn("revision_year", before).dropna(subset="revision_year")
 
 
+def page_versions(snapshots: DataFrame, *columns: str) -> DataFrame:
+    """``id``, ``columns`` and ``years``: one row for all years in which a page has those values."""
+    by_page = snapshots.select("id", "revision_year", *columns).repartition("id")
+    years = F.sort_array(F.collect_list("revision_year")).alias("years")
+    return spread(by_page, "id").groupBy("id", *columns).agg(years)
+
+
 def newest_snapshot(snapshots: DataFrame) -> DataFrame:
     """The rows of the greatest year, chosen by a literal so that other years' files are skipped."""
     return snapshots.where(F.col("revision_year") == Years(snapshots).from_end())
