@@ -8,21 +8,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkstrata.functions.similarity import cosine, jaccard_of_sizes
-from linkstrata.runtime.skew import skew_join
+from linkstrata.runtime.skew import SaltedTable, skew_join
 
 PAIR = ["smaller", "larger"]
+PAIR_PAGES = ["smaller_page", "larger_page"]
+# Scoring a pair costs far more than joining a row, so a page counts as hot early.
+PAIRS_PER_SALT = 20_000
 
 
 def with_both_profiles(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add the columns that ``profiles`` has per ``content``; the larger's end in ``_linked``.
+    """Add what ``profiles`` has per ``page`` and ``content``; the larger's end in ``_linked``.
 
-    Only the smaller profile is shuffled with the pair. It travels to the larger one.
+    Only the smaller profile is shuffled with the pair. It travels to the larger one. Rows are dealt
+    by page, so that the nearly equal contents of one page lie side by side and compress well.
     """
-    smaller = profiles.withColumnRenamed("content", "smaller")
-    larger = profiles.withColumnsRenamed({name: f"{name}_linked" for name in profiles.columns})
-    larger = larger.withColumnRenamed("content_linked", "larger")
-    travelling = skew_join(pairs, smaller, ["smaller"], ["larger"])
-    return skew_join(travelling, larger, ["larger"], ["smaller"], sample_from=pairs)
+    columns = [name for name in profiles.columns if name not in ("page", "content")]
+    joined = pairs
+    for side, page, other_page, suffix in zip(PAIR, PAIR_PAGES, PAIR_PAGES[::-1], ("", "_linked")):
+        named = profiles.withColumnsRenamed({"page": page} | {c: c + suffix for c in columns})
+        by_page = SaltedTable(joined, [page], [other_page], pairs, hot_above=PAIRS_PER_SALT)
+        # A plain equality would become a join key, and deal the rows by content.
+        joined = by_page.join(named).where(F.col(side) - F.col("content") == 0).drop("content")
+    return joined
 
 
 def _tokens() -> Column:
@@ -61,7 +68,11 @@ def _overlaps(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
 def score_large_pairs(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     """Add the token, link and cosine similarity to ``(smaller, larger)`` pairs of contents."""
     sizes = profiles.select(
-        "content", "square", F.size(_tokens()).alias("tokens"), F.size("link_set").alias("links")
+        "page",
+        "content",
+        "square",
+        F.size(_tokens()).alias("tokens"),
+        F.size("link_set").alias("links"),
     )
 
     def overlap_and_sizes(kind: str, size: str) -> tuple[Column, Column, Column]:

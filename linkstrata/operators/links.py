@@ -42,25 +42,26 @@ def link_entries(snapshots: DataFrame, *columns: str) -> DataFrame:
     return snapshots.select(*columns, F.explode("connected_pages").alias("linked_page"))
 
 
-def resolve_edges(snapshots: DataFrame, *carried: str) -> DataFrame:
+def resolve_edges(snapshots: DataFrame, *carried: str, by_year: bool = True) -> DataFrame:
     """One row per edge, with ``linked_page`` as written and the ``id`` and ``title`` of both ends.
 
     The ``carried`` columns come along for both ends too; the target's end in ``_linked``.
+    Unless ``by_year``, the rows need no year, and a link string names every row with its title.
     """
-    columns = ["id", "title", *carried]
+    columns, scope = ["id", "title", *carried], ["revision_year"] if by_year else []
     # Naming the entries in a lambda also makes Spark pack each page's row once before exploding it,
     # instead of reading the carried columns from the scan again for every entry.
     entries = F.transform(
         "connected_pages",
         lambda entry: F.struct(entry.alias("linked_page"), F.lower(entry).alias("name")),
     )
-    sources = snapshots.select("revision_year", *columns, F.inline(entries))
+    sources = snapshots.select(*scope, *columns, F.inline(entries))
     targets = snapshots.select(
-        "revision_year",
+        *scope,
         F.lower("title").alias("name"),
         *(F.col(column).alias(f"{column}_linked") for column in columns),
     )
-    edges = skew_join(sources, targets, NAME, ["id"])
+    edges = skew_join(sources, targets, ["name", *scope], ["id"])
     return edges.where(F.col("id") != F.col("id_linked")).drop("name")
 
 

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from linkstrata.functions import similarity
 from linkstrata.functions.similarity import DEFAULT_WEIGHTS, Weights
-from linkstrata.functions.text import count_terms, digest, lower_set
-from linkstrata.operators.large_pages import PAIR, score_large_pairs, with_both_profiles
+from linkstrata.functions.text import count_terms, lower_set
+from linkstrata.operators.large_pages import PAIR, PAIR_PAGES, score_large_pairs, with_both_profiles
 from linkstrata.operators.links import resolve_edges
-from linkstrata.runtime.ordering import first_per_group
-from linkstrata.runtime.scratch import materialize, materialize_measuring
-from linkstrata.runtime.skew import skew_join, spread
+from linkstrata.operators.years import page_versions
+from linkstrata.runtime.scratch import discard, materialize, materialize_measuring
+from linkstrata.runtime.skew import spread
 
 PROFILE = ("token_set", "link_set", "term_counts", "square")
 FEATURES = ("jaccard_similarity", "link_similarity", "cosine_similarity")
@@ -71,29 +71,44 @@ def with_scores(pairs: DataFrame, weights: Weights = DEFAULT_WEIGHTS) -> DataFra
     )
 
 
-def _with_content(snapshots: DataFrame) -> DataFrame:
-    """Add ``content``, a digest of all that a page is scored by, and its number of ``entries``."""
+def _stored_contents(snapshots: DataFrame) -> DataFrame:
+    """Each version of a page with its profile, numbered as ``content``, and its ``entries``."""
     scored_by = [
         name
         for name in ("token_clean", "connected_pages", "term_counts")
         if name in snapshots.columns
     ]
     entries = F.size("token_clean") + F.size("connected_pages")
-    return snapshots.withColumns(
-        {"content": digest(F.to_json(F.struct(*scored_by))), "entries": entries}
+    return materialize(
+        with_profile(page_versions(snapshots, "title", *scored_by))
+        .withColumns({"content": F.monotonically_increasing_id(), "entries": entries})
+        .drop("token_clean")
     )
 
 
-def content_edges(snapshots: DataFrame) -> DataFrame:
-    """Every edge with its ``smaller`` and ``larger`` content, and the latter's ``entries``."""
-    end = F.struct("entries", "content").alias("end")
-    pages = _with_content(snapshots).select("revision_year", "id", "title", "connected_pages", end)
+def content_edges(snapshots: DataFrame, contents: DataFrame | None = None) -> DataFrame:
+    """Every edge, once for all ``years`` in which neither of its pages changed.
+
+    It names its ``smaller`` and ``larger`` content, their pages, and the larger's ``entries``. Pass
+    the snapshots' ``contents`` if they are stored.
+    """
+    if contents is None:
+        contents = _stored_contents(snapshots)
+    pages = contents.withColumn("end", F.struct("entries", "id", "content"))
     smaller, larger = F.least("end", "end_linked"), F.greatest("end", "end_linked")
-    return resolve_edges(materialize(pages), "end").select(
-        *EDGE_COLUMNS,
-        smaller["content"].alias("smaller"),
-        larger["content"].alias("larger"),
-        larger["entries"].alias("entries"),
+    in_common = "flatten(transform(years, own -> filter(years_linked, other -> other = own)))"
+    return (
+        resolve_edges(pages, "end", "years", by_year=False)
+        .where(F.arrays_overlap("years", "years_linked"))
+        .select(
+            *(name for name in EDGE_COLUMNS if name != "revision_year"),
+            F.expr(in_common).alias("years"),
+            smaller["content"].alias("smaller"),
+            larger["content"].alias("larger"),
+            smaller["id"].alias("smaller_page"),
+            larger["id"].alias("larger_page"),
+            larger["entries"].alias("entries"),
+        )
     )
 
 
@@ -102,22 +117,25 @@ def score_edges(
 ) -> DataFrame:
     """Every edge with its scores.
 
-    Links are resolved on narrow keys. Most pages stay the same for years, so each distinct pair of
-    contents is then scored once, in either direction. Pages with more than ``large_above`` tokens
-    and links take another route to the same scores.
+    Most pages stay the same for years, so links are resolved and scored between versions of pages,
+    and repeated for their years only at the end. Pages with more than ``large_above`` tokens and
+    links take another route to the same scores.
     """
-    snapshots = spread(snapshots, "id")
-    edges, largest = materialize_measuring(content_edges(snapshots), F.max("entries"))
-    contents = first_per_group(spread(_with_content(snapshots), "content"), ["content"], "entries")
-    profiles = materialize(with_profile(contents).select("content", *PROFILE))
-    pairs = materialize(spread(edges.select(*PAIR, "entries"), *PAIR).distinct())
+    contents = _stored_contents(snapshots)
+    edges, largest = materialize_measuring(content_edges(snapshots, contents), F.max("entries"))
+    profiles = contents.select(F.col("id").alias("page"), "content", *PROFILE)
+    kept = ["years" if name == "revision_year" else name for name in EDGE_COLUMNS]
     is_large = F.col("entries") > large_above
-    scores = with_scores(with_both_profiles(pairs.where(~is_large), profiles), weights)
-    scores = scores.select(*PAIR, *SCORES)
+    ordinary = with_both_profiles(spread(edges.where(~is_large), "smaller_page"), profiles)
+    scored = with_scores(ordinary, weights).select(*kept, *FEATURES)
     if largest > large_above:
-        large = score_large_pairs(pairs.where(is_large), profiles)
-        scores = scores.union(large.select(*PAIR, *FEATURES, _blend(weights)))
-    return skew_join(edges, materialize(scores), PAIR, ["id"]).select(*EDGE_COLUMNS, *SCORES)
+        pairs = materialize(edges.where(is_large).select(*PAIR, *PAIR_PAGES).distinct())
+        large = edges.where(is_large).join(score_large_pairs(pairs, profiles), PAIR)
+        scored = scored.union(large.select(*kept, *FEATURES))
+    scored = materialize(scored)
+    discard(contents, edges)
+    yearly = scored.withColumn("revision_year", F.explode("years"))
+    return yearly.select(*EDGE_COLUMNS, *FEATURES, _blend(weights).alias("similarity"))
 
 
 def score_links(snapshots: DataFrame, weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:
