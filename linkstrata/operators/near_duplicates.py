@@ -3,6 +3,7 @@
 Three measures keep the comparisons close to the size of the result. Equal term sets are compared
 once. Sets meet only where a band of their signatures agrees. And a crowded band, such as that of a
 page template, is divided by its members' rarest terms in a way that loses no qualifying pair.
+Sets that meet by chance are then told apart by small bitmaps, before their pair is shuffled.
 """
 
 import math
@@ -19,6 +20,8 @@ from linkstrata.runtime.skew import skew_join, spread, tiled_join
 MISS_RATE = 0.005
 MAX_HASHES = 128
 CROWDED_BUCKET = 256
+BITS_PER_TERM = 4
+MAX_BITMAP_WORDS = 32
 
 
 def banding(max_distance: float, miss_rate: float = MISS_RATE) -> tuple[int, int]:
@@ -36,11 +39,11 @@ def banding(max_distance: float, miss_rate: float = MISS_RATE) -> tuple[int, int
 
 
 def _term_sets(pages: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Pages with a real term, with their ``terms`` and the ``set_id`` that equal sets share."""
+    """Pages with a real term, with their ``terms`` and the ``digest`` that equal sets share."""
     return (
         pages.where(F.exists("token_clean", lambda token: token != ""))
         .select(*scope, "id", F.sort_array(F.array_distinct("token_clean")).alias("terms"))
-        .withColumn("set_id", digest(F.to_json("terms")))
+        .withColumn("digest", digest(F.to_json("terms")))
     )
 
 
@@ -56,6 +59,20 @@ def _band_keys(hashes: Column, bands: int, width: int) -> Column:
     return F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), band_key)
 
 
+def _bitmap(words: int) -> Column:
+    """So many 64-bit words, with one bit set for each of the ``hashes``."""
+    bit = f"if(pmod(shiftright(h, 6), {words}) = word, shiftleft(1L, int(h & 63)), 0L)"
+    word = f"aggregate(hashes, 0L, (bits, h) -> bits | {bit})"
+    return F.expr(f"transform(sequence(0, {words - 1}), word -> {word})")
+
+
+def _least_distance(words: int) -> Column:
+    """A lower bound on the distance of two sets: each differing bit needs a term of just one."""
+    bits = " + ".join(f"bit_count(bitmap_a[{word}] ^ bitmap_b[{word}])" for word in range(words))
+    unshared = F.greatest(F.expr(bits), F.abs(F.col("size_a") - F.col("size_b")))
+    return 2 * unshared / (F.col("size_a") + F.col("size_b") + unshared)
+
+
 def _rarest_terms(sets: DataFrame, max_distance: float) -> DataFrame:
     """``(set_id, term)``: enough of each set's rarest terms that two close sets must share one."""
     terms = sets.select("set_id", F.explode("terms").alias("term"))
@@ -70,17 +87,17 @@ def _rarest_terms(sets: DataFrame, max_distance: float) -> DataFrame:
 
 
 def _buckets(
-    sets: DataFrame, scope: Sequence[str], max_distance: float, crowded_at: int
+    sets: DataFrame, scope: Sequence[str], max_distance: float, crowded_at: int, words: int
 ) -> DataFrame:
-    """``(bucket, set_id, size, side)``; only sets in one bucket need to be compared."""
+    """``(bucket, set_id, size, bitmap, side)``; only sets in one bucket need to be compared."""
+    summary = ["set_id", "size", "bitmap"]
+    bands = _band_keys(F.col("hashes"), *banding(max_distance))
     members = materialize(
         sets.withColumn("hashes", F.transform("terms", lambda term: F.xxhash64(term)))
-        .withColumns(
-            {"size": F.size("hashes"), "bands": _band_keys(F.col("hashes"), *banding(max_distance))}
-        )
-        .select("set_id", "size", "uses", F.explode_outer("bands").alias("band"))
-        .select("set_id", "size", "band", F.inline("uses"))
-        .select(F.xxhash64("band", *scope).alias("bucket"), "set_id", "size", "side")
+        .withColumns({"size": F.size("hashes"), "bitmap": _bitmap(words), "bands": bands})
+        .select(*summary, "uses", F.explode_outer("bands").alias("band"))
+        .select(*summary, "band", F.inline("uses"))
+        .select(F.xxhash64("band", *scope).alias("bucket"), *summary, "side")
     )
     shared, largest = materialize_measuring(
         members.groupBy("bucket").count().where(F.col("count") > 1), F.max("count")
@@ -104,18 +121,18 @@ def _as_side(rows: DataFrame, suffix: str, *columns: str) -> DataFrame:
 
 
 def _close_sets(
-    sets: DataFrame, buckets: DataFrame, max_distance: float, is_self_join: bool
+    sets: DataFrame, buckets: DataFrame, max_distance: float, words: int, is_self_join: bool
 ) -> DataFrame:
     """``(set_id_a, set_id_b, jaccard_distance)`` of all close sets that share a bucket."""
     a, b = F.col("set_id_a"), F.col("set_id_b")
-    left = _as_side(buckets.where(F.col("side") == "a"), "a", "set_id", "size")
+    summary = ["set_id", "size", "bitmap"]
+    left = _as_side(buckets.where(F.col("side") == "a"), "a", *summary)
     right = _as_side(
-        buckets if is_self_join else buckets.where(F.col("side") == "b"), "b", "set_id", "size"
+        buckets if is_self_join else buckets.where(F.col("side") == "b"), "b", *summary
     )
-    size_gap = F.abs(F.col("size_a") - F.col("size_b")) / F.greatest("size_a", "size_b")
     candidates = materialize(
         tiled_join(left, right, ["bucket"], ["set_id_a"], ["set_id_b"])
-        .where(((a < b) if is_self_join else (a != b)) & (size_gap < max_distance))
+        .where(((a < b) if is_self_join else (a != b)) & (_least_distance(words) < max_distance))
         .select(a, b)
         .distinct()
     )
@@ -154,11 +171,18 @@ def similar_pages(
         sides = sides.union(_term_sets(spread(right, "id"), within).withColumn("side", F.lit("b")))
     pages = materialize(sides)
     uses = F.collect_set(F.struct("side", *within)).alias("uses")
-    sets = materialize(pages.groupBy("set_id").agg(F.first("terms").alias("terms"), uses))
-    buckets = _buckets(spread(sets, "set_id"), within, max_distance, crowded_at)
-    close = _close_sets(sets, buckets, max_distance, is_self_join=right is None)
+    sets, mean_size = materialize_measuring(
+        pages.groupBy("digest")
+        .agg(F.first("terms").alias("terms"), uses)
+        .withColumn("set_id", F.monotonically_increasing_id()),
+        F.avg(F.size("terms")),
+    )
+    words = min(int(BITS_PER_TERM * mean_size) // 64 + 1, MAX_BITMAP_WORDS)
+    buckets = _buckets(spread(sets, "set_id"), within, max_distance, crowded_at, words)
+    close = _close_sets(sets, buckets, max_distance, words, is_self_join=right is None)
 
-    members = pages.drop("terms")
+    numbers = sets.select("digest", "set_id")
+    members = materialize(skew_join(pages, numbers, ["digest"], ["id"]).drop("terms", "digest"))
     pages_a = _as_side(members.where(F.col("side") == "a"), "a", "id", "set_id")
     pages_b = _as_side(
         members if right is None else members.where(F.col("side") == "b"), "b", "id", "set_id"
