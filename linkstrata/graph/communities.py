@@ -11,7 +11,7 @@ from linkstrata.graph.messages import Adjacency
 from linkstrata.operators.links import LINK, PAGE, attach_both, neighbours
 from linkstrata.operators.years import Years
 from linkstrata.runtime.scratch import discard, materialize
-from linkstrata.runtime.skew import skew_join
+from linkstrata.runtime.skew import SaltedTable, skew_join
 
 MOVING_PERCENT = 70
 # A year goes on while a round of moves, or a whole level, raises its modularity by more than this.
@@ -36,13 +36,10 @@ def _move_once(graph: Adjacency, state: DataFrame, seed: int, first: bool) -> Da
     ``total`` volume. If all vertices moved at once, neighbours would keep swapping places.
     ``standing`` is the vertex's part in the modularity before the move, up to a constant.
     """
-    offers = graph.send(state.select(*PAGE, "label")).select(*PAGE, "label", "weight")
-    options = (
-        offers.union(state.select(*PAGE, "label", F.lit(0)))
-        .groupBy(*PAGE, "label")
-        .agg(F.sum("weight").alias("weight"))
-    )
     volumes = state.groupBy(*LABEL).agg(F.sum("volume").alias("label_volume"))
+    option = ["label", "label_volume"]
+    known = skew_join(state, volumes, LABEL, ["id"]).select(*PAGE, *option)
+    offers = graph.send(known).select(*PAGE, *option, "weight").union(known.select("*", F.lit(0)))
     stays = F.col("label") == F.col("current")
     others = F.col("label_volume") - F.when(stays, F.col("volume")).otherwise(0)
     gain = F.col("weight") - others / F.col("total") * F.col("volume")
@@ -51,19 +48,22 @@ def _move_once(graph: Adjacency, state: DataFrame, seed: int, first: bool) -> Da
     if first:
         # Lone vertices all move, and only downhill, so that two of them never just trade places.
         may_move = F.xxhash64("label", F.lit(seed)) < F.xxhash64("id", F.lit(seed))
-    # Both joins can meet a hot key: a large community, and a hub that borders on many.
-    known = skew_join(options, volumes, LABEL, ["id"], sample_from=state)
+    # Offers are shuffled once, to their vertex. A hub's are split by label, and weighed in parts.
     ends = graph.links.withColumnRenamed("src", "id")
+    received, part = SaltedTable(offers, PAGE, ["label"], sample_from=ends).join_in_parts(
+        state.withColumnRenamed("label", "current")
+    )
     return (
-        skew_join(
-            known, state.withColumnRenamed("label", "current"), PAGE, ["label"], sample_from=ends
-        )
+        received.groupBy(*part, "volume", "total", "current", *option)
+        .agg(F.sum("weight").alias("weight"))
         .where(stays | may_move)
-        .groupBy(*PAGE, "volume", "total")
+        .groupBy(*part, "volume", "total")
         .agg(
-            F.max_by("label", preference).alias("label"),
+            F.max(F.struct(preference, "label")).alias("best"),
             F.max(F.when(stays, gain / F.col("total"))).alias("standing"),
         )
+        .groupBy(*PAGE, "volume", "total")
+        .agg(F.max("best")["label"].alias("label"), F.max("standing").alias("standing"))
     )
 
 

@@ -85,10 +85,13 @@ class _Splits:
     def left_side(self, rows: DataFrame, split_by: Sequence[str]) -> DataFrame:
         return self._tiled(rows, "left", "right", split_by)
 
+    def right_side(self, rows: DataFrame, split_by: Sequence[str]) -> DataFrame:
+        return self._tiled(rows, "right", "left", split_by)
+
     def join(
         self, left_side: DataFrame, right: DataFrame, split_by: Sequence[str], how: str = "inner"
     ) -> DataFrame:
-        right_side = self._tiled(right, "right", "left", split_by)
+        right_side = self.right_side(right, split_by)
         return left_side.join(right_side, self.join_keys, how).drop("_left", "_right")
 
 
@@ -160,6 +163,11 @@ class SaltedTable:
         """An inner, left, semi or anti join to ``other``, whose keys must have the same types."""
         return self._splits.join(self._rows, other, (), how)
 
+    def join_in_parts(self, other: DataFrame) -> tuple[DataFrame, list[str]]:
+        """An inner join that keeps the salts, and the columns to group it by without a shuffle."""
+        keys = self._splits.join_keys
+        return self._rows.join(self._splits.right_side(other, ()), keys), keys
+
 
 def skew_join(
     many: DataFrame,
