@@ -2,7 +2,7 @@
 
 The model is probabilistic latent semantic analysis (Hofmann, 1999), fitted by tempered EM. Its
 state is the expected count of each topic in every term and every text. Texts stay in large blocks,
-and a pass moves a term's counts once per block that holds it, as 32-bit floats under a 64-bit hash.
+and a pass moves a term's counts once per block that holds it, under a 64-bit hash of the term.
 No term or text is left out, and only one total per topic is collected.
 """
 
@@ -29,8 +29,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 FIRST_POWER = 0.5
 NAME_TERMS = 8
 PASSES_PER_WRITE = 6
-# Counts by key and topic on their way to a block. Keys are terms, or without a sender its own texts.
-PARCEL = "block int, sender int, keys array<long>, counts array<float>"
+# Counts by key and topic on their way to a block. Keys are terms, or, without a sender, its texts.
+PARCEL = "block int, sender int, keys array<long>, counts array<double>"
 
 
 def _distinct_texts(snapshots: DataFrame) -> DataFrame:
@@ -62,13 +62,13 @@ def _distinct_texts(snapshots: DataFrame) -> DataFrame:
 
 def _parcels(rows: list[tuple]) -> pa.Table:
     blocks, senders, keys, counts = zip(*rows) if rows else [()] * 4
-    counts = [matrix.astype(np.float32).ravel() for matrix in counts]
+    counts = [matrix.ravel() for matrix in counts]
     return pa.table(
         {
             "block": pa.array(blocks, pa.int32()),
             "sender": pa.array(senders, pa.int32()),
             "keys": pa.array(keys, pa.list_(pa.int64())),
-            "counts": pa.array(counts, pa.list_(pa.float32())),
+            "counts": pa.array(counts, pa.list_(pa.float64())),
         }
     )
 
@@ -110,8 +110,8 @@ def _share_out(
     answers = [counts.values.to_numpy().reshape(-1, topics) for counts in of_terms["counts"]]
     weights = np.empty((topics, len(keys)))
     weights[:, np.argsort(homes, kind="stable")] = np.vstack([sums[:-1] for sums in answers]).T
-    weights /= np.sum([sums[-1] for sums in answers], axis=0, dtype=float)[:, None]
-    leanings = flat(of_texts["counts"]).reshape(-1, topics).T.astype(float, order="C")
+    weights /= np.sum([sums[-1] for sums in answers], axis=0)[:, None]
+    leanings = flat(of_texts["counts"]).reshape(-1, topics).T.copy()
     mixtures = (leanings / leanings.sum(axis=0)) ** power + 1e-6
 
     def odds(topic: int) -> np.ndarray:
@@ -128,17 +128,17 @@ def _share_out(
 
 def _packed(rows: DataFrame) -> DataFrame:
     """Parcels from rows of ``(block, sender, key, counts)``."""
-    entries = F.sort_array(F.collect_list(F.struct("key", F.col("counts").cast("array<float>"))))
+    entries = F.sort_array(F.collect_list(F.struct("key", F.col("counts").cast("array<double>"))))
     return (
         rows.groupBy("block", "sender")
-        .agg(entries.cast("array<struct<key: long, counts: array<float>>>").alias("entries"))
+        .agg(entries.cast("array<struct<key: long, counts: array<double>>>").alias("entries"))
         .selectExpr("block", "sender", "entries.key AS keys", "flatten(entries.counts) AS counts")
     )
 
 
 def _unpacked(parcels: DataFrame, topics: int) -> DataFrame:
     """``(key, counts)`` for every key of every parcel."""
-    counts = ", ".join(f"double(counts[i * {topics} + {topic}])" for topic in range(topics))
+    counts = ", ".join(f"counts[i * {topics} + {topic}]" for topic in range(topics))
     entries = f"transform(keys, (key, i) -> struct(key, array({counts})))"
     return parcels.select(F.inline(F.expr(entries))).toDF("key", "counts")
 
