@@ -1,15 +1,17 @@
 """Click distances: to one page, between all pages, and through each page."""
 
 import math
-from functools import reduce
+from functools import partial, reduce
 from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkstrata.graph import reach
+from linkstrata.graph.link_blocks import ITSELF, LinkBlocks
 from linkstrata.graph.messages import Adjacency, own, spread_minimum, with_stays
-from linkstrata.operators.links import LINK, PAGE, attach, reverse
-from linkstrata.runtime.scratch import discard, materialize, materialize_measuring
+from linkstrata.operators.links import PAGE, attach, reverse
+from linkstrata.runtime.scratch import discard, materialize, materialize_measuring, temporarily
 
 VISIT = ["origin", "id"]
 # An error bound counts as met when it is this many standard errors wide.
@@ -46,26 +48,34 @@ def reachable_pairs(
 
     Each page keeps a HyperLogLog sketch of the pages it reaches and merges those of its targets
     once per hop (Boldi, Rosa and Vigna, 2011). The default's standard error is about 2.3%.
+
+    A sketch travels compressed and once per block that links to its page, and is never stored.
     """
-    stays = pages.select("id", "id", "revision_year")
-    sketches = pages.groupBy(*PAGE).agg(F.hll_sketch_agg("id", precision).alias("sketch"))
-    totals = []
-    with Adjacency(reverse(links).select(*LINK).union(stays)) as graph:
-        for hops in range(1, max_hops + 1):
-            received = graph.send(sketches).groupBy(*PAGE)
-            outdated = sketches
-            sketches = materialize(received.agg(F.hll_union_agg("sketch").alias("sketch")))
-            discard(outdated)
-            per_year = sketches.groupBy("revision_year").agg(
-                F.count("*").alias("pages"), F.sum(F.hll_sketch_estimate("sketch")).alias("reach")
-            )
-            totals.append(materialize(per_year).withColumn("hops", F.lit(hops)))
-    discard(sketches)
-    size = F.col("pages")
-    never_falling = F.max("reach").over(Window.partitionBy("revision_year").orderBy("hops"))
+    if not 4 <= precision <= 21:
+        raise ValueError("precision must be between 4 and 21")
+    with temporarily(links) as stored, LinkBlocks(stored, reach.BLOCK_LINKS) as graph:
+        sent = graph.rows.selectExpr(
+            "block", f"{ITSELF} AS sender", "int(NULL) AS band", "array()::array<double> AS others"
+        )
+        for hops in range(max_hops + 1):
+            hop = partial(reach.take_hop, precision=precision, last=hops == max_hops)
+            sent = graph.meet(graph.deal(sent), hop, reach.HOP_SCHEMA)
+        totals = materialize(
+            sent.select("revision_year", F.posexplode("others").alias("hops", "others"))
+            .groupBy("revision_year", "hops")
+            .agg(F.round(F.sum("others")).cast("long").alias("others"))
+        )
+    sizes = pages.select(*PAGE).dropna().distinct().groupBy("revision_year").count()
+    estimates = sizes.withColumn("hops", F.explode(F.lit(list(range(1, max_hops + 1))))).join(
+        totals, ["revision_year", "hops"], "left"
+    )
+    size = F.col("count")
+    so_far = Window.partitionBy("revision_year").orderBy("hops")
+    never_falling = size + F.max("others").over(so_far)
     possible = F.least(F.greatest(never_falling, size), F.try_multiply(size, size))
-    estimates = reduce(DataFrame.union, totals)
-    return estimates.select("revision_year", "hops", "pages", possible.alias("reachable_pairs"))
+    return estimates.select(
+        "revision_year", "hops", size.alias("pages"), possible.alias("reachable_pairs")
+    )
 
 
 def _sent_in_portions(

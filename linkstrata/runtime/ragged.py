@@ -22,3 +22,9 @@ def numbered(lists: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     distinct = pc.unique(entries).sort()
     rows = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
     return distinct, rows, pc.index_in(entries, distinct).to_numpy()
+
+
+def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The value of each run of equal values, and where the runs start, followed by the end."""
+    starts = np.flatnonzero(np.append(True, values[1:] != values[:-1])[: len(values)])
+    return values[starts], np.append(starts, len(values)).astype(np.int32)

@@ -1,3 +1,6 @@
+from collections.abc import Callable
+from contextlib import suppress
+from pathlib import Path
 from typing import NamedTuple
 
 import pyarrow.dataset as ds
@@ -33,3 +36,20 @@ def writes(monkeypatch) -> list[Write]:
 
     monkeypatch.setattr(DataFrameWriter, "parquet", recording)
     return seen
+
+
+@pytest.fixture
+def shuffled_bytes(spark) -> Callable[[], int]:
+    """A function that gives the size of the shuffle files made since the test began."""
+    blocks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    folders = [Path(folder.getPath()) for folder in blocks.localDirs()]
+
+    def files() -> dict[Path, int]:
+        sizes = {}
+        for file in (file for folder in folders for file in folder.glob("*/shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                sizes[file] = file.stat().st_size
+        return sizes
+
+    earlier = files()
+    return lambda: sum(size for file, size in files().items() if file not in earlier)
