@@ -1,25 +1,38 @@
 """Importance of pages: PageRank, its personalised form, and hubs and authorities."""
 
 import math
-from collections.abc import Iterable
-from itertools import combinations_with_replacement
+import sys
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from functools import partial, reduce
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkstrata.graph.link_blocks import ITSELF, Block, LinkBlocks, kept, received
 from linkstrata.graph.messages import Adjacency, repeat
 from linkstrata.operators.links import LINK, PAGE, as_graph_edges, resolve_edges, reverse
 from linkstrata.operators.years import Years
 from linkstrata.runtime.ordering import top_per_group
-from linkstrata.runtime.scratch import discard, materialize, materialize_measuring
+from linkstrata.runtime.ragged import flat
+from linkstrata.runtime.scratch import discard, materialize, temporarily
 from linkstrata.runtime.skew import skew_join
 
+# This code travels with each job, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 RESET = 0.15
 TOLERANCE = 1e-4
 STEPS_PER_WRITE = 8
 STEPS_PER_PASS = 8
-STEP_COLUMNS = [f"step_{number}" for number in range(STEPS_PER_PASS)]
+FLOW_SCHEMA = "block int, sender int, amounts array<double>"
+STATE_SCHEMA = (
+    "block int, revision_year int, pages array<long>, ranks array<double>, changes array<double>"
+)
 
 
 def _transitions(edges: DataFrame, weight: Column) -> DataFrame:
@@ -34,10 +47,6 @@ def _transitions(edges: DataFrame, weight: Column) -> DataFrame:
     )
 
 
-def _array(name: str, entries: Iterable[str]) -> Column:
-    return F.expr(f"array({', '.join(entries)})").alias(name)
-
-
 def _mixing_weights(products: list[float]) -> list[float]:
     """Weights that sum to 1 and make a pass's changes cancel, given their pairwise products."""
     gram = np.zeros((STEPS_PER_PASS, STEPS_PER_PASS))
@@ -48,81 +57,113 @@ def _mixing_weights(products: list[float]) -> list[float]:
     return (weights / weights.sum()).tolist()
 
 
-def _stillest_mixes(history: DataFrame) -> list[list[float]]:
-    """Per year, the mix of a pass's steps that is closest to standing still.
+def _arrived(block: Block, rows: pa.Table) -> np.ndarray:
+    return np.bincount(block.wanted, received(rows, "amounts"), len(block.pages))
+
+
+def _pass_on(
+    block: Block, rows: pa.Table, damping: float, offset: float | None = None
+) -> list[pa.Table]:
+    """Send changes along the links: the kept ones, or those that arrived plus an ``offset``."""
+    changes = kept(rows, "amounts") if offset is None else _arrived(block, rows) + offset
+    shares = block.weights / np.bincount(block.sources, block.weights)[block.sources]
+    sums = np.bincount(block.targets, damping * changes[block.sources] * shares)
+    return [block.send(block.target_homes, amounts=sums)]
+
+
+def _history(block: Block, rows: pa.Table, offset: float) -> list[pa.Table]:
+    """The ranks before a pass, the ``changes`` of all its steps, and their pairwise products."""
+    by_step = (rows.filter(pc.equal(rows["step"], step)) for step in range(STEPS_PER_PASS))
+    steps = np.array([_arrived(block, sent) for sent in by_step], float)
+    steps[0] += offset
+    row = block.keep(
+        pages=block.pages,
+        ranks=kept(rows, "amounts"),
+        changes=steps.ravel(),
+        products=np.einsum("ip,jp->ij", steps, steps)[np.triu_indices(STEPS_PER_PASS)],
+        movement=np.abs(steps[-1]).max(),
+    )
+    return [row]
+
+
+@contextmanager
+def _one_pass(
+    graph: LinkBlocks, state: DataFrame, damping: float, offset: float
+) -> Iterator[DataFrame]:
+    """The `_history` of `STEPS_PER_PASS` steps, the first of which adds ``offset`` to each page.
+
+    What a step sends is cached where it arrives, for the next step and for the history.
+    """
+
+    def own(column: str) -> DataFrame:
+        return graph.deal(state.selectExpr("block", f"{ITSELF} AS sender", f"{column} AS amounts"))
+
+    def cached(rows: DataFrame) -> DataFrame:
+        cleanup.callback(rows.persist().unpersist)
+        rows.write.format("noop").mode("overwrite").save()
+        return rows
+
+    with ExitStack() as cleanup:
+        sent, flows = own("changes"), [own("ranks").withColumn("step", F.lit(-1))]
+        for step, added in enumerate([None, offset, *[0.0] * (STEPS_PER_PASS - 2)]):
+            sent = graph.meet(sent, partial(_pass_on, damping=damping, offset=added), FLOW_SCHEMA)
+            if step == STEPS_PER_PASS // 2:
+                # Planning slows down with every cache that is built on another.
+                sent = cleanup.enter_context(temporarily(sent))
+            sent = cached(graph.deal(sent))
+            flows.append(sent.withColumn("step", F.lit(step)))
+        arrived = reduce(DataFrame.union, flows)
+        schema = f"{STATE_SCHEMA}, products array<double>, movement double"
+        yield cached(graph.meet(arrived, partial(_history, offset=offset), schema))
+
+
+def _stillest_mixes(history: DataFrame) -> tuple[dict[int, list[float]], float]:
+    """Per year, the mix of a pass's steps that is closest to standing still; and the last move.
 
     This is reduced rank extrapolation (Sidi, 2008). Only a few dozen sums per year are collected.
     """
-    pairs = combinations_with_replacement(STEP_COLUMNS, 2)
-    years = (
-        history.select("*", F.posexplode("ranks").alias("slot", "rank"))
-        .selectExpr("slot", *(f"coalesce({step}[slot], 0D) AS {step}" for step in STEP_COLUMNS))
-        .groupBy("slot")
-        .agg(_array("products", (f"sum({a} * {b})" for a, b in pairs)))
-    )
-    return [_mixing_weights(products) for _, products in sorted(years.collect())]
+    sums = (F.sum(F.col("products")[pair]) for pair in range(math.comb(STEPS_PER_PASS + 1, 2)))
+    years = history.groupBy("revision_year").agg(F.array(*sums), F.max("movement")).collect()
+    mixes = {year: _mixing_weights(products) for year, products, _ in years}
+    return mixes, max((movement for *_, movement in years), default=0.0)
 
 
-def _mixed(history: DataFrame, mixes: list[list[float]]) -> DataFrame:
+def _mixed(history: DataFrame, mixes: dict[int, list[float]]) -> DataFrame:
     """Each year's mix of the ``ranks`` after a pass's steps, and of the ``changes`` in them."""
 
-    def weighted(slot: int, weights: Iterable[float]) -> str:
-        terms = zip(weights, STEP_COLUMNS)
-        return " + ".join(f"{weight}D * coalesce({step}[{slot}], 0D)" for weight, step in terms)
+    def mix_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
+            mix = np.array(mixes[row["revision_year"][0].as_py()])[:, None]
+            steps = flat(row["changes"]).reshape(STEPS_PER_PASS, -1)
+            ranks = flat(row["ranks"]) + (mix[::-1].cumsum(axis=0)[::-1] * steps).sum(axis=0)
+            row = row.drop_columns(["ranks", "changes"]).append_column("ranks", pa.array([ranks]))
+            yield row.append_column("changes", pa.array([(mix * steps).sum(axis=0)]))
 
-    lasting = (np.cumsum(mix[::-1])[::-1] for mix in mixes)
-    return history.select(
-        "id",
-        _array("ranks", (f"ranks[{k}] + {weighted(k, mix)}" for k, mix in enumerate(lasting))),
-        _array("changes", (weighted(k, mix) for k, mix in enumerate(mixes))),
-    )
+    return history.drop("products", "movement").mapInArrow(mix_blocks, STATE_SCHEMA)
 
 
-def _solve(graph: Adjacency, slots: range, reset: float, tolerance: float) -> DataFrame:
-    """Unscaled ``ranks`` of the linked pages, iterated until a step moves none by over tolerance.
+def _solve(graph: LinkBlocks, reset: float, tolerance: float) -> DataFrame:
+    """Unscaled ``value`` of the linked pages, iterated until a step moves none by over tolerance.
 
-    Links last for years, so a link or a page is one row with a slot per year. A step passes on only
-    the changes of the one before, which leaves out the pages that have come to rest.
+    A step passes on only the changes of the one before, as one sum per target and block.
 
     Values are extrapolated between passes for as long as that makes progress. This about halves the
     steps and cannot harm the result, since the iteration converges from any start.
     """
-
-    def by_year(name: str, entry: str) -> Column:
-        return _array(name, (entry.format(k=slot) for slot in slots))
-
-    def passed_on(pages: DataFrame) -> DataFrame:
-        parts = by_year("changes", f"{1 - reset}D * changes[{{k}}] * shares[{{k}}]")
-        sent = graph.send(pages.select("id", "changes")).select("id", parts)
-        return sent.where(F.array_max("changes").isNotNull())
-
-    largest_move = F.max(F.greatest(F.array_max("changes"), -F.array_min("changes")))
-    ends = graph.links.select(F.explode(F.array("src", "dst")).alias("id"), "shares")
-    ones = by_year("ranks", "max(if(shares[{k}] IS NULL, NULL, 1D))")
-    state = materialize(ends.groupBy("id").agg(ones))
-    arriving = passed_on(state.withColumnRenamed("ranks", "changes")).union(
-        state.select("id", by_year("changes", f"{reset}D - ranks[{{k}}]"))
-    )
-    movement, extrapolating = math.inf, True
-    while True:
-        history, steps, movement_before = state.select("id", "ranks"), [], movement
-        for name in STEP_COLUMNS:
-            summed = arriving.groupBy("id").agg(by_year("changes", "sum(changes[{k}])"))
-            step, movement = materialize_measuring(summed, largest_move)
-            steps.append(step)
-            history = history.join(step.toDF("id", name).hint("merge"), "id", "left")
-            if not movement:
-                break
-            arriving = passed_on(step)
-        extrapolating &= tolerance < movement < 0.9 * movement_before
-        last_step = [[0.0] * (len(steps) - 1) + [1.0] for _ in slots]
-        mixes = _stillest_mixes(history.persist()) if extrapolating else last_step
-        outdated, state = state, materialize(_mixed(history, mixes))
-        history.unpersist()
-        discard(outdated, *steps)
-        if movement <= tolerance:
-            return state.select("id", "ranks")
-        arriving = passed_on(state)
+    ones = F.array_repeat(F.lit(1.0), F.size("pages"))
+    state = graph.rows.select("block", ones.alias("ranks"), ones.alias("changes"))
+    last_step = [0.0] * (STEPS_PER_PASS - 1) + [1.0]
+    movement, extrapolating, offset = math.inf, True, reset - 1.0
+    while movement > tolerance:
+        with _one_pass(graph, state, 1 - reset, offset) as history:
+            movement_before = movement
+            mixes, movement = _stillest_mixes(history)
+            extrapolating &= tolerance < movement < 0.9 * movement_before
+            mixes = mixes if extrapolating else dict.fromkeys(mixes, last_step)
+            outdated, state, offset = state, materialize(_mixed(history, mixes)), 0.0
+        discard(outdated)
+    by_page = F.inline(F.arrays_zip("pages", "ranks")).alias("id", "value")
+    return state.select("revision_year", by_page)
 
 
 def pagerank(
@@ -135,19 +176,15 @@ def pagerank(
     """``(id, revision_year, rank)`` for all ``pages``; each year's ranks average 1.
 
     Parallel edges each count, edges without a positive ``weight`` are ignored, and pages without
-    outgoing edges pass nothing on. Pages on no edge stay out of the iteration.
+    outgoing edges pass nothing on. Pages on no edge stay out of the iteration. The edges are read
+    three times, so store them if they are costly to compute.
     """
     if not (0 < reset <= 1 and tolerance > 0):
         raise ValueError("reset must be in (0, 1] and tolerance positive")
-    years = Years(edges.dropna(subset="revision_year"))
-    if not years.values:
-        return pages.select(*PAGE, F.lit(1.0).alias("rank"))
-    shares = (f"max(if(revision_year = {year}, share, NULL))" for year in years.values)
-    links = _transitions(edges, F.lit(1) if weight is None else weight)
-    with Adjacency(links.groupBy("src", "dst").agg(_array("shares", shares)), scope=()) as graph:
-        solved = _solve(graph, range(len(years.values)), reset, tolerance)
-    value = F.coalesce(F.get("ranks", years.ordinal() - 1), F.lit(reset))
-    values = pages.select(*PAGE).join(solved, "id", "left").select(*PAGE, value.alias("value"))
+    weighted = edges.select(*LINK, (F.lit(1) if weight is None else weight).alias("weight"))
+    with LinkBlocks(weighted.where(F.col("weight") > 0)) as graph:
+        solved = _solve(graph, reset, tolerance).hint("merge")
+    values = pages.select(*PAGE).join(solved, PAGE, "left").fillna({"value": float(reset)})
     means = values.groupBy("revision_year").agg(F.avg("value").alias("mean"))
     return values.join(F.broadcast(means), "revision_year").select(
         "id", "revision_year", (F.col("value") / F.col("mean")).alias("rank")

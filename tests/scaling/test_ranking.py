@@ -1,7 +1,9 @@
 """PageRank handles a link once, however many years it lasts."""
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from linkstrata.graph import link_blocks
 from linkstrata.graph.messages import Adjacency
 from linkstrata.graph.ranking import pagerank
 from linkstrata.runtime.scratch import materialize
@@ -25,3 +27,19 @@ def test_small_links_stay_in_place_if_they_are_not_broadcast(spark, shuffle_join
     with Adjacency(spark.range(200).selectExpr("id % 7 AS src", "id AS dst"), scope=()) as graph:
         sent = graph.send(materialize(spark.range(7).withColumn("value", F.lit(1))))
         assert "dst" not in shuffled_columns(sent)
+
+
+def test_weighted_steps_move_lists_between_blocks(spark, writes, monkeypatch):
+    monkeypatch.setattr(link_blocks, "MAX_BLOCK_LINKS", 500)
+    size, chance = 300, np.random.default_rng(1)
+    src, dst, weight = chance.integers(0, [[size - 20], [size - 10], [4]], (3, 3000))
+    flow = np.zeros((size, size))
+    np.add.at(flow, (dst, src), weight)
+    flow /= np.maximum(flow.sum(axis=0), 1)
+    values = np.linalg.solve(np.eye(size) - 0.85 * flow, np.full(size, 0.15))
+    edges = spark.createDataFrame(np.array([src, dst, weight]).T.tolist(), ["src", "dst", "score"])
+    year = {"revision_year": F.lit(2001)}
+    ranks = pagerank(spark.range(size).withColumns(year), edges.withColumns(year), F.col("score"))
+    expected = [(page, 2001, rank) for page, rank in enumerate((values / values.mean()).tolist())]
+    assert_same_rows(ranks, expected, 1e-4)
+    assert max(write.rows for write in writes) <= 25
