@@ -9,10 +9,12 @@ from linkstrata.functions.text import count_terms, lower_set
 from linkstrata.operators.large_pages import PAIR, PAIR_PAGES, score_large_pairs, with_both_profiles
 from linkstrata.operators.links import resolve_edges
 from linkstrata.operators.years import page_versions
+from linkstrata.runtime.packing import pack, unpack
 from linkstrata.runtime.scratch import discard, materialize, materialize_measuring
 from linkstrata.runtime.skew import spread
 
-PROFILE = ("token_set", "link_set", "term_counts", "square")
+PROFILE_LISTS = ("token_set", "link_set", "term_counts")
+PROFILE = (*PROFILE_LISTS, "square")
 FEATURES = ("jaccard_similarity", "link_similarity", "cosine_similarity")
 SCORES = (*FEATURES, "similarity")
 EDGE_COLUMNS = ("id", "revision_year", "linked_page", "id_linked", "title", "title_linked")
@@ -79,8 +81,9 @@ def _stored_contents(snapshots: DataFrame) -> DataFrame:
         if name in snapshots.columns
     ]
     entries = F.size("token_clean") + F.size("connected_pages")
+    versions = page_versions(pack(snapshots, *scored_by), "title", *scored_by)
     return materialize(
-        with_profile(page_versions(snapshots, "title", *scored_by))
+        with_profile(unpack(versions, *scored_by))
         .withColumns({"content": F.monotonically_increasing_id(), "entries": entries})
         .drop("token_clean")
     )
@@ -126,7 +129,10 @@ def score_edges(
     profiles = contents.select(F.col("id").alias("page"), "content", *PROFILE)
     kept = ["years" if name == "revision_year" else name for name in EDGE_COLUMNS]
     is_large = F.col("entries") > large_above
-    ordinary = with_both_profiles(spread(edges.where(~is_large), "smaller_page"), profiles)
+    ordinary = with_both_profiles(
+        spread(edges.where(~is_large), "smaller_page"), pack(profiles, *PROFILE_LISTS)
+    )
+    ordinary = unpack(ordinary, *PROFILE_LISTS, *(f"{name}_linked" for name in PROFILE_LISTS))
     scored = with_scores(ordinary, weights).select(*kept, *FEATURES)
     if largest > large_above:
         pairs = materialize(edges.where(is_large).select(*PAIR, *PAIR_PAGES).distinct())

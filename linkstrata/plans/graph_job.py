@@ -68,7 +68,7 @@ def run_graph_job(
     """
     spark = snapshots.sparkSession
     mode = save_mode(spark, output, overwrite)
-    scored = materialize(score_edges(snapshots, weights))
+    scored = score_edges(snapshots, weights)
     with ThreadPoolExecutor(max_workers=1) as pool:
         write = inheritable_thread_target(spark)(_write_edge_outputs)
         writing = pool.submit(write, snapshots, scored, output, mode)
