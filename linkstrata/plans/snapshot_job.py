@@ -63,13 +63,15 @@ def convert_export(records: DataFrame, output: str, overwrite: bool = False) ->
     return spark.read.schema(revisions.schema).parquet(f"{output}/revisions")
 
 
-def _limit_to_vocabulary(year_ends: DataFrame, vocabulary: DataFrame) -> DataFrame:
+def _with_limited_features(
+    year_ends: DataFrame, stop_words: Sequence[str], vocabulary: DataFrame
+) -> DataFrame:
+    """`with_text_features`, counting only the terms of the vocabulary."""
     key = ["id", "title", "edit_year"]
     year_ends = materialize(year_ends)
-    vectors = term_vectors(year_ends, vocabulary, key, entry="term")
-    return year_ends.drop("term_counts").join(
-        vectors.withColumnRenamed("vector", "term_counts"), key
-    )
+    vectors = term_vectors(with_text_features(year_ends, stop_words), vocabulary, key, entry="term")
+    features = with_text_features(year_ends.join(vectors, key), stop_words)
+    return features.drop("term_counts").withColumnRenamed("vector", "term_counts")
 
 
 def run_snapshot_job(
@@ -85,7 +87,7 @@ def run_snapshot_job(
     Also writes ``quarantine``, ``duplicate_titles``, ``revisions_per_year`` and ``vocabulary``. If
     titles clash, links would be ambiguous, and the job stops after reporting them and marking any
     earlier snapshots as outdated. Only the vocabulary reads every text; features are derived for
-    year-end edits before they are carried on.
+    year-end edits after their last shuffle, as they take more room than the text.
     """
     spark = records.sparkSession
     mode = save_mode(spark, output, overwrite)
@@ -110,13 +112,12 @@ def run_snapshot_job(
     vocabulary.write.parquet(f"{output}/vocabulary", mode)
     vocabulary = spark.read.schema(vocabulary.schema).parquet(f"{output}/vocabulary")
 
-    year_ends = with_text_features(
-        history.year_end_edits(history.dated(revisions), bounds), stop_words
-    )
-    year_ends = year_ends.withColumn("connected_pages", wiki_links("text"))
-    year_ends = year_ends.drop("text", "text_clean")
+    spans = history.with_successor_year(history.year_end_edits(history.dated(revisions), bounds))
     if vocabulary.count() == vocabulary_size:
-        year_ends = _limit_to_vocabulary(year_ends, vocabulary)
-    snapshots = history.carry_forward(year_ends, years).select(*nothing.columns)
+        spans = _with_limited_features(spans, stop_words, vocabulary)
+    else:
+        spans = with_text_features(spans, stop_words)
+    spans = spans.withColumn("connected_pages", wiki_links("text"))
+    snapshots = history.in_force(spans, years).select(*nothing.columns)
     write_by_year(snapshots, f"{output}/snapshots", mode)
     return SnapshotBuild(read_by_year(spark, f"{output}/snapshots", nothing.schema), 0)
