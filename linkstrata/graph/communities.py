@@ -1,22 +1,37 @@
 """Communities of pages that link mostly among themselves, and their fate over the years."""
 
-from functools import reduce
+import sys
+from contextlib import nullcontext
+from functools import partial, reduce
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkstrata.graph.components import LABEL, compose_labels, name_groups, relabel_links
+from linkstrata.graph.components import LABEL, compose_labels, name_groups
+from linkstrata.graph.link_blocks import Block, Values
 from linkstrata.graph.messages import Adjacency
-from linkstrata.operators.links import LINK, PAGE, attach_both, neighbours
+from linkstrata.operators.links import LINK, PAGE, neighbours
 from linkstrata.operators.years import Years
+from linkstrata.runtime.ragged import runs
 from linkstrata.runtime.scratch import discard, materialize
-from linkstrata.runtime.skew import SaltedTable, skew_join
+from linkstrata.runtime.skew import skew_join
+
+# This code travels with each job, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MOVING_PERCENT = 70
 # A year goes on while a round of moves, or a whole level, raises its modularity by more than this.
 MIN_MOVE_GAIN = 0.01
 MIN_LEVEL_GAIN = 0.002
+OFFER = ["label", "label_volume"]
+OPTIONS_SCHEMA = (
+    "id long, revision_year int, volume long, total long, current long, "
+    "options array<struct<label: long, label_volume: long, weight: double>>"
+)
 
 
 def _in_years(years: list[int]) -> Column:
@@ -29,6 +44,34 @@ def _sum_by_year(rows: DataFrame, share: Column) -> dict[int, float]:
     return {year: float(total) for year, total in sums.collect()}
 
 
+def _options(block: Block, own: Values, linked: Values, split: bool) -> pa.Table:
+    """Per whole or ``split`` vertex, its own and the adjacent communities, and its ties to each."""
+    size = len(block.pages)
+    labels, volumes = (np.concatenate([own[name], linked[name]]) for name in OFFER)
+    labels, first, codes = np.unique(labels, return_index=True, return_inverse=True)
+    chosen = np.flatnonzero(block.split == split)
+    is_loop = block.own_targets()[block.targets] == block.sources
+    links = (block.split[block.sources] == split) & ~is_loop
+    vertices = np.concatenate([chosen, block.sources[links]])
+    offered = np.concatenate([codes[chosen], codes[size:][block.targets[links]]])
+    pairs, places = np.unique(vertices * len(labels) + offered, return_inverse=True)
+    weights = np.bincount(places[len(chosen) :], block.weights[links], len(pairs)).astype(float)
+    vertices, offered = np.divmod(pairs, len(labels))
+    options = pa.StructArray.from_arrays(
+        [labels[offered], volumes[first][offered], weights], [*OFFER, "weight"]
+    )
+    return pa.table(
+        {
+            "id": block.pages[chosen],
+            "revision_year": np.full(len(chosen), block.year),
+            "volume": own["volume"][chosen],
+            "total": own["total"][chosen],
+            "current": own["label"][chosen],
+            "options": pa.ListArray.from_arrays(runs(vertices)[1], options),
+        }
+    )
+
+
 def _move_once(graph: Adjacency, state: DataFrame, seed: int, first: bool) -> DataFrame:
     """Let a pseudo-random part of the vertices join the adjacent community that gains most.
 
@@ -37,34 +80,60 @@ def _move_once(graph: Adjacency, state: DataFrame, seed: int, first: bool) -> Da
     ``standing`` is the vertex's part in the modularity before the move, up to a constant.
     """
     volumes = state.groupBy(*LABEL).agg(F.sum("volume").alias("label_volume"))
-    option = ["label", "label_volume"]
-    known = skew_join(state, volumes, LABEL, ["id"]).select(*PAGE, *option)
-    offers = graph.send(known).select(*PAGE, *option, "weight").union(known.select("*", F.lit(0)))
-    stays = F.col("label") == F.col("current")
-    others = F.col("label_volume") - F.when(stays, F.col("volume")).otherwise(0)
-    gain = F.col("weight") - others / F.col("total") * F.col("volume")
-    may_move = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(100)) < MOVING_PERCENT
-    preference = F.struct(gain, stays, F.xxhash64("label"))
-    if first:
-        # Lone vertices all move, and only downhill, so that two of them never just trade places.
-        may_move = F.xxhash64("label", F.lit(seed)) < F.xxhash64("id", F.lit(seed))
-    # Offers are shuffled once, to their vertex. A hub's are split by label, and weighed in parts.
-    ends = graph.links.withColumnRenamed("src", "id")
-    received, part = SaltedTable(offers, PAGE, ["label"], sample_from=ends).join_in_parts(
-        state.withColumnRenamed("label", "current")
-    )
-    return (
-        received.groupBy(*part, "volume", "total", "current", *option)
-        .agg(F.sum("weight").alias("weight"))
-        .where(stays | may_move)
-        .groupBy(*part, "volume", "total")
-        .agg(
-            F.max(F.struct(preference, "label")).alias("best"),
-            F.max(F.when(stays, gain / F.col("total"))).alias("standing"),
+    vertex = [*PAGE, "volume", "total"]
+    known = skew_join(state, volumes, LABEL, ["id"]).select(*vertex, *OFFER)
+
+    def stays(option: Column) -> Column:
+        return option["label"] == F.col("current")
+
+    def gain(option: Column) -> Column:
+        others = option["label_volume"] - F.when(stays(option), F.col("volume")).otherwise(0)
+        return option["weight"] - others / F.col("total") * F.col("volume")
+
+    def rated(option: Column) -> Column:
+        label, chance = option["label"], F.xxhash64("id", F.lit(seed))
+        may_move = F.pmod(chance, F.lit(100)) < MOVING_PERCENT
+        if first:
+            # Lone vertices all move, and only downhill, so that two never just trade places.
+            may_move = F.xxhash64(label, F.lit(seed)) < chance
+        preference = F.struct(gain(option), stays(option), F.xxhash64(label), label.alias("label"))
+        return F.when(stays(option) | may_move, preference)
+
+    def options(split: bool) -> DataFrame:
+        return graph.blocks.meet_pages(known, OFFER, partial(_options, split=split), OPTIONS_SCHEMA)
+
+    best = F.array_max(F.transform("options", rated))
+    standing = F.array_max(F.transform(F.filter("options", stays), gain)) / F.col("total")
+    moved = options(split=False).select(*vertex, best["label"], standing)
+    if graph.blocks.has_split_hubs:
+        # Only a hub's offers are shuffled. They are split by label, and weighed in parts.
+        moved = moved.union(
+            options(split=True)
+            .select(*vertex, "current", F.inline("options"))
+            .groupBy(*vertex, "current", *OFFER)
+            .agg(F.array(F.struct(*OFFER, F.sum("weight").alias("weight"))).alias("options"))
+            .groupBy(*vertex)
+            .agg(F.max(best)["label"], F.max(standing))
+        )
+    return moved.toDF(*vertex, "label", "standing")
+
+
+def _between_labels(graph: Adjacency, labels: DataFrame) -> DataFrame:
+    """The links with their source as ``id``, and the labels of the ends as ``src`` and ``dst``."""
+
+    def relabel(block: Block, own: Values, linked: Values) -> pa.Table:
+        return pa.table(
+            {
+                "id": block.pages[block.sources],
+                "revision_year": np.full(len(block.sources), block.year),
+                "src": own["label"][block.sources],
+                "dst": linked["label"][block.targets],
+                "weight": block.weights.astype(np.int64),
+            }
         )
-        .groupBy(*PAGE, "volume", "total")
-        .agg(F.max("best")["label"].alias("label"), F.max("standing").alias("standing"))
-    )
+
+    schema = "id long, revision_year int, src long, dst long, weight long"
+    return graph.blocks.meet_pages(labels, ["label"], relabel, schema)
 
 
 def _vertices(weighted: DataFrame, totals: DataFrame) -> DataFrame:
@@ -84,36 +153,34 @@ def _modularity(weighted: DataFrame, totals: DataFrame) -> dict[int, float]:
     )
 
 
-def _local_moves(weighted: DataFrame, totals: DataFrame, level: int) -> DataFrame:
+def _local_moves(graph: Adjacency, totals: DataFrame, level: int) -> DataFrame:
     """Labels after each year has moved for as long as that paid, from one community per vertex."""
-    state = materialize(_vertices(weighted, totals).withColumn("label", F.col("id")))
+    state = materialize(_vertices(graph.links, totals).withColumn("label", F.col("id")))
     settled, before = [], {}
-    with Adjacency(weighted.where(F.col("src") != F.col("dst"))) as graph:
-        for move in count():
-            state = materialize(_move_once(graph, state, level << 16 | move, first=move == 0))
-            now = _sum_by_year(state, F.col("standing"))
-            rising = [
-                year for year in now if not before or now[year] - before[year] > MIN_MOVE_GAIN
-            ]
-            if len(rising) < len(now) or not now:
-                settled.append(state.where(~_in_years(rising)).select(*PAGE, "label"))
-            if not rising:
-                return reduce(DataFrame.union, settled)
-            state, before = state.where(_in_years(rising)), now
-
-
-def _community_labels(pairs: DataFrame) -> DataFrame:
-    totals = materialize(pairs.groupBy("revision_year").agg(F.count("*").alias("total")))
-    weighted = pairs.withColumn("weight", F.lit(1))
-    labels = _vertices(weighted, totals).select(*PAGE, F.col("id").alias("label"))
+    for move in count():
+        state = materialize(_move_once(graph, state, level << 16 | move, first=move == 0))
+        now = _sum_by_year(state, F.col("standing"))
+        rising = [year for year in now if not before or now[year] - before[year] > MIN_MOVE_GAIN]
+        if len(rising) < len(now) or not now:
+            settled.append(state.where(~_in_years(rising)).select(*PAGE, "label"))
+        if not rising:
+            return reduce(DataFrame.union, settled)
+        state, before = state.where(_in_years(rising)), now
+
+
+def _community_labels(pages: Adjacency) -> DataFrame:
+    weighted = pages.links
+    totals = materialize(weighted.groupBy("revision_year").agg(F.count("*").alias("total")))
+    labels = materialize(pages.senders().select(*PAGE, F.col("id").alias("label")))
     before = _modularity(weighted, totals)
     for level in count():
         if not before:
             return labels
-        merged = _local_moves(weighted, totals, level)
-        weighted = materialize(
-            relabel_links(weighted, merged).groupBy(*LINK).agg(F.sum("weight").alias("weight"))
-        )
+        with Adjacency(weighted) if level else nullcontext(pages) as graph:
+            merged = _local_moves(graph, totals, level)
+            weighted = materialize(
+                _between_labels(graph, merged).groupBy(*LINK).agg(F.sum("weight").alias("weight"))
+            )
         now = _modularity(weighted, totals)
         improved = [year for year in now if now[year] > before[year]]
         outdated, labels = labels, materialize(
@@ -131,16 +198,16 @@ def link_communities(pages: DataFrame, links: DataFrame) -> DataFrame:
     2008). Each year stops when its own modularity stops rising. Chance comes from hashes, so a
     year's split depends on that year's links alone.
     """
-    pairs = materialize(neighbours(links))
-    labels = _community_labels(pairs)
-    degrees = (
-        attach_both(pairs, labels, "label")
-        .groupBy("revision_year", F.col("src").alias("id"))
-        .agg(
-            F.count("*").alias("degree"),
-            F.count_if(F.col("src_label") == F.col("dst_label")).alias("inner_degree"),
+    with Adjacency(neighbours(links).withColumn("weight", F.lit(1))) as graph:
+        labels = _community_labels(graph)
+        degrees = materialize(
+            _between_labels(graph, labels)
+            .groupBy(*PAGE)
+            .agg(
+                F.count("*").alias("degree"),
+                F.count_if(F.col("src") == F.col("dst")).alias("inner_degree"),
+            )
         )
-    )
     return (
         name_groups(pages, labels, "community")
         .join(degrees, PAGE, "left")

@@ -2,11 +2,13 @@
 
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
+from functools import cached_property
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkstrata.graph.link_blocks import LinkBlocks
 from linkstrata.runtime.scratch import discard, materialize, materialize_measuring
 from linkstrata.runtime.skew import SaltedTable, skew_join
 
@@ -24,8 +26,18 @@ class Adjacency:
     def __init__(self, links: DataFrame, scope: Sequence[str] = YEAR):
         self.links = materialize(links)
         self._source = ["src", *scope]
-        self._by_source = SaltedTable(self.links, self._source, ["dst"])
         self._cleanup = ExitStack()
+        self._is_open = False
+
+    @cached_property
+    def _by_source(self) -> SaltedTable:
+        table = SaltedTable(self.links, self._source, ["dst"])
+        return self._cleanup.enter_context(table.kept_in_place()) if self._is_open else table
+
+    @cached_property
+    def blocks(self) -> LinkBlocks:
+        """The links of yearly graphs in blocks with split hubs, until the ``with`` block ends."""
+        return self._cleanup.enter_context(LinkBlocks(self.links, split_hubs=True))
 
     def senders(self) -> DataFrame:
         """The pages with an outgoing link."""
@@ -37,7 +49,7 @@ class Adjacency:
         return sent.withColumnRenamed("dst", "id")
 
     def __enter__(self) -> "Adjacency":
-        self._cleanup.enter_context(self._by_source.kept_in_place())
+        self._is_open = True
         return self
 
     def __exit__(self, *_) -> None:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from linkstrata.graph import link_blocks
 from linkstrata.graph.communities import _move_once
 from linkstrata.graph.messages import Adjacency
 from linkstrata.operators.links import count_links, neighbours
@@ -25,3 +26,23 @@ def test_offers_are_shuffled_once_even_to_a_split_hub(spark, writes, request):
     request.getfixturevalue("large_plans")
     assert_same_rows(moved(), plain)
     assert sum({"id", "label"} <= c and bool(c & {"weight", "sum"}) for c in writes[-1].shuffles) == 1
+
+
+def test_ordinary_offers_stay_in_their_blocks(spark, writes, monkeypatch, request):
+    links = spark.range(1, 60).selectExpr(
+        "id AS src", "explode(array(id div 10, id % 59 + 1)) AS dst", "2001 AS revision_year"
+    )
+    pairs = materialize(neighbours(links))
+    start = {"label": F.col("id") % 7, "total": F.lit(pairs.count())}
+    state = materialize(count_links(pairs, "src", "volume").withColumns(start))
+
+    def moved():
+        with Adjacency(pairs.withColumn("weight", F.lit(1))) as graph:
+            return materialize(_move_once(graph, state, seed=1, first=False))
+
+    in_one_block = moved()
+    monkeypatch.setattr(link_blocks, "MAX_BLOCK_LINKS", 40)
+    assert_same_rows(moved(), in_one_block)
+    assert not any({"id", "label"} <= c and c & {"weight", "sum"} for c in writes[-1].shuffles)
+    request.getfixturevalue("large_plans")
+    assert_same_rows(moved(), in_one_block)
