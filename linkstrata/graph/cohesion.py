@@ -1,80 +1,130 @@
 """How densely the undirected graph is knit around each page."""
 
+import sys
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkstrata.graph.messages import Adjacency
+from linkstrata.graph.link_blocks import ITSELF, Block, LinkBlocks, kept, received
 from linkstrata.operators.links import PAGE, attach, attach_both, count_links, neighbours
+from linkstrata.runtime.ragged import runs
 from linkstrata.runtime.scratch import discard, materialize, materialize_measuring
 
+# This code travels with each job, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def _h_index(tally: Column) -> Column:
-    """The greatest k such that k neighbours have a bound of at least k."""
+UNBOUNDED = 2**31 - 1
+STEPS_PER_WRITE = 4
+BOUNDS_SCHEMA = (
+    "block int, sender int, revision_year int, falling boolean, "
+    "bounds array<int>, hubs array<long>, votes array<long>"
+)
 
-    def count_in(so_far: Column, entry: Column) -> Column:
-        at_least = so_far[0] + entry["value"]
-        return F.array(at_least, F.greatest(so_far[1], F.least(at_least, entry["key"])))
 
-    highest_first = F.sort_array(F.map_entries(tally), asc=False)
-    start = F.lit([0, 0]).cast("array<long>")
-    return F.aggregate(highest_first, start, count_in, lambda result: result[1])
+def _tally(pages: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of a page and a neighbour's bound, and how many ``votes`` each has."""
+    pairs, votes = np.unique(pages.astype(np.int64) << 31 | bounds, return_counts=True)
+    return pairs >> 31, pairs & UNBOUNDED, votes
 
 
-def _pass_on_changes(graph: Adjacency, state: DataFrame) -> DataFrame:
-    """Let the pages whose bound fell correct their neighbours' tallies, and bound those anew."""
-    changed = state.where("NOT bound <=> announced").select(*PAGE, "bound", "announced")
-    votes = F.expr("stack(2, bound, 1, announced, -1) AS (level, vote)")
-    corrections = (
-        graph.send(changed)
-        .select(*PAGE, votes)
-        .dropna(subset="level")
-        .groupBy(*PAGE, "level")
-        .agg(F.sum("vote").alias("votes"))
-        .groupBy(*PAGE)
-        .agg(F.map_from_entries(F.collect_list(F.struct("level", "votes"))).alias("correction"))
-    )
-    added = F.map_zip_with("tally", "correction", lambda _, a, b: F.zeroifnull(a) + F.zeroifnull(b))
-    untouched = F.col("correction").isNull()
-    corrected = F.map_filter(added, lambda _, count: count > 0)
-    return (
-        state.join(corrections, PAGE, "left")
-        .withColumn("announced", F.col("bound"))
-        .withColumn("tally", F.when(untouched, F.col("tally")).otherwise(corrected))
-        .withColumn("bound", F.when(untouched, F.col("bound")).otherwise(_h_index(F.col("tally"))))
-        .drop("correction")
-    )
+def _h_indexes(
+    pages: np.ndarray, bounds: np.ndarray, votes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each page of a tally, and the greatest k such that k neighbours have a bound of k or more."""
+    order = np.lexsort((-bounds, pages))
+    distinct, cuts = runs(pages[order])
+    so_far = np.append(0, votes[order].cumsum())
+    at_least = so_far[1:] - np.repeat(so_far[cuts[:-1]], np.diff(cuts))
+    return distinct, np.maximum.reduceat(np.minimum(at_least, bounds[order]), cuts[:-1])
+
+
+def _settle(block: Block, bounds: np.ndarray, of_targets: np.ndarray) -> None:
+    """Lower the bounds of all but split hubs until the block's own links give no reason to."""
+    whole = ~block.split[block.sources]
+    sources, targets = block.sources[whole].astype(int), block.targets[whole].astype(int)
+    places = block.own_targets()
+    at_home = np.flatnonzero(places >= 0)
+    while True:
+        of_targets[at_home] = bounds[places[at_home]]
+        around = of_targets[targets]
+        support = np.bincount(sources, around >= bounds[sources], len(bounds))
+        too_high = np.flatnonzero((support < bounds)[sources])
+        if not len(too_high):
+            return
+        pages, lower = _h_indexes(*_tally(sources[too_high], around[too_high]))
+        bounds[pages] = lower
+
+
+def _lower_bounds(block: Block, rows: pa.Table) -> list[pa.Table]:
+    """Take in the bounds of other blocks, lower the block's own, and pass them on.
+
+    A split hub is bounded at its home, from a short tally of its neighbours in each block.
+    """
+    before = kept(rows, "bounds")
+    bounds = before.copy()
+    tallies = rows.filter(rows["votes"].is_valid())
+    if tallies.num_rows:
+        hubs, levels, votes = (received(tallies, name) for name in ("hubs", "bounds", "votes"))
+        pages, lower = _h_indexes(np.searchsorted(block.pages, hubs), levels, votes)
+        bounds[pages] = lower
+    heard = received(rows.filter(rows["votes"].is_null()), "bounds")
+    of_targets = heard.copy() if len(heard) else np.full_like(block.target_homes, UNBOUNDED)
+    _settle(block, bounds, of_targets)
+    of_hub = block.split[block.sources]
+    tally = _tally(block.sources[of_hub], of_targets[block.targets[of_hub]])
+    by_home = np.argsort(block.homes[tally[0]])
+    hubs, levels, votes = (column[by_home] for column in tally)
+    unsettled = (bounds < before) | (bounds == UNBOUNDED)
+    return [
+        block.keep(bounds=bounds, falling=unsettled[block.homes == block.number].any()),
+        block.send(block.readers, bounds=bounds[block.wanted]),
+        block.send(block.homes[hubs], hubs=block.pages[hubs], bounds=levels, votes=votes),
+    ]
+
+
+def _by_page(block: Block, rows: pa.Table) -> list[pa.Table]:
+    years = np.full(len(block.pages), block.year)
+    found = {"id": block.pages, "revision_year": years, "core_number": kept(rows, "bounds")}
+    return [pa.table(found).filter(block.homes == block.number)]
 
 
 def core_numbers(pages: DataFrame, links: DataFrame) -> DataFrame:
     """Exact degree and core number of every page (Montresor, De Pellegrini and Miorandi, 2013).
 
-    Bounds start at the degree and only ever fall. Each page keeps a ``tally`` of its neighbours per
-    bound, which is short even for a hub, so only the links of changed pages are followed. A year in
-    which nothing changed is final and leaves the iteration.
+    Bounds only ever fall. Each block of links lowers its own as far as it can before it tells the
+    others. A year in which nothing changed is final and leaves the iteration.
     """
-    changing_years = F.collect_set(F.expr("if(bound != announced, revision_year, NULL)"))
-    final = []
-    with Adjacency(neighbours(links)) as graph:
-        start = count_links(graph.links, "src", "degree").selectExpr(
-            "*", "degree AS bound", "bigint(NULL) AS announced", "map()::map<long, long> AS tally"
+    pairs = materialize(neighbours(links))
+    falling_years = F.collect_set(F.when(F.col("falling"), F.col("revision_year")))
+    with LinkBlocks(pairs, split_hubs=True) as graph:
+        sent = graph.rows.select(
+            "block",
+            F.lit(ITSELF).alias("sender"),
+            F.array_repeat(F.lit(UNBOUNDED), F.size("pages")).alias("bounds"),
+            F.lit(None).cast("array<long>").alias("votes"),
         )
-        state, years = materialize_measuring(start, F.collect_set("revision_year"))
-        holds_final_rows = False
+        final, outdated, years = [sent.limit(0)], [], graph.years
         while years:
-            outdated, years_before = state, years
-            active = state.where(F.col("revision_year").isin(years))
-            state, years = materialize_measuring(_pass_on_changes(graph, active), changing_years)
-            if not holds_final_rows:
-                discard(outdated)
-            finished = set(years_before) - set(years or ())
-            if holds_final_rows := bool(finished):
-                final.append(state.where(F.col("revision_year").isin(finished)))
+            for _ in range(STEPS_PER_WRITE):
+                sent = graph.meet(graph.deal(sent), _lower_bounds, BOUNDS_SCHEMA)
+            state, falling = materialize_measuring(sent, falling_years)
+            discard(*outdated)
+            finished, years = set(years) - set(falling or ()), falling or ()
+            if finished:
+                final.append(state.where(graph.of_years(finished)).select(*final[0].columns))
+            sent, outdated = state.where(graph.of_years(years)), [] if finished else [state]
+        own = graph.deal(reduce(DataFrame.union, final).where(F.col("sender") == ITSELF))
+        schema = "id long, revision_year int, core_number int"
+        cores = materialize(graph.meet(own, _by_page, schema))
     return (
         pages.select(*PAGE)
-        .join(reduce(DataFrame.union, final or [state]), PAGE, "left")
-        .select("id", "revision_year", "degree", F.col("bound").cast("int").alias("core_number"))
+        .join(count_links(pairs, "src", "degree"), PAGE, "left")
+        .join(cores, PAGE, "left")
+        .select("id", "revision_year", "degree", "core_number")
         .fillna(0)
     )
 
