@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from linkstrata.graph.link_blocks import ITSELF, Block, LinkBlocks, kept, received
 from linkstrata.graph.messages import Adjacency, repeat
-from linkstrata.operators.links import LINK, PAGE, as_graph_edges, resolve_edges, reverse
-from linkstrata.operators.years import Years
+from linkstrata.operators.links import LINK, PAGE, as_graph_edges, lasting_edges, reverse
+from linkstrata.operators.years import Years, page_versions
 from linkstrata.runtime.ordering import top_per_group
 from linkstrata.runtime.ragged import flat
 from linkstrata.runtime.scratch import discard, materialize, temporarily
@@ -199,7 +199,9 @@ def yearly_ranks(
     The same pages in every year make ranks comparable over time. Pass ``edges`` if they are stored.
     """
     if edges is None:
-        edges = materialize(as_graph_edges(resolve_edges(snapshots)))
+        lasting = lasting_edges(snapshots.withColumn("years", F.array("revision_year")))
+        stored = materialize(lasting.select("id", "id_linked", "years"))
+        edges = as_graph_edges(stored.withColumn("revision_year", F.explode("years")))
     years = F.lit(Years(edges).values).cast("array<int>")
     pages = snapshots.select("id").distinct().withColumn("revision_year", F.explode(years))
     return pagerank(pages, edges, tolerance=tolerance)
@@ -213,10 +215,15 @@ def top_ranked(snapshots: DataFrame, ranks: DataFrame, count: int = 100) -> Data
 
 
 def rank_trajectories(snapshots: DataFrame, ranks: DataFrame) -> DataFrame:
-    """First, last and peak rank of each page over the ranked years in which it exists."""
+    """First, last and peak rank of each page over the ranked years in which it exists.
+
+    Titles meet ranks by page alone, so a page's years stay together for the summary.
+    """
+    existing = F.filter("years", lambda year: year == F.col("revision_year"))
     return (
-        snapshots.select(*PAGE, "title")
-        .join(ranks, PAGE)
+        page_versions(snapshots, "title")
+        .join(ranks, "id")
+        .select("id", "title", "rank", F.explode(existing).alias("revision_year"))
         .groupBy("id")
         .agg(
             F.max_by("title", "revision_year").alias("title"),

@@ -4,7 +4,7 @@ An *edge* is one link string resolved to one other page of the same year, so two
 title give parallel edges. A *link* is an ordered pair of pages with at least one edge.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkstrata.functions.text import lower_set
@@ -42,6 +42,17 @@ def link_entries(snapshots: DataFrame, *columns: str) -> DataFrame:
     return snapshots.select(*columns, F.explode("connected_pages").alias("linked_page"))
 
 
+def _named_entries() -> Column:
+    """A row with ``linked_page`` and its ``name`` for each link string."""
+    # Naming the entries in a lambda also makes Spark pack each page's row once before exploding it,
+    # instead of reading the carried columns from the scan again for every entry.
+    entries = F.transform(
+        "connected_pages",
+        lambda entry: F.struct(entry.alias("linked_page"), F.lower(entry).alias("name")),
+    )
+    return F.inline(entries)
+
+
 def resolve_edges(snapshots: DataFrame, *carried: str, by_year: bool = True) -> DataFrame:
     """One row per edge, with ``linked_page`` as written and the ``id`` and ``title`` of both ends.
 
@@ -49,13 +60,7 @@ def resolve_edges(snapshots: DataFrame, *carried: str, by_year: bool = True) ->
     Unless ``by_year``, the rows need no year, and a link string names every row with its title.
     """
     columns, scope = ["id", "title", *carried], ["revision_year"] if by_year else []
-    # Naming the entries in a lambda also makes Spark pack each page's row once before exploding it,
-    # instead of reading the carried columns from the scan again for every entry.
-    entries = F.transform(
-        "connected_pages",
-        lambda entry: F.struct(entry.alias("linked_page"), F.lower(entry).alias("name")),
-    )
-    sources = snapshots.select(*scope, *columns, F.inline(entries))
+    sources = snapshots.select(*scope, *columns, _named_entries())
     targets = snapshots.select(
         *scope,
         F.lower("title").alias("name"),
@@ -65,6 +70,33 @@ def resolve_edges(snapshots: DataFrame, *carried: str, by_year: bool = True) ->
     return edges.where(F.col("id") != F.col("id_linked")).drop("name")
 
 
+def lasting_edges(versions: DataFrame, *carried: str) -> DataFrame:
+    """The edges of `resolve_edges`, each in one row with the list of its ``years``.
+
+    ``versions`` are snapshot rows with a list of ``years``. Links outlive most edits, so each link
+    string of a page is looked up once, for as long as its title and ``carried`` columns stay.
+    """
+    columns = ["id", "title", *carried]
+
+    def merged(rows: DataFrame, *keys: str) -> DataFrame:
+        years = F.sort_array(F.flatten(F.collect_list("years"))).alias("years")
+        return rows.repartition("id").groupBy(*columns, *keys).agg(years)
+
+    entries = versions.select(*columns, "years", _named_entries())
+    sources = merged(entries, "linked_page").withColumn("name", F.lower("linked_page"))
+    targets = merged(versions).select(
+        F.lower("title").alias("name"),
+        *(F.col(column).alias(f"{column}_linked") for column in (*columns, "years")),
+    )
+    edges = skew_join(sources, targets, ["name"], ["id"], sample_from=entries, exploded=True)
+    in_common = "flatten(transform(years, own -> filter(years_linked, other -> other = own)))"
+    return (
+        edges.where((F.col("id") != F.col("id_linked")) & F.arrays_overlap("years", "years_linked"))
+        .withColumn("years", F.expr(in_common))
+        .drop("name", "years_linked")
+    )
+
+
 def as_graph_edges(edges: DataFrame, *kept: str) -> DataFrame:
     """Resolved edges in the ``(revision_year, src, dst)`` form that graph algorithms take."""
     return edges.select(

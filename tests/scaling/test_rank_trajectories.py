@@ -1,9 +1,14 @@
 """Rank trajectories store nothing per page while they iterate."""
 
+from collections import Counter
+
+from pyspark.sql import functions as F
+
+from linkstrata.operators.links import lasting_edges, resolve_edges
 from linkstrata.queries.graph import rank_trajectories
 from tests import brute_force
 from tests.compare import assert_same_rows
-from tests.scaling.wiki import PAGES, YEARS, write_edited_wiki
+from tests.scaling.wiki import LINKS_PER_PAGE, PAGES, YEARS, untidy_snapshots, write_edited_wiki
 
 
 def test_only_the_edges_are_stored_row_by_row(spark, tmp_path, writes):
@@ -12,3 +17,16 @@ def test_only_the_edges_are_stored_row_by_row(spark, tmp_path, writes):
     found = rank_trajectories(spark, data_dir).select("id", "ranked_years", "last_rank")
     assert_same_rows(found, [(page, len(YEARS), rank) for page, rank in ranks.items()], 1e-3)
     assert sum(write.rows >= PAGES for write in writes) == 1
+
+
+def test_a_link_is_resolved_once_for_all_its_years(spark, tmp_path, writes):
+    assert rank_trajectories(spark, write_edited_wiki(tmp_path)).count() == PAGES
+    assert max(write.rows for write in writes) == PAGES * LINKS_PER_PAGE
+
+
+def test_lasting_edges_are_the_edges_of_every_year(spark):
+    snapshots = untidy_snapshots(spark)
+    yearly = resolve_edges(snapshots)
+    lasting = lasting_edges(snapshots.withColumn("years", F.array("revision_year")))
+    found = lasting.withColumn("revision_year", F.explode("years")).select(*yearly.columns)
+    assert Counter(found.collect()) == Counter(yearly.collect()) != Counter()

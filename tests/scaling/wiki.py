@@ -24,3 +24,18 @@ def write_edited_wiki(folder) -> str:
             words = [word(), word(), word(), *words]
             rows.append(snapshot_row(page, f"P{page}", year, words, links=links))
     return write_tables(folder, page_snapshots=rows)
+
+
+def untidy_snapshots(spark):
+    """Made-up snapshots with renames, shared titles, nulls, and copied or conflicting rows."""
+    chance, titles, rows = random.Random(1), ["A", "a", "B", "C", "D", "E", None], []
+    for page in [*range(12), None, 0, 1]:
+        for year in chance.sample([*YEARS, None], 4):
+            words = chance.choices("xyX", k=chance.randint(0, 4))
+            links = chance.choices(titles, k=chance.randint(0, 4))
+            rows.append((page, chance.choice(titles), year, words, links))
+    schema = (
+        "id long, title string, revision_year int, "
+        "token_clean array<string>, connected_pages array<string>"
+    )
+    return spark.createDataFrame(rows + rows[::5], schema)
