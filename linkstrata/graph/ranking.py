@@ -183,8 +183,12 @@ def pagerank(
         raise ValueError("reset must be in (0, 1] and tolerance positive")
     weighted = edges.select(*LINK, (F.lit(1) if weight is None else weight).alias("weight"))
     with LinkBlocks(weighted.where(F.col("weight") > 0)) as graph:
-        solved = _solve(graph, reset, tolerance).hint("merge")
-    values = pages.select(*PAGE).join(solved, PAGE, "left").fillna({"value": float(reset)})
+        solved = _solve(graph, reset, tolerance)
+    # Joined by id alone, pages that were repeated for every year need not be shuffled again.
+    by_year = F.map_from_entries(F.collect_list(F.struct("revision_year", "value")))
+    by_page = solved.repartition("id").groupBy("id").agg(by_year.alias("by_year")).hint("merge")
+    value = F.coalesce(F.try_element_at("by_year", "revision_year"), F.lit(float(reset)))
+    values = pages.select(*PAGE).join(by_page, "id", "left").select(*PAGE, value.alias("value"))
     means = values.groupBy("revision_year").agg(F.avg("value").alias("mean"))
     return values.join(F.broadcast(means), "revision_year").select(
         "id", "revision_year", (F.col("value") / F.col("mean")).alias("rank")

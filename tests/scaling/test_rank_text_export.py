@@ -1,9 +1,12 @@
 """The rank export stores nothing per page while it iterates."""
 
+from linkstrata.graph.ranking import yearly_ranks
 from linkstrata.queries.graph_outputs import rank_text_export
+from linkstrata.runtime.scratch import materialize
+from linkstrata.sources.tables import read_page_snapshots
 from tests import brute_force
 from tests.compare import assert_same_rows
-from tests.scaling.wiki import PAGES, write_edited_wiki
+from tests.scaling.wiki import PAGES, YEARS, write_edited_wiki
 
 
 def test_only_the_edges_are_stored_row_by_row(spark, tmp_path, writes):
@@ -12,3 +15,9 @@ def test_only_the_edges_are_stored_row_by_row(spark, tmp_path, writes):
     expected = [(page, year, rank) for year in by_year for page, rank in by_year[year].items()]
     assert_same_rows(rank_text_export(spark, data_dir), expected, 1e-3)
     assert sum(write.rows >= PAGES for write in writes) == 1
+
+
+def test_pages_are_not_shuffled_once_per_year(spark, tmp_path, shuffle_joins, writes):
+    materialize(yearly_ranks(read_page_snapshots(spark, write_edited_wiki(tmp_path))))
+    assert writes[-1].rows == PAGES * len(YEARS)
+    assert {"id"} in writes[-1].shuffles and {"id", "revision_year"} not in writes[-1].shuffles
