@@ -8,28 +8,39 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkstrata.functions.similarity import cosine, jaccard_of_sizes
+from linkstrata.runtime.scratch import materialize
 from linkstrata.runtime.skew import SaltedTable, skew_join
 
 PAIR = ["smaller", "larger"]
-PAIR_PAGES = ["smaller_page", "larger_page"]
+VERSION = ["page", "variant", "years"]
 # Scoring a pair costs far more than joining a row, so a page counts as hot early.
 PAIRS_PER_SALT = 20_000
 
 
-def with_both_profiles(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add what ``profiles`` has per ``page`` and ``content``; the larger's end in ``_linked``.
+def with_both_profiles(edges: DataFrame, profiles: DataFrame) -> DataFrame:
+    """One row per edge and pair of versions of its pages, with the ``years`` of all three.
 
-    Only the smaller profile is shuffled with the pair. It travels to the larger one. Rows are dealt
-    by page, so that the nearly equal contents of one page lie side by side and compress well.
+    It has what ``profiles`` holds per `VERSION`; the columns of the smaller page end in
+    ``_linked``. Only they are shuffled with the edge, once for all versions of the larger page.
+    Rows are dealt by page, so that its nearly equal versions lie side by side and compress well.
     """
-    columns = [name for name in profiles.columns if name not in ("page", "content")]
-    joined = pairs
-    for side, page, other_page, suffix in zip(PAIR, PAIR_PAGES, PAIR_PAGES[::-1], ("", "_linked")):
-        named = profiles.withColumnsRenamed({"page": page} | {c: c + suffix for c in columns})
-        by_page = SaltedTable(joined, [page], [other_page], pairs, hot_above=PAIRS_PER_SALT)
-        # A plain equality would become a join key, and deal the rows by content.
-        joined = by_page.join(named).where(F.col(side) - F.col("content") == 0).drop("content")
-    return joined
+    versions = profiles.withColumnRenamed("years", "held")
+    shared_years = F.filter("years", lambda year: F.array_contains("held", year))
+
+    def salted(rows: DataFrame, page: str) -> SaltedTable:
+        yearly = edges.select(F.col(page).alias("page"), F.explode("years"))
+        return SaltedTable(rows, ["page"], ["other_page"], yearly, hot_above=PAIRS_PER_SALT)
+
+    def with_versions(by_page: SaltedTable, variant: str) -> DataFrame:
+        # A plain equality would become a join key, and deal the rows by variant too.
+        matches = (F.col(variant) - F.col("variant") == 0) & F.arrays_overlap("years", "held")
+        joined = by_page.join(versions).where(matches)
+        return joined.withColumn("years", shared_years).drop(variant, "variant", "held")
+
+    linked = {name: f"{name}_linked" for name in profiles.columns if name not in VERSION}
+    halves = with_versions(salted(edges, "page"), "page_variant").withColumnsRenamed(linked)
+    turned = halves.withColumns({"page": F.col("other_page"), "other_page": F.col("page")})
+    return with_versions(salted(turned, "other_page"), "other_variant")
 
 
 def _tokens() -> Column:
@@ -65,10 +76,10 @@ def _overlaps(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     return found.groupBy(*PAIR).agg(*sums)
 
 
-def score_large_pairs(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add the token, link and cosine similarity to ``(smaller, larger)`` pairs of contents."""
+def score_large_pairs(edges: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The token, link and cosine similarity of each edge, per pair of versions of its pages."""
     sizes = profiles.select(
-        "page",
+        *VERSION,
         "content",
         "square",
         F.size(_tokens()).alias("tokens"),
@@ -78,7 +89,10 @@ def score_large_pairs(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     def overlap_and_sizes(kind: str, size: str) -> tuple[Column, Column, Column]:
         return F.coalesce(kind, F.lit(0.0)), F.col(size), F.col(f"{size}_linked")
 
-    measured = with_both_profiles(pairs, sizes).join(_overlaps(pairs, profiles), PAIR, "left")
+    sides = {"content_linked": "smaller", "content": "larger"}
+    sized = materialize(with_both_profiles(edges, sizes).withColumnsRenamed(sides))
+    pairs = materialize(sized.select(*PAIR).distinct())
+    measured = sized.join(_overlaps(pairs, profiles), PAIR, "left")
     return measured.withColumns(
         {
             "jaccard_similarity": jaccard_of_sizes(*overlap_and_sizes("token", "tokens")),

@@ -53,20 +53,19 @@ def _named_entries() -> Column:
     return F.inline(entries)
 
 
-def resolve_edges(snapshots: DataFrame, *carried: str, by_year: bool = True) -> DataFrame:
+def resolve_edges(snapshots: DataFrame, *carried: str) -> DataFrame:
     """One row per edge, with ``linked_page`` as written and the ``id`` and ``title`` of both ends.
 
     The ``carried`` columns come along for both ends too; the target's end in ``_linked``.
-    Unless ``by_year``, the rows need no year, and a link string names every row with its title.
     """
-    columns, scope = ["id", "title", *carried], ["revision_year"] if by_year else []
-    sources = snapshots.select(*scope, *columns, _named_entries())
+    columns = ["id", "title", *carried]
+    sources = snapshots.select("revision_year", *columns, _named_entries())
     targets = snapshots.select(
-        *scope,
+        "revision_year",
         F.lower("title").alias("name"),
         *(F.col(column).alias(f"{column}_linked") for column in columns),
     )
-    edges = skew_join(sources, targets, ["name", *scope], ["id"])
+    edges = skew_join(sources, targets, NAME, ["id"])
     return edges.where(F.col("id") != F.col("id_linked")).drop("name")
 
 

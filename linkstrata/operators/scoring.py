@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from linkstrata.functions import similarity
 from linkstrata.functions.similarity import DEFAULT_WEIGHTS, Weights
 from linkstrata.functions.text import count_terms, lower_set
-from linkstrata.operators.large_pages import PAIR, PAIR_PAGES, score_large_pairs, with_both_profiles
-from linkstrata.operators.links import resolve_edges
+from linkstrata.operators.large_pages import VERSION, score_large_pairs, with_both_profiles
+from linkstrata.operators.links import lasting_edges
 from linkstrata.operators.years import page_versions
 from linkstrata.runtime.packing import pack, unpack
 from linkstrata.runtime.scratch import discard, materialize, materialize_measuring
@@ -74,44 +74,51 @@ def with_scores(pairs: DataFrame, weights: Weights = DEFAULT_WEIGHTS) -> DataFra
 
 
 def _stored_contents(snapshots: DataFrame) -> DataFrame:
-    """Each version of a page with its profile, numbered as ``content``, and its ``entries``."""
+    """Each version of a page with its profile, numbered as ``content``.
+
+    ``entries`` is the size of the page's largest version. ``variant`` is 0, unless the page has
+    different rows in one year: then years do not tell its versions apart, and each has its own.
+    """
     scored_by = [
         name
         for name in ("token_clean", "connected_pages", "term_counts")
         if name in snapshots.columns
     ]
     entries = F.size("token_clean") + F.size("connected_pages")
-    versions = page_versions(pack(snapshots, *scored_by), "title", *scored_by)
-    return materialize(
-        with_profile(unpack(versions, *scored_by))
-        .withColumns({"content": F.monotonically_increasing_id(), "entries": entries})
-        .drop("token_clean")
+    packed = pack(snapshots.dropna(subset="id").withColumn("entries", entries), *scored_by)
+    page = Window.partitionBy("id")
+    years_of_page = F.size(F.array_distinct(F.flatten(F.collect_set("years").over(page))))
+    conflicting = F.sum(F.size(F.array_distinct("years"))).over(page) > years_of_page
+    versions = (
+        page_versions(packed, "title", "entries", *scored_by)
+        .withColumns({"entries": F.max("entries").over(page), "conflicting": conflicting})
+        .withColumn("content", F.monotonically_increasing_id())
+        .withColumn("variant", F.when(F.col("conflicting"), F.col("content")).otherwise(0))
+        .drop("conflicting")
     )
+    return materialize(with_profile(unpack(versions, *scored_by)).drop("token_clean"))
 
 
 def content_edges(snapshots: DataFrame, contents: DataFrame | None = None) -> DataFrame:
-    """Every edge, once for all ``years`` in which neither of its pages changed.
+    """Every edge, once for all ``years`` in which both of its pages keep their titles.
 
-    It names its ``smaller`` and ``larger`` content, their pages, and the larger's ``entries``. Pass
-    the snapshots' ``contents`` if they are stored.
+    It names the smaller of them as ``page`` and the larger as ``other_page``, their variants, and
+    the larger's ``entries``. Pass the snapshots' ``contents`` if they are stored.
     """
     if contents is None:
         contents = _stored_contents(snapshots)
-    pages = contents.withColumn("end", F.struct("entries", "id", "content"))
-    smaller, larger = F.least("end", "end_linked"), F.greatest("end", "end_linked")
-    in_common = "flatten(transform(years, own -> filter(years_linked, other -> other = own)))"
-    return (
-        resolve_edges(pages, "end", "years", by_year=False)
-        .where(F.arrays_overlap("years", "years_linked"))
-        .select(
-            *(name for name in EDGE_COLUMNS if name != "revision_year"),
-            F.expr(in_common).alias("years"),
-            smaller["content"].alias("smaller"),
-            larger["content"].alias("larger"),
-            smaller["id"].alias("smaller_page"),
-            larger["id"].alias("larger_page"),
-            larger["entries"].alias("entries"),
-        )
+    ends = [
+        F.struct(*(F.col(name + suffix).alias(name) for name in ("entries", "id", "variant")))
+        for suffix in ("", "_linked")
+    ]
+    smaller, larger = F.least(*ends), F.greatest(*ends)
+    return lasting_edges(contents, "entries", "variant").select(
+        *("years" if name == "revision_year" else name for name in EDGE_COLUMNS),
+        smaller["id"].alias("page"),
+        larger["id"].alias("other_page"),
+        smaller["variant"].alias("page_variant"),
+        larger["variant"].alias("other_variant"),
+        larger["entries"].alias("entries"),
     )
 
 
@@ -120,23 +127,20 @@ def score_edges(
 ) -> DataFrame:
     """Every edge with its scores.
 
-    Most pages stay the same for years, so links are resolved and scored between versions of pages,
-    and repeated for their years only at the end. Pages with more than ``large_above`` tokens and
-    links take another route to the same scores.
+    Most links and pages stay the same for years. So a link is resolved once, scored per pair of
+    versions of its pages, and repeated for their years only at the end. Pages that ever have more
+    than ``large_above`` tokens and links take another route to the same scores.
     """
     contents = _stored_contents(snapshots)
     edges, largest = materialize_measuring(content_edges(snapshots, contents), F.max("entries"))
-    profiles = contents.select(F.col("id").alias("page"), "content", *PROFILE)
+    profiles = contents.withColumnRenamed("id", "page").select(*VERSION, "content", *PROFILE)
     kept = ["years" if name == "revision_year" else name for name in EDGE_COLUMNS]
     is_large = F.col("entries") > large_above
-    ordinary = with_both_profiles(
-        spread(edges.where(~is_large), "smaller_page"), pack(profiles, *PROFILE_LISTS)
-    )
+    ordinary = with_both_profiles(edges.where(~is_large), pack(profiles, *PROFILE_LISTS))
     ordinary = unpack(ordinary, *PROFILE_LISTS, *(f"{name}_linked" for name in PROFILE_LISTS))
     scored = with_scores(ordinary, weights).select(*kept, *FEATURES)
     if largest > large_above:
-        pairs = materialize(edges.where(is_large).select(*PAIR, *PAIR_PAGES).distinct())
-        large = edges.where(is_large).join(score_large_pairs(pairs, profiles), PAIR)
+        large = score_large_pairs(edges.where(is_large), profiles)
         scored = scored.union(large.select(*kept, *FEATURES))
     scored = materialize(scored)
     discard(contents, edges)

@@ -4,10 +4,18 @@ from linkstrata.queries.graph_outputs import graph_append_year
 from linkstrata.queries.graph_outputs_sql import GRAPH_APPEND_YEAR
 from tests.compare import assert_matches_sql
 from tests.scaling.test_packing import BYTES_PER_EDGE
-from tests.scaling.wiki import EDGES, write_edited_wiki
+from tests.scaling.wiki import EDGES, LINKS_PER_PAGE, PAGES, write_edited_wiki
 
 
 def test_profiles_travel_packed(spark, tmp_path, shuffle_joins, shuffled_bytes):
     data_dir = write_edited_wiki(tmp_path)
     assert_matches_sql(graph_append_year(spark, data_dir), GRAPH_APPEND_YEAR, data_dir)
     assert shuffled_bytes() < BYTES_PER_EDGE * EDGES
+
+
+def test_a_link_is_resolved_once_while_its_pages_are_edited(spark, tmp_path, writes):
+    data_dir = write_edited_wiki(tmp_path)
+    assert_matches_sql(graph_append_year(spark, data_dir), GRAPH_APPEND_YEAR, data_dir)
+    edges = [write for write in writes if "id_linked" in write.columns]
+    unscored = [write.rows for write in edges if "cosine_similarity" not in write.columns]
+    assert unscored == [PAGES * LINKS_PER_PAGE] * 2

@@ -1,10 +1,17 @@
 """Edges are scored and stored once for all years in which their pages stay the same."""
 
-from linkstrata.operators.scoring import score_edges
+from collections import Counter
+
+import pytest
+from pyspark.sql import functions as F
+
+from linkstrata.operators.links import resolve_edges
+from linkstrata.operators.scoring import PROFILE, score_edges, with_profile, with_scores
 from linkstrata.queries.similarity_sql import EDGE_SIMILARITY
 from linkstrata.sources.tables import read_page_snapshots
 from tests.compare import assert_matches_sql
 from tests.odd_wiki import snapshot_row, write_tables
+from tests.scaling.wiki import untidy_snapshots
 
 
 def test_unchanged_years_add_no_stored_rows(spark, tmp_path, writes):
@@ -15,3 +22,12 @@ def test_unchanged_years_add_no_stored_rows(spark, tmp_path, writes):
     data_dir = write_tables(tmp_path, page_snapshots=rows)
     assert_matches_sql(score_edges(read_page_snapshots(spark, data_dir)), EDGE_SIMILARITY, data_dir)
     assert max(write.rows for write in writes) <= 8
+
+
+# The route for large pages joins on entries, so it never counts a null link as shared.
+@pytest.mark.parametrize(("large_above", "links"), [(6, F.array_compact), (100, F.col)])
+def test_untidy_rows_are_scored_as_if_year_by_year(spark, large_above, links):
+    snapshots = untidy_snapshots(spark).withColumn("connected_pages", links("connected_pages"))
+    found = score_edges(snapshots, large_above=large_above)
+    expected = with_scores(resolve_edges(with_profile(snapshots), *PROFILE)).select(*found.columns)
+    assert Counter(found.collect()) == Counter(expected.collect()) != Counter()
