@@ -18,6 +18,7 @@ PROFILE = (*PROFILE_LISTS, "square")
 FEATURES = ("jaccard_similarity", "link_similarity", "cosine_similarity")
 SCORES = (*FEATURES, "similarity")
 EDGE_COLUMNS = ("id", "revision_year", "linked_page", "id_linked", "title", "title_linked")
+EDGE_NAMES = ("linked_page", "title", "title_linked")
 LARGE_PROFILE = 8192
 
 
@@ -123,18 +124,27 @@ def content_edges(snapshots: DataFrame, contents: DataFrame | None = None) -> Da
 
 
 def score_edges(
-    snapshots: DataFrame, weights: Weights = DEFAULT_WEIGHTS, large_above: int = LARGE_PROFILE
+    snapshots: DataFrame,
+    weights: Weights = DEFAULT_WEIGHTS,
+    large_above: int = LARGE_PROFILE,
+    with_names: bool = True,
 ) -> DataFrame:
     """Every edge with its scores.
 
     Most links and pages stay the same for years. So a link is resolved once, scored per pair of
     versions of its pages, and repeated for their years only at the end. Pages that ever have more
     than ``large_above`` tokens and links take another route to the same scores.
+
+    The scores are stored, so dropping columns afterwards saves nothing. Callers that need only ids
+    can turn ``with_names`` off, which leaves out the `EDGE_NAMES` from the start.
     """
     contents = _stored_contents(snapshots)
-    edges, largest = materialize_measuring(content_edges(snapshots, contents), F.max("entries"))
+    unwanted = () if with_names else EDGE_NAMES
+    columns = [name for name in EDGE_COLUMNS if name not in unwanted]
+    resolved = content_edges(snapshots, contents).drop(*unwanted)
+    edges, largest = materialize_measuring(resolved, F.max("entries"))
     profiles = contents.withColumnRenamed("id", "page").select(*VERSION, "content", *PROFILE)
-    kept = ["years" if name == "revision_year" else name for name in EDGE_COLUMNS]
+    kept = ["years" if name == "revision_year" else name for name in columns]
     is_large = F.col("entries") > large_above
     ordinary = with_both_profiles(edges.where(~is_large), pack(profiles, *PROFILE_LISTS))
     ordinary = unpack(ordinary, *PROFILE_LISTS, *(f"{name}_linked" for name in PROFILE_LISTS))
@@ -145,7 +155,7 @@ def score_edges(
     scored = materialize(scored)
     discard(contents, edges)
     yearly = scored.withColumn("revision_year", F.explode("years"))
-    return yearly.select(*EDGE_COLUMNS, *FEATURES, _blend(weights).alias("similarity"))
+    return yearly.select(*columns, *FEATURES, _blend(weights).alias("similarity"))
 
 
 def score_links(snapshots: DataFrame, weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:

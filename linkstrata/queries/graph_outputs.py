@@ -18,7 +18,8 @@ from linkstrata.sources.tables import read_page_snapshots, read_table
 
 def _scored_graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     snapshots = read_page_snapshots(spark, data_dir)
-    return latest_names(snapshots), as_graph_edges(score_edges(snapshots), "similarity")
+    scored = score_edges(snapshots, with_names=False)
+    return latest_names(snapshots), as_graph_edges(scored, "similarity")
 
 
 def _as_one_table(vertices: DataFrame, edges: DataFrame, vertex_kind: str) -> DataFrame:

@@ -11,3 +11,10 @@ def test_profiles_travel_packed(spark, tmp_path, shuffle_joins, shuffled_bytes):
     data_dir = write_edited_wiki(tmp_path)
     assert_matches_sql(gexf_export(spark, data_dir), GEXF_EXPORT, data_dir)
     assert shuffled_bytes() < BYTES_PER_EDGE * EDGES
+
+
+def test_edges_are_scored_without_their_names(spark, tmp_path, writes):
+    data_dir = write_edited_wiki(tmp_path)
+    assert_matches_sql(gexf_export(spark, data_dir), GEXF_EXPORT, data_dir)
+    edges = [write.columns for write in writes if "id_linked" in write.columns]
+    assert edges and not set.union(*edges) & {"linked_page", "title", "title_linked"}
