@@ -27,20 +27,20 @@ def with_both_profiles(edges: DataFrame, profiles: DataFrame) -> DataFrame:
     versions = profiles.withColumnRenamed("years", "held")
     shared_years = F.filter("years", lambda year: F.array_contains("held", year))
 
-    def salted(rows: DataFrame, page: str) -> SaltedTable:
-        yearly = edges.select(F.col(page).alias("page"), F.explode("years"))
-        return SaltedTable(rows, ["page"], ["other_page"], yearly, hot_above=PAIRS_PER_SALT)
-
     def with_versions(by_page: SaltedTable, variant: str) -> DataFrame:
         # A plain equality would become a join key, and deal the rows by variant too.
         matches = (F.col(variant) - F.col("variant") == 0) & F.arrays_overlap("years", "held")
         joined = by_page.join(versions).where(matches)
         return joined.withColumn("years", shared_years).drop(variant, "variant", "held")
 
+    # Both joins use the same salts, so that they share one shuffle of the profiles.
+    ends = edges.select(F.explode(F.array("page", "other_page")).alias("page"), "years")
+    yearly = ends.select("page", F.explode("years"))
+    salted = SaltedTable(edges, ["page"], ["other_page"], yearly, hot_above=PAIRS_PER_SALT)
     linked = {name: f"{name}_linked" for name in profiles.columns if name not in VERSION}
-    halves = with_versions(salted(edges, "page"), "page_variant").withColumnsRenamed(linked)
+    halves = with_versions(salted, "page_variant").withColumnsRenamed(linked)
     turned = halves.withColumns({"page": F.col("other_page"), "other_page": F.col("page")})
-    return with_versions(salted(turned, "other_page"), "other_variant")
+    return with_versions(salted.with_rows(turned, ["other_page"]), "other_variant")
 
 
 def _tokens() -> Column:

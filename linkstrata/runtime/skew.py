@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import copy
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -138,6 +139,12 @@ class SaltedTable:
         if exploded:
             self._rows = self._rows.hint("merge")
 
+    def with_rows(self, rows: DataFrame, split_by: Sequence[str]) -> "SaltedTable":
+        """Other rows under the same salts. A table that is joined to both is shuffled only once."""
+        alike = copy.copy(self)
+        alike._rows = self._splits.left_side(rows, split_by)
+        return alike
+
     @contextmanager
     def kept_in_place(self) -> Iterator["SaltedTable"]:
         """For many joins to a stored table: shuffle and sort it once, and cache it that way.
